@@ -5,3 +5,23 @@ works on its own copy in a fresh warehouse under the shared scratch folder, and
 wrote. That makes these functions a safe way to try a job, or to rehearse its recovery, on an
 extract of real data.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curbline.queries import corrections, ingest, parking, quality, roads, streams, studies
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (ingest, studies, roads, corrections, quality, parking, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
+    }
