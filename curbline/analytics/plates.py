@@ -153,13 +153,16 @@ def _look_alikes(spots: DataFrame, radius_m: float) -> DataFrame:
         areas = areas.withColumn(axis, F.explode(F.sequence(first, last)))
     shortened = "concat(left(`group`.plaque, cut), substring(`group`.plaque, cut + 2))"
     forms = (
-        areas.distinct()
-        .selectExpr("*", "explode(sequence(0, length(`group`.plaque))) AS cut")
+        checkpoint(areas.distinct())
+        .frame.selectExpr("*", "explode(sequence(0, length(`group`.plaque))) AS cut")
         .selectExpr(f"xxhash64(`group`.date_lecture, x, y, {shortened}) AS form", "`group`")
     )
+    # Most forms occur once. Counting the bare hashes first keeps those out of the join.
+    repeated = forms.groupBy("form").count().where("count > 1").select("form")
+    shared = lookup(forms, repeated, ["form"], "left_semi")
     return (
-        forms.toDF("form", "a")
-        .join(forms.toDF("form", "b").hint("merge"), "form")
+        shared.toDF("form", "a")
+        .join(shared.toDF("form", "b").hint("merge"), "form")
         .where("a.date_lecture = b.date_lecture AND a.plaque < b.plaque")
         .where("levenshtein(a.plaque, b.plaque) = 1")
         .select("a", "b")

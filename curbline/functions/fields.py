@@ -22,9 +22,8 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     A filter on an ordinary computed column is pushed below it with a copy of its whole
     expression. A generator's output cannot be copied like that.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = (f"`{name}`" for name in frame.columns if name not in columns)
-    return frame.select(*kept, F.inline(F.array(packed)))
+    return frame.select(*kept, F.stack(F.lit(1), *columns.values()).alias(*columns))
 
 
 def parse_coordinate(text: Column) -> Column:

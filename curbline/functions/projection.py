@@ -5,13 +5,12 @@ accuracy of a few nanometers" (2011). Within a zone the error is far below a mic
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.fields import evaluate_once
 from curbline.functions.points import is_located
 
 # Coefficients of n, n², n³ and n⁴ for each harmonic, where n is the third flattening.
@@ -48,50 +47,50 @@ class TransverseMercator:
 
     def to_plane(self, frame: DataFrame, longitude: str, latitude: str) -> DataFrame:
         """Add easting `x` and northing `y` in metres; the arguments are SQL for degrees."""
-        e = _double(2 * math.sqrt(self._n) / (1 + self._n))
-        conformal = (
-            frame.selectExpr(
-                "*",
+        e = 2 * math.sqrt(self._n) / (1 + self._n)
+        e_sine = f"{_double(e)} * _sine"
+        stretch = f"sqrt((1 + _sine) / (1 - _sine)) * pow((1 - {e_sine}) / (1 + {e_sine}), {_double(e / 2)})"
+        spherical = _in_steps(
+            frame,
+            [
                 f"radians(double({longitude}) - {_double(self.central_meridian)}) AS _lambda",
                 f"sin(radians(double({latitude}))) AS _sine",
-            )
-            .selectExpr("*", f"sinh(atanh(_sine) - {e} * atanh({e} * _sine)) AS _tau")
-            .selectExpr(
-                "* EXCEPT (_lambda, _sine, _tau)",
-                "atan2(_tau, cos(_lambda)) AS _xi",
-                "atanh(sin(_lambda) / sqrt(1 + _tau * _tau)) AS _eta",
-            )
+            ],
+            [f"{stretch} AS _stretch"],
+            [
+                "atan2(_stretch - 1 / _stretch, 2 * cos(_lambda)) AS _xi",
+                "2 * sin(_lambda) / (_stretch + 1 / _stretch) AS _tanh_eta",
+            ],
+            ["(1 + _tanh_eta) / (1 - _tanh_eta) AS _growth"],
+        )
+        north, east = self._series(_CONFORMAL_TO_PLANE, "_xi")
+        return _finish(
+            spherical,
+            frame.columns,
+            x=f"{_double(self.false_easting)} + {self._radius} * (ln(_growth) / 2 + {east})",
+            y=f"{_double(self.false_northing)} + {self._radius} * (_xi + {north})",
         )
-        east = self._series(_CONFORMAL_TO_PLANE, "cos({k} * _xi) * sinh({k} * _eta)")
-        north = self._series(_CONFORMAL_TO_PLANE, "sin({k} * _xi) * cosh({k} * _eta)")
-        return evaluate_once(
-            conformal,
-            x=F.expr(f"{_double(self.false_easting)} + {self._radius} * (_eta + {east})"),
-            y=F.expr(f"{_double(self.false_northing)} + {self._radius} * (_xi + {north})"),
-        ).drop("_xi", "_eta")
 
     def to_degrees(self, frame: DataFrame, x: str, y: str) -> DataFrame:
         """Add or replace `longitude` and `latitude`; the arguments are SQL for plane metres."""
-        north = self._series(_PLANE_TO_CONFORMAL, "sin({k} * _north) * cosh({k} * _east)")
-        east = self._series(_PLANE_TO_CONFORMAL, "cos({k} * _north) * sinh({k} * _east)")
-        conformal = (
-            frame.selectExpr(
-                "*",
+        north, east = self._series(_PLANE_TO_CONFORMAL, "_north")
+        spherical = _in_steps(
+            frame,
+            [
                 f"({x} - {_double(self.false_easting)}) / {self._radius} AS _east",
                 f"({y} - {_double(self.false_northing)}) / {self._radius} AS _north",
-            )
-            .selectExpr(
-                "* EXCEPT (_east, _north)", f"_north - {north} AS _xi", f"_east - {east} AS _eta"
-            )
-            .selectExpr("*", "asin(sin(_xi) / cosh(_eta)) AS _chi")
+            ],
+            ["exp(2 * _east) AS _growth"],
+            [f"_north - {north} AS _xi", f"_east - {east} AS _eta"],
+            ["asin(sin(_xi) / cosh(_eta)) AS _chi"],
+        )
+        flattening = (f"{w} * sin({2 * k} * _chi)" for k, w in self._weights(_CONFORMAL_TO_GEODETIC))
+        return _finish(
+            spherical,
+            frame.columns,
+            longitude=f"{_double(self.central_meridian)} + degrees(atan2(sinh(_eta), cos(_xi)))",
+            latitude=f"degrees(_chi + {' + '.join(flattening)})",
         )
-        meridian = _double(self.central_meridian)
-        flattening = self._series(_CONFORMAL_TO_GEODETIC, "sin({k} * _chi)")
-        return evaluate_once(
-            conformal,
-            longitude=F.expr(f"{meridian} + degrees(atan2(sinh(_eta), cos(_xi)))"),
-            latitude=F.expr(f"degrees(_chi + {flattening})"),
-        ).drop("_xi", "_eta", "_chi")
 
     @property
     def _n(self) -> float:
@@ -102,10 +101,21 @@ class TransverseMercator:
         n = self._n
         return _double(self.scale * self.semi_major_axis / (1 + n) * (1 + n**2 / 4 + n**4 / 64))
 
-    def _series(self, harmonics: Sequence[Sequence[float]], term: str) -> str:
-        weights = (sum(c * self._n**p for p, c in enumerate(row, 1)) for row in harmonics)
-        terms = (f"{_double(w)} * {term.format(k=2 * j)}" for j, w in enumerate(weights, 1))
-        return f"({' + '.join(terms)})"
+    def _weights(self, harmonics: Sequence[Sequence[float]]) -> Iterator[tuple[int, str]]:
+        for k, coefficients in enumerate(harmonics, start=1):
+            yield k, _double(sum(c * self._n**power for power, c in enumerate(coefficients, 1)))
+
+    def _series(self, harmonics: Sequence[Sequence[float]], xi: str) -> tuple[str, str]:
+        """SQL for the sums over sin(2kξ) cosh(2kη) and over cos(2kξ) sinh(2kη).
+
+        The hyperbolic functions are slow in the JVM, so they are built from `_growth`, exp(2η).
+        """
+        north, east = [], []
+        for k, weight in self._weights(harmonics):
+            power = f"({' * '.join(['_growth'] * k)})"
+            north.append(f"{weight} * sin({2 * k} * {xi}) * ({power} + 1 / {power})")
+            east.append(f"{weight} * cos({2 * k} * {xi}) * ({power} - 1 / {power})")
+        return f"(({' + '.join(north)}) * 0.5D)", f"(({' + '.join(east)}) * 0.5D)"
 
 
 # EPSG:32188, NAD83 / MTM zone 8. NAD83 and WGS84 are treated as one datum.
@@ -123,5 +133,17 @@ def located_on_plane(reads: DataFrame) -> DataFrame:
     return PLANE.to_plane(reads.where(is_located()), "longitude", "latitude")
 
 
+def _in_steps(frame: DataFrame, *steps: Sequence[str]) -> DataFrame:
+    for step in steps:
+        frame = frame.selectExpr("*", *step)
+    return frame
+
+
+def _finish(frame: DataFrame, kept: Sequence[str], **results: str) -> DataFrame:
+    """Return results through a generator, so that a later filter cannot repeat the series."""
+    generator = f"stack(1, {', '.join(results.values())}) AS ({', '.join(results)})"
+    return frame.selectExpr(*(f"`{name}`" for name in kept if name not in results), generator)
+
+
 def _double(value: float) -> str:
     return f"({float(value)!r}D)"

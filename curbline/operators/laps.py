@@ -32,8 +32,7 @@ def summarize_laps(numbered: DataFrame, count_plates: bool = True) -> DataFrame:
 
     `direction` is 1 if the lap ends farther along the road than it began, -1 if nearer, else 0.
     """
-    order = F.struct(*READ_ORDER)
-    advance = F.max_by("distance_sur_segment", order) - F.min_by("distance_sur_segment", order)
+    advance = F.max_by("distance_sur_segment", "place") - F.min_by("distance_sur_segment", "place")
     direction = F.when(F.abs(advance) > STANDSTILL_M, F.signum(advance).cast("int")).otherwise(0)
     return numbered.groupBy(*LAP).agg(
         F.min("horodatage_lecture").alias("horodatage_tour"),

@@ -3,17 +3,19 @@
 Each grid cell lists the edges that can matter to a point inside it. A point has exactly one cell,
 so one equi-join brings it all its candidates, and it chooses among them within its own row. While
 the grid is small enough to broadcast, matching therefore does not shuffle the reads at all.
+
+Spark compiles plain arithmetic but interprets lambdas, some twenty times slower. The edges closest
+to a cell's centre are therefore spelled out one by one. They settle nearly every point; the rest
+of the list is searched only when one of its edges could still be as close.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.arrays import map_items
-from curbline.functions.fields import evaluate_once
 from curbline.functions.projection import located_on_plane, with_plane_position
 from curbline.operators.joins import lookup
 from curbline.operators.roads import road_edges
@@ -30,23 +32,11 @@ CENTRELINE_M = 1e-3
 _CELL_M = 40
 _CELL_DIAGONAL_M = _CELL_M * math.sqrt(2) + 0.001
 _CELL = ["_cell_x", "_cell_y"]
+_CENTRE = [f"(({cell} + 0.5D) * {_CELL_M})" for cell in _CELL]
+_SPELLED_OUT = 6
 _EDGES_PER_PAGE = 1024
 
 
-def _along(x: str, y: str, edge: str) -> str:
-    return f"(({x} - {edge}.x0) * {edge}.ux + ({y} - {edge}.y0) * {edge}.uy)"
-
-
-def _rightwards(x: str, y: str, edge: str) -> str:
-    return f"(({x} - {edge}.x0) * {edge}.uy - ({y} - {edge}.y0) * {edge}.ux)"
-
-
-def _distance(x: str, y: str, edge: str) -> str:
-    half = f"{edge}.edge_m * 0.5D"
-    beyond_end = f"greatest(abs({_along(x, y, edge)} - {half}) - {half}, 0D)"
-    return f"hypot({beyond_end}, {_rightwards(x, y, edge)})"
-
-
 @dataclass(frozen=True)
 class RoadIndex:
     """Road edges by grid cell, built once and used for any number of batches.
@@ -66,17 +56,17 @@ class RoadIndex:
         edges_per_page: int = _EDGES_PER_PAGE,
     ) -> "RoadIndex":
         """Index the usable roads; `nearest_only` leaves out edges that are never the nearest."""
-        in_cell = Window.partitionBy(*_CELL).orderBy("centre_m", "edge.segment", "edge.edge_no")
-        ranked = _cells_near_edges(road_edges(roads), radius_m).withColumns(
-            {
-                "least_m": F.first("centre_m").over(in_cell),
-                "page": F.floor((F.row_number().over(in_cell) - 1) / edges_per_page),
-            }
+        in_cell = f"OVER (PARTITION BY {', '.join(_CELL)} ORDER BY centre_m ROWS UNBOUNDED PRECEDING)"
+        ranked = _cells_near_edges(road_edges(roads), radius_m).selectExpr(
+            "*", f"first(centre_m) {in_cell} AS least_m", f"row_number() {in_cell} - 1 AS rank"
         )
         if nearest_only:
-            ranked = ranked.where(F.col("centre_m") <= F.col("least_m") + _CELL_DIAGONAL_M)
-        pages = ranked.groupBy(*_CELL, F.col("page").alias("_page")).agg(
-            F.sort_array(F.collect_list("edge")).alias("_edges")
+            ranked = ranked.where(f"centre_m <= least_m + {_CELL_DIAGONAL_M}D")
+        near, far = (f"FILTER (WHERE rank {test} {_SPELLED_OUT})" for test in ("<", ">="))
+        pages = ranked.groupBy(*_CELL, F.expr(f"rank div {edges_per_page} AS _page")).agg(
+            F.expr(f"sort_array(collect_list(edge) {near}) AS _near"),
+            F.expr(f"collect_list(edge) {far} AS _far"),
+            F.expr(f"min(centre_m) {far} AS _far_m"),
         )
         return cls(checkpoint(pages, last_page=F.max("_page")), radius_m)
 
@@ -90,41 +80,71 @@ class RoadIndex:
         - `distance_sur_segment` and `fraction`, the position of that point along the road;
         - `side`: 1 right of the edge in vertex order, -1 left, 0 on its line.
         """
-        distances = map_items("_edges", lambda edge: _distance("x", "y", edge))
-        measured = self._with_edges(points, key, how).selectExpr("*", f"{distances} AS _distances")
-        paged = bool(self.cells.totals["last_page"])
-        pages = Window.partitionBy(*key)
-        least = F.array_min("_distances")
-        tied = map_items("_distances", lambda distance: f"{distance} <= _least + {TIE_M}D")
-        first_tied = F.expr(f"get(_edges, int(array_position({tied}, true)) - 1)")
-        chosen = evaluate_once(
-            measured.withColumn("_least", F.min(least).over(pages) if paged else least),
-            _edge=F.when(F.col("_least") <= self.radius_m, first_tied),
-        )
-        if paged:
-            rank = F.row_number().over(pages.orderBy(F.asc_nulls_last("_edge")))
-            chosen = chosen.withColumn("_rank", rank).where("_rank = 1")
-        if how == "inner":
-            chosen = chosen.where("_edge IS NOT NULL")
-        return _describe_match(chosen, points.columns)
+        kept = [f"`{name}`" for name in points.columns]
+        candidates = self._with_edges(points, key, how)
+        if self.cells.totals["last_page"]:
+            chosen = self._choose_across_pages(candidates, key)
+        else:
+            chosen = self._choose_in_row(candidates, kept)
+        # Filters cannot be pushed through a generator, where they would repeat the choice.
+        final = chosen.selectExpr(*kept, "inline(array(_edge))")
+        return _describe_match(final if how == "left" else final.where("segment IS NOT NULL"), kept)
 
     def nearby(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per point and road edge within the radius, with `segment` and `offset_m`."""
-        pairs = self._with_edges(points, key, "inner").withColumn("_edge", F.explode("_edges"))
-        offset = F.expr(_distance("x", "y", "_edge")).alias("offset_m")
-        measured = pairs.select(*points.columns, "_edge.segment", offset)
-        return measured.where(F.col("offset_m") <= self.radius_m)
+        kept = [f"`{name}`" for name in points.columns]
+        return (
+            self._with_edges(points, key, "inner")
+            .selectExpr(*kept, "explode(concat(_near, _far)) AS _edge")
+            .selectExpr(*kept, "_edge.segment", f"{_distance('_edge.')} AS offset_m")
+            .where(f"offset_m <= {self.radius_m}D")
+        )
 
     def _with_edges(self, points: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-        placed = points.selectExpr(
-            "*", f"floor(x / {_CELL_M}) AS _cell_x", f"floor(y / {_CELL_M}) AS _cell_y"
-        )
+        placed = points.selectExpr("*", *(f"floor({a} / {_CELL_M}) AS _cell_{a}" for a in "xy"))
         return lookup(placed, self.cells, _CELL, how, spread_by=key)
 
+    def _choose_in_row(self, candidates: DataFrame, kept: Sequence[str]) -> DataFrame:
+        slots = range(_SPELLED_OUT)
+        first_tied = " ".join(f"WHEN _d{i} <= _least + {TIE_M}D THEN _e{i}" for i in slots)
+        # No far edge can be closer to the point than this, by the triangle inequality.
+        far_bound = f"_far_m - hypot(x - {_CENTRE[0]}, y - {_CENTRE[1]}) - 0.001D"
+        whole_list = f"""transform(
+            array(transform(_all, e -> {_distance("e.")})),
+            d -> if(array_min(d) > {self.radius_m}D, NULL,
+                transform(array(array_min(d) + {TIE_M}D), tie -> array_min(
+                    filter(_all, (e, i) -> d[i] <= tie)))[0]))[0]"""
+        return (
+            candidates.selectExpr("*", *(f"get(_near, {i}) AS _e{i}" for i in slots))
+            .selectExpr("*", *(f"{_distance(f'_e{i}.')} AS _d{i}" for i in slots))
+            .selectExpr("*", f"least({', '.join(f'_d{i}' for i in slots)}) AS _least")
+            .selectExpr(
+                *kept,
+                f"""stack(1,
+                    if(_least <= {self.radius_m}D, CASE {first_tied} END, NULL),
+                    if(least(_least, {self.radius_m}D) >= {far_bound}, concat(_near, _far), NULL)
+                ) AS (_edge, _all)""",
+            )
+            .selectExpr(*kept, f"if(_all IS NULL, _edge, {whole_list}) AS _edge")
+        )
+
+    def _choose_across_pages(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+        point = f"PARTITION BY {', '.join(key)}"
+        tied = f"_least <= {self.radius_m}D AND _d <= _least + {TIE_M}D"
+        return (
+            candidates.selectExpr("*", "explode_outer(concat(_near, _far)) AS _e")
+            .selectExpr("*", f"{_distance('_e.')} AS _d")
+            .selectExpr("*", f"min(_d) OVER ({point}) AS _least")
+            .selectExpr("*", f"if({tied}, _e, NULL) AS _edge")
+            .selectExpr("*", f"row_number() OVER ({point} ORDER BY _edge NULLS LAST) AS _rank")
+            .where("_rank = 1")
+        )
+
 
 def match_reads(reads: DataFrame, roads: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Every read with its nearest road, or nulls if it is not located or has none in reach."""
-    return RoadIndex.build(roads, radius_m).nearest(with_plane_position(reads), ["sk_f_lect"], "left")
+    index = RoadIndex.build(roads, radius_m)
+    return index.nearest(with_plane_position(reads), ["sk_f_lect"], "left")
 
 
 def reads_on_roads(reads: DataFrame, roads: DataFrame, radius_m: float = ON_ROAD_M) -> DataFrame:
@@ -132,6 +152,21 @@ def reads_on_roads(reads: DataFrame, roads: DataFrame, radius_m: float = ON_ROAD
     return RoadIndex.build(roads, radius_m).nearest(located_on_plane(reads), ["sk_f_lect"])
 
 
+def _along(edge: str = "", x: str = "x", y: str = "y") -> str:
+    """SQL for how far a point is along an edge's line; `edge` prefixes the edge's fields."""
+    return f"(({x} - {edge}x0) * {edge}ux + ({y} - {edge}y0) * {edge}uy)"
+
+
+def _rightwards(edge: str = "", x: str = "x", y: str = "y") -> str:
+    return f"(({x} - {edge}x0) * {edge}uy - ({y} - {edge}y0) * {edge}ux)"
+
+
+def _distance(edge: str = "", x: str = "x", y: str = "y") -> str:
+    half = f"{edge}edge_m * 0.5D"
+    beyond_end = f"greatest(abs({_along(edge, x, y)} - {half}) - {half}, 0D)"
+    return f"hypot({beyond_end}, {_rightwards(edge, x, y)})"
+
+
 def _cells_near_edges(edges: DataFrame, radius_m: float) -> DataFrame:
     """Pair each edge with the cells that have a point within `radius_m` of it.
 
@@ -148,7 +183,6 @@ def _cells_near_edges(edges: DataFrame, radius_m: float) -> DataFrame:
         run = f"coalesce(try_divide({easting} - x0, ux), {if_vertical})"
         return f"y0 + uy * least(greatest({run}, 0D), edge_m)"
 
-    centre = (f"((_cell_{axis} + 0.5D) * {_CELL_M})" for axis in "xy")
     return (
         edges.selectExpr("*", "struct(*) AS edge", f"{cells('x0', 'x0 + ux * edge_m')} AS _cell_x")
         .selectExpr(
@@ -158,25 +192,21 @@ def _cells_near_edges(edges: DataFrame, radius_m: float) -> DataFrame:
             f"{northing_at(f'(_cell_x + 1) * {_CELL_M} + {reach}', 'edge_m')} AS east",
         )
         .selectExpr("edge", "_cell_x", f"{cells('west', 'east')} AS _cell_y")
-        .selectExpr("*", f"{_distance(*centre, 'edge')} AS centre_m")
-        .where(F.col("centre_m") <= radius_m + _CELL_DIAGONAL_M / 2)
+        .selectExpr("*", f"{_distance('edge.', *_CENTRE)} AS centre_m")
+        .where(f"centre_m <= {radius_m + _CELL_DIAGONAL_M / 2}D")
     )
 
 
 def _describe_match(chosen: DataFrame, kept: Sequence[str]) -> DataFrame:
-    kept = [f"`{name}`" for name in kept]
     return chosen.selectExpr(
-        *kept,
-        "_edge",
-        f"least(greatest({_along('x', 'y', '_edge')}, 0D), _edge.edge_m) AS _run",
-        f"{_rightwards('x', 'y', '_edge')} AS _rightwards",
+        "*", f"least(greatest({_along()}, 0D), edge_m) AS _run", f"{_rightwards()} AS _rightwards"
     ).selectExpr(
         *kept,
-        "_edge.segment",
-        f"{_distance('x', 'y', '_edge')} AS offset_m",
-        "_edge.start_m + _run AS distance_sur_segment",
-        "(_edge.start_m + _run) / _edge.length_m AS fraction",
+        "segment",
+        f"{_distance()} AS offset_m",
+        "start_m + _run AS distance_sur_segment",
+        "(start_m + _run) / length_m AS fraction",
         f"if(abs(_rightwards) <= {CENTRELINE_M}D, 0, int(signum(_rightwards))) AS side",
-        "_edge.x0 + _run * _edge.ux AS foot_x",
-        "_edge.y0 + _run * _edge.uy AS foot_y",
+        "x0 + _run * ux AS foot_x",
+        "y0 + _run * uy AS foot_y",
     )

@@ -3,7 +3,7 @@
 A road is a row with a `segment` id and its `vertices` in degrees.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.points import in_region
@@ -47,29 +47,24 @@ def road_edges(roads: DataFrame) -> DataFrame:
     An edge leaves (`x0`, `y0`), `start_m` along its road, in the unit direction (`ux`, `uy`) and
     runs for `edge_m`. `length_m` is the length of the whole road.
     """
-    vertices = roads.where(is_usable()).select("segment", F.posexplode("vertices").alias("edge_no", "v"))
-    along = Window.partitionBy("segment").orderBy("edge_no")
-    steps = PLANE.to_plane(vertices, "v.x", "v.y").select(
-        "segment",
-        "edge_no",
-        F.col("x").alias("x0"),
-        F.col("y").alias("y0"),
-        (F.lead("x").over(along) - F.col("x")).alias("dx"),
-        (F.lead("y").over(along) - F.col("y")).alias("dy"),
-    )
-    edges = steps.withColumn("edge_m", F.hypot("dx", "dy")).where("edge_m > 0")
-    before = along.rowsBetween(Window.unboundedPreceding, -1)
-    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return edges.select(
-        "segment",
-        "edge_no",
-        "x0",
-        "y0",
-        F.try_divide("dx", "edge_m").alias("ux"),
-        F.try_divide("dy", "edge_m").alias("uy"),
-        "edge_m",
-        F.zeroifnull(F.sum("edge_m").over(before)).alias("start_m"),
-        F.sum("edge_m").over(whole).alias("length_m"),
+    vertices = roads.where(is_usable()).selectExpr("segment", "posexplode(vertices) AS (place, v)")
+    along = "PARTITION BY segment ORDER BY place"
+    so_far = f"{along} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return (
+        PLANE.to_plane(vertices, "v.x", "v.y")
+        .selectExpr("*", *(f"lead({axis}) OVER ({along}) - {axis} AS d{axis}" for axis in "xy"))
+        .selectExpr("*", "hypot(dx, dy) AS edge_m")
+        .selectExpr(
+            "segment",
+            f"coalesce(sum(edge_m) OVER ({so_far} 1 PRECEDING), 0D) AS start_m",
+            "x AS x0",
+            "y AS y0",
+            "try_divide(dx, edge_m) AS ux",
+            "try_divide(dy, edge_m) AS uy",
+            "edge_m",
+            f"sum(edge_m) OVER ({so_far} UNBOUNDED FOLLOWING) AS length_m",
+        )
+        .where("edge_m > 0")
     )
 
 
@@ -88,8 +83,8 @@ def legal_links(roads: DataFrame) -> DataFrame:
     last_vertex = F.expr("struct(x0 + ux * edge_m AS x, y0 + uy * edge_m AS y)")
     shapes = road_edges(roads).groupBy("segment").agg(
         F.max("length_m").alias("length_m"),
-        F.min_by(F.expr("struct(x0 AS x, y0 AS y)"), "edge_no").alias("first_point"),
-        F.max_by(last_vertex, "edge_no").alias("last_point"),
+        F.min_by(F.expr("struct(x0 AS x, y0 AS y)"), "start_m").alias("first_point"),
+        F.max_by(last_vertex, "start_m").alias("last_point"),
     )
     both_ways = F.expr(
         """stack(2,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import MICROS_PER_SECOND, micros_between
-from curbline.operators.timeline import Timeline, previous, running_sum
+from curbline.operators.timeline import Timeline, previous, row_number, running_sum
 
 
 def starts_session(before: Column | str, time: Column | str, gap_seconds: int) -> Column:
@@ -15,10 +15,14 @@ def starts_session(before: Column | str, time: Column | str, gap_seconds: int) -
 
 
 def number_sessions(timeline: Timeline, name: str, gap_seconds: int) -> DataFrame:
-    """Give every row its session's number within its group. Time is the first sort column."""
+    """Give every row its session's number within its group, and its own `place` in the group.
+
+    Time is the timeline's first sort column.
+    """
     time = timeline.order[0]
     starts = starts_session("_before", time, gap_seconds).cast("int")
-    numbered = timeline.scan(_before=previous(F.col(time))).scan(**{name: running_sum(starts)})
+    placed = timeline.scan(place=row_number(), _before=previous(F.col(time)))
+    numbered = placed.scan(**{name: running_sum(starts)})
     return numbered.frame.withColumn(name, F.col(name).cast("int")).drop("_before")
 
 

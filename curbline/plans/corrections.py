@@ -12,6 +12,7 @@ from curbline.operators.joins import broadcast_if_small, lookup
 from curbline.operators.road_match import reads_on_roads
 from curbline.operators.roads import road_layout
 from curbline.operators.spaces import assign_spaces, learn_spaces
+from curbline.parallel import together
 from curbline.plans.matching import MatchRules, Period, build_matched_reads
 from curbline.plans.roads import replace_roads
 from curbline.schemas import COORDINATE
@@ -56,8 +57,11 @@ def stage_side_correction(
     as_recorded = stored.withColumns(
         {c: F.coalesce(f"recorded_{c}", c) for c in ("longitude", "latitude")}
     )
-    replace_roads(warehouse, roads)
-    build_matched_reads(warehouse, as_recorded, road_layout(roads), swap.period, rules)
+    together(
+        warehouse.spark,
+        lambda: replace_roads(warehouse, roads),
+        lambda: build_matched_reads(warehouse, as_recorded, road_layout(roads), swap.period, rules),
+    )
 
     def affected(reads: DataFrame, time: str) -> DataFrame:
         in_period = swap.period.holds(F.col(time), include_end=False)
@@ -106,10 +110,14 @@ def apply_position_fixes(warehouse: Warehouse, fixes: DataFrame) -> DataFrame:
     rejected = parsed.where(~sound).withColumn("problem", F.lit("unsound point")).unionByName(
         unknown.withColumn("problem", F.lit("unknown read"))
     )
-    warehouse.table("rejected_fixes").overwrite(rejected.select(*fixes.columns, "problem").distinct())
-
+    report = rejected.select(*fixes.columns, "problem").distinct()
     changes = applied.frame.withColumn("geom_point", read_point())
-    table.stage_update(changes, "sk_f_lect", _POSITION).commit()
+    pending, _ = together(
+        warehouse.spark,
+        lambda: table.stage_update(changes, "sk_f_lect", _POSITION),
+        lambda: warehouse.table("rejected_fixes").overwrite(report),
+    )
+    pending.commit()
     return applied.frame.select("sk_f_lect", "fix_id")
 
 

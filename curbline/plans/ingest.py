@@ -13,6 +13,7 @@ from curbline.functions import clock
 from curbline.functions.points import read_point
 from curbline.operators.joins import lookup
 from curbline.operators.timeline import Timeline, previous, row_number, running_sum
+from curbline.parallel import together
 from curbline.schemas import FILE_ORDER
 from curbline.scratch import Measured, checkpoint
 from curbline.sources import drop_folder, feeds
@@ -81,6 +82,19 @@ def quarantine(warehouse: Warehouse, faults: DataFrame) -> int:
     return table.append(faults.hint("rebalance"))
 
 
+def stage_batch(
+    warehouse: Warehouse, reads: Table, fresh: DataFrame | Measured, faults: DataFrame
+) -> Pending:
+    """Write one load's `fresh` reads for appending, and quarantine its `faults` meanwhile."""
+    # In file order, reads are already clustered by date and key.
+    pending, _ = together(
+        warehouse.spark,
+        lambda: reads.stage_append(as_batch(fresh, last_key(reads)), clustered=True),
+        lambda: quarantine(warehouse, faults),
+    )
+    return pending
+
+
 def stage_patrol_load(
     warehouse: Warehouse, records: DataFrame, skip_old_files: bool = False
 ) -> Pending:
@@ -95,9 +109,8 @@ def stage_patrol_load(
     if skip_old_files:
         current = file_skip_report(parsed, mark).where("NOT skipped").select("file_path")
         parsed = lookup(parsed, current, ["file_path"], "left_semi", spread_by=["line_no"])
-    quarantine(warehouse, feeds.faults(parsed, PATROL))
     fresh = feeds.accepted(parsed).where(feeds.is_after(mark))
-    return reads.stage_append(as_batch(fresh, last_key(reads)))
+    return stage_batch(warehouse, reads, fresh, feeds.faults(parsed, PATROL))
 
 
 def ingest_drop_folder(warehouse: Warehouse, folder: str, skip_old_files: bool = True) -> int:
@@ -114,9 +127,8 @@ def stage_scan_load(warehouse: Warehouse, records: DataFrame) -> Pending:
     """
     reads = warehouse.reads()
     parsed = checkpoint(feeds.parse_scan(records)).frame
-    quarantine(warehouse, feeds.faults(parsed, SCAN))
     fresh = _not_stored(feeds.accepted(parsed), reads, ["techno", *FILE_ORDER, *READ_IDENTITY])
-    return reads.stage_append(as_batch(fresh, last_key(reads)))
+    return stage_batch(warehouse, reads, fresh, feeds.faults(parsed, SCAN))
 
 
 def reload(
@@ -137,8 +149,11 @@ def reload(
         faults = faults.unionByName(feeds.faults(scan, SCAN))
         second = as_batch(feeds.accepted(scan), last_key(reads) + patrol.totals["loaded"])
         batches = batches.unionByName(second, allowMissingColumns=True)
-    quarantine(warehouse, faults)
-    pending = reads.stage_overwrite(batches)
+    pending, _ = together(
+        warehouse.spark,
+        lambda: reads.stage_overwrite(batches, clustered=True),
+        lambda: quarantine(warehouse, faults),
+    )
     warehouse.matched_reads().truncate()
     return pending.commit()
 
@@ -158,10 +173,9 @@ def load_whole_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
             (invalid == 0).alias("accepted"),
         )
     )
-    quarantine(warehouse, feeds.faults(parsed, PATROL))
     fresh = feeds.accepted(parsed).where(feeds.is_after(high_water_mark(reads, PATROL)))
     sound = lookup(fresh, verdicts, ["file_path"], spread_by=["line_no"]).where("accepted")
-    reads.append(as_batch(sound, last_key(reads)))
+    stage_batch(warehouse, reads, sound, feeds.faults(parsed, PATROL)).commit()
     return verdicts.frame
 
 
@@ -169,7 +183,6 @@ def merge_late_reads(warehouse: Warehouse, records: DataFrame) -> int:
     """Insert every first-vendor read that is not stored yet, however old, and only once."""
     reads = warehouse.reads()
     parsed = checkpoint(feeds.parse_patrol(records)).frame
-    quarantine(warehouse, feeds.faults(parsed, PATROL))
     offered = feeds.accepted(parsed).where(feeds.is_after(DEFAULT_MARK))
     details = [name for name in offered.columns if name not in READ_IDENTITY]
     first_copies = (
@@ -178,7 +191,7 @@ def merge_late_reads(warehouse: Warehouse, records: DataFrame) -> int:
         .select(*READ_IDENTITY, "first.*")
     )
     missing = _not_stored(first_copies, reads, ["techno", *READ_IDENTITY])
-    return reads.append(as_batch(missing, last_key(reads)))
+    return stage_batch(warehouse, reads, missing, feeds.faults(parsed, PATROL)).commit()
 
 
 def _not_stored(offered: DataFrame, reads: Table, identity: list[str]) -> Measured:

@@ -13,6 +13,7 @@ from curbline.operators import laps
 from curbline.operators.checks import IntegrityError
 from curbline.operators.hull import convex_hulls
 from curbline.operators.road_match import ON_ROAD_M, reads_on_roads
+from curbline.parallel import together
 from curbline.schemas import MATCHED_READS_AUDIT
 from curbline.scratch import checkpoint
 from curbline.warehouse import Warehouse
@@ -62,7 +63,7 @@ def enrich(reads: DataFrame, roads: DataFrame, rules: MatchRules = MatchRules())
     """
     foot = MATCHED_READS_AUDIT.names
     matched = reads_on_roads(reads, roads, rules.distance_m).select(*_READ_COLUMNS, *_ROAD_COLUMNS, *foot)
-    numbered = laps.number_laps(matched, gap_seconds=rules.lap_gap_seconds)
+    numbered = checkpoint(laps.number_laps(matched, gap_seconds=rules.lap_gap_seconds)).frame
     summaries = laps.with_lap_ids(laps.summarize_laps(numbered, count_plates=False))
     return (
         laps.with_lap_columns(numbered, summaries, *_LAP_COLUMNS)
@@ -92,11 +93,12 @@ def build_matched_reads(
         table.restore(saved[fingerprint])
         return True
 
-    enriched = checkpoint(enrich(in_period, roads, rules))
-    _check(enriched.frame)
-    ordered = enriched.frame.repartitionByRange("sk_f_lect").sortWithinPartitions("sk_f_lect")
-    pending = table.stage_overwrite(ordered)
-    _save_boundary(warehouse, in_period, period, fingerprint)
+    pending, _ = together(
+        warehouse.spark,
+        lambda: table.stage_overwrite(enrich(in_period, roads, rules)),
+        lambda: _save_boundary(warehouse, in_period, period, fingerprint),
+    )
+    _check(pending.preview())
     pending.commit(**{_SAVED: {**saved, fingerprint: table.number + 1}})
     return False
 

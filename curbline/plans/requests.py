@@ -14,6 +14,7 @@ from curbline.operators.checks import require_unique
 from curbline.operators.coverage import covered
 from curbline.operators.joins import lookup
 from curbline.operators.timeline import number_rows
+from curbline.parallel import together
 from curbline.schemas import ORIGIN_COLUMNS
 from curbline.scratch import checkpoint
 from curbline.sources import exports
@@ -61,10 +62,13 @@ def stage_requests(
     registry = warehouse.registry()
     stored = registry.read(audit=True)
     fresh = checkpoint(new_plates(reads, requests, stored, last_key(registry))).frame
-    pending = registry.stage_append(fresh)
     folders = export_folders(requests)
     earlier = stored.where(F.col("request_id").isin(*folders)).select(*fresh.columns)
-    _export(fresh.unionByName(earlier), export_root, folders)
+    pending, _ = together(
+        warehouse.spark,
+        lambda: registry.stage_append(fresh, clustered=True),
+        lambda: _export(fresh.unionByName(earlier), export_root, folders),
+    )
     return pending
 
 

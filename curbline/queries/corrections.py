@@ -62,7 +62,7 @@ def correction_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_then_correct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first vendor's reads after a reload and the correction that every reload needs."""
     space = Workspace(spark, data_dir)
-    ingest.reload(space.warehouse, space.table("patrol_feed"))
+    ingest.reload(space.warehouse, space.feed("patrol_feed"))
     corrections.correct_side_of_street(space.warehouse, space.roads, KNOWN_SWAP)
     return space.loaded_reads().selectExpr(
         *FILE_ORDER, "sk_d_vehicule", "horodatage_lecture", "mirrored_by IS NOT NULL AS corrected", *_POSITION

@@ -15,14 +15,15 @@ from curbline.queries.ingest import READ_COLUMNS
 from curbline.queries.workspace import Workspace
 from curbline.streaming import ingest, monitors
 
-WAVES = 3
+FILE_WAVES = 3
+FEED_WAVES = 2
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads that continuous ingest of the drop folder appends, late files included."""
     space = Workspace(spark, data_dir)
     stored_key = space.copy_reads()
-    for files in _waves(space.table("feed_files"), F.unix_seconds("arrived_at")):
+    for files in _waves(space.table("feed_files"), F.unix_seconds("arrived_at"), FILE_WAVES):
         ingest.ingest_drop_folder(space.warehouse, space.drop_files(files)).awaitTermination()
     return space.loaded_reads(stored_key).selectExpr(
         "file_path", "line_no AS record_no", *READ_COLUMNS, "ind_infraction", "province_plaque"
@@ -81,7 +82,7 @@ def _replay(
     space: Workspace, start: Callable[..., StreamingQuery], feeds: tuple[str, ...] = ("patrol_feed",)
 ) -> None:
     """Deliver each feed to a landing folder wave by wave, and let the job catch up each time."""
-    deliveries = (_waves(space.table(feed), F.unix_date("delivered_on")) for feed in feeds)
+    deliveries = (_waves(space.table(feed), F.unix_date("delivered_on"), FEED_WAVES) for feed in feeds)
     for wave in zip(*deliveries, strict=True):
         streams = []
         for feed, records in zip(feeds, wave, strict=True):
@@ -90,8 +91,8 @@ def _replay(
         start(*streams).awaitTermination()
 
 
-def _waves(rows: DataFrame, arrival: Column) -> Iterator[DataFrame]:
+def _waves(rows: DataFrame, arrival: Column, count: int) -> Iterator[DataFrame]:
     """Split all rows into equally long stretches of their arrival times."""
     first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    wave = F.floor((arrival - first) / ((last - first + 1) / WAVES))
-    return (rows.where(wave == number) for number in range(WAVES))
+    wave = F.floor((arrival - first) / ((last - first + 1) / count))
+    return (rows.where(wave == number) for number in range(count))

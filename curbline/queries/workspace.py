@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline import scratch
 from curbline.operators.roads import road_layout
+from curbline.schemas import FILE_ORDER
 from curbline.sources import dataset
 from curbline.sources.files import write_documents
 from curbline.warehouse import Warehouse, last_key
@@ -29,6 +30,10 @@ class Workspace:
         """The reads for jobs that do geometry on each of them, and so need every core."""
         return dataset.load_spread(self.spark, self.data_dir, "plate_reads", "sk_f_lect")
 
+    def feed(self, name: str) -> DataFrame:
+        """A vendor's raw records, whose parsing needs every core too."""
+        return dataset.load_spread(self.spark, self.data_dir, name, *FILE_ORDER)
+
     @property
     def roads(self) -> DataFrame:
         return road_layout(self.table("road_segments"))

@@ -40,9 +40,9 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(escape_glob(f"{data_dir}/{table}.parquet"))
 
 
-def load_spread(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+def load_spread(spark: SparkSession, data_dir: str, table: str, *key: str) -> DataFrame:
     """Like `load`, but deal out a table that is too small to give every core a split of its own."""
     cores = spark.sparkContext.defaultParallelism
     rows = load(spark, data_dir, table)
     is_small = Location(spark, f"{data_dir}/{table}.parquet").size() < cores * _SPLIT_BYTES
-    return rows.repartition(cores, key) if is_small else rows
+    return rows.repartition(cores, *key) if is_small else rows

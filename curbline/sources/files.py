@@ -1,5 +1,6 @@
 """Paths on whichever file system the cluster uses, and text documents as real files."""
 
+import copy
 import posixpath
 import re
 import uuid
@@ -16,14 +17,13 @@ class Location:
     """A file or folder, reached through the same file systems as Spark's readers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._make_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(given)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._system.makeQualified(given).toString()
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{child}")
+        return self._at(f"{self.uri}/{child}")
 
     @property
     def literal(self) -> str:
@@ -38,7 +38,7 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries of this folder that match a glob pattern."""
-        found = self._system.globStatus(Location(self._spark, f"{self.literal}/{pattern}")._path)
+        found = self._system.globStatus(self._make_path(f"{self.literal}/{pattern}"))
         return sorted(status.getPath().getName() for status in found or ())
 
     def make(self) -> None:
@@ -60,7 +60,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Write a small new file, which appears whole or not at all."""
-        draft = Location(self._spark, f"{posixpath.dirname(self.uri)}/_draft-{uuid.uuid4().hex}")
+        draft = self._at(f"{posixpath.dirname(self.uri)}/_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -76,6 +76,15 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    @property
+    def _path(self):
+        return self._make_path(self.uri)
+
+    def _at(self, uri: str) -> "Location":
+        other = copy.copy(self)
+        other.uri = uri
+        return other
+
 
 def escape_glob(path: str) -> str:
     """Spark's readers take patterns; make a path match only itself."""

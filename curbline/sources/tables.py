@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbline.operators.checks import require_unique
-from curbline.operators.joins import broadcast_if_small
+from curbline.operators.joins import broadcast_if_small, fits_broadcast
 from curbline.scratch import Measured, checkpoint
 from curbline.sources.files import Location, escape_glob
 
@@ -36,7 +36,7 @@ class Layout:
             the table takes the columns of the rows written to it.
         audit: Bookkeeping columns stored beside them, which are read only on request.
         date: SQL for the date that partitions the table by `grain`, if any.
-        sort_by: Order within files, which lets Parquet statistics skip row groups.
+        sort_by: Order of the rows of each write, which lets Parquet statistics skip most files.
         maxima: SQL for integers whose greatest stored value is kept with each commit, so that a
             load need not scan the table for its last key or latest time.
     """
@@ -67,6 +67,10 @@ class Pending:
     version: Version
     rows: int = 0
 
+    def preview(self) -> DataFrame:
+        """The table as it will be, for checks before the commit."""
+        return self.table.read(version=self.version)
+
     def commit(self, **notes: Any) -> int:
         """Publish the change together with `notes`, and return its row count."""
         self.table.publish(replace(self.version, notes={**self.version.notes, **notes}))
@@ -102,15 +106,21 @@ class Table:
         """The greatest stored value of one of the layout's `maxima`."""
         return self._version.maxima.get(name)
 
-    def read(self, periods: Collection[str] | None = None, audit: bool = False) -> DataFrame:
+    def read(
+        self,
+        periods: Collection[str] | None = None,
+        audit: bool = False,
+        version: Version | None = None,
+    ) -> DataFrame:
         """The committed rows, of all partitions or only of `periods`."""
-        if self._version.schema is None:
+        version = version or self._version
+        if version.schema is None:
             raise LookupError(f"nothing has been written to {self._root.uri} yet")
-        fields = T.StructType.fromJson(self._version.schema).fields
+        fields = T.StructType.fromJson(version.schema).fields
         schema = T.StructType(fields + (self.layout.audit.fields if audit else []))
         paths = [
             escape_glob(f"{self._root.uri}/{folder}")
-            for period, folders in self._version.folders.items()
+            for period, folders in version.folders.items()
             if periods is None or period in periods
             for folder in folders
         ]
@@ -141,21 +151,24 @@ class Table:
         """A change to no rows, which can still commit notes."""
         return Pending(self, self._version)
 
-    def stage_append(self, rows: DataFrame) -> Pending:
-        return self._stage(rows, self._version)
+    def stage_append(self, rows: DataFrame, clustered: bool = False) -> Pending:
+        """Write `rows` to be added. If they come `clustered` as stored, they are not shuffled."""
+        return self._stage(rows, self._version, clustered)
 
-    def stage_overwrite(self, rows: DataFrame, periods: Collection[str] | None = None) -> Pending:
+    def stage_overwrite(
+        self, rows: DataFrame, periods: Collection[str] | None = None, clustered: bool = False
+    ) -> Pending:
         """Write `rows` in place of the whole table, or of only the partitions `periods`."""
         if periods is None:
-            return self._stage(rows, replace(self._version, folders={}, maxima={}))
+            return self._stage(rows, replace(self._version, folders={}, maxima={}), clustered)
         kept = {p: folders for p, folders in self._version.folders.items() if p not in periods}
-        return self._stage(rows, replace(self._version, folders=kept))
+        return self._stage(rows, replace(self._version, folders=kept), clustered)
 
     def stage_update(self, changes: DataFrame, key: str, columns: Sequence[str]) -> Pending:
         """Overwrite `columns` in the rows that have a `key` of `changes`, inserting nothing.
 
         `changes` also carries each row's stored partition date, so only the partitions that
-        change are read and rewritten.
+        change are read and rewritten. Few changes are applied without shuffling those.
         """
         measured, periods = self.locate(changes)
         if not measured.rows:
@@ -168,7 +181,8 @@ class Table:
             .withColumns({c: F.expr(f"if(_new IS NULL, `{c}`, _new.`{c}`)") for c in columns})
             .drop("_new")
         )
-        return replace(self.stage_overwrite(updated, periods), rows=measured.rows)
+        pending = self.stage_overwrite(updated, periods, clustered=fits_broadcast(measured))
+        return replace(pending, rows=measured.rows)
 
     def append(self, rows: DataFrame) -> int:
         return self.stage_append(rows).commit()
@@ -196,14 +210,18 @@ class Table:
             self._commit_file(self.number + 1).create_text(json.dumps(asdict(version)))
             self.number, self._version = self.number + 1, version
 
-    def _stage(self, rows: DataFrame, base: Version) -> Pending:
+    def _stage(self, rows: DataFrame, base: Version, clustered: bool) -> Pending:
         layout = self.layout
         schema = layout.schema or rows.drop(*layout.audit.names).schema
         arranged = conform(rows, T.StructType(schema.fields + layout.audit.fields))
         partitioning = [_PERIOD] if layout.date else []
         if partitioning:
-            # Rebalancing splits a busy period over many tasks and merges the quiet ones.
-            arranged = arranged.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
+            arranged = arranged.withColumn(_PERIOD, self._period())
+        # Either shuffle splits a busy period over many tasks and gathers the quiet ones.
+        if layout.sort_by and not clustered:
+            arranged = arranged.repartitionByRange(*layout.sort_by)
+        elif partitioning and not clustered:
+            arranged = arranged.hint("rebalance", _PERIOD)
         observation = Observation()
         tracked = (F.expr(f"max({sql})").alias(name) for name, sql in layout.maxima.items())
         arranged = arranged.observe(observation, F.count("*").alias("_rows"), *tracked)
@@ -248,9 +266,9 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     present = set(rows.columns)
     columns = []
     for target in schema:
-        value = F.col(f"`{target.name}`") if target.name in present else F.lit(None)
-        value = value.cast(target.dataType)
+        name = f"`{target.name}`"
+        value = f"CAST({name if target.name in present else 'NULL'} AS {target.dataType.simpleString()})"
         if not target.nullable:
-            value = F.coalesce(value, F.raise_error(f"required column {target.name} is null"))
-        columns.append(value.alias(target.name))
-    return rows.select(*columns)
+            value = f"coalesce({value}, raise_error('required column {name} is null'))"
+        columns.append(f"{value} AS {name}")
+    return rows.selectExpr(*columns)

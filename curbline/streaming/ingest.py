@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.operators.coverage import BY_PROJECT, study_calendar
 from curbline.operators.joins import lookup
 from curbline.operators.timeline import number_rows
-from curbline.plans.ingest import as_batch, high_water_mark, quarantine
+from curbline.plans.ingest import high_water_mark, stage_batch
 from curbline.scratch import checkpoint
 from curbline.sources import drop_folder, feeds
 from curbline.sources.files import Location
@@ -38,10 +38,9 @@ def ingest_drop_folder(
         if batch.is_in(reads):
             return
         records = drop_folder.split_records(batch.rows, drop_folder.PATROL_HEADERS)
-        parsed = checkpoint(feeds.parse_patrol(records))
-        quarantine(warehouse, feeds.faults(parsed.frame, feeds.PATROL))
-        fresh = feeds.accepted(parsed.frame).where(feeds.is_after(mark))
-        batch.commit(reads.stage_append(as_batch(fresh, last_key(reads))))
+        parsed = checkpoint(feeds.parse_patrol(records)).frame
+        fresh = feeds.accepted(parsed).where(feeds.is_after(mark))
+        batch.commit(stage_batch(warehouse, reads, fresh, feeds.faults(parsed, feeds.PATROL)))
 
     reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file whose modification time is a week behind the newest one.
@@ -78,7 +77,7 @@ def register_new_plates(
         unknown = known.narrow(known.frame.where(F.col("id_plaque").isNull()))
         fresh = number_rows(unknown, "id_plaque", ["first_seen", *key], after=last_key(registry))
         # A replay finds these plates registered, so this append needs no batch number.
-        registry.append(fresh)
+        registry.stage_append(fresh, clustered=True).commit()
         own = known.frame.where(F.col("id_plaque") > held_before).unionByName(fresh)
         batch.commit(sightings.stage_append(own))
 

@@ -16,7 +16,7 @@ def task_rows(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured size at which a lookup table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -59,7 +59,8 @@ class Warehouse:
         return self.table("roads")
 
     def matched_reads(self) -> Table:
-        return self.table("matched_reads", Layout(audit=schemas.MATCHED_READS_AUDIT))
+        layout = Layout(audit=schemas.MATCHED_READS_AUDIT, sort_by=["sk_f_lect"])
+        return self.table("matched_reads", layout)
 
     def quarantine(self) -> Table:
         """Feed records that the fact table could not take."""
