@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from curbline.functions.clock import seconds_between
 from curbline.functions.fields import is_single_vehicle
 from curbline.functions.points import distance
-from curbline.functions.projection import located_on_plane
+from curbline.functions.projection import PLANE, located_on_plane
 from curbline.operators.graphs import shortest_routes
 from curbline.operators.joins import lookup
-from curbline.operators.road_match import SEARCH_RADIUS_M, RoadIndex
+from curbline.operators.road_match import SEARCH_RADIUS_M, RoadIndex, locate_on_own_road
 from curbline.operators.roads import legal_links, with_junctions
 from curbline.operators.timeline import Timeline, previous, row_number, running_sum
 from curbline.operators.traces import TRACE_GAP_SECONDS, cut_traces
@@ -61,6 +61,13 @@ def match_traces(reads: DataFrame, roads: DataFrame) -> DataFrame:
     return traces.frame.drop("roads", "roads_before").join(chosen, ["trace_id", "position"])
 
 
+def snapped_positions(reads: DataFrame, roads: DataFrame) -> DataFrame:
+    """Each read's closest point on the road that `match_traces` gave it, and how far along it is."""
+    matched = match_traces(reads, roads).select("sk_f_lect", "trace_id", "segment", "x", "y")
+    located = PLANE.to_degrees(locate_on_own_road(matched, roads, ["sk_f_lect"]), "foot_x", "foot_y")
+    return located.drop("x", "y", "foot_x", "foot_y")
+
+
 def driven_routes(reads: DataFrame, roads: DataFrame) -> DataFrame:
     """Every street of each trace's route in driving order, including those without reads.
 

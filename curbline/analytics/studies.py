@@ -221,6 +221,16 @@ def zone_counts(reads: DataFrame, zones: DataFrame, requests: DataFrame) -> Data
     )
 
 
+def zone_positions(reads: DataFrame, zones: DataFrame, requests: DataFrame, roads: DataFrame) -> DataFrame:
+    """The reads inside each zone on its project's dates, with their street and position along it."""
+    in_any_study = covered(reads.select("sk_f_lect", "date_lecture", "longitude", "latitude"), requests, by=[])
+    inside = reads_in_zones(reads_on_roads(in_any_study, roads), checkpoint(boundary_edges(zones)).frame)
+    owned = lookup(inside, zones.select("zone_id", "id_projet"), ["zone_id"], spread_by=["sk_f_lect"])
+    calendar = study_calendar(requests, BY_PROJECT)
+    on_own_dates = lookup(owned, calendar, ["id_projet", "date_lecture"], spread_by=["sk_f_lect"])
+    return on_own_dates.select("zone_id", "id_projet", "sk_f_lect", "segment", "distance_sur_segment", "side")
+
+
 def daily_plate_sketches(reads: DataFrame) -> DataFrame:
     """One fixed-size summary per day that holds no plate text and can be combined over any dates."""
     sketch = F.hll_sketch_agg(F.xxhash64("plaque"), SKETCH_PRECISION)

@@ -27,6 +27,11 @@ def moment_of(micros: int) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
 
+def within_micros(time: Column, first: int, last: int) -> Column:
+    """A filter on a span of epoch microseconds, bounds included, that Spark pushes into scans."""
+    return time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+
+
 def parse_time(text: Column) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss[.ffffff]`, with a space or `T`, as UTC or as a wall clock value.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.points import is_located
 
-# Coefficients of n, n², n³ and n⁴ for each harmonic, where n is the third flattening.
+# Coefficients of n, n², n³ and so on for each harmonic, where n is the third flattening.
 _CONFORMAL_TO_PLANE = (
     (1 / 2, -2 / 3, 5 / 16, 41 / 180),
     (0, 13 / 48, -3 / 5, 557 / 1440),
@@ -27,10 +27,11 @@ _PLANE_TO_CONFORMAL = (
     (0, 0, 0, 4397 / 161280),
 )
 _CONFORMAL_TO_GEODETIC = (
-    (2, -2 / 3, -2, 116 / 45),
-    (0, 7 / 3, -8 / 5, -227 / 45),
-    (0, 0, 56 / 15, -136 / 35),
-    (0, 0, 0, 4279 / 630),
+    (2, -2 / 3, -2, 116 / 45, 26 / 45),
+    (0, 7 / 3, -8 / 5, -227 / 45, 2704 / 315),
+    (0, 0, 56 / 15, -136 / 35, -1262 / 105),
+    (0, 0, 0, 4279 / 630, -332 / 35),
+    (0, 0, 0, 0, 4174 / 315),
 )
 
 

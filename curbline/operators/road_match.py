@@ -83,7 +83,8 @@ class RoadIndex:
         kept = [f"`{name}`" for name in points.columns]
         candidates = self._with_edges(points, key, how)
         if self.cells.totals["last_page"]:
-            chosen = self._choose_across_pages(candidates, key)
+            edges = candidates.selectExpr(*kept, "explode_outer(concat(_near, _far)) AS _e")
+            chosen = _choose_among_rows(edges, key, f"_least <= {self.radius_m}D")
         else:
             chosen = self._choose_in_row(candidates, kept)
         # Filters cannot be pushed through a generator, where they would repeat the choice.
@@ -128,18 +129,6 @@ class RoadIndex:
             .selectExpr(*kept, f"if(_all IS NULL, _edge, {whole_list}) AS _edge")
         )
 
-    def _choose_across_pages(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-        point = f"PARTITION BY {', '.join(key)}"
-        tied = f"_least <= {self.radius_m}D AND _d <= _least + {TIE_M}D"
-        return (
-            candidates.selectExpr("*", "explode_outer(concat(_near, _far)) AS _e")
-            .selectExpr("*", f"{_distance('_e.')} AS _d")
-            .selectExpr("*", f"min(_d) OVER ({point}) AS _least")
-            .selectExpr("*", f"if({tied}, _e, NULL) AS _edge")
-            .selectExpr("*", f"row_number() OVER ({point} ORDER BY _edge NULLS LAST) AS _rank")
-            .where("_rank = 1")
-        )
-
 
 def match_reads(reads: DataFrame, roads: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Every read with its nearest road, or nulls if it is not located or has none in reach."""
@@ -152,6 +141,29 @@ def reads_on_roads(reads: DataFrame, roads: DataFrame, radius_m: float = ON_ROAD
     return RoadIndex.build(roads, radius_m).nearest(located_on_plane(reads), ["sk_f_lect"])
 
 
+def locate_on_own_road(points: DataFrame, roads: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For points that already have a `segment`, add the other columns of `RoadIndex.nearest`.
+
+    The road may be at any distance. Where it is unknown or not usable, they are all null.
+    """
+    edges = road_edges(roads).selectExpr("segment", "struct(*) AS _e")
+    kept = [f"`{name}`" for name in points.columns if name != "segment"]
+    chosen = _choose_among_rows(lookup(points, edges, ["segment"], "left", spread_by=key), key)
+    return _describe_match(chosen.selectExpr(*kept, "_edge.*"), kept)
+
+
+def _choose_among_rows(edges: DataFrame, key: Sequence[str], in_reach: str = "true") -> DataFrame:
+    """Of a point's rows, one for each edge `_e`, keep one with the closest as `_edge`."""
+    point = f"PARTITION BY {', '.join(key)}"
+    return (
+        edges.selectExpr("*", f"{_distance('_e.')} AS _d")
+        .selectExpr("*", f"min(_d) OVER ({point}) AS _least")
+        .selectExpr("*", f"if({in_reach} AND _d <= _least + {TIE_M}D, _e, NULL) AS _edge")
+        .selectExpr("*", f"row_number() OVER ({point} ORDER BY _edge NULLS LAST) AS _rank")
+        .where("_rank = 1")
+    )
+
+
 def _along(edge: str = "", x: str = "x", y: str = "y") -> str:
     """SQL for how far a point is along an edge's line; `edge` prefixes the edge's fields."""
     return f"(({x} - {edge}x0) * {edge}ux + ({y} - {edge}y0) * {edge}uy)"

@@ -17,7 +17,7 @@ from curbline.plans.matching import MatchRules, Period, build_matched_reads
 from curbline.plans.roads import replace_roads
 from curbline.schemas import COORDINATE
 from curbline.scratch import checkpoint
-from curbline.sources.tables import Pending
+from curbline.sources.tables import Pending, Table
 from curbline.warehouse import Warehouse
 
 _POSITION = ("longitude", "latitude", "geom_point")
@@ -68,16 +68,8 @@ def stage_side_correction(
         return reads.where((F.col("sk_d_vehicule") == swap.vehicle) & in_period)
 
     matched = affected(warehouse.matched_reads().read(audit=True), "horodatage")
-    unmirrored = affected(stored, "horodatage_lecture").where(F.col("mirrored_by").isNull())
-    marks = {
-        "mirrored_by": F.lit(swap.label),
-        "recorded_longitude": F.col("longitude"),
-        "recorded_latitude": F.col("latitude"),
-    }
-    due = unmirrored.withColumns(marks).join(matched.select("sk_f_lect", "foot_x", "foot_y"), "sk_f_lect")
-    changes = mirror_across_road(due).withColumn("geom_point", read_point())
-    columns = [*_POSITION, *marks]
-    return table.stage_update(changes.select("sk_f_lect", "date_lecture", *columns), "sk_f_lect", columns)
+    due = affected(stored, "horodatage_lecture").join(matched.select("sk_f_lect", "foot_x", "foot_y"), "sk_f_lect")
+    return _stage_mirroring(table, due, swap.label)
 
 
 def correct_side_of_street(
@@ -87,6 +79,19 @@ def correct_side_of_street(
     return stage_side_correction(warehouse, roads, swap, rules).commit()
 
 
+def correct_detected_swaps(warehouse: Warehouse, roads: DataFrame, faults: DataFrame) -> int:
+    """Mirror many vehicles' reads in one pass, and return how many moved.
+
+    `faults` has one row per `sk_d_vehicule`, with the `start_time` and `end_time` of its first and
+    last faulty reads. Reads that any correction has mirrored before are left alone.
+    """
+    table = warehouse.reads()
+    periods = faults.select("sk_d_vehicule", "start_time", "end_time")
+    of_vehicles = lookup(table.read(audit=True), periods, ["sk_d_vehicule"], spread_by=["sk_f_lect"])
+    faulty = of_vehicles.where("horodatage_lecture BETWEEN start_time AND end_time")
+    return _stage_mirroring(table, reads_on_roads(faulty, roads), "detected").commit()
+
+
 def apply_position_fixes(warehouse: Warehouse, fixes: DataFrame) -> DataFrame:
     """Give each read the position of its latest sound fix; return `sk_f_lect` and `fix_id`.
 
@@ -164,3 +169,16 @@ def derive_spaces(warehouse: Warehouse, roads: DataFrame) -> int:
     )
     changes = assigned.where(~F.struct(*derived).eqNullSafe(F.col("stored")))
     return table.stage_update(changes.select("sk_f_lect", "date_lecture", *derived), "sk_f_lect", derived).commit()
+
+
+def _stage_mirroring(table: Table, matched: DataFrame, label: str) -> Pending:
+    """Mirror the stored reads among `matched` that never were, and mark them with `label`."""
+    marks = {
+        "mirrored_by": F.lit(label),
+        "recorded_longitude": F.col("longitude"),
+        "recorded_latitude": F.col("latitude"),
+    }
+    due = matched.where(F.col("mirrored_by").isNull()).withColumns(marks)
+    moved = mirror_across_road(due).withColumn("geom_point", read_point())
+    columns = [*_POSITION, *marks]
+    return table.stage_update(moved.select("sk_f_lect", "date_lecture", *columns), "sk_f_lect", columns)

@@ -203,7 +203,7 @@ def _not_stored(offered: DataFrame, reads: Table, identity: list[str]) -> Measur
     batch = checkpoint(offered, first=F.min(micros), last=F.max(micros))
     if not batch.rows:
         return batch
-    first, last = (clock.moment_of(batch.totals[bound]) for bound in ("first", "last"))
-    stored = reads.read(audit=True).where(F.col("horodatage_lecture").between(first, last))
+    in_span = clock.within_micros(F.col("horodatage_lecture"), **batch.totals)
+    stored = reads.read(audit=True).where(in_span)
     known = lookup(stored, batch, identity, "left_semi", spread_by=["sk_f_lect"])
     return checkpoint(batch.frame.join(known.select(*identity).distinct(), identity, "left_anti"))

@@ -114,7 +114,9 @@ def file_stem() -> Column:
 def export_folders(requests: DataFrame) -> dict[int, str]:
     """Where each request's export goes. Requests that would share a place also get their id."""
     place = F.concat_ws("/", F.regexp_replace("project_path", r"/+\z", ""), file_stem())
-    places = {key: confined(path) for key, path in requests.select("request_id", place).collect()}
+    # Spark cannot open a path that holds a colon.
+    listed = requests.select("request_id", F.replace(place, F.lit(":"), F.lit("%3A"))).collect()
+    places = {key: confined(path) for key, path in listed}
     uses = Counter(places.values())
     return {key: path if uses[path] == 1 else f"{path}_{key}" for key, path in places.items()}
 

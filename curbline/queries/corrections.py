@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.analytics import patrols
 from curbline.operators.joins import lookup
 from curbline.plans import corrections, ingest
 from curbline.plans.corrections import SideSwap
@@ -69,6 +70,16 @@ def reload_then_correct(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detected_swap_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reads as stored after mirroring every left-right fault that the data itself reveals."""
+    space = Workspace(spark, data_dir)
+    space.copy_reads()
+    faults = patrols.swap_periods(patrols.read_hands(space.spread_reads, space.roads))
+    corrections.correct_detected_swaps(space.warehouse, space.roads, faults)
+    mirrored = space.warehouse.reads().read(audit=True).where(F.col("mirrored_by").isNotNull())
+    return mirrored.selectExpr("sk_f_lect", "sk_d_vehicule", *_POSITION)
+
+
 def apply_position_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every read's position after the hand-made fixes have been applied."""
     space = Workspace(spark, data_dir)

@@ -98,6 +98,12 @@ def trace_map_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("sk_f_lect", "trace_id", "segment", "trace_cost")
 
 
+def trace_snapped_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each read snapped onto the street its trace was driving, with its position along it."""
+    space = Workspace(spark, data_dir)
+    return routes.snapped_positions(space.spread_reads, space.roads)
+
+
 def driven_route_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that each patrol trace drove, in order, including those without reads."""
     space = Workspace(spark, data_dir)

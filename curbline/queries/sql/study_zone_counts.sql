@@ -1,56 +1,10 @@
--- Coordinates are whole numbers of 1e-12 degrees, and rays are cast northwards.
-WITH texts AS (
-    SELECT zone_id, [
-        [regexp_extract_all(point, '\S+') FOR point IN string_split(ring, ',')]
-        FOR ring IN regexp_extract_all(boundary_wkt, '\(([^()]*)\)', 1)
-    ] AS rings
-    FROM study_zones
-    WHERE regexp_full_match(
-        boundary_wkt, '(?i)\s*POLYGON\s*\(\s*\([^()]*\)(\s*,\s*\([^()]*\))*\s*\)\s*'
-    )
-), rings AS (
-    SELECT zone_id, [
-        [(try_cast(number AS DECIMAL(18, 12))::DECIMAL(38, 12) * 1000000000000)::HUGEINT
-            FOR number IN point]
-        FOR point IN ring
-    ] AS points
-    FROM (SELECT zone_id, unnest(rings) AS ring FROM texts)
-), sound_rings AS (
-    SELECT * FROM rings
-    QUALIFY bool_and(
-        len(points) >= 4 AND points[1] IS NOT DISTINCT FROM points[-1]
-        AND len([p FOR p IN points IF len(p) <> 2 OR list_count(p) <> 2]) = 0
-    ) OVER (PARTITION BY zone_id)
-), edges AS (
-    SELECT zone_id, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
-    FROM (SELECT zone_id, unnest(points[:-2]) AS a, unnest(points[2:]) AS b FROM sound_rings)
-), boxes AS (
-    SELECT zone_id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
-    FROM edges GROUP BY zone_id
-), points AS (
-    SELECT sk_f_lect, plaque, (longitude::DECIMAL(38, 10) * 1000000000000)::HUGEINT AS x,
-        (latitude::DECIMAL(38, 10) * 1000000000000)::HUGEINT AS y
-    FROM plate_reads WHERE latitude <> 0
-), abreast AS (
-    SELECT *, (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) AS leftwards
-    FROM points
-    JOIN boxes ON x BETWEEN west AND east AND y BETWEEN south AND north
-    JOIN edges USING (zone_id)
-    WHERE x BETWEEN least(x1, x2) AND greatest(x1, x2)
-), inside AS (
-    SELECT zone_id, sk_f_lect, plaque
-    FROM abreast
-    GROUP BY ALL
-    HAVING bool_or(leftwards = 0 AND y BETWEEN least(y1, y2) AND greatest(y1, y2))
-        OR count(*) FILTER (x < greatest(x1, x2) AND sign(leftwards) = sign(x1 - x2)) % 2 = 1
-)
-SELECT zone_id, count(west) > 0 AS sound,
+SELECT zone_id, count(edges) > 0 AS sound,
     CASE WHEN sound THEN count(sk_f_lect) END AS read_count,
     CASE WHEN sound THEN count(DISTINCT nullif(plaque, 'NULL')) END AS plates,
     CASE WHEN sound THEN count(in_study) END AS study_read_count
 FROM study_zones
-LEFT JOIN boxes USING (zone_id)
-LEFT JOIN inside USING (zone_id)
+LEFT JOIN (SELECT zone_id, count(*) AS edges FROM zone_edges GROUP BY zone_id) USING (zone_id)
+LEFT JOIN zone_reads USING (zone_id)
 LEFT JOIN (SELECT DISTINCT id_projet, sk_f_lect, true AS in_study FROM covered_reads)
     USING (id_projet, sk_f_lect)
 GROUP BY zone_id

@@ -107,6 +107,12 @@ def study_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.zone_counts(space.spread_reads, space.table("study_zones"), space.requests)
 
 
+def study_zone_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's reads within its boundary, by street and position along it."""
+    space = Workspace(spark, data_dir)
+    return studies.zone_positions(space.spread_reads, space.table("study_zones"), space.requests, space.roads)
+
+
 def approx_study_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct plates per request and project, estimated from written daily sketches."""
     space = Workspace(spark, data_dir)

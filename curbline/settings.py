@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, field
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,8 +56,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.partition_by not in ("month", "day"):
             raise ValueError(f"partition_by is 'month' or 'day', not {self.partition_by!r}")
-        if self.request_plates and not self.export_root:
-            raise ValueError("request_plates needs an export_root")
+        if self.request_plates:
+            self.required("export_root")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":
@@ -70,6 +71,12 @@ class Settings:
             entries["database"] = Database(**entries["database"])
         return cls(**entries)
 
+    def required(self, name: str) -> Any:
+        """An optional setting that the job at hand cannot do without."""
+        if not (value := getattr(self, name)):
+            raise ValueError(f"this job needs the setting {name}")
+        return value
+
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse(spark, self.warehouse, self.partition_by, self.tables)
 

@@ -5,7 +5,7 @@ lines. A large file is still split over many tasks: each split reports its first
 line count, which gives every line its header and its place in the file without a shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from curbline.functions.fields import evaluate_once, non_empty
 from curbline.operators.joins import lookup
 from curbline.scratch import checkpoint
-from curbline.sources.files import Location, decoded_path
+from curbline.sources.files import Location, decoded_path, read_lines
 
 # Column names of the raw records, and the header each vendor gives them.
 PATROL_HEADERS = {
@@ -41,23 +41,33 @@ _QUOTED = r'"((?:[^"]++|"")*+)"?'
 
 def read_records(spark: SparkSession, folder: str, headers: Mapping[str, str]) -> DataFrame:
     """The records of every `*.csv` directly in `folder`, as `file_path`, `line_no` and text."""
-    return split_records(csv_lines(spark.read, Location(spark, folder)), headers)
+    location = Location(spark, folder)
+    lines = csv_lines(spark.read, location)
+    if names := oddly_named(location):
+        lines = lines.union(oddly_named_lines(spark, location, names))
+    return split_records(lines, headers)
 
 
 def csv_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-    """The non-empty lines of the folder's CSV files, each with its file and split."""
-    lines = reader.text(folder.literal, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    """The non-empty lines of the CSV files that Spark can read, each with its file and split."""
     # Listing is recursive only so that a subfolder is never taken for a partition.
+    reader = reader.options(lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
-    return (
-        lines.where(depth == F.regexp_count(F.lit(f"{folder.uri}/"), F.lit("/+")))
-        .select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
-        )
-        .where("line != ''")
-    )
+    is_direct = depth == F.regexp_count(F.lit(f"{folder.uri}/"), F.lit("/+"))
+    files = reader.text(folder.literal).where(is_direct & ~F.col("_metadata.file_name").contains(":"))
+    return _non_empty_lines(files, "_metadata.file_name", "_metadata.file_block_start")
+
+
+def oddly_named(folder: Location) -> list[str]:
+    """The CSV files that `csv_lines` leaves out.
+
+    Spark passes over names that start with `_` or `.`, and cannot open those with a colon.
+    """
+    return folder.names("{[_.]*,*:*,}.csv")
+
+
+def oddly_named_lines(spark: SparkSession, folder: Location, names: Sequence[str]) -> DataFrame:
+    return _non_empty_lines(read_lines(spark, folder.uri, names), "replace(file, '%', '%25')", "0L")
 
 
 def split_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -96,6 +106,11 @@ def split_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _non_empty_lines(text: DataFrame, encoded_name: str, split: str) -> DataFrame:
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return text.selectExpr(f"{encoded_name} AS file", f"{split} AS split", f"{line} AS line").where("line != ''")
+
+
 def _fields(line: Column) -> Column:
     pieces = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_QUOTED})?[^,]*)"))
     return F.when(line.contains('"'), F.transform(pieces, _unquote)).otherwise(F.split(line, ","))

@@ -1,10 +1,11 @@
 """Paths on whichever file system the cluster uses, and text documents as real files."""
 
 import copy
+import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -12,12 +13,15 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_CHUNK_BYTES = 1 << 20
+
 
 class Location:
     """A file or folder, reached through the same file systems as Spark's readers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._make_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._system.makeQualified(given).toString()
@@ -38,8 +42,10 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries of this folder that match a glob pattern."""
-        found = self._system.globStatus(self._make_path(f"{self.literal}/{pattern}"))
-        return sorted(status.getPath().getName() for status in found or ())
+        if not self.exists():
+            return []
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path, matching))
 
     def make(self) -> None:
         self._system.mkdirs(self._path)
@@ -93,7 +99,7 @@ def escape_glob(path: str) -> str:
 
 def confined(relative_path: str) -> str:
     """Make a path taken from data safe to put under a folder, so that it cannot lead out."""
-    parts = relative_path.replace(":", "%3A").replace("\0", "%00").split("/")
+    parts = relative_path.replace("\0", "%00").split("/")
     return "/".join(f"%{part}" if part in ("", ".", "..") else part for part in parts)
 
 
@@ -111,11 +117,30 @@ def write_documents(documents: DataFrame, folder: str, path: Column, text: Colum
     written.write.format("noop").mode("append").save()
 
 
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The `file` and text `value` of each line of files whose names Spark's readers do not take."""
+    listed = spark.createDataFrame(pa.table({"file": names})).repartition(len(names))
+    return listed.mapInArrow(partial(_read_lines, folder), "file string, value string")
+
+
+def _read_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _file_system(folder)
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
+        stream = system.open_input_stream(f"{root}/{name}")
+        with io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n") as text:
+            while lines := [line.removesuffix("\n") for line in text.readlines(_CHUNK_BYTES)]:
+                yield pa.record_batch({"file": [name] * len(lines), "value": lines})
+
+
+def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """A task's own access to a folder, and the folder's path there."""
     if folder.startswith("file:"):
-        system, root = pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        system, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+
+def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _file_system(folder)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             target = f"{root}/{confined(path)}"

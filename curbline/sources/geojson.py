@@ -14,11 +14,17 @@ INTEGER_PROPERTIES = ("classe", "sens_cir", "nb_places")
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON file of a folder as one row of `file_name`, `modified_at` and `json_text`."""
     files = spark.read.text(escape_glob(folder), wholetext=True, pathGlobFilter="*.{json,geojson}")
-    return files.select(
-        decoded_path(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("json_text"),
-    )
+    return _documents(files, F.col("value"))
+
+
+def read_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_documents`, for `*.geojsonl` files with one feature per line.
+
+    A whole document is parsed by one task, so a large network should come in this form, which
+    Spark can split. A segment should occur only once in each such file.
+    """
+    lines = spark.read.text(escape_glob(folder), pathGlobFilter="*.geojsonl").where("trim(value) != ''")
+    return _documents(lines, F.concat(F.lit('{"features": ['), "value", F.lit("]}")))
 
 
 def road_features(documents: DataFrame) -> DataFrame:
@@ -75,6 +81,14 @@ def road_features(documents: DataFrame) -> DataFrame:
     )
 
 
+def _documents(files: DataFrame, text: Column) -> DataFrame:
+    return files.select(
+        decoded_path(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        text.alias("json_text"),
+    )
+
+
 def _vertex(position: Column) -> Column:
     x, y = (js.as_number(js.member(position, f"$[{axis}]")) for axis in (0, 1))
     return F.struct(x.alias("x"), y.alias("y"))

@@ -13,7 +13,7 @@ from curbline.plans.ingest import high_water_mark, stage_batch
 from curbline.scratch import checkpoint
 from curbline.sources import drop_folder, feeds
 from curbline.sources.files import Location
-from curbline.sources.tables import Layout
+from curbline.sources.tables import Layout, Pending, Table
 from curbline.streaming.runner import MicroBatch, start
 from curbline.warehouse import Warehouse, last_key
 
@@ -26,25 +26,34 @@ def ingest_drop_folder(
     """Append each file of the first vendor's drop folder to the fact table once, as it arrives.
 
     The stream remembers files and not times, so late files lose nothing. The mark only separates
-    it from what was loaded before: it is taken at the first start and never moves.
+    it from what was loaded before: it is taken at the first start and never moves. Files
+    whose names Spark does not list are caught up on at each start.
     """
     table = warehouse.reads()
     if "stream_mark" not in table.notes:
         table.unchanged().commit(stream_mark=high_water_mark(table, feeds.PATROL).isoformat())
     mark = datetime.fromisoformat(table.notes["stream_mark"])
+    spark, location = warehouse.spark, Location(warehouse.spark, folder)
 
-    def append(batch: MicroBatch) -> None:
-        reads = warehouse.reads()
-        if batch.is_in(reads):
-            return
-        records = drop_folder.split_records(batch.rows, drop_folder.PATROL_HEADERS)
+    def stage(reads: Table, lines: DataFrame) -> Pending:
+        records = drop_folder.split_records(lines, drop_folder.PATROL_HEADERS)
         parsed = checkpoint(feeds.parse_patrol(records)).frame
         fresh = feeds.accepted(parsed).where(feeds.is_after(mark))
-        batch.commit(stage_batch(warehouse, reads, fresh, feeds.faults(parsed, feeds.PATROL)))
+        return stage_batch(warehouse, reads, fresh, feeds.faults(parsed, feeds.PATROL))
+
+    def append(batch: MicroBatch) -> None:
+        reads = warehouse.reads()
+        if not batch.is_in(reads):
+            batch.commit(stage(reads, batch.rows))
+
+    taken = table.notes.get("oddly_named_files", [])
+    if names := [name for name in drop_folder.oddly_named(location) if name not in taken]:
+        pending = stage(table, drop_folder.oddly_named_lines(spark, location, names))
+        pending.commit(oddly_named_files=[*taken, *names])
 
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file whose modification time is a week behind the newest one.
-    lines = drop_folder.csv_lines(reader.option("maxFileAge", "36500d"), Location(warehouse.spark, folder))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    lines = drop_folder.csv_lines(reader, location)
     return start(warehouse, "ingest", lines, append, every)
 
 

@@ -27,6 +27,8 @@ def pytest_addoption(parser):
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Inputs are tiny, so the JVM's optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes of its own shows up any reliance on the session's zone.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",

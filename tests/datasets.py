@@ -133,6 +133,9 @@ def _feed_files() -> list[dict]:
         "bom only.csv": "﻿",
         "day=1/nested.csv": f"{header}\n{line}NESTED\n",
         "../outside.csv": f"{header}\n{line}OUTSIDE\n",
+        "_under + 100%.csv": f"\ufeff{header}\r\n\r\n{line}UNDER\r\n{line}A\rB",
+        ".dot.csv": f"{header}\n{line}DOT\n",
+        "at 12:30.csv": f"{header}\n{line}COLON\n",
         "upper.CSV": f"{header}\n{line}UPPER\n",
     }
     return [{"file_path": path, "arrived_at": NOON, "csv_text": text} for path, text in texts.items()]

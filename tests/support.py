@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
+from io import StringIO
 from zoneinfo import ZoneInfo
 
 import duckdb
@@ -97,6 +98,12 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_tuples((result.selectExpr(*columns) if columns else result).toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def expected(data_dir: str, name: str) -> pa.Table:
     """What the named SQL statement gives on a data set."""
     return _connection(data_dir).sql(sql.statement(name)).to_arrow_table()
