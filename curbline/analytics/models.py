@@ -4,6 +4,7 @@ Training rows are first counted per distinct combination of features, so the fit
 small weighted tables however many reads there are.
 """
 
+import string
 from datetime import date, datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -30,7 +31,9 @@ _EFFECT_SPREAD = 0.3
 # A street's own record outweighs what its attributes suggest after this many laps.
 _LAPS_TO_TRUST = 3
 
-_OCCUPANCY_FEATURES = ["places", "one_way_places", "places_unknown", "classe", "day_part", "weekend"]
+_OCCUPANCY_FEATURES = [
+    "places", "one_way_places", "places_unknown", "classe", "day_part", "weekend"
+]
 _OCCUPANCY_SLOTS = 256
 _RISK_SLOTS = 4096
 _FOLDS = 10
@@ -42,15 +45,21 @@ def fit_infraction_risk(reads: DataFrame, roads: DataFrame, before: date, folder
     features = _risk_features(reads.where(F.col("date_lecture") < before), roads).drop("sk_f_lect")
     counted = features.groupBy(*features.columns).agg(F.count("*").cast("double").alias("weight"))
     # Half a read of each label keeps the fit defined when the history lacks one of them.
-    prior = reads.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "0.5D AS weight")
-    training = checkpoint(counted.unionByName(prior, allowMissingColumns=True), weight=F.sum("weight"))
+    prior = reads.sparkSession.range(2, numPartitions=1).selectExpr(
+        "int(id) AS label", "0.5D AS weight"
+    )
+    training = checkpoint(
+        counted.unionByName(prior, allowMissingColumns=True), weight=F.sum("weight")
+    )
     regression = LogisticRegression(
         weightCol="weight",
         regParam=1 / (_EFFECT_SPREAD**2 * training.totals["weight"]),
         standardization=False,
         tol=1e-5,
     )
-    regression.fit(_hashed(training.frame, features.drop("label").columns, _RISK_SLOTS)).save(folder)
+    regression.fit(
+        _hashed(training.frame, features.drop("label").columns, _RISK_SLOTS)
+    ).save(folder)
 
 
 def score_infraction_risk(reads: DataFrame, roads: DataFrame, folder: str) -> DataFrame:
@@ -58,7 +67,9 @@ def score_infraction_risk(reads: DataFrame, roads: DataFrame, folder: str) -> Da
     features = _risk_features(reads, roads)
     hashed = _hashed(features, features.drop("sk_f_lect", "label").columns, _RISK_SLOTS)
     scored = LogisticRegressionModel.load(folder).transform(hashed)
-    return scored.select("sk_f_lect", "label", vector_to_array(F.col("probability"))[1].alias("risk"))
+    return scored.select(
+        "sk_f_lect", "label", vector_to_array(F.col("probability"))[1].alias("risk")
+    )
 
 
 def fit_occupancy(laps: DataFrame, roads: DataFrame, before: datetime, folder: str) -> None:
@@ -69,24 +80,38 @@ def fit_occupancy(laps: DataFrame, roads: DataFrame, before: datetime, folder: s
     """
     features = _occupancy_features(laps.where(F.col("horodatage_tour") < before), roads)
     cells = checkpoint(
-        features.groupBy("segment", *_OCCUPANCY_FEATURES).agg(F.avg("plates").alias("label"), F.count("*").alias("weight"))
+        features.groupBy("segment", *_OCCUPANCY_FEATURES).agg(
+            F.avg("plates").alias("label"), F.count("*").alias("weight")
+        )
     ).frame
     # An all but weightless empty lap keeps the fit defined when there is no history.
     prior = laps.sparkSession.range(1, numPartitions=1).selectExpr("0D AS label", "1e-6 AS weight")
-    training = _hashed(cells.unionByName(prior, allowMissingColumns=True), _OCCUPANCY_FEATURES, _OCCUPANCY_SLOTS)
+    training = _hashed(
+        cells.unionByName(prior, allowMissingColumns=True), _OCCUPANCY_FEATURES, _OCCUPANCY_SLOTS
+    )
     model = LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(training)
     model.save(f"{folder}/common")
-    offset = F.expr(f"sum(weight * (label - prediction)) / (sum(weight) + {_LAPS_TO_TRUST}) AS offset")
+    offset = F.expr(
+        f"sum(weight * (label - prediction)) / (sum(weight) + {_LAPS_TO_TRUST}) AS offset"
+    )
     model.transform(training).groupBy("segment").agg(offset).write.parquet(f"{folder}/streets")
 
 
 def forecast_occupancy(laps: DataFrame, roads: DataFrame, folder: str) -> DataFrame:
     """Add the plates `predicted` by the saved model from each `segment` and `horodatage_tour`."""
     hashed = _hashed(_occupancy_features(laps, roads), _OCCUPANCY_FEATURES, _OCCUPANCY_SLOTS)
-    common = LinearRegressionModel.load(f"{folder}/common").transform(hashed).select(*laps.columns, "prediction")
-    offsets = laps.sparkSession.read.schema("segment bigint, offset double").parquet(f"{folder}/streets")
+    common = (
+        LinearRegressionModel.load(f"{folder}/common")
+        .transform(hashed)
+        .select(*laps.columns, "prediction")
+    )
+    offsets = (
+        laps.sparkSession.read.schema("segment bigint, offset double").parquet(f"{folder}/streets")
+    )
     predicted = F.greatest(F.col("prediction") + F.zeroifnull("offset"), F.lit(0.0))
-    return lookup(common, offsets, ["segment"], "left").select(*laps.columns, predicted.alias("predicted"))
+    return lookup(common, offsets, ["segment"], "left").select(
+        *laps.columns, predicted.alias("predicted")
+    )
 
 
 def plate_validity(registry: DataFrame, reads: DataFrame) -> DataFrame:
@@ -97,12 +122,17 @@ def plate_validity(registry: DataFrame, reads: DataFrame) -> DataFrame:
     of the other folds, so no plate's own label, in any project, reaches its score.
     """
     plates = registry.groupBy("plaque").agg(
-        F.count_if("plaque_est_valide").alias("valid"), F.count_if(~F.col("plaque_est_valide")).alias("invalid")
+        F.count_if("plaque_est_valide").alias("valid"),
+        F.count_if(~F.col("plaque_est_valide")).alias("invalid")
     )
     seen = reads.groupBy("plaque").agg(
-        F.count("*").alias("reads"), (F.min("date_lecture") < F.max("date_lecture")).alias("returned")
+        F.count("*").alias("reads"),
+        (F.min("date_lecture") < F.max("date_lecture")).alias("returned")
     )
-    shape = "regexp_replace(regexp_replace(regexp_replace(plaque, '[A-Z]', 'A'), '[a-z]', 'a'), '[0-9]', '9')"
+    classes = {"A": string.ascii_uppercase, "a": string.ascii_lowercase, "9": string.digits}
+    symbols = "".join(symbol * len(members) for symbol, members in classes.items())
+    shape = f"'shape ' || translate(plaque, '{''.join(classes.values())}', '{symbols}')"
+    visits = "concat_ws(' ', 'seen', least(zeroifnull(reads), 3), returned)"
     clues = checkpoint(
         plates.join(seen, "plaque", "left").selectExpr(
             "plaque",
@@ -110,22 +140,31 @@ def plate_validity(registry: DataFrame, reads: DataFrame) -> DataFrame:
             "invalid",
             f"int(pmod(xxhash64(plaque), {_FOLDS})) AS fold",
             f"""explode(concat(
-                array('any', 'shape ' || {shape}, concat_ws(' ', 'seen', least(zeroifnull(reads), 3), returned)),
+                array('any', {shape}, {visits}),
                 transform(array_distinct(split(plaque, '')), c -> 'has ' || c)
             )) AS clue""",
         )
     ).frame
-    per_fold = clues.groupBy("clue", "fold").agg(F.sum("valid").alias("valid"), F.sum("invalid").alias("invalid"))
+    per_fold = clues.groupBy("clue", "fold").agg(
+        F.sum("valid").alias("valid"), F.sum("invalid").alias("invalid")
+    )
     others = checkpoint(
         per_fold.selectExpr(
-            "clue", "valid", "invalid", f"explode(array_remove(sequence(0, {_FOLDS - 1}), fold)) AS fold"
+            "clue",
+            "valid",
+            "invalid",
+            f"explode(array_remove(sequence(0, {_FOLDS - 1}), fold)) AS fold"
         )
         .groupBy("clue", "fold")
         .agg(F.sum("valid").alias("valid"), F.sum("invalid").alias("invalid"))
     )
-    base_rates = others.frame.where("clue = 'any'").selectExpr("fold", "(valid + 1) / (valid + invalid + 2) AS base")
+    base_rates = others.frame.where("clue = 'any'").selectExpr(
+        "fold", "(valid + 1) / (valid + invalid + 2) AS base"
+    )
     informed = lookup(clues.drop("valid", "invalid"), others, ["clue", "fold"], "left")
-    informed = lookup(informed, others.narrow(base_rates), ["fold"], "left").fillna({"base": 0.5, "valid": 0, "invalid": 0})
+    informed = lookup(informed, others.narrow(base_rates), ["fold"], "left").fillna(
+        {"base": 0.5, "valid": 0, "invalid": 0}
+    )
 
     # Two imagined plates at the base rate smooth each clue's counts.
     prior = "ln(base / (1 - base))"
@@ -133,7 +172,9 @@ def plate_validity(registry: DataFrame, reads: DataFrame) -> DataFrame:
     log_odds = f"""max({prior}) + sum({evidence}) FILTER (WHERE NOT startswith(clue, 'has '))
         + coalesce(min({evidence}) FILTER (WHERE startswith(clue, 'has ')), 0)"""
     scores = informed.groupBy("plaque").agg(F.expr(f"1 / (1 + exp(-({log_odds}))) AS p_valid"))
-    return lookup(registry.selectExpr("id_plaque", "plaque", "plaque_est_valide AS label"), scores, ["plaque"]).drop("plaque")
+    return lookup(
+        registry.selectExpr("id_plaque", "plaque", "plaque_est_valide AS label"), scores, ["plaque"]
+    ).drop("plaque")
 
 
 def profile_clusters(laps: DataFrame, roads: DataFrame, clusters: int = 3) -> DataFrame:
@@ -148,15 +189,25 @@ def profile_clusters(laps: DataFrame, roads: DataFrame, clusters: int = 3) -> Da
     profiles = checkpoint(
         lap_occupancy(laps, roads)
         .groupBy("segment")
-        .agg(*(F.coalesce(mean_occupancy(part == n), overall).alias(p) for n, p in enumerate(DAY_PARTS)))
+        .agg(
+            *(
+                F.coalesce(mean_occupancy(part == n), overall).alias(p)
+                for n, p in enumerate(DAY_PARTS)
+            )
+        )
     ).frame
     assigned = _k_means(profiles, clusters)
     centres = assigned.groupBy("prediction").agg(
-        F.min("segment").alias("first_segment"), F.struct(*(F.avg(p).alias(p) for p in DAY_PARTS)).alias("centre")
+        F.min("segment").alias("first_segment"),
+        F.struct(*(F.avg(p).alias(p) for p in DAY_PARTS)).alias("centre")
     )
     # There are only `clusters` centres to put in order.
     numbered = (
-        centres.agg(F.sort_array(F.collect_list(F.struct("first_segment", "prediction", "centre"))).alias("all"))
+        centres.agg(
+            F.sort_array(
+                F.collect_list(F.struct("first_segment", "prediction", "centre"))
+            ).alias("all")
+        )
         .selectExpr("posexplode(all) AS (place, cluster)")
         .selectExpr("cluster.prediction", "cluster.centre", "place + 1 AS cluster_no")
     )

@@ -16,7 +16,9 @@ ARTERIAL_CLASS = 3
 def stations(roads: DataFrame, spacing_m: float = 25) -> DataFrame:
     """Points every `spacing_m` along each usable road, starting at its first vertex."""
     last = F.floor(F.col("length_m") / spacing_m).cast("int")
-    numbered = with_lengths(roads).select("segment", F.explode(F.sequence(F.lit(0), last)).alias("station_no"))
+    numbered = with_lengths(roads).select(
+        "segment", F.explode(F.sequence(F.lit(0), last)).alias("station_no")
+    )
     positions = numbered.withColumn("distance_sur_segment", F.col("station_no") * float(spacing_m))
     return interpolate(positions, roads).drop("distance_sur_segment")
 
@@ -24,7 +26,9 @@ def stations(roads: DataFrame, spacing_m: float = 25) -> DataFrame:
 def components(roads: DataFrame) -> DataFrame:
     """The connected pieces of the network, each named by its smallest segment id."""
     ends = checkpoint(
-        with_lengths(with_junctions(roads)).selectExpr("segment", "length_m", "first_junction AS a", "last_junction AS b")
+        with_lengths(with_junctions(roads)).selectExpr(
+            "segment", "length_m", "first_junction AS a", "last_junction AS b"
+        )
     ).frame
     pieces = lookup(ends, connected_components(ends).toDF("a", "piece"), ["a"])
     totals = pieces.groupBy("piece").agg(
@@ -43,7 +47,11 @@ def arterial_distances(roads: DataFrame) -> DataFrame:
     """
     junctions = checkpoint(
         with_junctions(roads)
-        .selectExpr("segment", "classe", "posexplode(array(first_junction, last_junction)) AS (road_end, junction)")
+        .selectExpr(
+            "segment",
+            "classe",
+            "posexplode(array(first_junction, last_junction)) AS (road_end, junction)",
+        )
         .groupBy("junction")
         .agg(
             F.min(F.struct("segment", "road_end")).alias("name"),
@@ -56,7 +64,9 @@ def arterial_distances(roads: DataFrame) -> DataFrame:
             AS (origin, destination)""",
         "length_m AS length",
     )
-    nodes = junctions.selectExpr("*", "posexplode(array('in ' || junction, 'out ' || junction)) AS (way, node)")
+    nodes = junctions.selectExpr(
+        "*", "posexplode(array('in ' || junction, 'out ' || junction)) AS (way, node)"
+    )
     distances = distances_from(nodes.where("arterial").select("node"), links)
     return nodes.join(distances, "node", "left").groupBy("name.segment", "name.road_end").agg(
         F.expr("min(distance) FILTER (WHERE way = 0) AS inbound_m"),
@@ -73,5 +83,10 @@ def changed_matches(reads: DataFrame, old_roads: DataFrame, new_roads: DataFrame
     for name, roads in (("old_segment", old_roads), ("new_segment", new_roads)):
         matched = RoadIndex.build(roads, ON_ROAD_M).nearest(points, ["sk_f_lect"], "left")
         points = matched.select(*points.columns, F.col("segment").alias(name))
-    outcome = "CASE WHEN old_segment IS NULL THEN 'gained' WHEN new_segment IS NULL THEN 'lost' ELSE 'moved' END"
-    return points.where("NOT old_segment <=> new_segment").selectExpr("* EXCEPT (x, y)", f"{outcome} AS outcome")
+    outcome = """CASE
+        WHEN old_segment IS NULL THEN 'gained'
+        WHEN new_segment IS NULL THEN 'lost'
+        ELSE 'moved' END"""
+    return points.where("NOT old_segment <=> new_segment").selectExpr(
+        "* EXCEPT (x, y)", f"{outcome} AS outcome"
+    )

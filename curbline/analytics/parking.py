@@ -39,20 +39,26 @@ def hourly_occupancy(laps: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
-def curb_turnover(reads: DataFrame, roads: DataFrame, within_seconds: int = STAY_GAP_SECONDS) -> DataFrame:
+def curb_turnover(
+    reads: DataFrame, roads: DataFrame, within_seconds: int = STAY_GAP_SECONDS
+) -> DataFrame:
     """For each lap along one side of a street, the cars that stayed, arrived and departed.
 
     A lap is compared with the one before it on that side, by any vehicle, if that began at most
     `within_seconds` earlier.
     """
     curb, lap = ["segment", "side"], [*PASS, "side", "tour"]
-    matched = reads_on_roads(reads, roads).where("side != 0").select(*PASS, "side", *READ_ORDER, "plaque")
+    matched = (
+        reads_on_roads(reads, roads).where("side != 0").select(*PASS, "side", *READ_ORDER, "plaque")
+    )
     seen = checkpoint(
         number_laps(matched, by=[*PASS, "side"])
         .groupBy(*lap, "plaque")
         .agg(F.min("horodatage_lecture").alias("first_time"))
     ).frame
-    laps = seen.groupBy(*lap).agg(F.min("first_time").alias("horodatage_tour"), F.count_if(has_plate()).alias("cars"))
+    laps = seen.groupBy(*lap).agg(
+        F.min("first_time").alias("horodatage_tour"), F.count_if(has_plate()).alias("cars")
+    )
     in_turn = checkpoint(
         Timeline.of(checkpoint(laps), curb, ["horodatage_tour", "sk_d_vehicule"])
         .scan(turn=row_number(), before=previous(F.struct("horodatage_tour", "cars")))
@@ -114,11 +120,16 @@ def overstays(observed: DataFrame, limits: DataFrame, roads: DataFrame) -> DataF
         limits.join(roads, "segment", "left_semi")
         .join(durations, "segment", "left")
         .withColumns(
-            {"so_far": F.sum(timed).over(street.orderBy("duration_seconds")), "total": F.sum(timed).over(street)}
+            {
+                "so_far": F.sum(timed).over(street.orderBy("duration_seconds")),
+                "total": F.sum(timed).over(street),
+            }
         )
     )
     too_long = "FILTER (WHERE duration_seconds > 60L * limit_minutes)"
-    lower, upper = (f"min(duration_seconds) FILTER (WHERE 2 * so_far {beyond} total)" for beyond in (">=", ">"))
+    lower, upper = (
+        f"min(duration_seconds) FILTER (WHERE 2 * so_far {beyond} total)" for beyond in (">=", ">")
+    )
     return ranked.groupBy("segment", "limit_minutes").agg(
         F.expr("zeroifnull(sum(stays)) AS stays"),
         F.expr(f"coalesce(sum(stays) {too_long}, 0) AS overstays"),
@@ -132,12 +143,22 @@ def infraction_rollup(reads: DataFrame, roads: DataFrame) -> DataFrame:
 
     `depth` counts the columns grouped by; the others hold `*`.
     """
-    matched = reads_on_roads(reads, roads).select("sk_f_lect", "segment", "date_lecture", "plaque", "ind_infraction")
-    placed = lookup(matched, roads.selectExpr("segment", "coalesce(arrondissement, '') AS district"), ["segment"])
+    matched = reads_on_roads(reads, roads).select(
+        "sk_f_lect", "segment", "date_lecture", "plaque", "ind_infraction"
+    )
+    placed = lookup(
+        matched,
+        roads.selectExpr("segment", "coalesce(arrondissement, '') AS district"),
+        ["segment"],
+    )
     # Distinct plates and the worst street cannot be added up, so both are kept as detail rows.
     detail = ["segment", "plaque"]
     month = ["district", "month"]
-    counts = {"read_count": F.count("*"), "infractions": F.count_if(is_infraction()), "checked": F.count("ind_infraction")}
+    counts = {
+        "read_count": F.count("*"),
+        "infractions": F.count_if(is_infraction()),
+        "checked": F.count("ind_infraction"),
+    }
     monthly = (
         placed.withColumn("month", F.trunc("date_lecture", "month"))
         .groupingSets([[*month, column] for column in detail], *month, *detail)
@@ -152,7 +173,9 @@ def infraction_rollup(reads: DataFrame, roads: DataFrame) -> DataFrame:
     )
     on_street = F.col("segment").isNotNull()
     total = {name: F.sum(F.when(on_street, F.col(name))) for name in counts}
-    offending = F.when(on_street & (F.col("infractions") > 0), F.struct(-F.col("infractions"), "segment"))
+    offending = F.when(
+        on_street & (F.col("infractions") > 0), F.struct(-F.col("infractions"), "segment")
+    )
     return rolled_up.groupBy(*group).agg(
         total["read_count"].alias("read_count"),
         F.count_if(has_plate()).alias("plates"),
@@ -165,7 +188,8 @@ def infraction_rollup(reads: DataFrame, roads: DataFrame) -> DataFrame:
 def density_grid(reads: DataFrame, cell_sizes_m: Sequence[int] = (50, 250, 1000)) -> DataFrame:
     """Located reads summed into square map cells of each size."""
     cells = located_on_plane(reads).withColumn("cell_m", F.explode(F.lit(list(cell_sizes_m))))
-    return cells.groupBy("cell_m", *(F.expr(f"floor({axis} / cell_m) AS cell_{axis}") for axis in "xy")).agg(
+    indexes = (F.expr(f"floor({axis} / cell_m) AS cell_{axis}") for axis in "xy")
+    return cells.groupBy("cell_m", *indexes).agg(
         F.count("*").alias("read_count"),
         F.count_if(is_infraction()).alias("infractions"),
         distinct_plates().alias("plates"),
@@ -176,4 +200,6 @@ def density_grid(reads: DataFrame, cell_sizes_m: Sequence[int] = (50, 250, 1000)
 def infraction_hotspots(reads: DataFrame, radius_m: float = 15, min_reads: int = 5) -> DataFrame:
     """Dense clusters of infractions, of any shape: each located infraction's kind and hotspot."""
     infractions = located_on_plane(reads.where(is_infraction()))
-    return density_clusters(infractions, "sk_f_lect", radius_m, min_reads).withColumnRenamed("cluster", "hotspot")
+    return density_clusters(
+        infractions, "sk_f_lect", radius_m, min_reads
+    ).withColumnRenamed("cluster", "hotspot")

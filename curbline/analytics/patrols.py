@@ -40,7 +40,10 @@ def shifts(reads: DataFrame, gap_seconds: int = SHIFT_GAP_SECONDS) -> DataFrame:
         .scan(time_before=previous(time), last_fix=previous(here))
         .scan(shift_no=running_sum(starts.cast("int")), start_time=latest(F.when(starts, time)))
     )
-    step = F.when(F.col("last_fix.horodatage_lecture") >= F.col("start_time"), distance(F.col("last_fix"), here))
+    step = F.when(
+        F.col("last_fix.horodatage_lecture") >= F.col("start_time"),
+        distance(F.col("last_fix"), here),
+    )
     return numbered.frame.groupBy("sk_d_vehicule", F.col("shift_no").cast("int"), "start_time").agg(
         F.max(time).alias("end_time"),
         F.count("*").alias("read_count"),
@@ -70,7 +73,9 @@ def coverage(laps: DataFrame, roads: DataFrame) -> DataFrame:
 
 def simplified_traces(reads: DataFrame, tolerance_m: float = 15) -> DataFrame:
     """The reads needed to draw each trace within `tolerance_m`, numbered by `vertex_no`."""
-    points = located_on_plane(reads.where(is_single_vehicle())).select("sk_d_vehicule", *READ_ORDER, "x", "y")
+    points = located_on_plane(reads.where(is_single_vehicle())).select(
+        "sk_d_vehicule", *READ_ORDER, "x", "y"
+    )
     kept = checkpoint(simplify(cut_traces(checkpoint(points)), tolerance_m))
     numbered = Timeline.of(kept, ["trace_id"], ["position"]).scan(
         vertex_no=row_number(), last_position=remaining_max(F.col("position"))
@@ -99,13 +104,17 @@ def read_hands(reads: DataFrame, roads: DataFrame) -> DataFrame:
 
 def swapped_side_months(hands: DataFrame, least_reads: int = 20) -> DataFrame:
     """Per vehicle and month, the share of left `read_hands`; over two thirds is suspect."""
-    months = hands.groupBy("sk_d_vehicule", F.trunc("date_lecture", "month").alias("month_start")).agg(
+    month = F.trunc("date_lecture", "month").alias("month_start")
+    months = hands.groupBy("sk_d_vehicule", month).agg(
         F.count_if(F.col("hand") == 1).alias("right_reads"),
         F.count_if(F.col("hand") == -1).alias("left_reads"),
     )
     left, right = F.col("left_reads"), F.col("right_reads")
     return months.withColumns(
-        {"left_share": left / (left + right), "suspect": (left + right >= least_reads) & (left > 2 * right)}
+        {
+            "left_share": left / (left + right),
+            "suspect": (left + right >= least_reads) & (left > 2 * right),
+        }
     )
 
 
@@ -115,7 +124,9 @@ def swap_periods(hands: DataFrame, least_score: int = 20) -> DataFrame:
     The best run ending at a read starts where the running score was last at its lowest.
     """
     score = -F.col("hand")
-    opening = F.struct((F.col("total") - score).alias("total"), (-F.col("number")).alias("recency"), *READ_ORDER)
+    opening = F.struct(
+        (F.col("total") - score).alias("total"), (-F.col("number")).alias("recency"), *READ_ORDER
+    )
     runs = (
         Timeline.of(checkpoint(hands.drop("date_lecture")), ["sk_d_vehicule"], READ_ORDER)
         .scan(number=row_number(), total=running_sum(score))
@@ -134,4 +145,9 @@ def swap_periods(hands: DataFrame, least_score: int = 20) -> DataFrame:
         )
     )
     best = F.max_by("run", F.struct("run.score", -F.col("number"))).alias("run")
-    return runs.where(F.col("run.score") >= least_score).groupBy("sk_d_vehicule").agg(best).select("sk_d_vehicule", "run.*")
+    return (
+        runs.where(F.col("run.score") >= least_score)
+        .groupBy("sk_d_vehicule")
+        .agg(best)
+        .select("sk_d_vehicule", "run.*")
+    )

@@ -30,7 +30,9 @@ def visit_profiles(reads: DataFrame, roads: DataFrame) -> DataFrame:
     by_street_or_day = visits.groupingSets(
         [["plaque", "segment"], ["plaque", "date_lecture"]], "plaque", "segment", "date_lecture"
     ).agg(F.count("*").alias("visits"), F.max("at_night").alias("at_night"))
-    street = F.when(F.col("segment").isNotNull(), F.struct((-F.col("visits")).alias("fewer"), "segment"))
+    street = F.when(
+        F.col("segment").isNotNull(), F.struct((-F.col("visits")).alias("fewer"), "segment")
+    )
     return by_street_or_day.groupBy("plaque").agg(
         F.min("date_lecture").alias("first_date"),
         F.max("date_lecture").alias("last_date"),
@@ -46,7 +48,11 @@ def repeat_offenders(reads: DataFrame, period_days: int = 30) -> DataFrame:
     """Plates flagged on at least two days, with their worst stretch of `period_days`."""
     days = reads.where(is_infraction() & has_plate()).select("plaque", "date_lecture").distinct()
     # By now a plate has at most one row per calendar day.
-    period = Window.partitionBy("plaque").orderBy(F.unix_date("date_lecture")).rangeBetween(1 - period_days, 0)
+    period = (
+        Window.partitionBy("plaque")
+        .orderBy(F.unix_date("date_lecture"))
+        .rangeBetween(1 - period_days, 0)
+    )
     return (
         days.withColumn("in_period", F.count("*").over(period))
         .groupBy("plaque")
@@ -54,7 +60,9 @@ def repeat_offenders(reads: DataFrame, period_days: int = 30) -> DataFrame:
             F.count("*").alias("offence_days"),
             F.max("date_lecture").alias("last_offence"),
             F.max("in_period").alias("peak_days"),
-            F.min_by("date_lecture", F.struct(-F.col("in_period"), "date_lecture")).alias("peak_end"),
+            F.min_by(
+                "date_lecture", F.struct(-F.col("in_period"), "date_lecture")
+            ).alias("peak_end"),
         )
         .where("offence_days >= 2")
     )
@@ -76,7 +84,9 @@ def clone_suspects(reads: DataFrame, least_m: float = 200, top_speed: float = 50
         seconds_between("before.horodatage_lecture", "horodatage_lecture").alias("gap_seconds"),
         (F.col("before.sk_d_vehicule") == F.col("sk_d_vehicule")).alias("same_vehicle"),
     )
-    return moves.where(F.col("distance_m") > F.greatest(F.lit(least_m), top_speed * F.col("gap_seconds")))
+    return moves.where(
+        F.col("distance_m") > F.greatest(F.lit(least_m), top_speed * F.col("gap_seconds"))
+    )
 
 
 def sightings(reads: DataFrame, gap_seconds: int = 10) -> DataFrame:
@@ -101,7 +111,13 @@ def sightings(reads: DataFrame, gap_seconds: int = 10) -> DataFrame:
         F.max("ind_infraction").alias("ind_infraction"),
     )
     return joined.selectExpr(
-        "sk_f_lect", "sk_d_vehicule", "plaque", "start_time AS first_time", "last_time", "read_count", "ind_infraction"
+        "sk_f_lect",
+        "sk_d_vehicule",
+        "plaque",
+        "start_time AS first_time",
+        "last_time",
+        "read_count",
+        "ind_infraction"
     )
 
 
@@ -115,11 +131,15 @@ def frequent_plates(reads: DataFrame, one_in: int = 1000) -> DataFrame:
 def misread_pairs(reads: DataFrame, radius_m: float = 5) -> DataFrame:
     """Plate texts one character apart that were read within `radius_m` on the same day."""
     spots = checkpoint(
-        located_on_plane(reads.where(has_plate()).select("date_lecture", "plaque", "longitude", "latitude").distinct())
+        located_on_plane(
+            reads.where(has_plate())
+            .select("date_lecture", "plaque", "longitude", "latitude")
+            .distinct()
+        )
         .select(F.struct("date_lecture", "plaque").alias("group"), "x", "y")
     ).frame
     conflicts = groups_in_reach(spots, _look_alikes(spots, radius_m), radius_m)
-    return conflicts.groupBy(F.col("a.plaque").alias("plate_a"), F.col("b.plaque").alias("plate_b")).agg(
+    return conflicts.groupBy(F.expr("a.plaque AS plate_a"), F.expr("b.plaque AS plate_b")).agg(
         F.count("*").alias("day_count"), F.min("a.date_lecture").alias("first_date")
     )
 
@@ -137,7 +157,9 @@ def variant_groups(reads: DataFrame, radius_m: float = 5) -> DataFrame:
         F.min_by("plaque", F.struct(-F.col("read_count"), "plaque")).alias("canonical"),
         F.count("*").alias("group_size"),
     )
-    return lookup(counted, groups, ["component"]).select("plaque", "read_count", "canonical", "group_size")
+    return lookup(counted, groups, ["component"]).select(
+        "plaque", "read_count", "canonical", "group_size"
+    )
 
 
 def _look_alikes(spots: DataFrame, radius_m: float) -> DataFrame:

@@ -21,7 +21,9 @@ def high_water_marks(reads: DataFrame) -> DataFrame:
     latest = (
         reads.groupBy("techno", "sk_d_vehicule")
         .agg(F.max(F.struct(*READ_ORDER)).alias("read"))
-        .selectExpr("techno", "sk_d_vehicule", "read.sk_f_lect", "read.horodatage_lecture AS last_time")
+        .selectExpr(
+            "techno", "sk_d_vehicule", "read.sk_f_lect", "read.horodatage_lecture AS last_time"
+        )
     )
     # By now a vendor has one row per vehicle.
     marked = latest.withColumn("vendor_mark", F.max("last_time").over(Window.partitionBy("techno")))
@@ -43,8 +45,14 @@ def clock_errors(records: DataFrame) -> DataFrame:
     error = clock.whole_units_between(clock.wall_clock("utc"), "local", unit_seconds=60)
     return (
         times.where("utc IS NOT NULL AND local IS NOT NULL")
-        .groupBy(vehicle_id(F.col("patroller_id")).alias("sk_d_vehicule"), error.alias("error_minutes"))
-        .agg(F.count("*").alias("record_count"), F.min("utc").alias("first_time"), F.max("utc").alias("last_time"))
+        .groupBy(
+            vehicle_id(F.col("patroller_id")).alias("sk_d_vehicule"), error.alias("error_minutes")
+        )
+        .agg(
+            F.count("*").alias("record_count"),
+            F.min("utc").alias("first_time"),
+            F.max("utc").alias("last_time"),
+        )
     )
 
 
@@ -54,9 +62,8 @@ def daily_quality(reads: DataFrame) -> DataFrame:
     wrong_calendar = (F.col("date_lecture") != local_date) | (
         F.col("heure_lecture") != clock.local_hour("horodatage_lecture")
     )
-    wrong_point = F.expr(
-        "(abs(geom_point.x - longitude) <= 1e-9 AND abs(geom_point.y - latitude) <= 1e-9) IS NOT TRUE"
-    )
+    same_point = "abs(geom_point.x - longitude) <= 1e-9 AND abs(geom_point.y - latitude) <= 1e-9"
+    wrong_point = F.expr(f"({same_point}) IS NOT TRUE")
     copies = reads.groupBy(
         "sk_d_vehicule", "techno", "horodatage_lecture", "plaque", "latitude", "longitude"
     ).agg(
@@ -115,7 +122,8 @@ def fill_lost_fixes(reads: DataFrame, longest_gap_seconds: int = 120) -> DataFra
         start, end = (F.col(f"{side}.{axis}").cast("double") for side in ("before", "after"))
         estimate[axis] = start + (end - start) * share
     return flanked.frame.where(~has_fix()).select(
-        "sk_f_lect", *(F.when(gap <= longest_gap_seconds, value).alias(n) for n, value in estimate.items())
+        "sk_f_lect",
+        *(F.when(gap <= longest_gap_seconds, value).alias(n) for n, value in estimate.items())
     )
 
 
@@ -123,13 +131,17 @@ def stray_matches(reads: DataFrame, roads: DataFrame, within_seconds: int = 30)
     """Reads matched to another segment than the vehicle's reads just before and just after."""
     matched = reads_on_roads(reads.where(is_single_vehicle()), roads)
     timeline = Timeline.of(
-        checkpoint(matched.select("sk_d_vehicule", *READ_ORDER, "segment")), ["sk_d_vehicule"], READ_ORDER
+        checkpoint(matched.select("sk_d_vehicule", *READ_ORDER, "segment")),
+        ["sk_d_vehicule"],
+        READ_ORDER
     )
     here = F.struct("horodatage_lecture", "segment")
     strays = timeline.scan(before=previous(here), after=following(here)).frame
     for side in ("before", "after"):
         seconds = F.abs(clock.seconds_between(f"{side}.horodatage_lecture", "horodatage_lecture"))
-        strays = strays.where((seconds <= within_seconds) & (F.col(f"{side}.segment") != F.col("segment")))
+        strays = strays.where(
+            (seconds <= within_seconds) & (F.col(f"{side}.segment") != F.col("segment"))
+        )
     return strays.selectExpr(
         "sk_f_lect",
         "sk_d_vehicule",
@@ -158,8 +170,12 @@ def inspection_sample(reads: DataFrame, size: int = 20, seed: int = 0) -> DataFr
     """
     stratum = ["sk_d_vehicule", "month_start"]
     eligible = reads.where(has_fix()).withColumn("month_start", F.trunc("date_lecture", "month"))
-    lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64("sk_f_lect", F.lit(seed)), "sk_f_lect")
-    drawn = eligible.withColumn("draw_no", F.row_number().over(lottery)).where(F.col("draw_no") <= size)
+    lottery = Window.partitionBy(*stratum).orderBy(
+        F.xxhash64("sk_f_lect", F.lit(seed)), "sk_f_lect"
+    )
+    drawn = eligible.withColumn("draw_no", F.row_number().over(lottery)).where(
+        F.col("draw_no") <= size
+    )
     sizes = eligible.groupBy(*stratum).agg(F.count("*").alias("stratum_reads"))
     return drawn.join(sizes, stratum).select(
         *stratum, "draw_no", "stratum_reads", "sk_f_lect", "latitude", "longitude"
@@ -187,7 +203,9 @@ def vendor_agreement(reads: DataFrame, radius_m: float = 8, within_seconds: int
         time = F.col("time")
         pairs = nearby_pairs(
             patrol_spots.withColumn("slot", slot(time)),
-            scan_spots.withColumn("slot", F.explode(F.sequence(slot(time - window), slot(time + window)))),
+            scan_spots.withColumn(
+                "slot", F.explode(F.sequence(slot(time - window), slot(time + window)))
+            ),
             radius_m,
             on=["slot", *equal],
         )
@@ -197,7 +215,9 @@ def vendor_agreement(reads: DataFrame, radius_m: float = 8, within_seconds: int
         F.count("*").alias("reads"), F.min(F.struct("sk_f_lect", "plaque")).alias("first_read")
     )
     pairs = near(patrol_spots, scan.select(*spot).distinct())
-    reach = pairs.groupBy("centre").agg(F.sum("reads").alias("candidates"), F.min("distance_m").alias("least_m"))
+    reach = pairs.groupBy("centre").agg(
+        F.sum("reads").alias("candidates"), F.min("distance_m").alias("least_m")
+    )
     partners = (
         lookup(pairs, reach, ["centre"])
         .where(F.col("distance_m") <= F.col("least_m") + TIE_M)
@@ -205,8 +225,14 @@ def vendor_agreement(reads: DataFrame, radius_m: float = 8, within_seconds: int
         .agg(F.min("first_read").alias("partner"))
         .select("centre.*", "candidates", "partner")
     )
-    with_plates = (side.where(has_plate()).select(*spot, "plaque").distinct() for side in (patrol, scan))
-    confirmed = near(*with_plates, "plaque").selectExpr("centre.*", "plaque", "true AS confirmed").distinct()
+    with_plates = (
+        side.where(has_plate()).select(*spot, "plaque").distinct() for side in (patrol, scan)
+    )
+    confirmed = (
+        near(*with_plates, "plaque")
+        .selectExpr("centre.*", "plaque", "true AS confirmed")
+        .distinct()
+    )
 
     paired = lookup(lookup(scan, partners, spot, "left"), confirmed, [*spot, "plaque"], "left")
     has_partner = F.col("partner").isNotNull()
@@ -214,6 +240,8 @@ def vendor_agreement(reads: DataFrame, radius_m: float = 8, within_seconds: int
         "sk_f_lect",
         F.zeroifnull("candidates").alias("candidates"),
         F.col("partner.sk_f_lect").alias("partner_key"),
-        F.when(has_partner, has_plate() & (F.col("partner.plaque") == F.col("plaque"))).alias("same_plate"),
+        F.when(
+            has_partner, has_plate() & (F.col("partner.plaque") == F.col("plaque"))
+        ).alias("same_plate"),
         F.when(has_partner, F.col("confirmed").isNotNull()).alias("any_same_plate"),
     )

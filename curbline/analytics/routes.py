@@ -42,7 +42,9 @@ def match_traces(reads: DataFrame, roads: DataFrame) -> DataFrame:
     Unlike the nearest road, this keeps a noisy read near a junction on the street being driven.
     The reads keep their vehicle, time, plane position, `trace_id` and `position`.
     """
-    traces = cut_traces(checkpoint(_candidate_roads(reads, roads)), roads_before=previous(F.col("roads")))
+    traces = cut_traces(
+        checkpoint(_candidate_roads(reads, roads)), roads_before=previous(F.col("roads"))
+    )
     change = f"""CASE
         WHEN earlier.segment = road.segment THEN 0
         WHEN earlier.first_end IN (road.first_end, road.last_end)
@@ -52,7 +54,11 @@ def match_traces(reads: DataFrame, roads: DataFrame) -> DataFrame:
         traces.frame.selectExpr("trace_id", "position", "roads_before", "explode(roads) AS road")
         .selectExpr("*", "explode(if(position = 0, array(road), roads_before)) AS earlier")
         .selectExpr(
-            "trace_id", "position", "earlier.segment AS before", "road.segment AS state", f"road.cost + {change} AS cost"
+            "trace_id",
+            "position",
+            "earlier.segment AS before",
+            "road.segment AS state",
+            f"road.cost + {change} AS cost"
         )
     )
     chosen = cheapest_moves(moves, traces.totals["longest"]).selectExpr(
@@ -62,9 +68,11 @@ def match_traces(reads: DataFrame, roads: DataFrame) -> DataFrame:
 
 
 def snapped_positions(reads: DataFrame, roads: DataFrame) -> DataFrame:
-    """Each read's closest point on the road that `match_traces` gave it, and how far along it is."""
+    """Each read's closest point on its road from `match_traces`, and how far along that is."""
     matched = match_traces(reads, roads).select("sk_f_lect", "trace_id", "segment", "x", "y")
-    located = PLANE.to_degrees(locate_on_own_road(matched, roads, ["sk_f_lect"]), "foot_x", "foot_y")
+    located = PLANE.to_degrees(
+        locate_on_own_road(matched, roads, ["sk_f_lect"]), "foot_x", "foot_y"
+    )
     return located.drop("x", "y", "foot_x", "foot_y")
 
 
@@ -100,7 +108,15 @@ def driven_routes(reads: DataFrame, roads: DataFrame) -> DataFrame:
         step_no=row_number(), leg_no=running_sum(F.col("starts_leg"))
     )
     return numbered.frame.select(
-        "trace_id", "sk_d_vehicule", "step_no", "leg_no", "segment", "direction", "length_m", "read_count", "first_time"
+        "trace_id",
+        "sk_d_vehicule",
+        "step_no",
+        "leg_no",
+        "segment",
+        "direction",
+        "length_m",
+        "read_count",
+        "first_time"
     )
 
 
@@ -112,7 +128,9 @@ def _candidate_roads(reads: DataFrame, roads: DataFrame) -> DataFrame:
     )
     read = ["sk_d_vehicule", *READ_ORDER, "x", "y"]
     # Shuffling the reads once, before they meet their edges, serves both groupings below.
-    points = located_on_plane(reads.where(is_single_vehicle()).repartition("sk_f_lect")).select(*read)
+    points = (
+        located_on_plane(reads.where(is_single_vehicle()).repartition("sk_f_lect")).select(*read)
+    )
     costs = (
         RoadIndex.build(lines, SEARCH_RADIUS_M, nearest_only=False)
         .nearby(points, ["sk_f_lect"])
@@ -160,17 +178,30 @@ def _street_visits(matched: DataFrame) -> Measured:
 
 def _direction_options(visits: DataFrame, links: Measured) -> DataFrame:
     """Moves for `cheapest_moves` whose states are directions, each with its connecting `route`."""
-    entering = links.frame.selectExpr("segment", "direction", "length_m", "origin AS destination", "start AS entry", "end")
+    entering = links.frame.selectExpr(
+        "segment", "direction", "length_m", "origin AS destination", "start AS entry", "end"
+    )
     leaving = links.frame.selectExpr(
-        "segment AS segment_before", "bigint(direction) AS before", "destination AS origin", "end AS start"
+        "segment AS segment_before",
+        "bigint(direction) AS before",
+        "destination AS origin",
+        "end AS start"
+    )
+    options = lookup(
+        lookup(visits, links.narrow(entering), ["segment"]),
+        links.narrow(leaving),
+        ["segment_before"],
+        "left",
     )
-    options = lookup(lookup(visits, links.narrow(entering), ["segment"]), links.narrow(leaving), ["segment_before"], "left")
     trips = (
         options.where(distance(F.col("start"), F.col("entry")) <= F.col("limit_m"))
         .groupBy("origin", "destination")
         .agg(F.min("start").alias("start"), F.max("limit_m").alias("limit_m"))
     )
-    routes = shortest_routes(trips, links.frame, longest_m=SLACK_M + TOP_SPEED * TRACE_GAP_SECONDS + 1)
+    routes = shortest_routes(
+        trips, links.frame, longest_m=SLACK_M + TOP_SPEED * TRACE_GAP_SECONDS + 1
+    )
+    drive = f"if(route_m <= limit_m, route_m, {BREAK_COST_M})"
     along = "try_divide(advance.x * (end.x - entry.x) + advance.y * (end.y - entry.y), length_m)"
     return lookup(options, routes, ["origin", "destination"], "left").selectExpr(
         "trace_id",
@@ -178,7 +209,7 @@ def _direction_options(visits: DataFrame, links: Measured) -> DataFrame:
         "position",
         "zeroifnull(before) AS before",
         "bigint(direction) AS state",
-        f"if(route_m <= limit_m, route_m, {BREAK_COST_M}) + {CONTRARY_COST} * greatest(-{along}, 0) AS cost",
+        f"{drive} + {CONTRARY_COST} * greatest(-{along}, 0) AS cost",
         "if(route_m <= limit_m, route, NULL) AS route",
         "segment",
         "direction",

@@ -32,7 +32,9 @@ def study_reads(reads: DataFrame, requests: DataFrame) -> DataFrame:
         "plaque",
         "ind_infraction AS is_infraction",
     )
-    rows = covered(renamed, requests).selectExpr("request_id", "id_projet AS id_collecte", *renamed.columns[1:])
+    rows = covered(renamed, requests).selectExpr(
+        "request_id", "id_projet AS id_collecte", *renamed.columns[1:]
+    )
     return number_rows(rows, "read_no", order=["time", "uuid", "id_point"], by=["request_id"])
 
 
@@ -42,12 +44,15 @@ def study_areas(reads: DataFrame, requests: DataFrame) -> DataFrame:
     return convex_hulls(covered(points, requests), "request_id")
 
 
-def request_summary(reads: DataFrame, requests: DataFrame, registered: DataFrame, fresh_after_key: int) -> DataFrame:
+def request_summary(
+    reads: DataFrame, requests: DataFrame, registered: DataFrame, fresh_after_key: int
+) -> DataFrame:
     """For every request: the reads and plates it covers, and how many of each are new.
 
     Reads with a key above `fresh_after_key` are new, and `registered` holds the new registry rows.
     """
-    seen = covered(reads.select("date_lecture", "sk_f_lect", "plaque"), requests).groupBy("request_id").agg(
+    sightings = covered(reads.select("date_lecture", "sk_f_lect", "plaque"), requests)
+    seen = sightings.groupBy("request_id").agg(
         F.count("*").alias("covered_reads"),
         F.count_if(F.col("sk_f_lect") > fresh_after_key).alias("fresh_reads"),
         F.count_distinct("plaque").alias("plates"),
@@ -133,7 +138,9 @@ def origin_district_matrix(
     """Per project, the cars from each home postal area that parked in each district."""
     districts = roads.where(F.col("arrondissement").isNotNull()).select("segment", "arrondissement")
     in_any_study = covered(reads.where(has_plate()), requests, by=[])
-    parked = reads_on_roads(in_any_study, roads).select("sk_f_lect", "segment", "plaque", "date_lecture")
+    parked = reads_on_roads(in_any_study, roads).select(
+        "sk_f_lect", "segment", "plaque", "date_lecture"
+    )
     visits = (
         covered(lookup(parked, districts, ["segment"]), requests, BY_PROJECT)
         .groupBy(*_PROJECT_PLATE, "arrondissement")
@@ -153,7 +160,9 @@ def overlap(reads: DataFrame, requests: DataFrame) -> DataFrame:
     Plates are first counted by the set of requests they appear in, so pairs are formed once per
     such set and not per plate. Requests are hand-written, which keeps the sets short.
     """
-    sightings = covered(reads.where(has_plate()).select("date_lecture", "sk_f_lect", "plaque"), requests)
+    sightings = covered(
+        reads.where(has_plate()).select("date_lecture", "sk_f_lect", "plaque"), requests
+    )
     patterns = (
         sightings.groupBy("plaque")
         .agg(F.sort_array(F.collect_set("request_id")).alias("seen_in"))
@@ -165,7 +174,9 @@ def overlap(reads: DataFrame, requests: DataFrame) -> DataFrame:
     together = checkpoint(
         patterns.union(everyone)
         .selectExpr("*", "posexplode(seen_in) AS (place, request_a)")
-        .selectExpr("plates", "request_a", "explode(slice(seen_in, place + 1, size(seen_in))) AS request_b")
+        .selectExpr(
+            "plates", "request_a", "explode(slice(seen_in, place + 1, size(seen_in))) AS request_b"
+        )
         .groupBy("request_a", "request_b")
         .agg(F.sum("plates").alias("shared"))
     ).frame
@@ -202,12 +213,18 @@ def zone_counts(reads: DataFrame, zones: DataFrame, requests: DataFrame) -> Data
     Counts are null for a zone whose boundary is not sound.
     """
     edges = checkpoint(boundary_edges(zones)).frame
-    points = reads.where(has_fix()).select("sk_f_lect", "longitude", "latitude", "plaque", "date_lecture")
+    points = reads.where(has_fix()).select(
+        "sk_f_lect", "longitude", "latitude", "plaque", "date_lecture"
+    )
     projects = zones.select("zone_id", "id_projet")
     calendar = study_calendar(requests, BY_PROJECT)
     in_study = calendar.narrow(calendar.frame.withColumn("in_study", F.lit(True)))
     inside = lookup(reads_in_zones(points, edges), projects, ["zone_id"])
-    counts = {"read_count": F.count("*"), "plates": distinct_plates(), "study_read_count": F.count("in_study")}
+    counts = {
+        "read_count": F.count("*"),
+        "plates": distinct_plates(),
+        "study_read_count": F.count("in_study"),
+    }
     totals = (
         lookup(inside, in_study, ["id_projet", "date_lecture"], "left")
         .groupBy("zone_id")
@@ -221,18 +238,28 @@ def zone_counts(reads: DataFrame, zones: DataFrame, requests: DataFrame) -> Data
     )
 
 
-def zone_positions(reads: DataFrame, zones: DataFrame, requests: DataFrame, roads: DataFrame) -> DataFrame:
-    """The reads inside each zone on its project's dates, with their street and position along it."""
-    in_any_study = covered(reads.select("sk_f_lect", "date_lecture", "longitude", "latitude"), requests, by=[])
-    inside = reads_in_zones(reads_on_roads(in_any_study, roads), checkpoint(boundary_edges(zones)).frame)
-    owned = lookup(inside, zones.select("zone_id", "id_projet"), ["zone_id"], spread_by=["sk_f_lect"])
+def zone_positions(
+    reads: DataFrame, zones: DataFrame, requests: DataFrame, roads: DataFrame
+) -> DataFrame:
+    """The reads inside each zone on its project's dates, by street and position along it."""
+    in_any_study = covered(
+        reads.select("sk_f_lect", "date_lecture", "longitude", "latitude"), requests, by=[]
+    )
+    inside = reads_in_zones(
+        reads_on_roads(in_any_study, roads), checkpoint(boundary_edges(zones)).frame
+    )
+    owned = lookup(
+        inside, zones.select("zone_id", "id_projet"), ["zone_id"], spread_by=["sk_f_lect"]
+    )
     calendar = study_calendar(requests, BY_PROJECT)
     on_own_dates = lookup(owned, calendar, ["id_projet", "date_lecture"], spread_by=["sk_f_lect"])
-    return on_own_dates.select("zone_id", "id_projet", "sk_f_lect", "segment", "distance_sur_segment", "side")
+    return on_own_dates.select(
+        "zone_id", "id_projet", "sk_f_lect", "segment", "distance_sur_segment", "side"
+    )
 
 
 def daily_plate_sketches(reads: DataFrame) -> DataFrame:
-    """One fixed-size summary per day that holds no plate text and can be combined over any dates."""
+    """One fixed-size summary per day, free of plate text, to be combined over any dates."""
     sketch = F.hll_sketch_agg(F.xxhash64("plaque"), SKETCH_PRECISION)
     return reads.groupBy("date_lecture").agg(F.count("*").alias("reads"), sketch.alias("sketch"))
 
@@ -241,7 +268,9 @@ def estimate_plates(sketches: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's exact reads, and estimates of its own and its project's distinct plates."""
     days = covered(sketches, requests)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    own = days.groupBy("request_id").agg(F.sum("reads").alias("read_count"), estimate.alias("request_plates"))
+    own = days.groupBy("request_id").agg(
+        F.sum("reads").alias("read_count"), estimate.alias("request_plates")
+    )
     shared = days.groupBy("id_projet").agg(estimate.alias("project_plates"))
     return (
         requests.join(own, "request_id", "left")

@@ -28,18 +28,24 @@ def run(spark: SparkSession, settings: Settings, _: Namespace) -> None:
 def stream(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Ingest the patrol folder as a stream, each file exactly once."""
     warehouse = settings.open_warehouse(spark)
-    ingest_drop_folder(warehouse, settings.required("patrol_folder"), every=arguments.every).awaitTermination()
+    ingest_drop_folder(
+        warehouse, settings.required("patrol_folder"), every=arguments.every
+    ).awaitTermination()
 
 
 def merge_late(spark: SparkSession, settings: Settings, _: Namespace) -> None:
     """Insert the patrol folder's reads that the ingest mark has passed over."""
-    inserted = ingest.merge_late_reads(settings.open_warehouse(spark), _patrol_records(spark, settings))
+    inserted = ingest.merge_late_reads(
+        settings.open_warehouse(spark), _patrol_records(spark, settings)
+    )
     log.info("inserted %d reads", inserted)
 
 
 def reload(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Replace the fact table from both folders, then repeat the side corrections."""
-    scan = settings.scan_folder and drop_folder.read_records(spark, settings.scan_folder, drop_folder.SCAN_HEADERS)
+    scan = settings.scan_folder and drop_folder.read_records(
+        spark, settings.scan_folder, drop_folder.SCAN_HEADERS
+    )
     loaded = ingest.reload(settings.open_warehouse(spark), _patrol_records(spark, settings), scan)
     log.info("loaded %d reads", loaded)
     correct(spark, settings, arguments)
@@ -56,9 +62,13 @@ def correct(spark: SparkSession, settings: Settings, _: Namespace) -> None:
 def load_roads(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Replace the roads table from a folder of GeoJSON files, or merge them into it."""
     warehouse = settings.open_warehouse(spark)
-    documents = geojson.read_documents(spark, arguments.path).union(geojson.read_feature_lines(spark, arguments.path))
+    documents = geojson.read_documents(spark, arguments.path).union(
+        geojson.read_feature_lines(spark, arguments.path)
+    )
     if arguments.merge:
-        roads.merge_edition(warehouse, roads.latest_roads(geojson.road_features(documents), _FILE_ORDER))
+        roads.merge_edition(
+            warehouse, roads.latest_roads(geojson.road_features(documents), _FILE_ORDER)
+        )
     else:
         log.info("loaded %d roads", roads.load_network(warehouse, documents, _FILE_ORDER))
 
@@ -71,12 +81,16 @@ def derive(spark: SparkSession, settings: Settings, _: Namespace) -> None:
 
 def apply_fixes(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Overwrite read positions from a Parquet table of hand-made fixes."""
-    corrections.apply_position_fixes(settings.open_warehouse(spark), spark.read.parquet(arguments.path))
+    corrections.apply_position_fixes(
+        settings.open_warehouse(spark), spark.read.parquet(arguments.path)
+    )
 
 
 def apply_replies(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Merge a Parquet table of the licensing office's replies into the registry."""
-    answered = requests.apply_replies(settings.open_warehouse(spark), spark.read.parquet(arguments.path))
+    answered = requests.apply_replies(
+        settings.open_warehouse(spark), spark.read.parquet(arguments.path)
+    )
     log.info("answered %d registry rows", answered)
 
 
@@ -94,7 +108,9 @@ def export_legacy(spark: SparkSession, settings: Settings, arguments: Namespace)
 
 def copy_to_database(spark: SparkSession, settings: Settings, _: Namespace) -> None:
     """Append to the settings' database table the reads that it lacks."""
-    database.append_reads(settings.open_warehouse(spark).reads().read(), settings.required("database"))
+    database.append_reads(
+        settings.open_warehouse(spark).reads().read(), settings.required("database")
+    )
 
 
 def query(spark: SparkSession, _: None, arguments: Namespace) -> None:
@@ -149,4 +165,6 @@ def _summary(function: Callable) -> str:
 
 
 def _patrol_records(spark: SparkSession, settings: Settings) -> DataFrame:
-    return drop_folder.read_records(spark, settings.required("patrol_folder"), drop_folder.PATROL_HEADERS)
+    return drop_folder.read_records(
+        spark, settings.required("patrol_folder"), drop_folder.PATROL_HEADERS
+    )

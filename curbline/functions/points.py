@@ -47,7 +47,9 @@ def distance(a: Column, b: Column) -> Column:
 
 def coordinates_to_wkt(longitude: Column, latitude: Column) -> Column:
     """Point text of two stored coordinates, in plain notation without trailing zeros."""
-    x, y = (F.call_function("format_number", c, F.lit("0.##########")) for c in (longitude, latitude))
+    x, y = (
+        F.call_function("format_number", c, F.lit("0.##########")) for c in (longitude, latitude)
+    )
     return _point_text(x, y)
 
 

@@ -50,14 +50,14 @@ class TransverseMercator:
         """Add easting `x` and northing `y` in metres; the arguments are SQL for degrees."""
         e = 2 * math.sqrt(self._n) / (1 + self._n)
         e_sine = f"{_double(e)} * _sine"
-        stretch = f"sqrt((1 + _sine) / (1 - _sine)) * pow((1 - {e_sine}) / (1 + {e_sine}), {_double(e / 2)})"
+        flattened = f"pow((1 - {e_sine}) / (1 + {e_sine}), {_double(e / 2)})"
         spherical = _in_steps(
             frame,
             [
                 f"radians(double({longitude}) - {_double(self.central_meridian)}) AS _lambda",
                 f"sin(radians(double({latitude}))) AS _sine",
             ],
-            [f"{stretch} AS _stretch"],
+            [f"sqrt((1 + _sine) / (1 - _sine)) * {flattened} AS _stretch"],
             [
                 "atan2(_stretch - 1 / _stretch, 2 * cos(_lambda)) AS _xi",
                 "2 * sin(_lambda) / (_stretch + 1 / _stretch) AS _tanh_eta",
@@ -85,7 +85,9 @@ class TransverseMercator:
             [f"_north - {north} AS _xi", f"_east - {east} AS _eta"],
             ["asin(sin(_xi) / cosh(_eta)) AS _chi"],
         )
-        flattening = (f"{w} * sin({2 * k} * _chi)" for k, w in self._weights(_CONFORMAL_TO_GEODETIC))
+        flattening = (
+            f"{w} * sin({2 * k} * _chi)" for k, w in self._weights(_CONFORMAL_TO_GEODETIC)
+        )
         return _finish(
             spherical,
             frame.columns,

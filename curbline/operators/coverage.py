@@ -36,4 +36,6 @@ def covered(dated: DataFrame, requests: DataFrame, by: Sequence[str] = BY_REQUES
         for bound in ("first_day", "last_day")
     )
     # The join alone would do; constant bounds also let the scan skip files and row groups.
-    return lookup(dated.where(F.col("date_lecture").between(first, last)), calendar, ["date_lecture"])
+    return lookup(
+        dated.where(F.col("date_lecture").between(first, last)), calendar, ["date_lecture"]
+    )

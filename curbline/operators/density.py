@@ -28,16 +28,26 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
     side = radius_m / math.sqrt(2) * 0.999
     cell = F.floor(F.col("x") / side) * _CELLS_PER_COLUMN + F.floor(F.col("y") / side)
     located = checkpoint(points.select(key, "x", "y", cell.alias("cell"))).frame
-    spots = located.groupBy("cell", "x", "y").agg(F.count("*").alias("weight"), F.min(key).alias("least_key"))
+    spots = located.groupBy("cell", "x", "y").agg(
+        F.count("*").alias("weight"), F.min(key).alias("least_key")
+    )
     full_cells = located.groupBy("cell").agg((F.count("*") >= min_points).alias("full"))
     spots = checkpoint(lookup(spots, full_cells, ["cell"])).frame
 
     sparse = spots.where("NOT full").select("cell", "x", "y", "least_key")
     neighbours = nearby_pairs(spots, sparse, radius_m)
-    crowded = neighbours.groupBy("centre").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_points)
-    core = checkpoint(spots.where("full").select(*sparse.columns).union(crowded.select("centre.*"))).frame
+    crowded = (
+        neighbours.groupBy("centre")
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") >= min_points)
+    )
+    core = checkpoint(
+        spots.where("full").select(*sparse.columns).union(crowded.select("centre.*"))
+    ).frame
 
-    core_spots = checkpoint(lookup(core, _cell_clusters(core, radius_m), ["cell"]).select("x", "y", "cluster"))
+    core_spots = checkpoint(
+        lookup(core, _cell_clusters(core, radius_m), ["cell"]).select("x", "y", "cluster")
+    )
     reached = (
         lookup(neighbours, core_spots, ["x", "y"])
         .groupBy("centre.x", "centre.y")
@@ -57,8 +67,12 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
 def _cell_clusters(core: DataFrame, radius_m: float) -> DataFrame:
     """The `cluster` of every `cell` that has core points."""
     cells = core.groupBy("cell").agg(F.min("least_key").alias("least_key"))
-    shifts = [dx * _CELLS_PER_COLUMN + dy for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
-    adjacent = cells.selectExpr("cell AS a", f"explode(array({', '.join(f'cell + {s}' for s in shifts)})) AS b")
+    shifts = [
+        dx * _CELLS_PER_COLUMN + dy for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)
+    ]
+    adjacent = cells.selectExpr(
+        "cell AS a", f"explode(array({', '.join(f'cell + {s}' for s in shifts)})) AS b"
+    )
     links = groups_in_reach(core.selectExpr("cell AS `group`", "x", "y"), adjacent, radius_m)
     components = connected_components(links.union(cells.select("cell", "cell")))
     members = cells.join(components.withColumnRenamed("node", "cell"), "cell")

@@ -49,7 +49,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         ).frame
         passes.append(shared.drop("labels"))
-        remaining = _both_ways(shared.selectExpr("component AS a", "explode(labels) AS b").where("a != b"))
+        remaining = _both_ways(
+            shared.selectExpr("component AS a", "explode(labels) AS b").where("a != b")
+        )
 
     resolved = passes.pop()
     for labels in reversed(passes):
@@ -64,7 +66,9 @@ def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     `links` are directed, with `origin`, `destination` and a non-negative `length`.
     """
     schema = f"node {dict(links.dtypes)['origin']}, distance double, found_in int"
-    blocked = _in_blocks(checkpoint(links.select("origin", "destination", "length")), "origin", "destination")
+    blocked = _in_blocks(
+        checkpoint(links.select("origin", "destination", "length")), "origin", "destination"
+    )
     blocks = checkpoint(blocked.withColumn("block", F.spark_partition_id())).frame
     homes = blocks.select(F.col("origin").alias("node"), "block").distinct()
 
@@ -75,13 +79,17 @@ def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
         if not seeds.rows:
             return best.drop("found_in")
         starts = seeds.frame.selectExpr("block AS seeded_block", "node", "distance")
-        active = lookup(blocks, seeds.narrow(seeds.frame.select("block").distinct()), ["block"], "left_semi")
+        active = lookup(
+            blocks, seeds.narrow(seeds.frame.select("block").distinct()), ["block"], "left_semi"
+        )
         reached = active.groupBy("block").cogroup(starts.groupBy("seeded_block"))
         candidates = reached.applyInArrow(_settle_block, schema).unionByName(
             best.withColumn("found_in", F.lit(None).cast("int"))
         )
         # Null sorts first, so a distance only counts as newly found if it is strictly shorter.
-        least = candidates.groupBy("node").agg(F.min(F.struct("distance", "found_in")).alias("least"))
+        least = candidates.groupBy("node").agg(
+            F.min(F.struct("distance", "found_in")).alias("least")
+        )
         best = spill(least.select("node", "least.*")).frame
 
 
@@ -105,7 +113,9 @@ def shortest_routes(trips: DataFrame, links: DataFrame, longest_m: float) -> Dat
         F.col("length_m").alias("length"),
         F.struct("segment", "direction", "length_m").alias("link"),
     )
-    tiled_trips = trips.select(tile[0].alias("x"), tile[1].alias("y"), "origin", "destination", "limit_m")
+    tiled_trips = trips.select(
+        tile[0].alias("x"), tile[1].alias("y"), "origin", "destination", "limit_m"
+    )
     schema = """origin string, destination string, route_m double,
         route array<struct<segment: bigint, direction: int, length_m: double>>"""
     tiles = tiled_trips.groupBy("x", "y").cogroup(tiled_links.groupBy("tile_x", "tile_y"))
@@ -155,7 +165,8 @@ def _exits(links: pa.Table) -> dict[Hashable, list[tuple[float, Hashable, int]]]
 
 
 def _nearest_first(
-    exits: dict[Hashable, list[tuple[float, Hashable, int]]], starts: Iterable[tuple[float, Hashable]]
+    exits: dict[Hashable, list[tuple[float, Hashable, int]]],
+    starts: Iterable[tuple[float, Hashable]]
 ) -> Iterator[tuple[float, Hashable, int]]:
     """Dijkstra's search: each node's distance, the node and the row of its last link (or -1)."""
     queue = sorted((distance, node, -1) for distance, node in starts)
@@ -174,12 +185,16 @@ def _settle_block(links: pa.Table, seeds: pa.Table) -> pa.Table:
     starts = zip(seeds["distance"].to_pylist(), seeds["node"].to_pylist(), strict=True)
     distances, nodes, _ = zip(*_nearest_first(_exits(links), starts), strict=True)
     block = pa.repeat(seeds["seeded_block"][0], len(nodes))
-    return pa.table({"node": pa.array(nodes, seeds["node"].type), "distance": distances, "found_in": block})
+    return pa.table(
+        {"node": pa.array(nodes, seeds["node"].type), "distance": distances, "found_in": block}
+    )
 
 
 def _route_tile(trips: pa.Table, links: pa.Table) -> pa.Table:
     # A fixed order makes the choice between equally long links repeatable.
-    links = links.take(links["link"].combine_chunks().field("segment").to_numpy().argsort(kind="stable"))
+    links = links.take(
+        links["link"].combine_chunks().field("segment").to_numpy().argsort(kind="stable")
+    )
     exits, origins, details = _exits(links), links["origin"].to_pylist(), links["link"].to_pylist()
     limits = defaultdict(dict)
     for trip in trips.to_pylist():
@@ -196,6 +211,13 @@ def _route_tile(trips: pa.Table, links: pa.Table) -> pa.Table:
                 while via >= 0:
                     route.append(details[via])
                     via = last_link[origins[via]]
-                routes.append({"origin": origin, "destination": node, "route_m": distance, "route": route[::-1]})
+                routes.append(
+                    {
+                        "origin": origin,
+                        "destination": node,
+                        "route_m": distance,
+                        "route": route[::-1],
+                    }
+                )
     types = {"origin": pa.string(), "destination": pa.string(), "route_m": pa.float64()}
     return pa.Table.from_pylist(routes, pa.schema({**types, "route": pa.list_(links["link"].type)}))

@@ -40,7 +40,9 @@ def convex_hulls(points: DataFrame, by: str) -> DataFrame:
         .mapInArrow(_partition_hulls, _CORNERS)
     )
     x, y = ((F.col(c).cast("decimal(13,0)") / _UNITS_PER_DEGREE).cast(COORDINATE) for c in "xy")
-    return corners.select(F.col("group").alias(by), "corner_no", x.alias("longitude"), y.alias("latitude"))
+    return corners.select(
+        F.col("group").alias(by), "corner_no", x.alias("longitude"), y.alias("latitude")
+    )
 
 
 def _partition_hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +55,9 @@ def _partition_hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for group, corners in hulls.items():
         x, y = np.array(corners, dtype=np.int64).T
         numbers = np.arange(1, len(x) + 1, dtype=np.int32)
-        yield pa.record_batch({"group": np.full(len(x), group), "corner_no": numbers, "x": x, "y": y})
+        yield pa.record_batch(
+            {"group": np.full(len(x), group), "corner_no": numbers, "x": x, "y": y}
+        )
 
 
 def _outer_points(x: np.ndarray, y: np.ndarray) -> Iterator[Point]:

@@ -45,7 +45,9 @@ def summarize_laps(numbered: DataFrame, count_plates: bool = True) -> DataFrame:
 
 def laps(reads: DataFrame, roads: DataFrame, gap_seconds: int = LAP_GAP_SECONDS) -> DataFrame:
     """The laps of the reads that lie on a road."""
-    matched = reads_on_roads(reads, roads).select(*PASS, *READ_ORDER, "plaque", "distance_sur_segment")
+    matched = reads_on_roads(reads, roads).select(
+        *PASS, *READ_ORDER, "plaque", "distance_sur_segment"
+    )
     return summarize_laps(number_laps(matched, gap_seconds=gap_seconds))
 
 

@@ -43,7 +43,11 @@ def boundary_edges(zones: DataFrame) -> DataFrame:
     closes = (F.col("place") >= 3) & (vertex == F.first(vertex).over(along))
     is_sound = is_finite(F.col("x1")) & is_finite(F.col("y1")) & (~is_last | closes)
     edges = vertices.withColumns(
-        {"x2": F.lead("x1").over(along), "y2": F.lead("y1").over(along), "sound": is_sound.eqNullSafe(True)}
+        {
+            "x2": F.lead("x1").over(along),
+            "y2": F.lead("y1").over(along),
+            "sound": is_sound.eqNullSafe(True),
+        }
     )
     checked = edges.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("zone_id")))
     return checked.where("sound AND x2 IS NOT NULL").select("zone_id", "x1", "y1", "x2", "y2")
@@ -70,7 +74,8 @@ def reads_in_zones(reads: DataFrame, edges: DataFrame) -> DataFrame:
             "_y": (F.col("latitude") * _UNITS).cast("long").cast("double"),
         }
     )
-    placed = points.withColumn("_size", F.explode(F.lit(list(cells.totals["sizes"])).cast("array<long>"))).selectExpr(
+    sizes_in_use = F.lit(list(cells.totals["sizes"])).cast("array<long>")
+    placed = points.withColumn("_size", F.explode(sizes_in_use)).selectExpr(
         "*", "floor(_x / _size) AS _cell_x", "floor(_y / _size) AS _cell_y"
     )
     in_box = (
@@ -95,12 +100,16 @@ def _box_cells(boxes: DataFrame) -> DataFrame:
     return (
         boxes.selectExpr("*", f"bigint(pow(4, floor(log(4, {extent})))) AS _size")
         .selectExpr("*", "explode(sequence(floor(_west / _size), floor(_east / _size))) AS _cell_x")
-        .selectExpr("*", "explode(sequence(floor(_south / _size), floor(_north / _size))) AS _cell_y")
+        .selectExpr(
+            "*", "explode(sequence(floor(_south / _size), floor(_north / _size))) AS _cell_y"
+        )
     )
 
 
 def _bands(edges: DataFrame, boxes: DataFrame) -> DataFrame:
-    first, last = (f"floor(least(greatest({y}, _south), _north) / _band_height)" for y in ("y1", "y2"))
+    first, last = (
+        f"floor(least(greatest({y}, _south), _north) / _band_height)" for y in ("y1", "y2")
+    )
     listed = edges.join(boxes, "zone_id").selectExpr(
         "zone_id", f"explode(sequence({first}, {last})) AS _band", "struct(x1, y1, x2, y2) AS edge"
     )

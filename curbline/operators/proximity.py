@@ -26,7 +26,9 @@ def nearby_pairs(
     cells = {f"_cell_{axis}": F.col(axis) / (2 * reach) for axis in "xy"}
     listed = centres.withColumn("centre", F.struct(*(c for c in centres.columns if c not in on)))
     for name, place in cells.items():
-        listed = listed.withColumn(name, F.explode(F.sequence(F.floor(place - 0.5), F.floor(place + 0.5))))
+        listed = listed.withColumn(
+            name, F.explode(F.sequence(F.floor(place - 0.5), F.floor(place + 0.5)))
+        )
     placed = points.withColumns({name: F.floor(place) for name, place in cells.items()})
     pairs = join_many(placed, listed.select(*on, *cells, "centre"), [*on, *cells]).drop(*cells)
     apart = distance(F.struct("x", "y"), F.col("centre"))
@@ -42,7 +44,10 @@ def groups_in_reach(points: DataFrame, pairs: DataFrame, radius_m: float) -> Dat
     """
     parts = points.selectExpr("struct(`group`, '' AS quarter) AS part", "x", "y")
     questions = pairs.selectExpr(
-        "a", "b", "struct(a AS `group`, '' AS quarter) AS part_a", "struct(b AS `group`, '' AS quarter) AS part_b"
+        "a",
+        "b",
+        "struct(a AS `group`, '' AS quarter) AS part_a",
+        "struct(b AS `group`, '' AS quarter) AS part_b"
     )
     answers = []
     while True:
@@ -56,21 +61,25 @@ def groups_in_reach(points: DataFrame, pairs: DataFrame, radius_m: float) -> Dat
 
 
 def _assess(parts: DataFrame, questions: DataFrame, radius_m: float) -> Measured:
-    """Drop the pairs of parts whose boxes are too far apart, and mark the `sure` and `open` ones."""
+    """Drop pairs of parts whose boxes are too far apart; mark the `sure` and `open` ones."""
     boxes = parts.groupBy("part").agg(
         F.expr(
             """struct(count(1) AS points, min(struct(x, y)) AS example,
                 min(x) AS west, max(x) AS east, min(y) AS south, max(y) AS north) AS box"""
         )
     )
-    boxed = questions.join(boxes.toDF("part_a", "box_a"), "part_a").join(boxes.toDF("part_b", "box_b"), "part_b")
+    boxed = questions.join(boxes.toDF("part_a", "box_a"), "part_a").join(
+        boxes.toDF("part_b", "box_b"), "part_b"
+    )
     gap = F.expr(
         """hypot(greatest(box_a.west - box_b.east, box_b.west - box_a.east, 0D),
             greatest(box_a.south - box_b.north, box_b.south - box_a.north, 0D))"""
     )
     sure = distance(F.col("box_a.example"), F.col("box_b.example")) <= radius_m
     both_large = F.least("box_a.points", "box_b.points") > _FEW_POINTS
-    marked = boxed.where(gap <= radius_m + 0.001).withColumns({"sure": sure, "open": ~sure & both_large})
+    marked = boxed.where(gap <= radius_m + 0.001).withColumns(
+        {"sure": sure, "open": ~sure & both_large}
+    )
     return checkpoint(marked, open=F.count_if("open"))
 
 
@@ -83,13 +92,17 @@ def _confirmed(parts: DataFrame, assessed: Measured, radius_m: float) -> DataFra
     probes = lookup(parts, assessed.narrow(trials), ["part"]).selectExpr(
         "a", "b", "other AS part", "struct(x, y) AS probe"
     )
-    hits = lookup(parts, probes, ["part"]).where(distance(F.struct("x", "y"), F.col("probe")) <= radius_m)
+    hits = lookup(parts, probes, ["part"]).where(
+        distance(F.struct("x", "y"), F.col("probe")) <= radius_m
+    )
     return hits.select("a", "b").union(assessed.frame.where("sure").select("a", "b"))
 
 
 def _quarter(parts: DataFrame, still_open: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut the parts of open questions at their box's middle, and ask about all the quarters."""
-    boxes = still_open.selectExpr("stack(2, part_a, box_a, part_b, box_b) AS (part, box)").distinct()
+    boxes = still_open.selectExpr(
+        "stack(2, part_a, box_a, part_b, box_b) AS (part, box)"
+    ).distinct()
     quarter = "int(x > (box.west + box.east) / 2) + 2 * int(y > (box.south + box.north) / 2)"
 
     def child(part: str, number: str) -> str:

@@ -56,7 +56,9 @@ class RoadIndex:
         edges_per_page: int = _EDGES_PER_PAGE,
     ) -> "RoadIndex":
         """Index the usable roads; `nearest_only` leaves out edges that are never the nearest."""
-        in_cell = f"OVER (PARTITION BY {', '.join(_CELL)} ORDER BY centre_m ROWS UNBOUNDED PRECEDING)"
+        in_cell = (
+            f"OVER (PARTITION BY {', '.join(_CELL)} ORDER BY centre_m ROWS UNBOUNDED PRECEDING)"
+        )
         ranked = _cells_near_edges(road_edges(roads), radius_m).selectExpr(
             "*", f"first(centre_m) {in_cell} AS least_m", f"row_number() {in_cell} - 1 AS rank"
         )

@@ -92,7 +92,11 @@ def legal_links(roads: DataFrame) -> DataFrame:
             -1, last_junction, first_junction, last_point, first_point
         ) AS (direction, origin, destination, start, end)"""
     )
-    links = with_junctions(roads).join(shapes, "segment").select("segment", "length_m", "sens_cir", both_ways)
+    links = (
+        with_junctions(roads)
+        .join(shapes, "segment")
+        .select("segment", "length_m", "sens_cir", both_ways)
+    )
     return links.where("NOT sens_cir <=> -direction").drop("sens_cir")
 
 
@@ -101,10 +105,10 @@ def interpolate(positions: DataFrame, roads: DataFrame) -> DataFrame:
 
     Positions that are not on a usable road get nulls.
     """
+    first, last = (f"floor({end} / {_STRETCH_M})" for end in ("start_m", "(start_m + edge_m)"))
     stretches = road_edges(roads).selectExpr(
         "segment",
-        f"explode(sequence(floor(start_m / {_STRETCH_M}), floor((start_m + edge_m) / {_STRETCH_M})))"
-        " AS _stretch",
+        f"explode(sequence({first}, {last})) AS _stretch",
         "struct(start_m, edge_m, x0, y0, ux, uy) AS edge",
     )
     edges = stretches.groupBy("segment", "_stretch").agg(F.collect_list("edge").alias("_edges"))

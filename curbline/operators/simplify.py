@@ -50,9 +50,11 @@ def _spans_over(points: DataFrame, limit: int) -> Measured:
 
 
 def _split(points: DataFrame, tolerance_m: float) -> DataFrame:
-    """Split each span `a` to `b` at its farthest point, or reduce it to its ends if that is near."""
+    """Split each span `a` to `b` at its farthest point; if that is near, keep only its ends."""
     dx, dy, px, py = "(b.x - a.x)", "(b.y - a.y)", "(x - a.x)", "(y - a.y)"
-    share = f"least(greatest(try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D), 1D)"
+    share = (
+        f"least(greatest(try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D), 1D)"
+    )
     measured = points.selectExpr(
         "*",
         f"hypot({px} - {share} * {dx}, {py} - {share} * {dy}) AS away",
@@ -70,10 +72,16 @@ def _split(points: DataFrame, tolerance_m: float) -> DataFrame:
         WHEN cut IS NULL THEN if(inner, array(), array(span))
         WHEN position = cut THEN array(span, cut)
         ELSE array(if(position < cut, span, cut)) END"""
-    return lookup(measured, farthest, _SPAN).withColumn("span", F.explode(F.expr(new_spans))).select(*_POINT)
+    return (
+        lookup(measured, farthest, _SPAN)
+        .withColumn("span", F.explode(F.expr(new_spans)))
+        .select(*_POINT)
+    )
 
 
-def _simplify_partition(tolerance_m: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _simplify_partition(
+    tolerance_m: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Simplify sorted spans, holding back the last one of each batch until it is complete."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -66,7 +66,9 @@ def learn_spaces(matched: DataFrame, roads: DataFrame, min_reads: int = MIN_READ
 
 def assign_spaces(matched: DataFrame, spaces: DataFrame) -> DataFrame:
     """Give road-matched reads the `space` they lie in, or null."""
-    metres = spaces.select(*_CURB, "space", F.explode(F.sequence("first_metre", "last_metre")).alias("metre"))
+    metres = spaces.select(
+        *_CURB, "space", F.explode(F.sequence("first_metre", "last_metre")).alias("metre")
+    )
     placed = matched.select("*", _metre())
     return lookup(placed, metres, [*_CURB, "metre"], "left", spread_by=["sk_f_lect"]).drop("metre")
 

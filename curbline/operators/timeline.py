@@ -99,7 +99,9 @@ class Timeline:
 
         The rows are read several times, so pass a checkpoint if they are costly to compute.
         """
-        frame, count = (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, rows.count())
+        frame, count = (
+            (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, rows.count())
+        )
         spark = frame.sparkSession
         slices = min(math.ceil(count / tuning.task_rows(spark)), tuning.most_splits(spark))
         if slices <= 1:
@@ -117,7 +119,9 @@ class Timeline:
         if not cuts:
             return cls(frame, tuple(by), tuple(order), None)
         keys, hashes = zip(*cuts, strict=True)
-        bounds = F.from_json(F.lit(f"[{','.join(keys)}]"), T.ArrayType(sample.schema["key"].dataType))
+        bounds = F.from_json(
+            F.lit(f"[{','.join(keys)}]"), T.ArrayType(sample.schema["key"].dataType)
+        )
         sliced = frame.withColumn(_SLICE, _count_not_above(bounds, len(keys), sort_key))
         straddles = F.expr(f"{group_hash} IN ({', '.join(f'{h}L' for h in set(hashes))})")
         return cls(sliced, tuple(by), tuple(order), straddles)
@@ -140,7 +144,8 @@ class Timeline:
         carried = F.broadcast(checkpoint(self._carried(scans)).frame)
         within = {f"_within_{n}": self._fold(scan, pieces) for n, scan in scans.items()}
         merged = {
-            n: scan.merge(F.col(f"_within_{n}"), F.col(f"_carried_{n}")) for n, scan in scans.items()
+            n: scan.merge(F.col(f"_within_{n}"), F.col(f"_carried_{n}"))
+            for n, scan in scans.items()
         }
         scanned = self.sliced.withColumns(within).join(carried, pieces, "left").withColumns(merged)
         return replace(self, sliced=scanned.drop(*within, *(f"_carried_{n}" for n in scans)))
@@ -184,7 +189,9 @@ def _preceding(
     direction = F.desc if backwards else F.asc
     # Without groups a window here covers one task's worth of rows, or one row per slice. A constant
     # that is not folded away spares the log Spark's warning about unbounded windows.
-    window = Window.partitionBy(*partition or [F.hash(order[0]) * 0]).orderBy(*map(direction, order))
+    window = Window.partitionBy(*partition or [F.hash(order[0]) * 0]).orderBy(
+        *map(direction, order)
+    )
     return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 

@@ -60,14 +60,22 @@ def _per_block(moves: DataFrame, work: Callable[[list[Move]], Iterable[Row]]) ->
     """Stream sorted moves through `work`, holding one block in memory at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (m for b in batches for m in zip(*(c.to_numpy().tolist() for c in b.columns), strict=True))
+        stream = (
+            m
+            for b in batches
+            for m in zip(*(c.to_numpy().tolist() for c in b.columns), strict=True)
+        )
         rows = (row for _, block in groupby(stream, itemgetter(0, 1)) for row in work(list(block)))
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             columns = [pa.array(column) for column in zip(*chunk, strict=True)]
-            yield pa.record_batch(columns, names=["trace_id", "position", "before", "state", "cost"])
+            yield pa.record_batch(
+                columns, names=["trace_id", "position", "before", "state", "cost"]
+            )
 
     order = ["trace_id", "block", "position", "before", "state"]
-    arranged = moves.select(*order, "cost").repartition("trace_id", "block").sortWithinPartitions(*order)
+    arranged = (
+        moves.select(*order, "cost").repartition("trace_id", "block").sortWithinPartitions(*order)
+    )
     return arranged.mapInArrow(run, _MOVES)
 
 

@@ -68,7 +68,9 @@ def stage_side_correction(
         return reads.where((F.col("sk_d_vehicule") == swap.vehicle) & in_period)
 
     matched = affected(warehouse.matched_reads().read(audit=True), "horodatage")
-    due = affected(stored, "horodatage_lecture").join(matched.select("sk_f_lect", "foot_x", "foot_y"), "sk_f_lect")
+    due = affected(stored, "horodatage_lecture").join(
+        matched.select("sk_f_lect", "foot_x", "foot_y"), "sk_f_lect"
+    )
     return _stage_mirroring(table, due, swap.label)
 
 
@@ -87,7 +89,9 @@ def correct_detected_swaps(warehouse: Warehouse, roads: DataFrame, faults: DataF
     """
     table = warehouse.reads()
     periods = faults.select("sk_d_vehicule", "start_time", "end_time")
-    of_vehicles = lookup(table.read(audit=True), periods, ["sk_d_vehicule"], spread_by=["sk_f_lect"])
+    of_vehicles = lookup(
+        table.read(audit=True), periods, ["sk_d_vehicule"], spread_by=["sk_f_lect"]
+    )
     faulty = of_vehicles.where("horodatage_lecture BETWEEN start_time AND end_time")
     return _stage_mirroring(table, reads_on_roads(faulty, roads), "detected").commit()
 
@@ -168,7 +172,9 @@ def derive_spaces(warehouse: Warehouse, roads: DataFrame) -> int:
         {"no_troncon_derive": F.col("segment").cast("string"), "no_place_derivee": F.col("space")}
     )
     changes = assigned.where(~F.struct(*derived).eqNullSafe(F.col("stored")))
-    return table.stage_update(changes.select("sk_f_lect", "date_lecture", *derived), "sk_f_lect", derived).commit()
+    return table.stage_update(
+        changes.select("sk_f_lect", "date_lecture", *derived), "sk_f_lect", derived
+    ).commit()
 
 
 def _stage_mirroring(table: Table, matched: DataFrame, label: str) -> Pending:
@@ -181,4 +187,6 @@ def _stage_mirroring(table: Table, matched: DataFrame, label: str) -> Pending:
     due = matched.where(F.col("mirrored_by").isNull()).withColumns(marks)
     moved = mirror_across_road(due).withColumn("geom_point", read_point())
     columns = [*_POSITION, *marks]
-    return table.stage_update(moved.select("sk_f_lect", "date_lecture", *columns), "sk_f_lect", columns)
+    return table.stage_update(
+        moved.select("sk_f_lect", "date_lecture", *columns), "sk_f_lect", columns
+    )

@@ -28,13 +28,17 @@ def run(spark: SparkSession, settings: Settings, requests: DataFrame | None = No
     warehouse = settings.open_warehouse(spark)
     loaded = registered = 0
     if settings.load_reads and settings.patrol_folder:
-        loaded += ingest.ingest_drop_folder(warehouse, settings.patrol_folder, settings.skip_old_files)
+        loaded += ingest.ingest_drop_folder(
+            warehouse, settings.patrol_folder, settings.skip_old_files
+        )
     if settings.load_reads and settings.scan_folder:
         records = drop_folder.read_records(spark, settings.scan_folder, drop_folder.SCAN_HEADERS)
         loaded += ingest.stage_scan_load(warehouse, records).commit()
     log.info("loaded %d reads", loaded)
     if settings.request_plates:
         requests = settings.requests(spark) if requests is None else requests
-        registered = run_requests(warehouse, warehouse.reads().read(), requests, settings.export_root)
+        registered = run_requests(
+            warehouse, warehouse.reads().read(), requests, settings.export_root
+        )
         log.info("registered %d plates", registered)
     return RunReport(loaded, registered)

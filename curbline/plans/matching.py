@@ -62,7 +62,9 @@ def enrich(reads: DataFrame, roads: DataFrame, rules: MatchRules = MatchRules())
     Reads far from a road are dropped before laps are formed, so that lap ids have no gaps.
     """
     foot = MATCHED_READS_AUDIT.names
-    matched = reads_on_roads(reads, roads, rules.distance_m).select(*_READ_COLUMNS, *_ROAD_COLUMNS, *foot)
+    matched = reads_on_roads(reads, roads, rules.distance_m).select(
+        *_READ_COLUMNS, *_ROAD_COLUMNS, *foot
+    )
     numbered = checkpoint(laps.number_laps(matched, gap_seconds=rules.lap_gap_seconds)).frame
     summaries = laps.with_lap_ids(laps.summarize_laps(numbered, count_plates=False))
     return (
@@ -124,7 +126,9 @@ def _check(enriched: DataFrame) -> None:
         raise IntegrityError(f"{lap_ids} laps are numbered up to {last_id}")
 
 
-def _save_boundary(warehouse: Warehouse, reads: DataFrame, period: Period, fingerprint: str) -> None:
+def _save_boundary(
+    warehouse: Warehouse, reads: DataFrame, period: Period, fingerprint: str
+) -> None:
     table = warehouse.table("study_boundaries")
     if fingerprint in table.notes:
         return

@@ -27,7 +27,9 @@ MUNICIPALITY_LENGTH = 50
 _FIRST_SIGHTING = ("request_id", "horodatage_lecture", "sk_d_vehicule", "sk_f_lect")
 
 
-def new_plates(reads: DataFrame, requests: DataFrame, registry: DataFrame, after_id: int) -> DataFrame:
+def new_plates(
+    reads: DataFrame, requests: DataFrame, registry: DataFrame, after_id: int
+) -> DataFrame:
     """The plates each request has to ask about, with ids that follow `after_id`.
 
     A plate goes to the earliest request of its project that covers it, unless the project has
@@ -72,7 +74,9 @@ def stage_requests(
     return pending
 
 
-def run_requests(warehouse: Warehouse, reads: DataFrame, requests: DataFrame, export_root: str) -> int:
+def run_requests(
+    warehouse: Warehouse, reads: DataFrame, requests: DataFrame, export_root: str
+) -> int:
     """Register and export the requests' new plates, and return how many there were."""
     return stage_requests(warehouse, reads, requests, export_root).commit()
 
@@ -145,7 +149,9 @@ def apply_replies(warehouse: Warehouse, replies: DataFrame) -> int:
         rta.alias("rta"),
         udl.alias("udl"),
         F.when(verdict.isin("OUI", "NON"), verdict == "OUI").alias("plaque_est_valide"),
-        non_empty(F.substring(F.trim("municipalite"), 1, MUNICIPALITY_LENGTH)).alias("municipalite"),
+        non_empty(
+            F.substring(F.trim("municipalite"), 1, MUNICIPALITY_LENGTH)
+        ).alias("municipalite"),
         "reply_id",
     )
     return registry.stage_update(origins, "id_plaque", [*ORIGIN_COLUMNS, "reply_id"]).commit()

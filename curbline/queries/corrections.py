@@ -36,7 +36,9 @@ def side_of_street_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     space.copy_reads()
     corrections.correct_side_of_street(space.warehouse, space.roads, KNOWN_SWAP)
     mirrored = space.warehouse.reads().read(audit=True).where(F.col("mirrored_by").isNotNull())
-    matched = space.warehouse.matched_reads().read().where(F.col("sk_d_vehicule") == SWAPPED_VEHICLE)
+    matched = (
+        space.warehouse.matched_reads().read().where(F.col("sk_d_vehicule") == SWAPPED_VEHICLE)
+    )
     on_road = mirrored.join(matched.select("sk_f_lect", "segment"), "sk_f_lect")
     return on_road.selectExpr("sk_f_lect", "segment", *_POSITION)
 
@@ -66,7 +68,11 @@ def reload_then_correct(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.reload(space.warehouse, space.feed("patrol_feed"))
     corrections.correct_side_of_street(space.warehouse, space.roads, KNOWN_SWAP)
     return space.loaded_reads().selectExpr(
-        *FILE_ORDER, "sk_d_vehicule", "horodatage_lecture", "mirrored_by IS NOT NULL AS corrected", *_POSITION
+        *FILE_ORDER,
+        "sk_d_vehicule",
+        "horodatage_lecture",
+        "mirrored_by IS NOT NULL AS corrected",
+        *_POSITION
     )
 
 

@@ -19,7 +19,9 @@ TRAINING_ENDS = date(2023, 7, 1)
 def patrol_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's passes along each segment, with gapless ids and travel direction."""
     numbered = laps.with_lap_ids(_laps(Workspace(spark, data_dir)))
-    return numbered.select(*laps.LAP, "id_tour", "horodatage_tour", "end_time", "read_count", "plates", "direction")
+    return numbered.select(
+        *laps.LAP, "id_tour", "horodatage_tour", "end_time", "read_count", "plates", "direction"
+    )
 
 
 def patrol_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,9 @@ def read_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def infraction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later reads' risk of being an infraction, by a saved model of the earlier ones."""
     space = Workspace(spark, data_dir)
-    models.fit_infraction_risk(space.spread_reads, space.roads, TRAINING_ENDS, space.folder("model"))
+    models.fit_infraction_risk(
+        space.spread_reads, space.roads, TRAINING_ENDS, space.folder("model")
+    )
     later = space.spread_reads.where(F.col("date_lecture") >= TRAINING_ENDS)
     return models.score_infraction_risk(later, space.roads, space.folder("model"))
 

@@ -19,7 +19,9 @@ _SHEET_ORDER = ("published_at", "file_id")
 def road_network_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads table after it has been replaced from a folder of GeoJSON sheets."""
     space = Workspace(spark, data_dir)
-    sheets = space.table("road_files").withColumn("file_name", F.concat("file_id", F.lit(".geojson")))
+    sheets = space.table("road_files").withColumn(
+        "file_name", F.concat("file_id", F.lit(".geojson"))
+    )
     write_documents(sheets, space.folder("sheets"), F.col("file_name"), F.col("json_text"))
     documents = geojson.read_documents(spark, space.folder("sheets")).drop("modified_at")
     catalogued = lookup(documents, sheets.drop("json_text"), ["file_name"], spread_by=["file_name"])
@@ -42,7 +44,9 @@ def road_edition_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     roads.replace_roads(space.warehouse, space.roads)
     merged = roads.merge_edition(space.warehouse, _next_edition(space))
-    return merged.selectExpr("segment", "outcome", "nom_voie", "nb_places", "array_size(vertices) AS vertex_count")
+    return merged.selectExpr(
+        "segment", "outcome", "nom_voie", "nb_places", "array_size(vertices) AS vertex_count"
+    )
 
 
 def rematch_after_road_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +60,12 @@ def open_data_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records loaded from saved open-data responses, and the responses that failed."""
     space = Workspace(spark, data_dir)
     roads.load_time_limits(space.warehouse, space.table("portal_responses"))
-    records, failures = (space.warehouse.table(name).read() for name in ("time_limit_signs", "failed_responses"))
-    failures = failures.select("response_id", F.lit(open_data.NO_RECORD).alias("record_no"), "error_message")
+    records, failures = (
+        space.warehouse.table(name).read() for name in ("time_limit_signs", "failed_responses")
+    )
+    failures = failures.select(
+        "response_id", F.lit(open_data.NO_RECORD).alias("record_no"), "error_message"
+    )
     return records.unionByName(failures, allowMissingColumns=True)
 
 
@@ -65,7 +73,11 @@ def reproject_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each read's position in plane metres, and that point turned back into degrees."""
     on_plane = with_plane_position(Workspace(spark, data_dir).spread_reads)
     return PLANE.to_degrees(on_plane, "x", "y").selectExpr(
-        "sk_f_lect", "x AS easting", "y AS northing", "longitude AS longitude_back", "latitude AS latitude_back"
+        "sk_f_lect",
+        "x AS easting",
+        "y AS northing",
+        "longitude AS longitude_back",
+        "latitude AS latitude_back"
     )
 
 

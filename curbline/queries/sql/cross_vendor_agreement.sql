@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT s.sk_f_lect, p.sk_f_lect AS patrol_key, s.plaque = p.plaque AND s.plaque <> 'NULL' AS same,
+    SELECT s.sk_f_lect, p.sk_f_lect AS patrol_key,
+        s.plaque = p.plaque AND s.plaque <> 'NULL' AS same,
         sqrt((s.x - p.x) ^ 2 + (s.y - p.y) ^ 2) AS apart,
         apart <= min(apart) OVER (PARTITION BY s.sk_f_lect) + 0.000001 AS nearest
     FROM located_reads AS s

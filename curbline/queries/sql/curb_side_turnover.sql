@@ -16,7 +16,8 @@ WITH paused AS (
     GROUP BY segment, side, sk_d_vehicule, tour
 ), compared AS (
     SELECT *,
-        CASE WHEN began - lag(began) OVER curb <= 10800000000 THEN lag(plates) OVER curb END AS earlier
+        CASE WHEN began - lag(began) OVER curb <= 10800000000 THEN lag(plates) OVER curb END
+            AS earlier
     FROM laps
     WINDOW curb AS (PARTITION BY segment, side ORDER BY began, sk_d_vehicule)
 )

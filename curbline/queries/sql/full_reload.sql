@@ -1,5 +1,6 @@
 WITH loaded AS (
-    SELECT *, lag(date_lecture) OVER (PARTITION BY techno ORDER BY file_path, line_no) AS date_before
+    SELECT *, lag(date_lecture) OVER (PARTITION BY techno ORDER BY file_path, line_no)
+        AS date_before
     FROM (
         SELECT * FROM normalize_patrol_feed
         UNION ALL BY NAME SELECT * FROM checked_scan_records WHERE valid

@@ -1,5 +1,6 @@
 WITH flanked AS (
-    SELECT sk_f_lect, sk_d_vehicule, lag(here) OVER trace AS a, here AS b, lead(here) OVER trace AS c
+    SELECT sk_f_lect, sk_d_vehicule,
+        lag(here) OVER trace AS a, here AS b, lead(here) OVER trace AS c
     FROM (SELECT *, {'x': x, 'y': y, 'micros': micros} AS here FROM located_reads)
     WHERE sk_d_vehicule NOT IN ('0', '1')
     WINDOW trace AS (PARTITION BY sk_d_vehicule ORDER BY micros, sk_f_lect)

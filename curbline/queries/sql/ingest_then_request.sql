@@ -4,7 +4,8 @@ WITH all_reads AS (
 ), seen AS (
     SELECT DISTINCT request_id, id_projet, all_reads.*,
         request_id = min(request_id) OVER (PARTITION BY id_projet, plaque)
-            AND (id_projet, plaque) NOT IN (SELECT (id_projet, plaque) FROM plate_registry) AS is_new
+            AND (id_projet, plaque) NOT IN (SELECT (id_projet, plaque) FROM plate_registry)
+            AS is_new
     FROM (SELECT *, unnest(dates_collecte) AS entry FROM study_requests)
     JOIN all_reads ON date_lecture BETWEEN entry.date_from AND entry.date_to
 )

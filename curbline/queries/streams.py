@@ -79,15 +79,21 @@ def stream_vendor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(
-    space: Workspace, start: Callable[..., StreamingQuery], feeds: tuple[str, ...] = ("patrol_feed",)
+    space: Workspace,
+    start: Callable[..., StreamingQuery],
+    feeds: tuple[str, ...] = ("patrol_feed",)
 ) -> None:
     """Deliver each feed to a landing folder wave by wave, and let the job catch up each time."""
-    deliveries = (_waves(space.table(feed), F.unix_date("delivered_on"), FEED_WAVES) for feed in feeds)
+    deliveries = (
+        _waves(space.table(feed), F.unix_date("delivered_on"), FEED_WAVES) for feed in feeds
+    )
     for wave in zip(*deliveries, strict=True):
         streams = []
         for feed, records in zip(feeds, wave, strict=True):
             records.write.parquet(space.folder(feed), mode="append")
-            streams.append(space.spark.readStream.schema(records.schema).parquet(space.folder(feed)))
+            streams.append(
+                space.spark.readStream.schema(records.schema).parquet(space.folder(feed))
+            )
         start(*streams).awaitTermination()
 
 

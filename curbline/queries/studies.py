@@ -15,8 +15,12 @@ def plate_request(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     space.copy_registry()
     requests.run_requests(space.warehouse, space.reads, space.requests, space.folder("exports"))
-    numbered = lookup(_requested(space), space.requests.select("request_id", "no_demande"), ["request_id"])
-    return numbered.selectExpr("request_id", "id_projet", "no_demande", "plaque AS no_plaq", "id_plaque AS champ2")
+    numbered = lookup(
+        _requested(space), space.requests.select("request_id", "no_demande"), ["request_id"]
+    )
+    return numbered.selectExpr(
+        "request_id", "id_projet", "no_demande", "plaque AS no_plaq", "id_plaque AS champ2"
+    )
 
 
 def request_reexport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +29,9 @@ def request_reexport(spark: SparkSession, data_dir: str) -> DataFrame:
     requests.reexport(space.reads, space.requests, space.registry, space.folder("exports"))
     stems = space.requests.select("request_id", requests.file_stem().alias("file_stem"))
     exported = requests.read_exported(space.requests, space.folder("exports"))
-    return lookup(exported, stems, ["request_id"]).select("request_id", "file_stem", "champ2", "no_plaq")
+    return lookup(exported, stems, ["request_id"]).select(
+        "request_id", "file_stem", "champ2", "no_plaq"
+    )
 
 
 def ingest_then_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +47,9 @@ def ingest_then_request(spark: SparkSession, data_dir: str) -> DataFrame:
         export_root=space.folder("exports"),
     )
     daily.run(spark, settings, space.requests)
-    return studies.request_summary(space.warehouse.reads().read(), space.requests, _requested(space), stored_key)
+    return studies.request_summary(
+        space.warehouse.reads().read(), space.requests, _requested(space), stored_key
+    )
 
 
 def apply_origin_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +92,9 @@ def study_origin_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def origin_district_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project, the cars from each home postal area that parked in each district."""
     space = Workspace(spark, data_dir)
-    return studies.origin_district_matrix(space.spread_reads, space.requests, space.registry, space.roads)
+    return studies.origin_district_matrix(
+        space.spread_reads, space.requests, space.registry, space.roads
+    )
 
 
 def study_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +107,9 @@ def pseudonymous_study_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's reads without plate text, as written to one folder per project."""
     space = Workspace(spark, data_dir)
     rows = studies.pseudonymous_reads(space.reads, space.requests, space.registry)
-    rows.hint("rebalance", "id_projet").write.partitionBy("id_projet").parquet(space.folder("projects"))
+    rows.hint("rebalance", "id_projet").write.partitionBy("id_projet").parquet(
+        space.folder("projects")
+    )
     return spark.read.schema(rows.schema).parquet(space.folder("projects")).select(*rows.columns)
 
 
@@ -110,7 +122,9 @@ def study_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_zone_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's reads within its boundary, by street and position along it."""
     space = Workspace(spark, data_dir)
-    return studies.zone_positions(space.spread_reads, space.table("study_zones"), space.requests, space.roads)
+    return studies.zone_positions(
+        space.spread_reads, space.table("study_zones"), space.requests, space.roads
+    )
 
 
 def approx_study_plates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,12 @@ class StudyRequest:
     def __post_init__(self) -> None:
         for first, last in self.dates_collecte:
             if first > last:
-                log.warning("request %s: %s to %s runs backwards and covers nothing", self.request_id, first, last)
+                log.warning(
+                    "request %s: %s to %s runs backwards and covers nothing",
+                    self.request_id,
+                    first,
+                    last,
+                )
 
 
 @dataclass(frozen=True)

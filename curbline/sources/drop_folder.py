@@ -54,7 +54,9 @@ def csv_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> D
     reader = reader.options(lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
     is_direct = depth == F.regexp_count(F.lit(f"{folder.uri}/"), F.lit("/+"))
-    files = reader.text(folder.literal).where(is_direct & ~F.col("_metadata.file_name").contains(":"))
+    files = reader.text(folder.literal).where(
+        is_direct & ~F.col("_metadata.file_name").contains(":")
+    )
     return _non_empty_lines(files, "_metadata.file_name", "_metadata.file_block_start")
 
 
@@ -108,7 +110,9 @@ def split_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def _non_empty_lines(text: DataFrame, encoded_name: str, split: str) -> DataFrame:
     line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    return text.selectExpr(f"{encoded_name} AS file", f"{split} AS split", f"{line} AS line").where("line != ''")
+    return text.selectExpr(
+        f"{encoded_name} AS file", f"{split} AS split", f"{line} AS line"
+    ).where("line != ''")
 
 
 def _fields(line: Column) -> Column:

@@ -69,7 +69,9 @@ def read_exports(
     tail = "/".join(part for part in base.split("/")[1:] if part)
     values = [F.lit(x) for value, path in folders.items() for x in (f"{tail}/{path}", value)]
     folder = F.regexp_extract("_metadata.file_path", "^[^/]*/+(.*)/[^/]*$", 1)
-    return rows.withColumn(by, F.create_map(*values).cast("map<string,bigint>")[decoded_path(folder)])
+    return rows.withColumn(
+        by, F.create_map(*values).cast("map<string,bigint>")[decoded_path(folder)]
+    )
 
 
 def legacy_layout(reads: DataFrame) -> DataFrame:

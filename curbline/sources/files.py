@@ -45,7 +45,9 @@ class Location:
         if not self.exists():
             return []
         matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path, matching))
+        return sorted(
+            entry.getPath().getName() for entry in self._system.listStatus(self._path, matching)
+        )
 
     def make(self) -> None:
         self._system.mkdirs(self._path)

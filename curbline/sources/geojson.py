@@ -23,7 +23,9 @@ def read_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
     A whole document is parsed by one task, so a large network should come in this form, which
     Spark can split. A segment should occur only once in each such file.
     """
-    lines = spark.read.text(escape_glob(folder), pathGlobFilter="*.geojsonl").where("trim(value) != ''")
+    lines = (
+        spark.read.text(escape_glob(folder), pathGlobFilter="*.geojsonl").where("trim(value) != ''")
+    )
     return _documents(lines, F.concat(F.lit('{"features": ['), "value", F.lit("]}")))
 
 
@@ -97,5 +99,7 @@ def _vertex(position: Column) -> Column:
 def _by_lower_case_name(entries: Column) -> Column:
     """Of properties whose names differ only in case, the first by code point counts."""
     names = F.transform(entries, lambda entry: F.lower(entry["key"]))
-    first = F.filter(entries, lambda entry, i: F.array_position(names, F.lower(entry["key"])) == i + 1)
+    first = F.filter(
+        entries, lambda entry, i: F.array_position(names, F.lower(entry["key"])) == i + 1
+    )
     return F.map_from_entries(F.transform(first, lambda e: F.struct(F.lower(e["key"]), e["value"])))

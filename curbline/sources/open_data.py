@@ -21,7 +21,9 @@ def response_records(responses: DataFrame) -> DataFrame:
     pages = documents.select(
         "response_id",
         "status_code",
-        F.when(F.col("status_code") == HTTP_OK, js.elements(body, "$.result.records")).alias("page"),
+        F.when(
+            F.col("status_code") == HTTP_OK, js.elements(body, "$.result.records")
+        ).alias("page"),
         js.as_text(js.member(body, "$.error.message")).alias("message"),
     )
     listed = pages.select(

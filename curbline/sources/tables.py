@@ -267,7 +267,8 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     columns = []
     for target in schema:
         name = f"`{target.name}`"
-        value = f"CAST({name if target.name in present else 'NULL'} AS {target.dataType.simpleString()})"
+        source = name if target.name in present else "NULL"
+        value = f"CAST({source} AS {target.dataType.simpleString()})"
         if not target.nullable:
             value = f"coalesce({value}, raise_error('required column {name} is null'))"
         columns.append(f"{value} AS {name}")

@@ -73,7 +73,9 @@ def register_new_plates(
     held_before = table.notes["last_id_before_stream"]
 
     def register(batch: MicroBatch) -> None:
-        registry, sightings = warehouse.registry(), warehouse.table("new_plate_sightings", _SIGHTINGS)
+        registry, sightings = warehouse.registry(), warehouse.table(
+            "new_plate_sightings", _SIGHTINGS
+        )
         if batch.is_in(sightings):
             return
         seen = checkpoint(
@@ -81,7 +83,11 @@ def register_new_plates(
             .groupBy(*key)
             .agg(F.min("horodatage_lecture").alias("first_seen"))
         )
-        ids = lookup(registry.read(), seen, key).groupBy(*key).agg(F.min("id_plaque").alias("id_plaque"))
+        ids = (
+            lookup(registry.read(), seen, key)
+            .groupBy(*key)
+            .agg(F.min("id_plaque").alias("id_plaque"))
+        )
         known = checkpoint(seen.frame.join(ids, key, "left"))
         unknown = known.narrow(known.frame.where(F.col("id_plaque").isNull()))
         fresh = number_rows(unknown, "id_plaque", ["first_seen", *key], after=last_key(registry))

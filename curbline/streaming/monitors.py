@@ -64,7 +64,9 @@ def live_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, Layout(schema, date=date, grain=warehouse.grain))
 
 
-def keep_distinct_reads(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_distinct_reads(
+    warehouse: Warehouse, records: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Write each read to `distinct_reads` once, however often and however late it is sent."""
     columns = live_table(warehouse, "distinct_reads").read().columns
 
@@ -73,13 +75,19 @@ def keep_distinct_reads(warehouse: Warehouse, records: DataFrame, every: str | N
         if batch.is_in(table):
             return
         offered, periods = table.locate(batch.rows.distinct())
-        batch.commit(table.stage_append(offered.frame.join(table.read(periods), columns, "left_anti")))
+        batch.commit(
+            table.stage_append(offered.frame.join(table.read(periods), columns, "left_anti"))
+        )
 
-    return start(warehouse, "distinct_reads", feeds.patrol_reads(records).select(*columns), insert, every)
+    return start(
+        warehouse, "distinct_reads", feeds.patrol_reads(records).select(*columns), insert, every
+    )
 
 
-def keep_hourly_activity(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `hourly_activity`: each vehicle's reads and faults per hour, sliding by quarter hours."""
+def keep_hourly_activity(
+    warehouse: Warehouse, records: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep `hourly_activity`: each vehicle's reads and faults over a sliding hour."""
     key = ["sk_d_vehicule", "window_start"]
     counts = {
         "read_count": F.count("*"),
@@ -93,7 +101,9 @@ def keep_hourly_activity(warehouse: Warehouse, records: DataFrame, every: str |
         if batch.is_in(table):
             return
         increments, periods = table.locate(
-            batch.rows.groupBy("sk_d_vehicule", F.window("horodatage_lecture", "1 hour", "15 minutes"))
+            batch.rows.groupBy(
+                "sk_d_vehicule", F.window("horodatage_lecture", "1 hour", "15 minutes")
+            )
             .agg(*(count.alias(name) for name, count in counts.items()))
             .selectExpr("sk_d_vehicule", "window.start AS window_start", *counts)
         )
@@ -123,29 +133,45 @@ def keep_laps(
             F.count("*").alias("read_count"),
             F.count_if(is_infraction()).alias("infractions"),
         ).withColumnRenamed("start_time", "horodatage_tour")
-        fresh = checkpoint(spans, first=F.min(F.unix_micros("horodatage_tour")), last=F.max(F.unix_micros("end_time")))
+        fresh = checkpoint(
+            spans,
+            first=F.min(F.unix_micros("horodatage_tour")),
+            last=F.max(F.unix_micros("end_time")),
+        )
         if not fresh.rows:
             return
         first, last = (clock.moment_of(fresh.totals[bound]) for bound in ("first", "last"))
-        in_reach = table.read().where((F.col("end_time") >= first - gap) & (F.col("horodatage_tour") <= last + gap))
+        in_reach = table.read().where(
+            (F.col("end_time") >= first - gap) & (F.col("horodatage_tour") <= last + gap)
+        )
         periods = table.periods_of(in_reach.unionByName(fresh.frame))
-        pieces = table.read(periods).unionByName(fresh.frame).withColumnRenamed("horodatage_tour", "start_time")
+        pieces = (
+            table.read(periods)
+            .unionByName(fresh.frame)
+            .withColumnRenamed("horodatage_tour", "start_time")
+        )
         laps = join_spans(pieces, PASS, LAP_GAP_SECONDS).agg(
             F.max("end_time").alias("end_time"),
             F.sum("read_count").alias("read_count"),
             F.sum("infractions").alias("infractions"),
         )
-        batch.commit(table.stage_overwrite(laps.withColumnRenamed("start_time", "horodatage_tour"), periods))
+        batch.commit(
+            table.stage_overwrite(laps.withColumnRenamed("start_time", "horodatage_tour"), periods)
+        )
 
     return start(warehouse, "live_laps", feeds.patrol_reads(records), merge, every)
 
 
-def keep_vehicle_status(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_vehicle_status(
+    warehouse: Warehouse, records: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `vehicle_status`: each vehicle's read count, latest read and last known position.
 
     The state is one row per vehicle, so here Spark's own streaming aggregation holds it.
     """
-    fix = F.struct(F.col("horodatage_lecture").alias("fix_time"), *FILE_ORDER, "latitude", "longitude")
+    fix = F.struct(
+        F.col("horodatage_lecture").alias("fix_time"), *FILE_ORDER, "latitude", "longitude"
+    )
     status = (
         feeds.patrol_reads(records)
         .groupBy("sk_d_vehicule")
@@ -154,36 +180,56 @@ def keep_vehicle_status(warehouse: Warehouse, records: DataFrame, every: str | N
             F.max("horodatage_lecture").alias("last_time"),
             F.max(F.when(has_fix(), fix)).alias("fix"),
         )
-        .select("sk_d_vehicule", "read_count", "last_time", "fix.fix_time", "fix.latitude", "fix.longitude")
+        .select(
+            "sk_d_vehicule",
+            "read_count",
+            "last_time",
+            "fix.fix_time",
+            "fix.latitude",
+            "fix.longitude",
+        )
     )
 
     def upsert(batch: MicroBatch) -> None:
         # A replayed batch has the same totals, and must be computed for Spark to rebuild its state.
         table, changed = live_table(warehouse, "vehicle_status"), checkpoint(batch.rows).frame
-        table.overwrite(table.read().join(changed, "sk_d_vehicule", "left_anti").unionByName(changed))
+        table.overwrite(
+            table.read().join(changed, "sk_d_vehicule", "left_anti").unionByName(changed)
+        )
 
     return start(warehouse, "vehicle_status", status, upsert, every, output_mode="update")
 
 
 def keep_vendor_pairs(
-    warehouse: Warehouse, patrol_records: DataFrame, scan_records: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    patrol_records: DataFrame,
+    scan_records: DataFrame,
+    every: str | None = None
 ) -> StreamingQuery:
     """Write to `vendor_pairs` each patrol and scan read of one plate at most 15 minutes apart.
 
     A pair is written by the batch that brings its second read; the first waits in `pairable_reads`.
     """
     columns = live_table(warehouse, "pairable_reads").read().columns
-    reads = feeds.patrol_reads(patrol_records).select(*columns).union(feeds.scan_reads(scan_records).select(*columns))
+    reads = (
+        feeds.patrol_reads(patrol_records)
+        .select(*columns)
+        .union(feeds.scan_reads(scan_records).select(*columns))
+    )
     reach = timedelta(seconds=PAIR_SECONDS)
 
     def pair(batch: MicroBatch) -> None:
-        waiting, pairs = live_table(warehouse, "pairable_reads"), live_table(warehouse, "vendor_pairs")
+        waiting, pairs = live_table(warehouse, "pairable_reads"), live_table(
+            warehouse, "vendor_pairs"
+        )
         if batch.is_in(waiting):
             return
         fresh = checkpoint(batch.rows).frame
         if not batch.is_in(pairs):
             time = F.col("horodatage_lecture")
-            around = fresh.select(F.explode(F.array(time - reach, time + reach)).alias("horodatage_lecture"))
+            around = fresh.select(
+                F.explode(F.array(time - reach, time + reach)).alias("horodatage_lecture")
+            )
             earlier = waiting.read(waiting.periods_of(around))
             batch.commit(pairs.stage_append(_new_pairs(earlier, fresh)))
         batch.commit(waiting.stage_append(fresh))
@@ -212,7 +258,15 @@ def _new_pairs(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
     close = join_many(partners, seekers, ["plaque", "slot", "partner_is_patrol"]).where(
         F.abs(clock.seconds_between("partner.time", "seeker.time")) <= PAIR_SECONDS
     )
-    sides = {"patrol": "if(partner_is_patrol, partner, seeker)", "scan": "if(partner_is_patrol, seeker, partner)"}
+    sides = {
+        "patrol": "if(partner_is_patrol, partner, seeker)",
+        "scan": "if(partner_is_patrol, seeker, partner)",
+    }
     return close.selectExpr(
-        "plaque", *(f"{read}.{part} AS {side}_{part}" for side, read in sides.items() for part in ("file", "line", "time"))
+        "plaque",
+        *(
+            f"{read}.{part} AS {side}_{part}"
+            for side, read in sides.items()
+            for part in ("file", "line", "time")
+        )
     )

@@ -17,7 +17,10 @@ def douglas_peucker(points: Sequence[Point], tolerance: float) -> list[int]:
     kept, spans = {0, len(points) - 1}, [(0, len(points) - 1)]
     while spans:
         first, last = spans.pop()
-        away = {i: distance_to_piece(points[i], points[first], points[last]) for i in range(first + 1, last)}
+        away = {
+            i: distance_to_piece(points[i], points[first], points[last])
+            for i in range(first + 1, last)
+        }
         greatest = max(away.values(), default=0)
         cut = next((i for i, metres in away.items() if metres >= greatest - 1e-6), None)
         if cut is not None and away[cut] > tolerance:
@@ -74,11 +77,15 @@ def dbscan(points: Mapping[int, Point], radius: float, least: int) -> list[tuple
     )
 
 
-def least_cost(options: Sequence[Mapping[int, float]], change: Callable[[int, int], float]) -> float:
+def least_cost(
+    options: Sequence[Mapping[int, float]], change: Callable[[int, int], float]
+) -> float:
     """The cheapest choice of one state per step, given each step's own cost per state."""
     best = dict(options[0])
     for step in options[1:]:
-        best = {b: own + min(cost + change(a, b) for a, cost in best.items()) for b, own in step.items()}
+        best = {
+            b: own + min(cost + change(a, b) for a, cost in best.items()) for b, own in step.items()
+        }
     return min(best.values())
 
 

@@ -22,8 +22,14 @@ ODD_PLATES = [
     "#1", "é", "é", "🚗", "🚙", "Ａ", "🚗" * 20, "W" * 400, "﻿A",
 ]
 ODD_TIMES = [
-    "2023-11-05 01:30:00", "2023-11-05T05:30:00.123456", "2023-11-05 06:30:00", "2024-03-10 02:30:00",
-    "2023-10-01 02:15:00", "2021-01-01 05:00:00", "2021-01-01 05:00:00.000001", "2000-01-01 00:00:00",
+    "2023-11-05 01:30:00",
+    "2023-11-05T05:30:00.123456",
+    "2023-11-05 06:30:00",
+    "2024-03-10 02:30:00",
+    "2023-10-01 02:15:00",
+    "2021-01-01 05:00:00",
+    "2021-01-01 05:00:00.000001",
+    "2000-01-01 00:00:00",
     "2023-02-29 10:00:00", "2023-11-01 24:00:00", "2023-11-01 10:00:60", "2023-11-01 10:00",
     " 2023-11-01 10:00:00", "2023-11-01 10:00:00\n", "2023-11-01 10:00:00Z", "2023-11-01 10:00:00.",
     "2023-11-01 10:00:00.1234567", "٢٠٢٣-11-01 10:00:00", "0000-01-01 00:00:00", "", None,
@@ -40,7 +46,9 @@ _SOUTH = -3000
 
 def write_empty(sample: Path, folder: Path) -> None:
     for name in TABLES:
-        pq.write_table(pq.read_table(sample / f"{name}.parquet").slice(0, 0), folder / f"{name}.parquet")
+        pq.write_table(
+            pq.read_table(sample / f"{name}.parquet").slice(0, 0), folder / f"{name}.parquet"
+        )
 
 
 def write_awkward(sample: Path, folder: Path) -> None:
@@ -108,14 +116,20 @@ def _reads() -> list[dict]:
         add(1000 + step * 7, jittered, plaque=plate, ind_infraction=rng.choice([0, 1, 2, None]))
     for seconds in (0, 10, 20.000001, 140.000001, 260.000002, 7460.000002, 18260.000002):
         add(86400 + seconds, (103, 10 + seconds % 50), plaque="EDGE", no_troncon_derive="old")
-    for at in [(100, 0), (104, -3), (25, 0), (-7, 7), (510.5, 30), (551, 30), None, None, (300, 300)]:
+    for at in [
+        (100, 0), (104, -3), (25, 0), (-7, 7), (510.5, 30), (551, 30), None, None, (300, 300)
+    ]:
         add(200_000, at, no_troncon_derive="kept")
-    for text in ("2023-01-01 05:00", "2023-10-16 00:00:52", "2023-10-16 00:00:53", "2023-10-18 17:40"):
+    for text in (
+        "2023-01-01 05:00", "2023-10-16 00:00:52", "2023-10-16 00:00:53", "2023-10-18 17:40"
+    ):
         time = datetime.fromisoformat(text).replace(tzinfo=UTC)
         add(0, (40, 5), sk_d_vehicule=SWAPPED_VEHICLE, horodatage_lecture=time)
     for x in (None, float("nan"), float("inf"), 1e-7):
         add(300_000, (10, 3), geom_point={"x": x, "y": 45.5})
-    for longitude, latitude in [("-75", "44"), ("99.9999999999", "-0.5"), ("-73.5", "0"), ("1", "1"), ("2", "2")]:
+    for longitude, latitude in [
+        ("-75", "44"), ("99.9999999999", "-0.5"), ("-73.5", "0"), ("1", "1"), ("2", "2")
+    ]:
         add(400_000, None, longitude=Decimal(longitude), latitude=Decimal(latitude))
     add(0, (5, 5), date_lecture=date(1999, 12, 31), heure_lecture=99, techno="genetec")
     return reads
@@ -124,9 +138,13 @@ def _reads() -> list[dict]:
 def _feed_files() -> list[dict]:
     header = "TimestampUtc,TimestampLocal,Latitude,Longitude,LicensePlate"
     line = "2023-11-04 12:00:00,2023-11-04 08:00:00,45.5,-73.5,"
-    endings = ['"A,""B"""', '"open', '""', "NA", " 007 ", "A\\", 'A"B', '"A"B', "A\rB", "A,extra", "🚗"]
+    endings = [
+        '"A,""B"""', '"open', '""', "NA", " 007 ", "A\\", 'A"B', '"A"B', "A\rB", "A,extra", "🚗"
+    ]
     texts = {
-        "odd + 100% [1] {é}#?.csv": "﻿\r\n" + "\r\n\r\n".join([header, *(line + e for e in endings)]),
+        "odd + 100% [1] {é}#?.csv": "﻿\r\n" + "\r\n\r\n".join(
+            [header, *(line + e for e in endings)]
+        ),
         "short.csv": f'"LicensePlate","TimestampUtc"\nA\n \n,\n{line}\n',
         "mark.csv": f"{header}\n2023-11-04 12:00:00,garbled,45.5,-73.5,KEPT\n",
         "stale.csv": f"{header}\n{line.replace('2023-11-04 08', '2022-01-01 08')}LOST\n",
@@ -138,18 +156,33 @@ def _feed_files() -> list[dict]:
         "at 12:30.csv": f"{header}\n{line}COLON\n",
         "upper.CSV": f"{header}\n{line}UPPER\n",
     }
-    return [{"file_path": path, "arrived_at": NOON, "csv_text": text} for path, text in texts.items()]
+    return [
+        {"file_path": path, "arrived_at": NOON, "csv_text": text} for path, text in texts.items()
+    ]
 
 
 def _patrol_feed() -> list[dict]:
     lines = count(1)
-    spot = {axis: str(place(30, _SOUTH + 4)[key]) for axis, key in (("longitude", "x"), ("latitude", "y"))}
-    bridge = [("2023-10-31 23:58:30", date(2023, 11, 1)), ("2023-11-01 00:02:30", date(2024, 1, 15)), ("2023-11-01 00:00:30", date(2024, 4, 30))]
+    spot = {
+        axis: str(place(30, _SOUTH + 4)[key])
+        for axis, key in (("longitude", "x"), ("latitude", "y"))
+    }
+    bridge = [
+        ("2023-10-31 23:58:30", date(2023, 11, 1)),
+        ("2023-11-01 00:02:30", date(2024, 1, 15)),
+        ("2023-11-01 00:00:30", date(2024, 4, 30)),
+    ]
     return [
         *(record(next(lines), time, timestamp_local=time) for time in ODD_TIMES),
         *(record(next(lines), latitude=text) for text in ODD_COORDINATES),
-        *(record(next(lines), license_plate=p, patroller_id=p, license_plate_state=p) for p in ODD_PLATES),
-        *(record(next(lines), license_plate="PILE", delivered_on=date(2023, 11, 1) + timedelta(n)) for n in range(150)),
+        *(
+            record(next(lines), license_plate=p, patroller_id=p, license_plate_state=p)
+            for p in ODD_PLATES
+        ),
+        *(
+            record(next(lines), license_plate="PILE", delivered_on=date(2023, 11, 1) + timedelta(n))
+            for n in range(150)
+        ),
         *(record(next(lines), time, delivered_on=day, **spot) for time, day in bridge),
         record(next(lines), "2023-06-01 16:00:50", license_plate="PILE"),
         record(next(lines), "2023-10-01 12:00:00", patroller_id=SWAPPED_VEHICLE, **spot),
@@ -178,7 +211,9 @@ def _scan_feed() -> list[dict]:
 def _requests() -> list[dict]:
     return [
         request(1, 9, ("2023-06-01", "2023-06-01"), project_path="/a b+c/../%41 [x]:*/"),
-        request(2, 9, ("2023-06-01", "2023-06-06"), ("2023-11-01", "2023-11-04"), no_demande="1/bis"),
+        request(
+            2, 9, ("2023-06-01", "2023-06-06"), ("2023-11-01", "2023-11-04"), no_demande="1/bis"
+        ),
         request(3, 9, ("2023-06-02", "2023-06-01"), (None, "2023-06-09"), no_demande="1/bis"),
         request(4, 8, ("1999-01-01", "2030-01-01"), project_path=""),
         request(-5, 7, dates_collecte=[None], project_path="_hidden"),
@@ -186,7 +221,9 @@ def _requests() -> list[dict]:
 
 
 def _registry() -> list[dict]:
-    rows = [{"id_plaque": key, "id_projet": 9, "plaque": plate} for key, plate in enumerate(ODD_PLATES)]
+    rows = [
+        {"id_plaque": key, "id_projet": 9, "plaque": plate} for key, plate in enumerate(ODD_PLATES)
+    ]
     answered = {"id_projet": 9, "plaque": "PILE", "rta": "Z1Z", "plaque_est_valide": True}
     return [*rows, {"id_plaque": 50, **answered}, {"id_plaque": 51, **answered, "rta": "Z2Z"}]
 
@@ -209,8 +246,16 @@ def _fixes() -> list[dict]:
         " pOiNt( -73.50000000005   45.5 ) ", "POINT (100 45)", "POINT (1\t2)", "POINT (1 2)\n",
         "POINT (1e1 2)", "POINT (1 2 3)", "POİNT (1 2)", "POINT (-0 0)", "", None,
     ]
-    fixes = [{"fix_id": key, "sk_f_lect": key, "point_wkt": text, "issued_at": NOON} for key, text in enumerate(texts)]
-    return [*fixes, *fixes, {**fixes[7], "fix_id": 30, "sk_f_lect": 0}, {**fixes[0], "fix_id": 31, "sk_f_lect": None}]
+    fixes = [
+        {"fix_id": key, "sk_f_lect": key, "point_wkt": text, "issued_at": NOON}
+        for key, text in enumerate(texts)
+    ]
+    return [
+        *fixes,
+        *fixes,
+        {**fixes[7], "fix_id": 30, "sk_f_lect": 0},
+        {**fixes[0], "fix_id": 31, "sk_f_lect": None},
+    ]
 
 
 def _road_files() -> list[dict]:
@@ -220,28 +265,62 @@ def _road_files() -> list[dict]:
         return {"properties": properties, "geometry": {"type": kind, "coordinates": coordinates}}
 
     features = [
-        feature({"Id_Trc": 20, "NOM_VOIE": 5, "CLASSE": "1", "SENS_CIR": 1.0, "NB_PLACES": 2**31, "x": [1]}),
+        feature(
+            {
+                "Id_Trc": 20,
+                "NOM_VOIE": 5,
+                "CLASSE": "1",
+                "SENS_CIR": 1.0,
+                "NB_PLACES": 2**31,
+                "x": [1],
+            }
+        ),
         feature({"id_trc": 7}, [[-73, 45, None], [-73.001, 4.5e1, "high"]]),
         feature({"id_trc": 1}, [[0, 0], [0, 0]]),
         *(feature({"id_trc": key}) for key in ("21", 22.0, None, True, 2**63)),
-        *(feature({"id_trc": 23}, bad) for bad in ([line[0]], [line[0], [1]], [line[0], ["1", "2"]], None)),
+        *(
+            feature({"id_trc": 23}, bad)
+            for bad in ([line[0]], [line[0], [1]], [line[0], ["1", "2"]], None)
+        ),
         feature({"id_trc": 24}, [line], "MultiLineString"),
         feature(None),
         None,
         7,
     ]
     sound = json.dumps({"features": [feature({"id_trc": 25})]})
-    texts = [json.dumps({"features": features}, indent=1), sound + " x", sound + sound, sound[:-1], f"[{sound}]", '{"features": "[]"}', '{"features": []}', "null", ""]
-    return [{"file_id": key, "published_at": NOON, "json_text": text} for key, text in enumerate(texts, -1)]
+    texts = [
+        json.dumps({"features": features}, indent=1),
+        sound + " x",
+        sound + sound,
+        sound[:-1],
+        f"[{sound}]",
+        '{"features": "[]"}',
+        '{"features": []}',
+        "null",
+        "",
+    ]
+    return [
+        {"file_id": key, "published_at": NOON, "json_text": text}
+        for key, text in enumerate(texts, -1)
+    ]
 
 
 def _responses() -> list[dict]:
-    values = [15, "015", -5, 0, "-5", " 5", "5\n", "٥", 1.5, 5.0, True, None, 2**31, 2**63, "9" * 30, [5]]
-    records = [{"_id": value, "ID_TRC": 2, "DUREE_MAX": value, "PANNEAU": value} for value in values]
-    page = json.dumps({"result": {"records": [*records, {"id_trc": 2}, None, 3]}, "error": {"message": "ignored"}})
+    values = [
+        15, "015", -5, 0, "-5", " 5", "5\n", "٥", 1.5, 5.0, True, None, 2**31, 2**63, "9" * 30, [5]
+    ]
+    records = [
+        {"_id": value, "ID_TRC": 2, "DUREE_MAX": value, "PANNEAU": value} for value in values
+    ]
+    page = json.dumps(
+        {"result": {"records": [*records, {"id_trc": 2}, None, 3]}, "error": {"message": "ignored"}}
+    )
     bodies = [
         (200, page), (500, page), (200, page + "]"), (200, '{"result": {"records": []}}'),
-        (200, '{"result": {"records": {}}}'), (200, '{"error": {"message": 5}}'), (200, ""), (200, None),
+        (200, '{"result": {"records": {}}}'),
+        (200, '{"error": {"message": 5}}'),
+        (200, ""),
+        (200, None),
     ]
     return [
         {"response_id": key, "fetched_at": NOON, "status_code": status, "json_text": text}
@@ -252,7 +331,8 @@ def _responses() -> list[dict]:
 def _zones() -> list[dict]:
     texts = [
         "polygon((0 0,3 3,3 0,0 0))",
-        " POLYGON ( (-180 -90, 180 -90, 1.8e2 90, -180 +90, -180. -90) ,\n(.5 .5, 2 .5, 2 2, .5 2, .5 .5) ) ",
+        " POLYGON ( (-180 -90, 180 -90, 1.8e2 90, -180 +90, -180. -90) ,\n"
+        "(.5 .5, 2 .5, 2 2, .5 2, .5 .5) ) ",
         "POLYGON ((1 1, 1 1, 1 1, 1 1))",
         "POLYGON ((0 0, 4 4, 4 0, 0 4, 0 0))",
         "POLYGON ((150 0, 160 0, 160 9, 150 0))",
@@ -266,4 +346,7 @@ def _zones() -> list[dict]:
         "",
         None,
     ]
-    return [{"zone_id": key, "id_projet": 9 if key else None, "boundary_wkt": text} for key, text in enumerate(texts)]
+    return [
+        {"zone_id": key, "id_projet": 9 if key else None, "boundary_wkt": text}
+        for key, text in enumerate(texts)
+    ]

@@ -54,7 +54,9 @@ def read(key: int, seconds: float = 0, at: tuple[float, float] | None = (0, 0),
 
 def road(key: int, *corners: tuple[float, float], **values) -> dict:
     vertices = [place(*corner) for corner in corners]
-    return {"id_trc": key, "classe": 1, "sens_cir": 0, "nb_places": 10, "vertices": vertices, **values}
+    return {
+        "id_trc": key, "classe": 1, "sens_cir": 0, "nb_places": 10, "vertices": vertices, **values
+    }
 
 
 def record(line_no: int, utc: str | None = "2023-11-01 12:00:00", **values) -> dict:
@@ -89,7 +91,10 @@ def frame(spark: SparkSession, table_or_schema: str, rows: Iterable[Mapping | tu
     """Rows of a named input table or of a DDL schema. Columns that a mapping lacks are null."""
     schema = TABLES.get(table_or_schema, table_or_schema)
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
@@ -110,7 +115,7 @@ def expected(data_dir: str, name: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, wanted: pa.Table) -> None:
-    """Equal in any order. Doubles may differ by a micrometre, or by one stored digit of a degree."""
+    """Equal in any order. Doubles may differ by a micrometre, or a degree's last stored digit."""
     assert actual.column_names == wanted.column_names
     assert actual.num_rows == wanted.num_rows
     slack = [1.1e-10 if "itude" in name else 1e-6 for name in actual.column_names]
@@ -150,6 +155,9 @@ def _close(got, want, slack: float) -> bool:
 
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
     def order(row: tuple) -> list:
-        return [(value is not None, repr(value) if isinstance(value, dict | list) else value) for value in row]
+        return [
+            (value is not None, repr(value) if isinstance(value, dict | list) else value)
+            for value in row
+        ]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=order)

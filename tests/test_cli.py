@@ -11,6 +11,8 @@ from tests.support import place, rows
 from tests.test_ingest import csv_file
 from tests.test_requests import exported
 
+SCAN_FILE = "TIME_SEEN,SCAN_SIDE,LATITUDE,LONGITUDE,PLATE\n2023-06-01 14:00:00,R,45.5,-73.5,S"
+
 SETTINGS = """
 warehouse = "{root}/warehouse"
 partition_by = "day"
@@ -36,14 +38,17 @@ before = 2023-06-01 13:00:00
 
 def feature(segment: int, north_m: float) -> dict:
     line = [list(place(east, north_m).values()) for east in (-50, 50)]
-    return {"properties": {"ID_TRC": segment, "Surface": "paved"}, "geometry": {"type": "LineString", "coordinates": line}}
+    return {
+        "properties": {"ID_TRC": segment, "Surface": "paved"},
+        "geometry": {"type": "LineString", "coordinates": line},
+    }
 
 
 def test_a_deployment_from_first_load_to_correction(spark, tmp_path):
     files = {
         "settings.toml": SETTINGS.format(root=tmp_path),
         "patrol/a.csv": csv_file(11, 12),
-        "scan/a.csv": "TIME_SEEN,SCAN_SIDE,LATITUDE,LONGITUDE,PLATE\n2023-06-01 14:00:00,R,45.5,-73.5,S",
+        "scan/a.csv": SCAN_FILE,
         "roads/town.geojson": json.dumps({"features": [feature(1, 5)]}, indent=2),
         "roads/suburb.geojsonl": "\n".join(json.dumps(feature(n, 100 * n)) for n in (2, 3)),
     }
@@ -58,10 +63,16 @@ def test_a_deployment_from_first_load_to_correction(spark, tmp_path):
     main(["run", settings])
 
     warehouse = Settings.from_toml(settings).open_warehouse(spark)
-    metres_north = rows(warehouse.reads().read(), "plaque", "int(round((latitude - 45.5) * 111130))")
+    metres_north = rows(
+        warehouse.reads().read(), "plaque", "int(round((latitude - 45.5) * 111130))"
+    )
     assert metres_north == [("AT11", 0), ("AT12", 10), ("S", 0)]
-    assert rows(warehouse.roads().read(), "segment", "properties.surface") == [(n, "paved") for n in (1, 2, 3)]
-    assert exported(tmp_path / "projects/market/7_1bis_plaques") == [(1, "AT11"), (2, "AT12"), (3, "S")]
+    assert rows(warehouse.roads().read(), "segment", "properties.surface") == [
+        (n, "paved") for n in (1, 2, 3)
+    ]
+    assert exported(tmp_path / "projects/market/7_1bis_plaques") == [
+        (1, "AT11"), (2, "AT12"), (3, "S")
+    ]
     assert (tmp_path / "warehouse/facts").is_dir()
 
 

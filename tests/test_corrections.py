@@ -25,7 +25,9 @@ def street(spark):
     return frame(spark, "road_segments", [road(1, (0, 0), (200, 0))])
 
 
-def test_only_the_vehicles_reads_strictly_within_the_period_are_mirrored_and_only_once(spark, warehouse, street):
+def test_only_the_vehicles_reads_strictly_within_the_period_are_mirrored_and_only_once(
+    spark, warehouse, street
+):
     reads = [
         read(1, 0, (50, 4)),
         read(2, 10, (50, 4)),
@@ -41,10 +43,14 @@ def test_only_the_vehicles_reads_strictly_within_the_period_are_mirrored_and_onl
     assert metres_north(warehouse) == [4, 4, 4, 4, 11, 0]
     assert rows(warehouse.matched_reads().read(), "sk_f_lect") == [(2,), (3,), (4,), (6,)]
 
-    assert corrections.correct_side_of_street(warehouse, street, SideSwap("car", period(0, 100))) == 2
+    assert corrections.correct_side_of_street(
+        warehouse, street, SideSwap("car", period(0, 100))
+    ) == 2
     assert metres_north(warehouse) == [4, -4, 4, 4, 11, 0]
 
-    assert corrections.correct_side_of_street(warehouse, street, SideSwap("car", period(5, 200))) == 1
+    assert corrections.correct_side_of_street(
+        warehouse, street, SideSwap("car", period(5, 200))
+    ) == 1
     assert metres_north(warehouse) == [4, -4, -4, 4, 11, 0]
 
     after, position = warehouse.reads().read(), ("longitude", "latitude", "geom_point")
@@ -57,17 +63,30 @@ def test_a_saved_match_serves_only_the_same_period_and_content(spark, warehouse,
     roads = road_layout(street)
     reads = frame(spark, "plate_reads", [read(1, 10, (50, 4)), read(2, 150, (60, 4))])
     moved = frame(spark, "plate_reads", [read(1, 10, (70, 4))])
-    runs = [(reads, period(0, 100)), (reads, period(0, 200)), (reads, period(0, 100)), (moved, period(0, 100))]
+    runs = [
+        (reads, period(0, 100)),
+        (reads, period(0, 200)),
+        (reads, period(0, 100)),
+        (moved, period(0, 100)),
+    ]
     outcomes = []
     for given, stretch in runs:
         reused = build_matched_reads(warehouse, given, roads, stretch)
-        outcomes.append((reused, rows(warehouse.matched_reads().read(), "round(distance_sur_segment)")))
-    assert outcomes == [(False, [(50,)]), (False, [(50,), (60,)]), (True, [(50,)]), (False, [(70,)])]
+        outcomes.append(
+            (reused, rows(warehouse.matched_reads().read(), "round(distance_sur_segment)"))
+        )
+    assert outcomes == [
+        (False, [(50,)]), (False, [(50,), (60,)]), (True, [(50,)]), (False, [(70,)])
+    ]
 
 
 def test_reloading_and_correcting_again_mirrors_exactly_once(spark, warehouse, street):
     spot = place(50, 4)
-    feed = frame(spark, "patrol_feed", [record(1, "2023-06-01 16:00:10", longitude=str(spot["x"]), latitude=str(spot["y"]))])
+    feed = frame(
+        spark,
+        "patrol_feed",
+        [record(1, "2023-06-01 16:00:10", longitude=str(spot["x"]), latitude=str(spot["y"]))],
+    )
     for _ in range(2):
         ingest.reload(warehouse, feed)
         assert warehouse.matched_reads().is_empty
@@ -77,19 +96,27 @@ def test_reloading_and_correcting_again_mirrors_exactly_once(spark, warehouse, s
 
 def test_fixes_update_the_point_too_and_rejects_are_reported(spark, warehouse):
     warehouse.reads().append(frame(spark, "plate_reads", [read(1), read(2)]))
-    fixes = [(1, 1, "POINT (-73.5 45.5009)", NOON), (2, 1, "POINT EMPTY", NOON), (3, 7, "POINT (1 2)", NOON)]
+    fixes = [
+        (1, 1, "POINT (-73.5 45.5009)", NOON),
+        (2, 1, "POINT EMPTY", NOON),
+        (3, 7, "POINT (1 2)", NOON),
+    ]
     corrections.apply_position_fixes(warehouse, frame(spark, "position_fixes", fixes))
     assert metres_north(warehouse) == [100, 0]
     rejected = rows(warehouse.table("rejected_fixes").read(), "fix_id", "problem")
     assert rejected == [(2, "unsound point"), (3, "unknown read")]
 
 
-def test_spaces_are_learnt_where_cars_park_and_a_second_run_changes_nothing(spark, warehouse, street):
+def test_spaces_are_learnt_where_cars_park_and_a_second_run_changes_nothing(
+    spark, warehouse, street
+):
     spaces = {"R1": (10, -4), "R2": (16, -4), "R3": (22, -4), "R4": (80, -4), "L1": (16, 4)}
     wobbles = (-1.4, -0.6, -0.2, 0.1, 0.5, 1.3)
     parked = [(name, (east + w, north)) for name, (east, north) in spaces.items() for w in wobbles]
     parked.append((None, (150, -4)))
-    warehouse.reads().append(frame(spark, "plate_reads", [read(k, at=at) for k, (_, at) in enumerate(parked)]))
+    warehouse.reads().append(
+        frame(spark, "plate_reads", [read(k, at=at) for k, (_, at) in enumerate(parked)])
+    )
     changed = [corrections.derive_spaces(warehouse, road_layout(street)) for _ in range(2)]
     assert changed == [len(parked), 0]
     derived = rows(warehouse.reads().read(), "sk_f_lect", "no_troncon_derive", "no_place_derivee")

@@ -25,20 +25,32 @@ def apply(spark):
 def test_both_halves_of_the_repeated_hour_show_the_same_local_time(spark, apply, zone):
     def local_parts(text):
         instant = clock.parse_time(text)
-        return F.struct(clock.local_timestamp(instant), clock.local_date(instant), clock.local_hour(instant))
+        return F.struct(
+            clock.local_timestamp(instant), clock.local_date(instant), clock.local_hour(instant)
+        )
 
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         parts = apply(local_parts, "2023-11-05 05:30:00", "2023-11-05T06:30:00")
-    assert {tuple(part.values()) for part in parts} == {(datetime(2023, 11, 5, 1, 30), date(2023, 11, 5), 1)}
+    assert {tuple(part.values()) for part in parts} == {
+        (datetime(2023, 11, 5, 1, 30), date(2023, 11, 5), 1)
+    }
 
 
 def test_a_repeated_local_time_is_the_earlier_instant_and_a_skipped_one_moves_forward(apply):
-    instants = apply(lambda t: clock.instant_of(clock.parse_time(t)), "2023-11-05 01:30:00", "2023-03-12 02:30:00")
-    assert instants == [datetime(2023, 11, 5, 5, 30, tzinfo=UTC), datetime(2023, 3, 12, 7, 30, tzinfo=UTC)]
+    instants = apply(
+        lambda t: clock.instant_of(
+            clock.parse_time(t)
+        ), "2023-11-05 01:30:00", "2023-03-12 02:30:00"
+    )
+    assert instants == [
+        datetime(2023, 11, 5, 5, 30, tzinfo=UTC), datetime(2023, 3, 12, 7, 30, tzinfo=UTC)
+    ]
 
 
 def test_times_off_the_calendar_or_in_another_form_are_null(apply):
-    texts = ["2023-02-29 10:00:00", "2023-11-01 24:00:00", "2023-11-01", "2023-11-01 10:00:00\n", None]
+    texts = [
+        "2023-02-29 10:00:00", "2023-11-01 24:00:00", "2023-11-01", "2023-11-01 10:00:00\n", None
+    ]
     assert set(apply(clock.parse_time, *texts)) == {None}
 
 
@@ -68,7 +80,9 @@ def test_point_text_gives_back_the_same_doubles(apply):
     def there_and_back(text):
         return points.point_from_wkt(points.point_to_wkt(points.make_point(text, F.lit(1))))["x"]
 
-    assert apply(there_and_back, "0.30000000000000004", "1e-9", "NaN", None) == [0.1 + 0.2, 1e-9, None, None]
+    assert apply(there_and_back, "0.30000000000000004", "1e-9", "NaN", None) == [
+        0.1 + 0.2, 1e-9, None, None
+    ]
 
 
 def test_projection_gives_the_known_plane_coordinates(spark):
@@ -84,6 +98,10 @@ def test_projection_gives_the_known_plane_coordinates(spark):
 
 
 def test_projection_there_and_back_keeps_every_stored_decimal(spark):
-    grid = spark.range(31 * 31).selectExpr("-75 + id % 31 / 10 AS lon", "44 + (id div 31) / 10 AS lat")
+    grid = spark.range(31 * 31).selectExpr(
+        "-75 + id % 31 / 10 AS lon", "44 + (id div 31) / 10 AS lat"
+    )
     back = PLANE.to_degrees(PLANE.to_plane(grid, "lon", "lat"), "x", "y")
-    assert back.selectExpr("max(greatest(abs(longitude - lon), abs(latitude - lat)))").first()[0] < 5e-12
+    assert back.selectExpr(
+        "max(greatest(abs(longitude - lon), abs(latitude - lat)))"
+    ).first()[0] < 5e-12

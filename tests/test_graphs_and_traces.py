@@ -25,9 +25,14 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark, any_task_size):
 
 def test_distances_equal_relaxing_every_link_until_nothing_changes(spark, any_task_size):
     rng = random.Random(4)
-    links = [(node, node + rng.randrange(-4, 7), rng.uniform(0, 9)) for node in range(60) for _ in range(3)]
+    links = [
+        (node, node + rng.randrange(-4, 7), rng.uniform(0, 9))
+        for node in range(60)
+        for _ in range(3)
+    ]
     found = distances_from(
-        frame(spark, "node long", [(20,), (41,)]), frame(spark, "origin long, destination long, length double", links)
+        frame(spark, "node long", [(20,), (41,)]),
+        frame(spark, "origin long, destination long, length double", links)
     )
     assert dict(rows(found)) == pytest.approx(brute_force.distances([20, 41], links))
 
@@ -38,7 +43,9 @@ def test_the_cheapest_moves_are_exact_however_a_trace_is_cut(spark, any_task_siz
 
     rng = random.Random(6)
     traces = {
-        length: [{state: rng.uniform(0, 9) for state in rng.sample(range(5), 3)} for _ in range(length)]
+        length: [
+            {state: rng.uniform(0, 9) for state in rng.sample(range(5), 3)} for _ in range(length)
+        ]
         for length in (1, 4, 5, 16, 41)
     }
     moves = [
@@ -53,19 +60,36 @@ def test_the_cheapest_moves_are_exact_however_a_trace_is_cut(spark, any_task_siz
     for trace, steps in traces.items():
         states, totals = zip(*(row[3:] for row in chosen if row[0] == trace), strict=True)
         paid = sum(map(dict.get, steps, states)) + sum(change(a, b) for a, b in pairwise(states))
-        assert [paid, *totals] == pytest.approx([brute_force.least_cost(steps, change)] * (trace + 1))
+        assert [paid, *totals] == pytest.approx(
+            [brute_force.least_cost(steps, change)] * (trace + 1)
+        )
 
 
 def test_simplification_is_the_same_however_a_trace_is_cut(spark, any_task_size):
     rng, walk = random.Random(7), [(0.0, 0.0)]
     for _ in range(130):
         walk.append((walk[-1][0] + rng.randrange(-9, 15), walk[-1][1] + rng.randrange(-12, 13)))
-    traces = {0: [*walk, walk[0]], 1000: [(5.0, 5.0)] * 90, 2000: [(1.0, 1.0)], 3000: [(0.0, 0.0), (0.0, 15.0), (0.0, 0.0)]}
-    points = [(str(first), NOON, first + i, *p) for first, trace in traces.items() for i, p in enumerate(trace)]
-    schema = "sk_d_vehicule string, horodatage_lecture timestamp, sk_f_lect long, x double, y double"
+    traces = {
+        0: [*walk, walk[0]],
+        1000: [(5.0, 5.0)] * 90,
+        2000: [(1.0, 1.0)],
+        3000: [(0.0, 0.0), (0.0, 15.0), (0.0, 0.0)],
+    }
+    points = [
+        (str(first), NOON, first + i, *p)
+        for first, trace in traces.items()
+        for i, p in enumerate(trace)
+    ]
+    schema = (
+        "sk_d_vehicule string, horodatage_lecture timestamp, sk_f_lect long, x double, y double"
+    )
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         kept = rows(simplify(cut_traces(frame(spark, schema, points)), 15), "trace_id", "position")
-    assert kept == [(first, i) for first, trace in traces.items() for i in brute_force.douglas_peucker(trace, 15)]
+    assert kept == [
+        (first, i)
+        for first, trace in traces.items()
+        for i in brute_force.douglas_peucker(trace, 15)
+    ]
 
 
 @pytest.fixture
@@ -84,7 +108,9 @@ def block(spark):
 
 def test_a_noisy_read_at_a_junction_stays_on_the_street_being_driven(spark, block):
     positions = [(120, -3), (160, -3), (197, 6), (180, 3), (140, 3)]
-    reads = frame(spark, "plate_reads", [read(key, 5 * key, at) for key, at in enumerate(positions)])
+    reads = frame(
+        spark, "plate_reads", [read(key, 5 * key, at) for key, at in enumerate(positions)]
+    )
     assert set(rows(routes.match_traces(reads, block), "segment")) == {(1,)}
 
 
@@ -96,7 +122,12 @@ def test_a_noisy_read_at_a_junction_stays_on_the_street_being_driven(spark, bloc
     ],
 )
 def test_a_route_goes_around_a_one_way_street_if_there_was_time(spark, block, seconds, route):
-    reads = [read(1, 0, (50, -3)), read(2, 10, (120, -3)), read(3, seconds, (480, -3)), read(4, 110, (550, -3))]
+    reads = [
+        read(1, 0, (50, -3)),
+        read(2, 10, (120, -3)),
+        read(3, seconds, (480, -3)),
+        read(4, 110, (550, -3)),
+    ]
     steps = routes.driven_routes(frame(spark, "plate_reads", reads), block)
     found = rows(steps, "step_no", "leg_no", "segment", "direction", "read_count")
     assert [step[1:] for step in found] == route

@@ -18,7 +18,14 @@ def csv_file(*local_hours: int) -> str:
 
 def scan_record(line_no: int, **values) -> dict:
     position = {"latitude": "45.5", "longitude": "-73.5"}
-    return {"file_path": "s.csv", "line_no": line_no, "time_seen": "2023-06-01 12:00:00", "plate": "S", **position, **values}
+    return {
+        "file_path": "s.csv",
+        "line_no": line_no,
+        "time_seen": "2023-06-01 12:00:00",
+        "plate": "S",
+        **position,
+        **values,
+    }
 
 
 @pytest.fixture
@@ -43,15 +50,21 @@ def test_an_empty_folder_ends_cleanly(warehouse, drop):
 
 
 @pytest.mark.parametrize(("skip", "plates"), [(True, ["AT14"]), (False, ["AT13", "AT14"])])
-def test_a_file_that_starts_before_the_mark_is_skipped_on_request(warehouse, drop, stored_at_noon, skip, plates):
+def test_a_file_that_starts_before_the_mark_is_skipped_on_request(
+    warehouse, drop, stored_at_noon, skip, plates
+):
     (drop / "a.csv").write_text(csv_file(11, 13))
     (drop / "b.csv").write_text(csv_file(12, 14))
     ingest.ingest_drop_folder(warehouse, str(drop), skip_old_files=skip)
-    assert rows(warehouse.reads().read(), "sk_f_lect", "plaque") == list(enumerate(["P100", *plates], 100))
+    assert rows(warehouse.reads().read(), "sk_f_lect", "plaque") == list(
+        enumerate(["P100", *plates], 100)
+    )
 
 
 def test_a_file_split_over_many_tasks_keeps_its_header_and_record_numbers(spark, drop):
-    (drop / "big.csv").write_text("\n\nNote,LicensePlate\r\n" + "".join(f"x,{n}\r\n\n" for n in range(1, 2001)))
+    (drop / "big.csv").write_text(
+        "\n\nNote,LicensePlate\r\n" + "".join(f"x,{n}\r\n\n" for n in range(1, 2001))
+    )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         records = drop_folder.read_records(spark, str(drop), drop_folder.PATROL_HEADERS)
     assert records.rdd.getNumPartitions() > 10
@@ -67,7 +80,9 @@ def test_the_day_counter_follows_file_order_across_files(spark, warehouse, any_t
     ]
     ingest.stage_patrol_load(warehouse, frame(spark, "patrol_feed", records[::-1])).commit()
     counters = [number + 2 * repeat for repeat in range(30) for number in (1, 1, 2, 3)] + [61, 62]
-    assert rows(warehouse.reads().read(), "sk_f_lect", "no_jour_lecture") == list(enumerate(counters, 1))
+    assert rows(warehouse.reads().read(), "sk_f_lect", "no_jour_lecture") == list(
+        enumerate(counters, 1)
+    )
 
 
 def test_stopped_and_repeated_runs_load_and_quarantine_each_record_once(spark, warehouse):
@@ -75,14 +90,21 @@ def test_stopped_and_repeated_runs_load_and_quarantine_each_record_once(spark, w
     ingest.stage_patrol_load(warehouse, records)
     assert warehouse.reads().is_empty
     assert [ingest.stage_patrol_load(warehouse, records).commit() for _ in range(2)] == [1, 0]
-    faults = rows(warehouse.quarantine().read(), "line_no", "bad_latitude", "get_json_object(raw_fields, '$.latitude')")
+    faults = rows(
+        warehouse.quarantine().read(),
+        "line_no",
+        "bad_latitude",
+        "get_json_object(raw_fields, '$.latitude')",
+    )
     assert faults == [(2, True, "45,5")]
 
 
 def test_a_repeated_scan_load_adds_nothing_but_repeated_records_stay(spark, warehouse):
     records = frame(spark, "scan_feed", [scan_record(1), scan_record(2)])
     assert [ingest.stage_scan_load(warehouse, records).commit() for _ in range(2)] == [2, 0]
-    assert set(rows(warehouse.reads().read(), "ind_infraction", "geom_point.x", "geom_point.y")) == {(None, -73.5, 45.5)}
+    assert set(
+        rows(warehouse.reads().read(), "ind_infraction", "geom_point.x", "geom_point.y")
+    ) == {(None, -73.5, 45.5)}
 
 
 def test_merging_recovers_late_reads_once(spark, warehouse, stored_at_noon):
@@ -90,7 +112,9 @@ def test_merging_recovers_late_reads_once(spark, warehouse, stored_at_noon):
     late = [record(line, "2023-05-01 10:00:00", license_plate="LATE") for line in (3, 2)]
     records = frame(spark, "patrol_feed", [stored_elsewhere, *late])
     assert [ingest.merge_late_reads(warehouse, records) for _ in range(2)] == [1, 0]
-    assert rows(warehouse.reads().read(audit=True), "plaque", "line_no") == [("LATE", 2), ("P100", None)]
+    assert rows(warehouse.reads().read(audit=True), "plaque", "line_no") == [
+        ("LATE", 2), ("P100", None)
+    ]
 
 
 def test_a_reload_forgets_the_old_rows_and_their_mark(spark, warehouse, stored_at_noon):

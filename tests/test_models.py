@@ -15,7 +15,9 @@ MONTH = 31 * 86_400
 
 @pytest.fixture
 def streets(spark):
-    roads = [road(1, (0, 0), (99, 0), classe=3, nb_places=20), road(2, (0, 200), (99, 200), nb_places=4)]
+    roads = [
+        road(1, (0, 0), (99, 0), classe=3, nb_places=20), road(2, (0, 200), (99, 200), nb_places=4)
+    ]
     unknown = road(3, (0, 400), (99, 400), classe=None, nb_places=None, sens_cir=None)
     return road_layout(frame(spark, "road_segments", [*roads, unknown]))
 
@@ -27,17 +29,29 @@ def test_infraction_risk_follows_the_past_and_ignores_later_labels(spark, street
     history = frame(spark, "plate_reads", arterial + quiet + misleading)
     models.fit_infraction_risk(history, streets, date(2023, 7, 1), str(tmp_path / "model"))
 
-    later = [read(1, MONTH, (9, 3)), read(2, MONTH, (9, 203)), read(3, MONTH, None, province_plaque="ZZ")]
-    scored = models.score_infraction_risk(frame(spark, "plate_reads", later), streets, str(tmp_path / "model"))
-    on_arterial, on_quiet_street, unmatched = (risk for _, risk in rows(scored, "sk_f_lect", "risk"))
+    later = [
+        read(1, MONTH, (9, 3)), read(2, MONTH, (9, 203)), read(3, MONTH, None, province_plaque="ZZ")
+    ]
+    scored = models.score_infraction_risk(
+        frame(spark, "plate_reads", later), streets, str(tmp_path / "model")
+    )
+    on_arterial, on_quiet_street, unmatched = (
+        risk for _, risk in rows(scored, "sk_f_lect", "risk")
+    )
     assert (on_arterial, on_quiet_street) == pytest.approx((0.5, 0.05), abs=0.06)
     assert on_quiet_street < unmatched < on_arterial
 
 
 def test_occupancy_follows_the_past_and_covers_unseen_streets(spark, streets, tmp_path):
-    earlier = [("car", segment, n, NOON, plates + n % 2) for segment, plates in ((1, 12), (2, 2)) for n in range(40)]
+    earlier = [
+        ("car", segment, n, NOON, plates + n % 2)
+        for segment, plates in ((1, 12), (2, 2))
+        for n in range(40)
+    ]
     later = [("car", segment, 99, NOON + timedelta(days=35), 500) for segment in (1, 2, 3, 4)]
-    models.fit_occupancy(frame(spark, LAPS, earlier + later), streets, NOON + timedelta(days=1), str(tmp_path))
+    models.fit_occupancy(
+        frame(spark, LAPS, earlier + later), streets, NOON + timedelta(days=1), str(tmp_path)
+    )
     forecast = models.forecast_occupancy(frame(spark, LAPS, later), streets, str(tmp_path))
     predicted = [plates for _, plates in rows(forecast, "segment", "predicted")]
     assert predicted[:2] == pytest.approx([12.5, 2.5], abs=0.2)
@@ -47,7 +61,9 @@ def test_occupancy_follows_the_past_and_covers_unseen_streets(spark, streets, tm
 def test_a_plates_own_label_never_reaches_its_score(spark):
     # The plates are made up: real ones have six characters here, and misreads five.
     rng = random.Random(9)
-    plates = [f"A{number:03}BC"[: 6 if number % 4 else 5] for number in rng.sample(range(1000), 300)]
+    plates = [
+        f"A{number:03}BC"[: 6 if number % 4 else 5] for number in rng.sample(range(1000), 300)
+    ]
 
     def scores(first_label: bool) -> list[float]:
         labels = [first_label, *(len(plate) == 6 for plate in plates[1:]), first_label]
@@ -55,7 +71,9 @@ def test_a_plates_own_label_never_reaches_its_score(spark):
             {"id_plaque": key, "id_projet": key, "plaque": plate, "plaque_est_valide": label}
             for key, (plate, label) in enumerate(zip([*plates, plates[0]], labels, strict=True))
         ]
-        scored = models.plate_validity(frame(spark, "plate_registry", registry), frame(spark, "plate_reads", []))
+        scored = models.plate_validity(
+            frame(spark, "plate_registry", registry), frame(spark, "plate_reads", [])
+        )
         return [score for _, score in rows(scored, "id_plaque", "p_valid")]
 
     as_valid, as_invalid = scores(True), scores(False)
@@ -65,6 +83,8 @@ def test_a_plates_own_label_never_reaches_its_score(spark):
 
 @pytest.mark.parametrize(("plates", "clusters"), [((10, 2), [1, 1]), ((10, 3), [1, 2])])
 def test_there_are_no_more_clusters_than_different_profiles(spark, streets, plates, clusters):
-    laps = frame(spark, LAPS, [("car", segment, 1, NOON, count) for segment, count in enumerate(plates, 1)])
+    laps = frame(
+        spark, LAPS, [("car", segment, 1, NOON, count) for segment, count in enumerate(plates, 1)]
+    )
     found = rows(models.profile_clusters(laps, streets), "segment", "cluster_no", "distance")
     assert found == [(1, clusters[0], 0), (2, clusters[1], 0)]

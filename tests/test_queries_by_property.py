@@ -37,7 +37,9 @@ def roads_near(known):
     for edge in sorted(known("edge_offsets"), key=lambda e: (round(e["offset_m"], 6), e["place"])):
         if edge["edition"] == "current":
             by_position[edge["lon"], edge["lat"]].setdefault(edge["segment"], edge)
-    near = {read["sk_f_lect"]: by_position[read["lon"], read["lat"]] for read in known("timed_reads")}
+    near = {
+        read["sk_f_lect"]: by_position[read["lon"], read["lat"]] for read in known("timed_reads")
+    }
     return {key: edges for key, edges in near.items() if edges}
 
 
@@ -50,12 +52,18 @@ def grouped(rows: Iterable[dict], *columns: str) -> dict:
 
 def area_under_roc(rows: list[dict], score: str) -> float:
     negatives = sorted(row[score] for row in rows if row["label"] == 0)
-    ranks = [bisect_left(negatives, r[score]) + bisect_right(negatives, r[score]) for r in rows if r["label"]]
+    ranks = [
+        bisect_left(negatives, r[score]) + bisect_right(negatives, r[score])
+        for r in rows
+        if r["label"]
+    ]
     return fmean(ranks) / 2 / len(negatives)
 
 
 def test_every_query_is_checked_somewhere():
-    assert [name for name in catalogue() if not sql.exists(name) and f"test_{name}" not in globals()] == []
+    assert [
+        name for name in catalogue() if not sql.exists(name) and f"test_{name}" not in globals()
+    ] == []
 
 
 def test_study_area_hull(run_query, known):
@@ -63,7 +71,8 @@ def test_study_area_hull(run_query, known):
         (request, number, *corner)
         for request, reads in grouped(known("covered_reads"), "request_id").items()
         for number, corner in enumerate(
-            brute_force.gift_wrap((r["longitude"], r["latitude"]) for r in reads if r["latitude"]), 1
+            brute_force.gift_wrap((r["longitude"], r["latitude"]) for r in reads if r["latitude"]),
+            1
         )
     }
     corners = run_query(studies.study_area_hull).to_pylist()
@@ -81,7 +90,9 @@ def test_approx_study_plates(run_query, known):
 
 
 def test_approx_offset_quantiles(run_query, known, roads_near):
-    matched = grouped((r for r in known("timed_reads") if r["sk_f_lect"] in roads_near), "sk_d_vehicule")
+    matched = grouped(
+        (r for r in known("timed_reads") if r["sk_f_lect"] in roads_near), "sk_d_vehicule"
+    )
     result = run_query(quality.approx_offset_quantiles).to_pylist()
     assert len(result) == len(matched)
     for row in result:
@@ -96,7 +107,11 @@ def test_approx_offset_quantiles(run_query, known, roads_near):
 
 
 def test_review_sample(run_query, known):
-    eligible = [r | {"month": r["date_lecture"].replace(day=1)} for r in known("timed_reads") if r["latitude"]]
+    eligible = [
+        r | {"month": r["date_lecture"].replace(day=1)}
+        for r in known("timed_reads")
+        if r["latitude"]
+    ]
     strata = grouped(eligible, "sk_d_vehicule", "month")
     sample = run_query(quality.review_sample)
     drawn = grouped(sample.to_pylist(), "sk_d_vehicule", "month_start")
@@ -136,7 +151,9 @@ def test_simplified_traces(run_query, known):
     wanted = [
         (trace[place]["sk_f_lect"], trace[0]["sk_f_lect"], number, len(trace))
         for trace in brute_force.traces(known("located_reads"))
-        for number, place in enumerate(brute_force.douglas_peucker([(r["x"], r["y"]) for r in trace], 15), 1)
+        for number, place in enumerate(
+            brute_force.douglas_peucker([(r["x"], r["y"]) for r in trace], 15), 1
+        )
     ]
     kept = run_query(parking.simplified_traces).to_pylist()
     assert sorted(tuple(row.values()) for row in kept) == sorted(wanted)
@@ -151,7 +168,9 @@ def test_trace_map_match(run_query, known, road_ends, roads_near):
     assert sum(map(len, result.values())) == sum(map(len, traces))
     for trace in traces:
         keys = [read["sk_f_lect"] for read in trace]
-        options = [{s: edge["offset_m"] ** 2 / 50 for s, edge in roads_near[key].items()} for key in keys]
+        options = [
+            {s: edge["offset_m"] ** 2 / 50 for s, edge in roads_near[key].items()} for key in keys
+        ]
         least = pytest.approx(brute_force.least_cost(options, change), abs=1e-4)
         chosen = [result[key][0]["segment"] for key in keys]
         paid = sum(map(dict.get, options, chosen)) + sum(change(a, b) for a, b in pairwise(chosen))
@@ -167,7 +186,9 @@ def test_trace_snapped_positions(run_query, known, roads_near):
     assert sorted(row["sk_f_lect"] for row in result) == sorted(reads)
     for row in result:
         read, edge = reads[row["sk_f_lect"]], roads_near[row["sk_f_lect"]][row["segment"]]
-        moved = math.hypot((row["longitude"] - read["lon"]) * 78150, (row["latitude"] - read["lat"]) * 111130)
+        moved = math.hypot(
+            (row["longitude"] - read["lon"]) * 78150, (row["latitude"] - read["lat"]) * 111130
+        )
         assert row["offset_m"] == pytest.approx(edge["offset_m"], abs=1e-5)
         assert row["distance_sur_segment"] == pytest.approx(edge["distance_sur_segment"], abs=0.01)
         assert moved == pytest.approx(edge["offset_m"], abs=0.1)
@@ -184,7 +205,9 @@ def test_driven_route_reconstruction(run_query, known, road_ends, roads_near):
         assert sum(step["read_count"] for step in steps) == len(trace)
         assert all(one_way[step["segment"]] != -step["direction"] for step in steps)
         for a, b in pairwise(steps):
-            joined = road_ends[a["segment"]][a["direction"] == 1] == road_ends[b["segment"]][b["direction"] == -1]
+            joined = road_ends[a["segment"]][a["direction"] == 1] == road_ends[b["segment"]][
+                b["direction"] == -1
+            ]
             assert b["leg_no"] == a["leg_no"] + (not joined)
 
 
@@ -202,11 +225,17 @@ def test_derive_parking_spaces(run_query, known):
 
 def test_infraction_risk_model(run_query, known):
     checked = [read for read in known("timed_reads") if read["ind_infraction"] in (0, 1)]
-    later = [(r["sk_f_lect"], r["ind_infraction"]) for r in checked if r["date_lecture"] >= parking.TRAINING_ENDS]
+    later = [
+        (r["sk_f_lect"], r["ind_infraction"])
+        for r in checked
+        if r["date_lecture"] >= parking.TRAINING_ENDS
+    ]
     scored = run_query(parking.infraction_risk_model).to_pylist()
     assert sorted((row["sk_f_lect"], row["label"]) for row in scored) == sorted(later)
     assert all(0 <= row["risk"] <= 1 for row in scored)
-    sizes = Counter((r["date_lecture"] >= parking.TRAINING_ENDS, r["ind_infraction"]) for r in checked)
+    sizes = Counter(
+        (r["date_lecture"] >= parking.TRAINING_ENDS, r["ind_infraction"]) for r in checked
+    )
     rarest = min(sizes[period, label] for period in (False, True) for label in (0, 1))
     if rarest >= 150:
         assert area_under_roc(scored, "risk") >= (0.63 if rarest >= 2000 else 0.56)
@@ -218,7 +247,9 @@ def test_plate_validity_model(run_query, known):
     scored = run_query(parking.plate_validity_model).to_pylist()
     assert sorted(row["id_plaque"] for row in scored) == sorted(registry)
     assert all(0 <= row["p_valid"] <= 1 for row in scored)
-    assert len({(registry[r["id_plaque"]], r["p_valid"]) for r in scored}) == len(set(registry.values()))
+    assert len({(registry[r["id_plaque"]], r["p_valid"]) for r in scored}) == len(
+        set(registry.values())
+    )
     labels = Counter(row["label"] for row in scored)
     if min(labels[True], labels[False]) >= 100:
         assert area_under_roc(scored, "p_valid") >= 0.72
@@ -226,7 +257,10 @@ def test_plate_validity_model(run_query, known):
 
 def test_occupancy_forecast(run_query, known):
     cut_off = local_moment(parking.TRAINING_ENDS.isoformat())
-    laps = grouped((lap | {"later": lap["horodatage_tour"] >= cut_off} for lap in known("patrol_laps")), "later")
+    laps = grouped(
+        (lap | {"later": lap["horodatage_tour"] >= cut_off} for lap in known("patrol_laps")),
+        "later",
+    )
     forecast = run_query(parking.occupancy_forecast).to_pylist()
     assert sorted(row["plates"] for row in forecast) == sorted(lap["plates"] for lap in laps[True])
     assert all(0 <= row["predicted"] < math.inf for row in forecast)
@@ -238,7 +272,9 @@ def test_occupancy_forecast(run_query, known):
 
 def test_segment_profile_clusters(run_query, data_dir):
     result = run_query(parking.segment_profile_clusters).sort_by("segment")
-    assert_same_rows(result.drop_columns(["cluster_no", "distance"]), expected(data_dir, "occupancy_profiles"))
+    assert_same_rows(
+        result.drop_columns(["cluster_no", "distance"]), expected(data_dir, "occupancy_profiles")
+    )
     if not result.num_rows:
         return
     profiles, cluster = np.column_stack(result.columns[1:5]), result["cluster_no"].to_numpy() - 1
@@ -256,11 +292,15 @@ def test_stream_ingest(run_query, data_dir, known):
     result = run_query(streams.stream_ingest)
     assert_same_rows(result.drop_columns("sk_f_lect"), expected(data_dir, "new_folder_reads"))
     last_key = known("stored_marks")[0]["last_key"]
-    assert len({key for key in result["sk_f_lect"].to_pylist() if key > last_key}) == result.num_rows
+    assert len(
+        {key for key in result["sk_f_lect"].to_pylist() if key > last_key}
+    ) == result.num_rows
 
 
 def test_stream_new_plates(run_query, data_dir, known):
     result = run_query(streams.stream_new_plates)
-    assert_same_rows(result.drop_columns("id_plaque"), expected(data_dir, "unregistered_feed_plates"))
+    assert_same_rows(
+        result.drop_columns("id_plaque"), expected(data_dir, "unregistered_feed_plates")
+    )
     last_id = max((row["id_plaque"] for row in known("apply_origin_replies")), default=0)
     assert len({key for key in result["id_plaque"].to_pylist() if key > last_id}) == result.num_rows

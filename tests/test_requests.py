@@ -26,7 +26,10 @@ def exported(folder: Path) -> list[tuple]:
 
 
 def test_a_plate_is_new_unless_its_own_project_has_it(spark, warehouse, tmp_path):
-    known = [{"id_plaque": 5, "id_projet": 1, "plaque": "P1"}, {"id_plaque": 9, "id_projet": 2, "plaque": "P2"}]
+    known = [
+        {"id_plaque": 5, "id_projet": 1, "plaque": "P1"},
+        {"id_plaque": 9, "id_projet": 2, "plaque": "P2"},
+    ]
     warehouse.registry().append(frame(spark, "plate_registry", known))
     reads = frame(spark, "plate_reads", [read(1), read(2, 60), read(3, 30)])
     studies = frame(spark, "study_requests", [request(2, 1, JUNE_FIRST), request(1, 1, JUNE_FIRST)])
@@ -38,34 +41,48 @@ def test_a_plate_is_new_unless_its_own_project_has_it(spark, warehouse, tmp_path
 
 
 def test_stopped_and_repeated_runs_leave_registry_and_export_agreeing(spark, warehouse, tmp_path):
-    reads = frame(spark, "plate_reads", [read(key, key, plaque=p) for key, p in enumerate(ODD_PLATES)])
+    reads = frame(
+        spark, "plate_reads", [read(key, key, plaque=p) for key, p in enumerate(ODD_PLATES)]
+    )
     studies = frame(spark, "study_requests", [request(1, 1, JUNE_FIRST)])
     requests.stage_requests(warehouse, reads, studies, str(tmp_path))
     assert warehouse.registry().is_empty
     for newly_registered in (len(ODD_PLATES), 0):
         assert requests.run_requests(warehouse, reads, studies, str(tmp_path)) == newly_registered
         registered = rows(warehouse.registry().read(), "id_plaque", "plaque")
-        assert exported(tmp_path / "études/1/1_1_plaques") == registered == list(enumerate(ODD_PLATES, 1))
+        assert exported(tmp_path / "études/1/1_1_plaques") == registered == list(
+            enumerate(ODD_PLATES, 1)
+        )
 
 
 def test_a_failed_export_leaves_the_registry_unchanged(spark, warehouse, tmp_path):
     (tmp_path / "études").write_text("a file where the project folder should be")
-    reads, studies = frame(spark, "plate_reads", [read(1)]), frame(spark, "study_requests", [request(1, 1, JUNE_FIRST)])
+    reads, studies = frame(spark, "plate_reads", [read(1)]), frame(
+        spark, "study_requests", [request(1, 1, JUNE_FIRST)]
+    )
     with pytest.raises(Exception, match="études"):
         requests.run_requests(warehouse, reads, studies, str(tmp_path))
     assert warehouse.registry().is_empty
 
 
 def test_a_project_path_cannot_lead_out_of_the_export_folder(spark):
-    studies = frame(spark, "study_requests", [request(1, 1, project_path="../../x"), request(2, 1, project_path="/etc")])
+    studies = frame(
+        spark,
+        "study_requests",
+        [request(1, 1, project_path="../../x"), request(2, 1, project_path="/etc")],
+    )
     for folder in requests.export_folders(studies).values():
         assert (Path("/exports") / folder).resolve().is_relative_to("/exports")
 
 
 def test_replies_apply_once_and_misfits_are_reported(spark, warehouse):
     # The plates and postal code are made up.
-    warehouse.registry().append(frame(spark, "plate_registry", [{"id_plaque": 1, "id_projet": 1, "plaque": "A"}]))
-    fitting = {"reply_id": 1, "champ2": 1, "no_plaq": "A", "code_postal": "z2w 4m4", "received_at": NOON}
+    warehouse.registry().append(
+        frame(spark, "plate_registry", [{"id_plaque": 1, "id_projet": 1, "plaque": "A"}])
+    )
+    fitting = {
+        "reply_id": 1, "champ2": 1, "no_plaq": "A", "code_postal": "z2w 4m4", "received_at": NOON
+    }
     replies = frame(spark, "origin_replies", [fitting, fitting | {"reply_id": 2, "no_plaq": "a"}])
     for _ in range(2):
         requests.apply_replies(warehouse, replies)
@@ -77,5 +94,15 @@ def test_the_legacy_export_has_the_older_warehouses_header_and_forms(spark, tmp_
     reads = frame(spark, "plate_reads", [read(1, 0.000123, plaque=' "A,B ')])
     exports.write_legacy_export(reads, str(tmp_path / "legacy"))
     assert csv_rows(tmp_path / "legacy", list(exports.LEGACY_HEADERS.values())) == [
-        ("1", "car", "0", "2023-06-01", "2023-06-01 12:00:00.000123", "POINT (-73.5 45.5)", ' "A,B ', "0", "")
+        (
+            "1",
+            "car",
+            "0",
+            "2023-06-01",
+            "2023-06-01 12:00:00.000123",
+            "POINT (-73.5 45.5)",
+            ' "A,B ',
+            "0",
+            "",
+        )
     ]

@@ -20,9 +20,15 @@ def network(spark, *roads):
 
 
 def test_position_offset_and_side_on_a_bent_road(spark):
-    cases = {(40, 30): (30, 0.2, -1), (130, 50): (30, 0.75, 1), (-18, -24): (30, 0, 1), (0, 0): (0, 0, 0)}
-    reads = frame(spark, "plate_reads", [read(key, at=at) for key, at in enumerate([*cases, (40, -51), None])])
-    matched = rows(match_reads(reads, network(spark, BEND)), "sk_f_lect", "offset_m", "fraction", "side")
+    cases = {
+        (40, 30): (30, 0.2, -1), (130, 50): (30, 0.75, 1), (-18, -24): (30, 0, 1), (0, 0): (0, 0, 0)
+    }
+    reads = frame(
+        spark, "plate_reads", [read(key, at=at) for key, at in enumerate([*cases, (40, -51), None])]
+    )
+    matched = rows(
+        match_reads(reads, network(spark, BEND)), "sk_f_lect", "offset_m", "fraction", "side"
+    )
     for row, wanted in zip(matched, [*cases.values(), (None,) * 3, (None,) * 3], strict=True):
         assert row[1:] == pytest.approx(wanted, abs=0.01)
 
@@ -41,7 +47,9 @@ def test_the_grid_finds_what_trying_every_edge_finds(spark, any_task_size, radiu
         return rng.uniform(-span, span), rng.uniform(-span, span)
 
     tangle = [road(key, *(anywhere(150) for _ in range(4))) for key in range(12)]
-    roads = network(spark, *tangle, road(20, (0, -9000), (0, 9000)), road(21, (-8000, -7000), (8000, 7300)))
+    roads = network(
+        spark, *tangle, road(20, (0, -9000), (0, 9000)), road(21, (-8000, -7000), (8000, 7300))
+    )
     reads = frame(spark, "plate_reads", [read(key, at=anywhere(260)) for key in range(500)])
     points = with_plane_position(reads).select("sk_f_lect", "x", "y")
     corners = PLANE.to_plane(roads.select("segment", F.posexplode("vertices")), "col.x", "col.y")
@@ -70,7 +78,9 @@ def test_laps_break_after_two_minutes_and_know_their_direction(spark):
     passes = [(0, 5), (120, 20), (241, 20), (250, 5), (900, 50)]
     reads = [read(key, seconds, (east, 3)) for key, (seconds, east) in enumerate(passes)]
     too_far_to_bridge_the_pause = read(9, 180, (20, 11))
-    found = laps(frame(spark, "plate_reads", [*reads, too_far_to_bridge_the_pause]), network(spark, BEND))
+    found = laps(
+        frame(spark, "plate_reads", [*reads, too_far_to_bridge_the_pause]), network(spark, BEND)
+    )
     assert rows(found, "tour", "read_count", "direction") == [(1, 2, 1), (2, 2, -1), (3, 1, 0)]
 
 

@@ -18,7 +18,13 @@ NUMBERS = st.integers(-3, 3) | st.integers(-LARGEST, LARGEST)
 CLOUDS = st.lists(st.lists(st.tuples(NUMBERS, NUMBERS), max_size=25), min_size=8, max_size=20)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
 @given(CLOUDS)
 @example(
     [
@@ -30,7 +36,9 @@ CLOUDS = st.lists(st.lists(st.tuples(NUMBERS, NUMBERS), max_size=25), min_size=8
 )
 def test_hulls_equal_gift_wrapping(spark, clouds):
     points = [(group, x * UNIT, y * UNIT) for group, cloud in enumerate(clouds) for x, y in cloud]
-    given_points = frame(spark, "area long, longitude decimal(12,10), latitude decimal(12,10)", points)
+    given_points = frame(
+        spark, "area long, longitude decimal(12,10), latitude decimal(12,10)", points
+    )
     assert rows(convex_hulls(given_points.repartition(5), "area")) == [
         (group, number, x * UNIT, y * UNIT)
         for group, cloud in enumerate(clouds)
@@ -47,8 +55,14 @@ def test_nearby_pairs_are_found_once_each_with_the_radius_included(spark, any_ta
 
 def test_large_groups_whose_boxes_overlap_are_told_apart_exactly(spark):
     shifts = {1: 0, 2: 7.2, 3: 14.2}
-    diagonals = {g: [(shift + step / 20, step / 20) for step in range(200)] for g, shift in shifts.items()}
-    points = frame(spark, "group long, x double, y double", [(g, *p) for g, line in diagonals.items() for p in line])
+    diagonals = {
+        g: [(shift + step / 20, step / 20) for step in range(200)] for g, shift in shifts.items()
+    }
+    points = frame(
+        spark,
+        "group long, x double, y double",
+        [(g, *p) for g, line in diagonals.items() for p in line],
+    )
     pairs = frame(spark, "a long, b long", combinations([*shifts, 4], 2))
     assert rows(groups_in_reach(points, pairs, 5)) == [(2, 3)]
 
@@ -58,5 +72,7 @@ def test_density_clusters_equal_the_textbook_algorithm(spark, any_task_size):
     scattered = [(rng.uniform(-150, 150), rng.uniform(-150, 150)) for _ in range(350)]
     piled = [(rng.gauss(300, 6), rng.gauss(0, 6)) for _ in range(200)] + [(500.0, 0.0)] * 5
     points = dict(enumerate(scattered + piled + [(600.0, 0.0)] * 4))
-    given_points = frame(spark, "key long, x double, y double", [(k, *p) for k, p in points.items()])
+    given_points = frame(
+        spark, "key long, x double, y double", [(k, *p) for k, p in points.items()]
+    )
     assert rows(density_clusters(given_points, "key", 15, 5)) == brute_force.dbscan(points, 15, 5)

@@ -45,7 +45,9 @@ def deliver(spark, tmp_path):
     return add
 
 
-def test_ingest_keeps_its_first_mark_so_late_files_lose_nothing(spark, warehouse, tmp_path, crash_then_resume):
+def test_ingest_keeps_its_first_mark_so_late_files_lose_nothing(
+    spark, warehouse, tmp_path, crash_then_resume
+):
     warehouse.reads().append(frame(spark, "plate_reads", [read(100)]))
     drop = tmp_path / "drop"
     drop.mkdir()
@@ -55,11 +57,15 @@ def test_ingest_keeps_its_first_mark_so_late_files_lose_nothing(spark, warehouse
 
     crash_then_resume(lambda: ingest.ingest_drop_folder(warehouse, str(drop)), after=2)
 
-    assert rows(warehouse.reads().read(), "sk_f_lect", "plaque") == [(100, "P100"), (101, "AT15"), (102, "AT13")]
+    assert rows(warehouse.reads().read(), "sk_f_lect", "plaque") == [
+        (100, "P100"), (101, "AT15"), (102, "AT13")
+    ]
     assert rows(warehouse.quarantine().read(), "file_path", "line_no") == [("late.csv", 2)]
 
 
-def test_a_plate_keeps_its_id_when_an_earlier_read_turns_up(spark, warehouse, deliver, crash_then_resume):
+def test_a_plate_keeps_its_id_when_an_earlier_read_turns_up(
+    spark, warehouse, deliver, crash_then_resume
+):
     studies = frame(spark, "study_requests", [request(1, 7, ("2023-11-01", "2023-11-02"))])
     feed = deliver(record(1, "2023-11-02 12:00:00"))
     ingest.register_new_plates(warehouse, feed, studies).awaitTermination()
@@ -72,7 +78,9 @@ def test_a_plate_keeps_its_id_when_an_earlier_read_turns_up(spark, warehouse, de
     assert warehouse.registry().read().count() == 2
 
 
-def test_a_late_read_joins_two_laps_stored_in_different_months(spark, warehouse, deliver, crash_then_resume):
+def test_a_late_read_joins_two_laps_stored_in_different_months(
+    spark, warehouse, deliver, crash_then_resume
+):
     roads = road_layout(frame(spark, "road_segments", [road(1, (-50, 3), (50, 3))]))
     feed = deliver(record(1, "2023-10-31 23:59:00"), record(2, "2023-11-01 00:03:00"))
     monitors.keep_laps(warehouse, feed, roads).awaitTermination()
@@ -92,7 +100,9 @@ def test_a_late_read_joins_two_laps_stored_in_different_months(spark, warehouse,
         (monitors.keep_vehicle_status, "vehicle_status", "sum(read_count)", 3),
     ],
 )
-def test_a_replayed_batch_counts_once(warehouse, deliver, crash_then_resume, job, table, total, wanted):
+def test_a_replayed_batch_counts_once(
+    warehouse, deliver, crash_then_resume, job, table, total, wanted
+):
     feed = deliver(record(1))
     job(warehouse, feed).awaitTermination()
     deliver(record(1, file_path="resent.csv"), record(2))

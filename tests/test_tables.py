@@ -66,12 +66,16 @@ def test_an_emptied_table_keeps_its_definition(spark, warehouse):
 def test_scratch_folders_lie_under_the_configured_checkpoint_folder(spark, tmp_path):
     scratch.shared_root(spark)
     settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, settings), session_settings(spark, {scratch.CHECKPOINT_DIR: str(tmp_path)}):
+    with session_settings(spark, settings), session_settings(
+        spark, {scratch.CHECKPOINT_DIR: str(tmp_path)}
+    ):
         assert scratch.new_folder(spark, "test").startswith(f"file:{tmp_path}/")
 
 
 def test_a_checkpoint_measures_variable_length_values(spark):
-    wide = spark.range(10).select(F.array(F.struct(F.repeat(F.lit("x"), 1000).alias("text"))).alias("items"))
+    wide = spark.range(10).select(
+        F.array(F.struct(F.repeat(F.lit("x"), 1000).alias("text"))).alias("items")
+    )
     measured = scratch.checkpoint(wide)
     assert measured.rows == 10
     assert 10_000 < measured.bytes < 11_000

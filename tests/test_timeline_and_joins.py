@@ -39,9 +39,21 @@ def test_scans_equal_a_walk_through_each_group(spark, any_task_size):
     for _, group in groupby(events, key=lambda event: event[0]):
         group = list(group)
         for i, event in enumerate(group):
-            before, own, after = ([e[3] for e in part if e[3] is not None] for part in (group[:i], [event], group[i + 1 :]))
+            before, own, after = (
+                [e[3] for e in part if e[3] is not None]
+                for part in (group[:i], [event], group[i + 1 :])
+            )
             extremes = min(before + own, default=None), max(own + after, default=None)
-            wanted.append((*event, i + 1, sum(before + own), *extremes, ([None] + before)[-1], (after + [None])[0]))
+            wanted.append(
+                (
+                    *event,
+                    i + 1,
+                    sum(before + own),
+                    *extremes,
+                    ([None] + before)[-1],
+                    (after + [None])[0],
+                )
+            )
     assert rows(scanned.frame) == wanted
 
 
