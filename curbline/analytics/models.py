@@ -35,41 +35,56 @@ _OCCUPANCY_FEATURES = [
     "places", "one_way_places", "places_unknown", "classe", "day_part", "weekend"
 ]
 _OCCUPANCY_SLOTS = 256
+_RISK_FEATURES = ["hour", "weekend", "province", "classe", "two_way", "arrondissement"]
 _RISK_SLOTS = 4096
 _FOLDS = 10
 _K_MEANS_ATTEMPTS = 20
 
 
-def fit_infraction_risk(reads: DataFrame, roads: DataFrame, before: date, folder: str) -> None:
-    """Learn the odds of an infraction from the reads dated `before`, and save the model."""
-    features = _risk_features(reads.where(F.col("date_lecture") < before), roads).drop("sk_f_lect")
-    counted = features.groupBy(*features.columns).agg(F.count("*").cast("double").alias("weight"))
-    # Half a read of each label keeps the fit defined when the history lacks one of them.
-    prior = reads.sparkSession.range(2, numPartitions=1).selectExpr(
-        "int(id) AS label", "0.5D AS weight"
+def risk_features(reads: DataFrame, roads: DataFrame) -> DataFrame:
+    """The reads that were checked for infractions, with their `label`, time and kind of street."""
+    checked = match_reads(reads.where("ind_infraction IN (0, 1)"), roads)
+    attributes = roads.select("segment", "classe", "sens_cir", "arrondissement")
+    return lookup(checked, attributes, ["segment"], "left", spread_by=["sk_f_lect"]).select(
+        "sk_f_lect",
+        "date_lecture",
+        F.col("ind_infraction").alias("label"),
+        clock.local_hour("horodatage_lecture").cast("string").alias("hour"),
+        clock.is_weekend("date_lecture").alias("weekend"),
+        ascii_upper(F.col("province_plaque")).alias("province"),
+        F.col("classe").cast("string"),
+        (F.col("sens_cir") == 0).alias("two_way"),
+        "arrondissement",
     )
-    training = checkpoint(
-        counted.unionByName(prior, allowMissingColumns=True), weight=F.sum("weight")
+
+
+def fit_infraction_risk(features: DataFrame, before: date, folder: str) -> None:
+    """Learn the odds of an infraction from `risk_features` dated `before`, and save the model."""
+    counted = (
+        features.where(F.col("date_lecture") < before)
+        .groupBy("label", *_RISK_FEATURES)
+        .agg(F.count("*").cast("double").alias("weight"))
     )
+    # Half a read of each label keeps the fit defined when the history lacks one of them.
+    labels = features.sparkSession.range(2, numPartitions=1)
+    prior = labels.selectExpr("int(id) AS label", "0.5D AS weight")
+    weighted = counted.unionByName(prior, allowMissingColumns=True)
+    training = checkpoint(weighted, weight=F.sum("weight"))
     regression = LogisticRegression(
         weightCol="weight",
         regParam=1 / (_EFFECT_SPREAD**2 * training.totals["weight"]),
         standardization=False,
         tol=1e-5,
     )
-    regression.fit(
-        _hashed(training.frame, features.drop("label").columns, _RISK_SLOTS)
-    ).save(folder)
+    regression.fit(_hashed(training.frame, _RISK_FEATURES, _RISK_SLOTS)).save(folder)
 
 
-def score_infraction_risk(reads: DataFrame, roads: DataFrame, folder: str) -> DataFrame:
-    """Each checked read's `label` and its `risk` of being an infraction, by the saved model."""
-    features = _risk_features(reads, roads)
-    hashed = _hashed(features, features.drop("sk_f_lect", "label").columns, _RISK_SLOTS)
+def score_infraction_risk(features: DataFrame, folder: str) -> DataFrame:
+    """Each read's `label` and its `risk` of being an infraction, by the saved model."""
+    hashed = _hashed(features, _RISK_FEATURES, _RISK_SLOTS)
     scored = LogisticRegressionModel.load(folder).transform(hashed)
-    return scored.select(
-        "sk_f_lect", "label", vector_to_array(F.col("probability"))[1].alias("risk")
-    )
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return scored.select("sk_f_lect", "label", risk)
 
 
 def fit_occupancy(laps: DataFrame, roads: DataFrame, before: datetime, folder: str) -> None:
@@ -237,21 +252,6 @@ def _hashed(rows: DataFrame, columns: list[str], slots: int) -> DataFrame:
     return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=slots).transform(rows)
 
 
-def _risk_features(reads: DataFrame, roads: DataFrame) -> DataFrame:
-    checked = match_reads(reads.where("ind_infraction IN (0, 1)"), roads)
-    attributes = roads.select("segment", "classe", "sens_cir", "arrondissement")
-    return lookup(checked, attributes, ["segment"], "left", spread_by=["sk_f_lect"]).select(
-        "sk_f_lect",
-        F.col("ind_infraction").alias("label"),
-        clock.local_hour("horodatage_lecture").cast("string").alias("hour"),
-        clock.is_weekend("date_lecture").alias("weekend"),
-        ascii_upper(F.col("province_plaque")).alias("province"),
-        F.col("classe").cast("string"),
-        (F.col("sens_cir") == 0).alias("two_way"),
-        "arrondissement",
-    )
-
-
 def _occupancy_features(laps: DataFrame, roads: DataFrame) -> DataFrame:
     attributes = roads.select("segment", "classe", "sens_cir", "nb_places")
     places = F.col("nb_places").cast("double")

@@ -11,8 +11,8 @@ from curbline.operators.graphs import connected_components
 from curbline.operators.joins import lookup
 from curbline.operators.proximity import groups_in_reach
 from curbline.operators.road_match import reads_on_roads
-from curbline.operators.sessions import bursts, join_spans
-from curbline.operators.timeline import Timeline, previous
+from curbline.operators.sessions import starts_session
+from curbline.operators.timeline import Timeline, latest, previous
 from curbline.schemas import READ_ORDER
 from curbline.scratch import checkpoint
 
@@ -94,31 +94,20 @@ def sightings(reads: DataFrame, gap_seconds: int = 10) -> DataFrame:
 
     Unread plates may be different cars, so each of those reads stays a sighting of its own.
     """
-    keys = ["sk_d_vehicule", "plaque", "unread_key"]
-    spans = bursts(
-        reads.withColumn("unread_key", F.when(~has_plate(), F.col("sk_f_lect"))),
-        keys,
-        "horodatage_lecture",
-        gap_seconds,
-        F.min(F.struct(*READ_ORDER)).alias("first_read"),
-        F.count("*").alias("reads"),
+    time = F.col("horodatage_lecture")
+    starts = starts_session("before", time, gap_seconds) | ~has_plate()
+    labelled = (
+        Timeline.of(reads, ["sk_d_vehicule", "plaque"], READ_ORDER)
+        .scan(before=previous(time))
+        .scan(first_key=latest(F.when(starts, F.col("sk_f_lect"))))
+    )
+    first_key = F.col("first_key").alias("sk_f_lect")
+    return labelled.frame.groupBy(first_key, "sk_d_vehicule", "plaque").agg(
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+        F.count("*").alias("read_count"),
         F.max("ind_infraction").alias("ind_infraction"),
     )
-    joined = join_spans(spans, keys, gap_seconds).agg(
-        F.min("first_read")["sk_f_lect"].alias("sk_f_lect"),
-        F.max("end_time").alias("last_time"),
-        F.sum("reads").alias("read_count"),
-        F.max("ind_infraction").alias("ind_infraction"),
-    )
-    return joined.selectExpr(
-        "sk_f_lect",
-        "sk_d_vehicule",
-        "plaque",
-        "start_time AS first_time",
-        "last_time",
-        "read_count",
-        "ind_infraction"
-    )
 
 
 def frequent_plates(reads: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -4,6 +4,7 @@ Both bounds of a range are included. A range that lacks a bound or runs backward
 and overlapping ranges never repeat a read.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,27 +16,41 @@ from curbline.scratch import Measured, checkpoint
 BY_REQUEST = ("request_id", "id_projet")
 BY_PROJECT = ("id_projet",)
 
+_MOST_TERMS = 16
+
 
 def study_calendar(requests: DataFrame, by: Sequence[str] = BY_REQUEST) -> Measured:
-    """One row per request, or project, and covered `date_lecture`."""
+    """One row per request, or project, and covered `date_lecture`.
+
+    Its total `ranges` lists pairs of epoch days that together span just those dates.
+    """
     days = (
         requests.select(*by, F.inline("dates_collecte"))
         .where("date_from <= date_to")
-        .selectExpr(*by, "explode(sequence(unix_date(date_from), unix_date(date_to))) AS day")
-        .select(*by, F.date_from_unix_date("day").alias("date_lecture"))
+        .selectExpr(*by, "array(unix_date(date_from), unix_date(date_to)) AS bounds")
+        .selectExpr("*", "explode(sequence(bounds[0], bounds[1])) AS day")
+        .groupBy(*by, F.date_from_unix_date("day").alias("date_lecture"))
+        .agg(F.max("bounds").alias("bounds"))
     )
-    day = F.unix_date("date_lecture")
-    return checkpoint(days.distinct(), first_day=F.min(day), last_day=F.max(day))
+    calendar = checkpoint(days, ranges=F.collect_set("bounds"))
+    return calendar.narrow(calendar.frame.drop("bounds"))
 
 
 def covered(dated: DataFrame, requests: DataFrame, by: Sequence[str] = BY_REQUEST) -> DataFrame:
     """Repeat each row of `dated` under every request, or project, that covers its date."""
     calendar = study_calendar(requests, by)
-    first, last = (
-        F.date_from_unix_date(F.lit(calendar.totals[bound]).cast("int"))
-        for bound in ("first_day", "last_day")
-    )
-    # The join alone would do; constant bounds also let the scan skip files and row groups.
-    return lookup(
-        dated.where(F.col("date_lecture").between(first, last)), calendar, ["date_lecture"]
+    # The join alone would do; constant ranges also let the scan skip files and row groups.
+    in_any_range = dated.where(_in_ranges(calendar.totals["ranges"]))
+    return lookup(in_any_range, calendar, ["date_lecture"])
+
+
+def _in_ranges(ranges: Sequence[Sequence[int]]) -> str:
+    """SQL for a superset of the ranges' dates, in few enough terms to be worth pushing down."""
+    ordered = sorted(map(tuple, ranges))
+    size = max(1, math.ceil(len(ordered) / _MOST_TERMS))
+    terms = (
+        f"date_lecture >= date_from_unix_date({group[0][0]})"
+        f" AND date_lecture <= date_from_unix_date({max(last for _, last in group)})"
+        for group in (ordered[start : start + size] for start in range(0, len(ordered), size))
     )
+    return " OR ".join(terms) or "false"

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.plans import ingest
 from curbline.plans.requests import run_requests
 from curbline.settings import Settings
-from curbline.sources import drop_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +31,7 @@ def run(spark: SparkSession, settings: Settings, requests: DataFrame | None = No
             warehouse, settings.patrol_folder, settings.skip_old_files
         )
     if settings.load_reads and settings.scan_folder:
-        records = drop_folder.read_records(spark, settings.scan_folder, drop_folder.SCAN_HEADERS)
-        loaded += ingest.stage_scan_load(warehouse, records).commit()
+        loaded += ingest.ingest_scan_folder(warehouse, settings.scan_folder)
     log.info("loaded %d reads", loaded)
     if settings.request_plates:
         requests = settings.requests(spark) if requests is None else requests

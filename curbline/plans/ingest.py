@@ -6,7 +6,7 @@ again. Invalid records go to the quarantine table instead of failing the load.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
@@ -18,6 +18,7 @@ from curbline.schemas import FILE_ORDER
 from curbline.scratch import Measured, checkpoint
 from curbline.sources import drop_folder, feeds
 from curbline.sources.feeds import DEFAULT_MARK, PATROL, SCAN, Vendor
+from curbline.sources.journal import FileJournal
 from curbline.sources.tables import Pending, Table
 from curbline.warehouse import Warehouse, last_key
 
@@ -67,10 +68,10 @@ def file_skip_report(parsed: DataFrame, mark: datetime) -> DataFrame:
     files = parsed.groupBy("file_path").agg(
         F.count("*").alias("record_count"),
         clock.instant_of(clock.parse_time(first_local)).alias("first_time"),
+        F.max("horodatage_lecture").alias("last_time"),
         F.count_if(feeds.is_valid() & feeds.is_after(mark)).alias("newer_records"),
     )
-    skipped = (F.col("first_time") < F.lit(mark)).eqNullSafe(True).alias("skipped")
-    return files.select("file_path", "record_count", "first_time", skipped, "newer_records")
+    return files.withColumn("skipped", _starts_before(mark))
 
 
 def quarantine(warehouse: Warehouse, faults: DataFrame) -> int:
@@ -82,41 +83,53 @@ def quarantine(warehouse: Warehouse, faults: DataFrame) -> int:
     return table.append(faults.hint("rebalance"))
 
 
-def stage_batch(
-    warehouse: Warehouse, reads: Table, fresh: DataFrame | Measured, faults: DataFrame
-) -> Pending:
-    """Write one load's `fresh` reads for appending, and quarantine its `faults` meanwhile."""
-    # In file order, reads are already clustered by date and key.
-    pending, _ = together(
-        warehouse.spark,
-        lambda: reads.stage_append(as_batch(fresh, last_key(reads)), clustered=True),
-        lambda: quarantine(warehouse, faults),
-    )
-    return pending
-
-
-def stage_patrol_load(
-    warehouse: Warehouse, records: DataFrame, skip_old_files: bool = False
-) -> Pending:
+def stage_patrol_load(warehouse: Warehouse, records: DataFrame) -> Pending:
     """Write the first vendor's records that are newer than its mark, ready to be committed.
 
     Reads at or before the mark are left out even if they were never stored; `merge_late_reads`
-    recovers those. With `skip_old_files`, so are whole files that start before the mark.
+    recovers those.
     """
     reads = warehouse.reads()
-    mark = high_water_mark(reads, PATROL)
     parsed = checkpoint(feeds.parse_patrol(records)).frame
-    if skip_old_files:
-        current = file_skip_report(parsed, mark).where("NOT skipped").select("file_path")
-        parsed = lookup(parsed, current, ["file_path"], "left_semi", spread_by=["line_no"])
+    return stage_newer_than(warehouse, reads, parsed, high_water_mark(reads, PATROL))
+
+
+def stage_newer_than(
+    warehouse: Warehouse, reads: Table, parsed: DataFrame, mark: datetime
+) -> Pending:
+    """Stage the valid rows of `feeds.parse_patrol` that are strictly after `mark`."""
     fresh = feeds.accepted(parsed).where(feeds.is_after(mark))
-    return stage_batch(warehouse, reads, fresh, feeds.faults(parsed, PATROL))
+    return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, PATROL))
 
 
 def ingest_drop_folder(warehouse: Warehouse, folder: str, skip_old_files: bool = True) -> int:
-    """Append the new reads of the first vendor's drop folder, and return how many there were."""
-    records = drop_folder.read_records(warehouse.spark, folder, drop_folder.PATROL_HEADERS)
-    return stage_patrol_load(warehouse, records, skip_old_files).commit()
+    """Append the new reads of the first vendor's drop folder, and return how many there were.
+
+    With `skip_old_files`, a file that starts before the mark is left out whole. Files that an
+    earlier run found to hold nothing after the mark are not opened again.
+    """
+    reads, journal = warehouse.reads(), FileJournal(warehouse.files_read(PATROL), folder)
+    mark = high_water_mark(reads, PATROL)
+    skipped = _starts_before(mark) & F.lit(skip_old_files)
+    due = journal.due(spent=skipped | ~(F.col("last_time") > mark).eqNullSafe(True))
+    records = drop_folder.read_records(warehouse.spark, folder, drop_folder.PATROL_HEADERS, due)
+    parsed = checkpoint(feeds.parse_patrol(records)).frame
+    files = checkpoint(file_skip_report(parsed, mark))
+    taken = files.narrow(files.frame.where(~skipped))
+    current = lookup(parsed, taken, ["file_path"], "left_semi", spread_by=["line_no"])
+    loaded = stage_newer_than(warehouse, reads, current, mark).commit()
+    journal.record(files.frame)
+    return loaded
+
+
+def ingest_scan_folder(warehouse: Warehouse, folder: str) -> int:
+    """Append the reads of the second vendor's new or changed files, and return their number."""
+    journal = FileJournal(warehouse.files_read(SCAN), folder)
+    due = journal.due(spent=F.lit(True))
+    records = drop_folder.read_records(warehouse.spark, folder, drop_folder.SCAN_HEADERS, due)
+    loaded = stage_scan_load(warehouse, records).commit()
+    journal.record(records.select("file_path").distinct())
+    return loaded
 
 
 def stage_scan_load(warehouse: Warehouse, records: DataFrame) -> Pending:
@@ -128,7 +141,7 @@ def stage_scan_load(warehouse: Warehouse, records: DataFrame) -> Pending:
     reads = warehouse.reads()
     parsed = checkpoint(feeds.parse_scan(records)).frame
     fresh = _not_stored(feeds.accepted(parsed), reads, ["techno", *FILE_ORDER, *READ_IDENTITY])
-    return stage_batch(warehouse, reads, fresh, feeds.faults(parsed, SCAN))
+    return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, SCAN))
 
 
 def reload(
@@ -155,6 +168,7 @@ def reload(
         lambda: quarantine(warehouse, faults),
     )
     warehouse.matched_reads().truncate()
+    warehouse.files_read(SCAN).truncate()
     return pending.commit()
 
 
@@ -175,7 +189,7 @@ def load_whole_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
     fresh = feeds.accepted(parsed).where(feeds.is_after(high_water_mark(reads, PATROL)))
     sound = lookup(fresh, verdicts, ["file_path"], spread_by=["line_no"]).where("accepted")
-    stage_batch(warehouse, reads, sound, feeds.faults(parsed, PATROL)).commit()
+    _stage_batch(warehouse, reads, sound, feeds.faults(parsed, PATROL)).commit()
     return verdicts.frame
 
 
@@ -191,7 +205,24 @@ def merge_late_reads(warehouse: Warehouse, records: DataFrame) -> int:
         .select(*READ_IDENTITY, "first.*")
     )
     missing = _not_stored(first_copies, reads, ["techno", *READ_IDENTITY])
-    return stage_batch(warehouse, reads, missing, feeds.faults(parsed, PATROL)).commit()
+    return _stage_batch(warehouse, reads, missing, feeds.faults(parsed, PATROL)).commit()
+
+
+def _stage_batch(
+    warehouse: Warehouse, reads: Table, fresh: DataFrame | Measured, faults: DataFrame
+) -> Pending:
+    """Write one load's `fresh` reads for appending, and quarantine its `faults` meanwhile."""
+    # In file order, reads are already clustered by date and key.
+    pending, _ = together(
+        warehouse.spark,
+        lambda: reads.stage_append(as_batch(fresh, last_key(reads)), clustered=True),
+        lambda: quarantine(warehouse, faults),
+    )
+    return pending
+
+
+def _starts_before(mark: datetime) -> Column:
+    return (F.col("first_time") < mark).eqNullSafe(True)
 
 
 def _not_stored(offered: DataFrame, reads: Table, identity: list[str]) -> Measured:

@@ -95,11 +95,10 @@ def read_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def infraction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later reads' risk of being an infraction, by a saved model of the earlier ones."""
     space = Workspace(spark, data_dir)
-    models.fit_infraction_risk(
-        space.spread_reads, space.roads, TRAINING_ENDS, space.folder("model")
-    )
-    later = space.spread_reads.where(F.col("date_lecture") >= TRAINING_ENDS)
-    return models.score_infraction_risk(later, space.roads, space.folder("model"))
+    features = checkpoint(models.risk_features(space.spread_reads, space.roads)).frame
+    models.fit_infraction_risk(features, TRAINING_ENDS, space.folder("model"))
+    later = features.where(F.col("date_lecture") >= TRAINING_ENDS)
+    return models.score_infraction_risk(later, space.folder("model"))
 
 
 def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from curbline.operators.joins import lookup
 from curbline.scratch import checkpoint
 from curbline.sources.files import Location, decoded_path, read_lines
 
+Reader = DataFrameReader | DataStreamReader
+
 # Column names of the raw records, and the header each vendor gives them.
 PATROL_HEADERS = {
     "timestamp_utc": "TimestampUtc",
@@ -39,29 +41,37 @@ SCAN_HEADERS = {
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 
 
-def read_records(spark: SparkSession, folder: str, headers: Mapping[str, str]) -> DataFrame:
-    """The records of every `*.csv` directly in `folder`, as `file_path`, `line_no` and text."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path`, `bytes` and `modified_at` of the folder's CSV files, which stay unopened."""
+    return _csv_files(spark.read.format("binaryFile"), Location(spark, folder)).select(
+        decoded_path(F.col("_metadata.file_name")).alias("file_path"),
+        F.col("length").alias("bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
+def read_records(
+    spark: SparkSession, folder: str, headers: Mapping[str, str], only: Sequence[str] | None = None
+) -> DataFrame:
+    """The records of every `*.csv` directly in `folder`, as `file_path`, `line_no` and text.
+
+    `only` narrows the files of `list_files` down to those named.
+    """
     location = Location(spark, folder)
-    lines = csv_lines(spark.read, location)
+    lines = csv_lines(spark.read, location, only)
     if names := oddly_named(location):
         lines = lines.union(oddly_named_lines(spark, location, names))
     return split_records(lines, headers)
 
 
-def csv_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
+def csv_lines(reader: Reader, folder: Location, only: Sequence[str] | None = None) -> DataFrame:
     """The non-empty lines of the CSV files that Spark can read, each with its file and split."""
-    # Listing is recursive only so that a subfolder is never taken for a partition.
-    reader = reader.options(lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
-    is_direct = depth == F.regexp_count(F.lit(f"{folder.uri}/"), F.lit("/+"))
-    files = reader.text(folder.literal).where(
-        is_direct & ~F.col("_metadata.file_name").contains(":")
-    )
+    files = _csv_files(reader.format("text").option("lineSep", "\n"), folder, only)
     return _non_empty_lines(files, "_metadata.file_name", "_metadata.file_block_start")
 
 
 def oddly_named(folder: Location) -> list[str]:
-    """The CSV files that `csv_lines` leaves out.
+    """The CSV files that `csv_lines` and `list_files` leave out.
 
     Spark passes over names that start with `_` or `.`, and cannot open those with a colon.
     """
@@ -108,6 +118,15 @@ def split_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _csv_files(reader: Reader, folder: Location, only: Sequence[str] | None = None) -> DataFrame:
+    paths = folder.literal if only is None else [(folder / name).literal for name in only]
+    # Listing is recursive only so that a subfolder is never taken for a partition.
+    files = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(paths)
+    depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
+    is_direct = depth == F.regexp_count(F.lit(f"{folder.uri}/"), F.lit("/+"))
+    return files.where(is_direct & ~F.col("_metadata.file_name").contains(":"))
+
+
 def _non_empty_lines(text: DataFrame, encoded_name: str, split: str) -> DataFrame:
     line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
     return text.selectExpr(

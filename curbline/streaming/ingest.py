@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.operators.coverage import BY_PROJECT, study_calendar
 from curbline.operators.joins import lookup
 from curbline.operators.timeline import number_rows
-from curbline.plans.ingest import high_water_mark, stage_batch
+from curbline.plans.ingest import high_water_mark, stage_newer_than
 from curbline.scratch import checkpoint
 from curbline.sources import drop_folder, feeds
 from curbline.sources.files import Location
@@ -38,8 +38,7 @@ def ingest_drop_folder(
     def stage(reads: Table, lines: DataFrame) -> Pending:
         records = drop_folder.split_records(lines, drop_folder.PATROL_HEADERS)
         parsed = checkpoint(feeds.parse_patrol(records)).frame
-        fresh = feeds.accepted(parsed).where(feeds.is_after(mark))
-        return stage_batch(warehouse, reads, fresh, feeds.faults(parsed, feeds.PATROL))
+        return stage_newer_than(warehouse, reads, parsed, mark)
 
     def append(batch: MicroBatch) -> None:
         reads = warehouse.reads()

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from curbline import schemas
-from curbline.sources.feeds import PATROL, SCAN
+from curbline.sources.feeds import PATROL, SCAN, Vendor
+from curbline.sources.journal import JOURNAL
 from curbline.sources.tables import Grain, Layout, Table
 
 
@@ -66,6 +67,10 @@ class Warehouse:
         """Feed records that the fact table could not take."""
         return self.table("quarantine")
 
+    def files_read(self, vendor: Vendor) -> Table:
+        """The journal of a vendor's drop folder."""
+        return self.table(f"{vendor.feed}_files", JOURNAL)
+
     def stream_progress(self, name: str) -> str:
         """The checkpoint folder of a streaming job."""
         return f"{self.root}/_progress/{name}"

@@ -1,4 +1,5 @@
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -61,6 +62,27 @@ def test_a_file_that_starts_before_the_mark_is_skipped_on_request(
     )
 
 
+def test_a_later_run_opens_only_new_and_changed_files(warehouse, drop, monkeypatch):
+    (drop / "a.csv").write_text(csv_file(10))
+    (drop / "b [1].csv").write_text(csv_file(11))
+    ingest.ingest_drop_folder(warehouse, str(drop))
+    (drop / "b [1].csv").write_text(csv_file(11, 12))
+    (drop / "c.csv").write_text(csv_file(13))
+    reader = Mock(wraps=drop_folder.read_records)
+    monkeypatch.setattr(drop_folder, "read_records", reader)
+
+    assert [ingest.ingest_drop_folder(warehouse, str(drop)) for _ in range(2)] == [2, 0]
+
+    assert [sorted(call.args[-1]) for call in reader.call_args_list] == [["b [1].csv", "c.csv"], []]
+
+
+def test_a_skipped_file_is_still_loaded_once_skipping_is_off(warehouse, drop, stored_at_noon):
+    (drop / "a.csv").write_text(csv_file(11, 13))
+    assert (
+        [ingest.ingest_drop_folder(warehouse, str(drop), skip) for skip in (True, False)] == [0, 1]
+    )
+
+
 def test_a_file_split_over_many_tasks_keeps_its_header_and_record_numbers(spark, drop):
     (drop / "big.csv").write_text(
         "\n\nNote,LicensePlate\r\n" + "".join(f"x,{n}\r\n\n" for n in range(1, 2001))

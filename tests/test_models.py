@@ -23,18 +23,19 @@ def streets(spark):
 
 
 def test_infraction_risk_follows_the_past_and_ignores_later_labels(spark, streets, tmp_path):
+    def features(reads):
+        return models.risk_features(frame(spark, "plate_reads", reads), streets)
+
     arterial = [read(key, at=(50, 3), ind_infraction=key % 2) for key in range(400)]
     quiet = [read(key, at=(50, 203), ind_infraction=int(key % 20 == 0)) for key in range(400, 800)]
     misleading = [read(key, MONTH, (50, 203), ind_infraction=1) for key in range(800, 1600)]
-    history = frame(spark, "plate_reads", arterial + quiet + misleading)
-    models.fit_infraction_risk(history, streets, date(2023, 7, 1), str(tmp_path / "model"))
+    history = features(arterial + quiet + misleading)
+    models.fit_infraction_risk(history, date(2023, 7, 1), str(tmp_path / "model"))
 
     later = [
         read(1, MONTH, (9, 3)), read(2, MONTH, (9, 203)), read(3, MONTH, None, province_plaque="ZZ")
     ]
-    scored = models.score_infraction_risk(
-        frame(spark, "plate_reads", later), streets, str(tmp_path / "model")
-    )
+    scored = models.score_infraction_risk(features(later), str(tmp_path / "model"))
     on_arterial, on_quiet_street, unmatched = (
         risk for _, risk in rows(scored, "sk_f_lect", "risk")
     )
