@@ -138,11 +138,11 @@ def plate_validity(registry: DataFrame, reads: DataFrame) -> DataFrame:
     """
     plates = registry.groupBy("plaque").agg(
         F.count_if("plaque_est_valide").alias("valid"),
-        F.count_if(~F.col("plaque_est_valide")).alias("invalid")
+        F.count_if(~F.col("plaque_est_valide")).alias("invalid"),
     )
     seen = reads.groupBy("plaque").agg(
         F.count("*").alias("reads"),
-        (F.min("date_lecture") < F.max("date_lecture")).alias("returned")
+        (F.min("date_lecture") < F.max("date_lecture")).alias("returned"),
     )
     classes = {"A": string.ascii_uppercase, "a": string.ascii_lowercase, "9": string.digits}
     symbols = "".join(symbol * len(members) for symbol, members in classes.items())
@@ -168,7 +168,7 @@ def plate_validity(registry: DataFrame, reads: DataFrame) -> DataFrame:
             "clue",
             "valid",
             "invalid",
-            f"explode(array_remove(sequence(0, {_FOLDS - 1}), fold)) AS fold"
+            f"explode(array_remove(sequence(0, {_FOLDS - 1}), fold)) AS fold",
         )
         .groupBy("clue", "fold")
         .agg(F.sum("valid").alias("valid"), F.sum("invalid").alias("invalid"))
@@ -214,7 +214,7 @@ def profile_clusters(laps: DataFrame, roads: DataFrame, clusters: int = 3) -> Da
     assigned = _k_means(profiles, clusters)
     centres = assigned.groupBy("prediction").agg(
         F.min("segment").alias("first_segment"),
-        F.struct(*(F.avg(p).alias(p) for p in DAY_PARTS)).alias("centre")
+        F.struct(*(F.avg(p).alias(p) for p in DAY_PARTS)).alias("centre"),
     )
     # There are only `clusters` centres to put in order.
     numbered = (

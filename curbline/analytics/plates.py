@@ -119,17 +119,18 @@ def frequent_plates(reads: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def misread_pairs(reads: DataFrame, radius_m: float = 5) -> DataFrame:
     """Plate texts one character apart that were read within `radius_m` on the same day."""
-    spots = checkpoint(
-        located_on_plane(
-            reads.where(has_plate())
-            .select("date_lecture", "plaque", "longitude", "latitude")
-            .distinct()
-        )
-        .select(F.struct("date_lecture", "plaque").alias("group"), "x", "y")
-    ).frame
-    conflicts = groups_in_reach(spots, _look_alikes(spots, radius_m), radius_m)
+    sighted = reads.where(has_plate()).select("date_lecture", "plaque", "longitude", "latitude")
+    placed = located_on_plane(sighted.distinct())
+    # A read near an area's far border also counts in the next, so close reads always share one.
+    for axis in "xy":
+        first, last = (F.floor((F.col(axis) + shift) / _AREA_M) for shift in (0, radius_m + 0.001))
+        placed = placed.withColumn(f"area_{axis}", F.explode(F.sequence(first, last)))
+    group = F.struct("date_lecture", "area_x", "area_y", "plaque").alias("group")
+    spots = checkpoint(placed.select(group, "x", "y")).frame
+    conflicts = groups_in_reach(spots, _look_alikes(spots.select("group").distinct()), radius_m)
     return conflicts.groupBy(F.expr("a.plaque AS plate_a"), F.expr("b.plaque AS plate_b")).agg(
-        F.count("*").alias("day_count"), F.min("a.date_lecture").alias("first_date")
+        F.count_distinct("a.date_lecture").alias("day_count"),
+        F.min("a.date_lecture").alias("first_date"),
     )
 
 
@@ -151,22 +152,17 @@ def variant_groups(reads: DataFrame, radius_m: float = 5) -> DataFrame:
     )
 
 
-def _look_alikes(spots: DataFrame, radius_m: float) -> DataFrame:
+def _look_alikes(groups: DataFrame) -> DataFrame:
     """Pairs (`a`, `b`) of a day's plates in one area that are exactly one edit apart.
 
     Two such texts become equal by deleting at most one character from each. Joining on those
     shortened forms pairs a plate only with its near neighbours in spelling, however many other
     plates were read at the same place.
     """
-    areas = spots
-    for axis in "xy":
-        first, last = (F.floor((F.col(axis) + shift) / _AREA_M) for shift in (0, radius_m + 0.001))
-        areas = areas.withColumn(axis, F.explode(F.sequence(first, last)))
-    shortened = "concat(left(`group`.plaque, cut), substring(`group`.plaque, cut + 2))"
-    forms = (
-        checkpoint(areas.distinct())
-        .frame.selectExpr("*", "explode(sequence(0, length(`group`.plaque))) AS cut")
-        .selectExpr(f"xxhash64(`group`.date_lecture, x, y, {shortened}) AS form", "`group`")
+    shortened = "concat(left(g.plaque, cut), substring(g.plaque, cut + 2))"
+    listed = checkpoint(groups.toDF("g")).frame
+    forms = listed.selectExpr("g", "explode(sequence(0, length(g.plaque))) AS cut").selectExpr(
+        f"xxhash64(g.date_lecture, g.area_x, g.area_y, {shortened}) AS form", "g"
     )
     # Most forms occur once. Counting the bare hashes first keeps those out of the join.
     repeated = forms.groupBy("form").count().where("count > 1").select("form")

@@ -7,13 +7,10 @@ from curbline.functions import clock
 from curbline.functions.fields import evaluate_once, has_plate, is_single_vehicle, vehicle_id
 from curbline.functions.points import distance, has_fix, is_located
 from curbline.functions.projection import located_on_plane
-from curbline.operators.joins import lookup
-from curbline.operators.proximity import nearby_pairs
-from curbline.operators.road_match import ON_ROAD_M, SEARCH_RADIUS_M, TIE_M, reads_on_roads
+from curbline.operators.road_match import ON_ROAD_M, SEARCH_RADIUS_M, reads_on_roads
 from curbline.operators.timeline import Timeline, following, previous
 from curbline.schemas import READ_ORDER
 from curbline.scratch import checkpoint
-from curbline.sources.feeds import PATROL, SCAN
 
 
 def high_water_marks(reads: DataFrame) -> DataFrame:
@@ -123,7 +120,7 @@ def fill_lost_fixes(reads: DataFrame, longest_gap_seconds: int = 120) -> DataFra
         estimate[axis] = start + (end - start) * share
     return flanked.frame.where(~has_fix()).select(
         "sk_f_lect",
-        *(F.when(gap <= longest_gap_seconds, value).alias(n) for n, value in estimate.items())
+        *(F.when(gap <= longest_gap_seconds, value).alias(n) for n, value in estimate.items()),
     )
 
 
@@ -133,7 +130,7 @@ def stray_matches(reads: DataFrame, roads: DataFrame, within_seconds: int = 30)
     timeline = Timeline.of(
         checkpoint(matched.select("sk_d_vehicule", *READ_ORDER, "segment")),
         ["sk_d_vehicule"],
-        READ_ORDER
+        READ_ORDER,
     )
     here = F.struct("horodatage_lecture", "segment")
     strays = timeline.scan(before=previous(here), after=following(here)).frame
@@ -180,68 +177,3 @@ def inspection_sample(reads: DataFrame, size: int = 20, seed: int = 0) -> DataFr
     return drawn.join(sizes, stratum).select(
         *stratum, "draw_no", "stratum_reads", "sk_f_lect", "latitude", "longitude"
     )
-
-
-def vendor_agreement(reads: DataFrame, radius_m: float = 8, within_seconds: int = 900) -> DataFrame:
-    """Pair each located second-vendor read with the closest first-vendor read around that time.
-
-    Reads at one spot, meaning the same place and time, are paired once and weighed by their number.
-    """
-    window = within_seconds * clock.MICROS_PER_SECOND
-    spot = ["x", "y", "time"]
-    located = checkpoint(
-        located_on_plane(reads).selectExpr(
-            "sk_f_lect", "techno", "plaque", "x", "y", "unix_micros(horodatage_lecture) AS time"
-        )
-    ).frame
-    patrol, scan = (located.where(F.col("techno") == vendor.name) for vendor in (PATROL, SCAN))
-
-    def near(patrol_spots: DataFrame, scan_spots: DataFrame, *equal: str) -> DataFrame:
-        def slot(time: Column) -> Column:
-            return F.floor(time / (2 * window))
-
-        time = F.col("time")
-        pairs = nearby_pairs(
-            patrol_spots.withColumn("slot", slot(time)),
-            scan_spots.withColumn(
-                "slot", F.explode(F.sequence(slot(time - window), slot(time + window)))
-            ),
-            radius_m,
-            on=["slot", *equal],
-        )
-        return pairs.where(F.abs(time - F.col("centre.time")) <= window)
-
-    patrol_spots = patrol.groupBy(*spot).agg(
-        F.count("*").alias("reads"), F.min(F.struct("sk_f_lect", "plaque")).alias("first_read")
-    )
-    pairs = near(patrol_spots, scan.select(*spot).distinct())
-    reach = pairs.groupBy("centre").agg(
-        F.sum("reads").alias("candidates"), F.min("distance_m").alias("least_m")
-    )
-    partners = (
-        lookup(pairs, reach, ["centre"])
-        .where(F.col("distance_m") <= F.col("least_m") + TIE_M)
-        .groupBy("centre", "candidates")
-        .agg(F.min("first_read").alias("partner"))
-        .select("centre.*", "candidates", "partner")
-    )
-    with_plates = (
-        side.where(has_plate()).select(*spot, "plaque").distinct() for side in (patrol, scan)
-    )
-    confirmed = (
-        near(*with_plates, "plaque")
-        .selectExpr("centre.*", "plaque", "true AS confirmed")
-        .distinct()
-    )
-
-    paired = lookup(lookup(scan, partners, spot, "left"), confirmed, [*spot, "plaque"], "left")
-    has_partner = F.col("partner").isNotNull()
-    return paired.select(
-        "sk_f_lect",
-        F.zeroifnull("candidates").alias("candidates"),
-        F.col("partner.sk_f_lect").alias("partner_key"),
-        F.when(
-            has_partner, has_plate() & (F.col("partner.plaque") == F.col("plaque"))
-        ).alias("same_plate"),
-        F.when(has_partner, F.col("confirmed").isNotNull()).alias("any_same_plate"),
-    )

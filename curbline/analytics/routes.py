@@ -58,7 +58,7 @@ def match_traces(reads: DataFrame, roads: DataFrame) -> DataFrame:
             "position",
             "earlier.segment AS before",
             "road.segment AS state",
-            f"road.cost + {change} AS cost"
+            f"road.cost + {change} AS cost",
         )
     )
     chosen = cheapest_moves(moves, traces.totals["longest"]).selectExpr(
@@ -116,7 +116,7 @@ def driven_routes(reads: DataFrame, roads: DataFrame) -> DataFrame:
         "direction",
         "length_m",
         "read_count",
-        "first_time"
+        "first_time",
     )
 
 
@@ -185,7 +185,7 @@ def _direction_options(visits: DataFrame, links: Measured) -> DataFrame:
         "segment AS segment_before",
         "bigint(direction) AS before",
         "destination AS origin",
-        "end AS start"
+        "end AS start",
     )
     options = lookup(
         lookup(visits, links.narrow(entering), ["segment"]),

@@ -16,6 +16,7 @@ from curbline.operators.proximity import groups_in_reach, nearby_pairs
 from curbline.scratch import checkpoint
 
 _CELLS_PER_COLUMN = 2**32
+_SPOT = ("cell", "x", "y", "least_key")
 
 
 def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: int) -> DataFrame:
@@ -28,32 +29,18 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
     side = radius_m / math.sqrt(2) * 0.999
     cell = F.floor(F.col("x") / side) * _CELLS_PER_COLUMN + F.floor(F.col("y") / side)
     located = checkpoint(points.select(key, "x", "y", cell.alias("cell"))).frame
-    spots = located.groupBy("cell", "x", "y").agg(
-        F.count("*").alias("weight"), F.min(key).alias("least_key")
-    )
-    full_cells = located.groupBy("cell").agg((F.count("*") >= min_points).alias("full"))
-    spots = checkpoint(lookup(spots, full_cells, ["cell"])).frame
-
-    sparse = spots.where("NOT full").select("cell", "x", "y", "least_key")
-    neighbours = nearby_pairs(spots, sparse, radius_m)
-    crowded = (
-        neighbours.groupBy("centre")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= min_points)
-    )
-    core = checkpoint(
-        spots.where("full").select(*sparse.columns).union(crowded.select("centre.*"))
-    ).frame
+    spots = _spots(located, key, min_points)
+    neighbours = nearby_pairs(spots, spots.where("NOT in_full_cell").select(*_SPOT), radius_m)
+    core = _core_spots(spots, neighbours, min_points)
 
-    core_spots = checkpoint(
-        lookup(core, _cell_clusters(core, radius_m), ["cell"]).select("x", "y", "cluster")
-    )
-    reached = (
-        lookup(neighbours, core_spots, ["x", "y"])
+    clustered = lookup(core, _cell_clusters(core, radius_m), ["cell"])
+    core_labels = checkpoint(clustered.select("x", "y", "cluster"))
+    border_labels = (
+        lookup(neighbours, core_labels, ["x", "y"])
         .groupBy("centre.x", "centre.y")
         .agg(F.min("cluster").alias("nearby_cluster"))
     )
-    labels = core_spots.frame.join(reached, ["x", "y"], "full")
+    labels = core_labels.frame.join(border_labels, ["x", "y"], "full")
     kind = (
         F.when(F.col("cluster").isNotNull(), "core")
         .when(F.col("nearby_cluster").isNotNull(), "border")
@@ -64,6 +51,26 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_points: i
     )
 
 
+def _spots(located: DataFrame, key: str, min_points: int) -> DataFrame:
+    """The distinct positions, each weighed by its points, and whether it is `in_full_cell`."""
+    count = F.count("*")
+    spots = located.groupBy("cell", "x", "y").agg(
+        count.alias("weight"), F.min(key).alias("least_key")
+    )
+    cells = located.groupBy("cell").agg((count >= min_points).alias("in_full_cell"))
+    return checkpoint(lookup(spots, cells, ["cell"])).frame
+
+
+def _core_spots(spots: DataFrame, neighbours: DataFrame, min_points: int) -> DataFrame:
+    crowded = (
+        neighbours.groupBy("centre")
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") >= min_points)
+        .select("centre.*")
+    )
+    return checkpoint(spots.where("in_full_cell").select(*_SPOT).union(crowded)).frame
+
+
 def _cell_clusters(core: DataFrame, radius_m: float) -> DataFrame:
     """The `cluster` of every `cell` that has core points."""
     cells = core.groupBy("cell").agg(F.min("least_key").alias("least_key"))

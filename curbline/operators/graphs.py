@@ -65,32 +65,16 @@ def distances_from(sources: DataFrame, links: DataFrame) -> DataFrame:
 
     `links` are directed, with `origin`, `destination` and a non-negative `length`.
     """
-    schema = f"node {dict(links.dtypes)['origin']}, distance double, found_in int"
-    blocked = _in_blocks(
-        checkpoint(links.select("origin", "destination", "length")), "origin", "destination"
-    )
-    blocks = checkpoint(blocked.withColumn("block", F.spark_partition_id())).frame
+    measured = checkpoint(links.select("origin", "destination", "length"))
+    ranged = _in_blocks(measured, "origin", "destination")
+    blocks = checkpoint(ranged.withColumn("block", F.spark_partition_id())).frame
     homes = blocks.select(F.col("origin").alias("node"), "block").distinct()
 
-    best = spill(sources.distinct().selectExpr("node", "0D AS distance", "-1 AS found_in")).frame
-    while True:
-        # A block has already followed up the distances that it found itself.
-        seeds = checkpoint(best.join(homes, "node").where("block != found_in"))
-        if not seeds.rows:
-            return best.drop("found_in")
-        starts = seeds.frame.selectExpr("block AS seeded_block", "node", "distance")
-        active = lookup(
-            blocks, seeds.narrow(seeds.frame.select("block").distinct()), ["block"], "left_semi"
-        )
-        reached = active.groupBy("block").cogroup(starts.groupBy("seeded_block"))
-        candidates = reached.applyInArrow(_settle_block, schema).unionByName(
-            best.withColumn("found_in", F.lit(None).cast("int"))
-        )
-        # Null sorts first, so a distance only counts as newly found if it is strictly shorter.
-        least = candidates.groupBy("node").agg(
-            F.min(F.struct("distance", "found_in")).alias("least")
-        )
-        best = spill(least.select("node", "least.*")).frame
+    best = sources.distinct().selectExpr("node", "0D AS distance", "-1 AS found_in")
+    # A block has already followed up the distances that it found itself.
+    while (seeds := checkpoint(best.join(homes, "node").where("block != found_in"))).rows:
+        best = spill(_improved(best, blocks, seeds)).frame
+    return best.drop("found_in")
 
 
 def shortest_routes(trips: DataFrame, links: DataFrame, longest_m: float) -> DataFrame:
@@ -102,9 +86,9 @@ def shortest_routes(trips: DataFrame, links: DataFrame, longest_m: float) -> Dat
     each link driven.
     """
     tile = [F.floor(F.col(f"start.{axis}") / longest_m) for axis in "xy"]
-    around = links.withColumn("tile_x", F.explode(F.sequence(tile[0] - 1, tile[0] + 1))).withColumn(
-        "tile_y", F.explode(F.sequence(tile[1] - 1, tile[1] + 1))
-    )
+    around = links
+    for name, index in zip(("tile_x", "tile_y"), tile, strict=True):
+        around = around.withColumn(name, F.explode(F.sequence(index - 1, index + 1)))
     tiled_links = around.select(
         "tile_x",
         "tile_y",
@@ -122,6 +106,22 @@ def shortest_routes(trips: DataFrame, links: DataFrame, longest_m: float) -> Dat
     return tiles.applyInArrow(_route_tile, schema)
 
 
+def _improved(best: DataFrame, blocks: DataFrame, seeds: Measured) -> DataFrame:
+    """The `best` distances after each seeded block has searched on from its seeds.
+
+    `found_in` names the block that shortened a distance, and is null where none did.
+    """
+    seeded = seeds.narrow(seeds.frame.select("block").distinct())
+    links = lookup(blocks, seeded, ["block"], "left_semi").groupBy("block")
+    starts = seeds.frame.selectExpr("block AS seeded_block", "node", "distance")
+    schema = best.schema.toNullable()
+    reached = links.cogroup(starts.groupBy("seeded_block")).applyInArrow(_settle_block, schema)
+    known = best.withColumn("found_in", F.lit(None).cast("int"))
+    # Null sorts first, so a distance only counts as newly found if it is strictly shorter.
+    least = F.min(F.struct("distance", "found_in")).alias("least")
+    return reached.unionByName(known).groupBy("node").agg(least).select("node", "least.*")
+
+
 def _both_ways(links: DataFrame) -> Measured:
     return checkpoint(links.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct())
 
@@ -166,7 +166,7 @@ def _exits(links: pa.Table) -> dict[Hashable, list[tuple[float, Hashable, int]]]
 
 def _nearest_first(
     exits: dict[Hashable, list[tuple[float, Hashable, int]]],
-    starts: Iterable[tuple[float, Hashable]]
+    starts: Iterable[tuple[float, Hashable]],
 ) -> Iterator[tuple[float, Hashable, int]]:
     """Dijkstra's search: each node's distance, the node and the row of its last link (or -1)."""
     queue = sorted((distance, node, -1) for distance, node in starts)

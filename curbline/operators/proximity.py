@@ -10,8 +10,9 @@ from curbline.functions.points import distance
 from curbline.operators.joins import join_many, lookup
 from curbline.scratch import Measured, checkpoint, spill
 
-# A part with at most this many points is compared with its partner point by point.
+# Two parts are compared point by point only if one has few points and the other not many.
 _FEW_POINTS = 32
+_MANY_POINTS = 10_000
 
 
 def nearby_pairs(
@@ -47,7 +48,7 @@ def groups_in_reach(points: DataFrame, pairs: DataFrame, radius_m: float) -> Dat
         "a",
         "b",
         "struct(a AS `group`, '' AS quarter) AS part_a",
-        "struct(b AS `group`, '' AS quarter) AS part_b"
+        "struct(b AS `group`, '' AS quarter) AS part_b",
     )
     answers = []
     while True:
@@ -68,18 +69,17 @@ def _assess(parts: DataFrame, questions: DataFrame, radius_m: float) -> Measured
                 min(x) AS west, max(x) AS east, min(y) AS south, max(y) AS north) AS box"""
         )
     )
-    boxed = questions.join(boxes.toDF("part_a", "box_a"), "part_a").join(
-        boxes.toDF("part_b", "box_b"), "part_b"
-    )
+    boxed = questions
+    for side in "ab":
+        boxed = boxed.join(boxes.toDF(f"part_{side}", f"box_{side}"), f"part_{side}")
     gap = F.expr(
         """hypot(greatest(box_a.west - box_b.east, box_b.west - box_a.east, 0D),
             greatest(box_a.south - box_b.north, box_b.south - box_a.north, 0D))"""
     )
     sure = distance(F.col("box_a.example"), F.col("box_b.example")) <= radius_m
-    both_large = F.least("box_a.points", "box_b.points") > _FEW_POINTS
-    marked = boxed.where(gap <= radius_m + 0.001).withColumns(
-        {"sure": sure, "open": ~sure & both_large}
-    )
+    sizes = ("box_a.points", "box_b.points")
+    large = (F.least(*sizes) > _FEW_POINTS) | (F.greatest(*sizes) > _MANY_POINTS)
+    marked = boxed.where(gap <= radius_m + 0.001).withColumns({"sure": sure, "open": ~sure & large})
     return checkpoint(marked, open=F.count_if("open"))
 
 

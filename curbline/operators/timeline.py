@@ -12,14 +12,16 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbline import tuning
+from curbline.operators.joins import broadcast_if_small
 from curbline.scratch import Measured, checkpoint
 
 _SLICE = "_slice"
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 
 
@@ -99,32 +101,26 @@ class Timeline:
 
         The rows are read several times, so pass a checkpoint if they are costly to compute.
         """
-        frame, count = (
-            (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, rows.count())
-        )
-        spark = frame.sparkSession
-        slices = min(math.ceil(count / tuning.task_rows(spark)), tuning.most_splits(spark))
-        if slices <= 1:
-            return cls(frame, tuple(by), tuple(order), None)
+        frame = rows.frame if isinstance(rows, Measured) else rows
+        count = rows.rows if isinstance(rows, Measured) else rows.count()
+        whole = cls(frame, tuple(by), tuple(order), straddles_cut=None)
+        if count <= tuning.task_rows(frame.sparkSession):
+            return whole
 
         sort_key = _sort_key(frame, [*by, *order])
         group_hash = f"xxhash64({', '.join(by) or 0})"
-        sample = (
-            frame.sample(min(1.0, _SAMPLES_PER_SLICE * slices / count), seed=0)
-            .select(sort_key.alias("key"), F.expr(group_hash).alias("hash"))
-            .agg(F.sort_array(F.collect_list(F.struct("key", "hash"))).alias("sorted"))
-            .selectExpr(f"inline(filter(sorted, (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0))")
-        )
-        cuts = sample.select(F.to_json("key"), "hash").collect()
+        keyed = frame.select(sort_key.alias("key"), F.expr(group_hash).alias("hash"))
+        cuts = _sample_cuts(keyed, count)
         if not cuts:
-            return cls(frame, tuple(by), tuple(order), None)
+            return whole
         keys, hashes = zip(*cuts, strict=True)
-        bounds = F.from_json(
-            F.lit(f"[{','.join(keys)}]"), T.ArrayType(sample.schema["key"].dataType)
+        key_type = keyed.schema["key"].dataType
+        bounds = F.from_json(F.lit(f"[{','.join(keys)}]"), T.ArrayType(key_type))
+        return replace(
+            whole,
+            sliced=frame.withColumn(_SLICE, _count_not_above(bounds, len(keys), sort_key)),
+            straddles_cut=F.expr(f"{group_hash} IN ({', '.join(f'{h}L' for h in set(hashes))})"),
         )
-        sliced = frame.withColumn(_SLICE, _count_not_above(bounds, len(keys), sort_key))
-        straddles = F.expr(f"{group_hash} IN ({', '.join(f'{h}L' for h in set(hashes))})")
-        return cls(sliced, tuple(by), tuple(order), straddles)
 
     @property
     def frame(self) -> DataFrame:
@@ -141,7 +137,7 @@ class Timeline:
             return replace(self, sliced=self.sliced.withColumns(columns))
 
         pieces = [*self.by, _SLICE]
-        carried = F.broadcast(checkpoint(self._carried(scans)).frame)
+        carried = broadcast_if_small(checkpoint(self._carried(scans)))
         within = {f"_within_{n}": self._fold(scan, pieces) for n, scan in scans.items()}
         merged = {
             n: scan.merge(F.col(f"_within_{n}"), F.col(f"_carried_{n}"))
@@ -202,6 +198,21 @@ def _sort_key(frame: DataFrame, columns: Sequence[str]) -> Column:
     return F.struct(*(encoders.get(types[name], F.col)(name).alias(name) for name in columns))
 
 
+def _sample_cuts(keyed: DataFrame, count: int) -> list[Row]:
+    """Evenly spaced sort keys, as JSON, each with the hash of its group. One per slice."""
+    spark = keyed.sparkSession
+    # Slices go to tasks by hash, so it takes several to a task for the tasks to come out even.
+    wanted = math.ceil(_SLICES_PER_TASK * count / tuning.task_rows(spark))
+    slices = min(wanted, tuning.most_splits(spark))
+    return (
+        keyed.sample(min(1.0, _SAMPLES_PER_SLICE * slices / count), seed=0)
+        .agg(F.sort_array(F.collect_list(F.struct("key", "hash"))).alias("sorted"))
+        .selectExpr(f"inline(filter(sorted, (_, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0))")
+        .select(F.to_json("key"), "hash")
+        .collect()
+    )
+
+
 def _count_not_above(bounds: Column, size: int, key: Column) -> Column:
     """Binary search: how many of the sorted `bounds` are at most `key`."""
     strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))

@@ -25,7 +25,7 @@ _POSITION = ("longitude", "latitude", "geom_point")
 
 @dataclass(frozen=True)
 class SideSwap:
-    """A vehicle that recorded left and right the wrong way round, strictly within a period."""
+    """A vehicle that recorded left as right and right as left, strictly within a period."""
 
     vehicle: str
     period: Period
@@ -116,9 +116,8 @@ def apply_position_fixes(warehouse: Warehouse, fixes: DataFrame) -> DataFrame:
     applied = checkpoint(keys.join(broadcast_if_small(latest), "sk_f_lect"))
 
     unknown = lookup(parsed.where(sound), applied, ["sk_f_lect"], "left_anti", spread_by=["fix_id"])
-    rejected = parsed.where(~sound).withColumn("problem", F.lit("unsound point")).unionByName(
-        unknown.withColumn("problem", F.lit("unknown read"))
-    )
+    unsound = parsed.where(~sound).withColumn("problem", F.lit("unsound point"))
+    rejected = unsound.unionByName(unknown.withColumn("problem", F.lit("unknown read")))
     report = rejected.select(*fixes.columns, "problem").distinct()
     changes = applied.frame.withColumn("geom_point", read_point())
     pending, _ = together(

@@ -10,8 +10,10 @@ from curbline.operators.roads import road_layout
 from curbline.scratch import checkpoint
 from curbline.sources.geojson import road_features
 from curbline.sources.open_data import NO_RECORD, response_records
+from curbline.sources.tables import conform
 from curbline.warehouse import Warehouse
 
+# What two versions of a road must agree in to count as unchanged.
 ROAD_COLUMNS = ("nom_voie", "classe", "sens_cir", "arrondissement", "nb_places", "vertices")
 
 
@@ -50,16 +52,22 @@ def merged_edition(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
     `outcome` is `inserted`, `updated` or `unchanged` for incoming roads, and `kept` for the rest.
     """
-    old = current.select("segment", F.struct(*ROAD_COLUMNS).alias("old"))
-    new = incoming.select("segment", F.struct(*ROAD_COLUMNS).alias("new"))
+    details = [name for name in current.columns if name != "segment"]
+
+    def packed(roads: DataFrame, name: str) -> DataFrame:
+        return roads.select(
+            "segment", F.struct(*details).alias(name), F.struct(*ROAD_COLUMNS).alias(f"{name}_core")
+        )
+
     outcome = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "kept")
-        .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
+        .when(F.col("old_core").eqNullSafe(F.col("new_core")), "unchanged")
         .otherwise("updated")
     )
     return (
-        old.join(new, "segment", "full")
+        packed(current, "old")
+        .join(packed(conform(incoming, current.schema.toNullable()), "new"), "segment", "full")
         .select("segment", outcome.alias("outcome"), F.coalesce("new", "old").alias("road"))
         .select("segment", "road.*", "outcome")
     )

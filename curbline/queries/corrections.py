@@ -72,7 +72,7 @@ def reload_then_correct(spark: SparkSession, data_dir: str) -> DataFrame:
         "sk_d_vehicule",
         "horodatage_lecture",
         "mirrored_by IS NOT NULL AS corrected",
-        *_POSITION
+        *_POSITION,
     )
 
 

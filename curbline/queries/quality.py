@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.analytics import patrols, plates, quality
+from curbline.analytics import patrols, plates, quality, vendors
 from curbline.queries.workspace import Workspace
 
 
@@ -50,7 +50,7 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_vendor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each second-vendor read with the closest first-vendor read around the same time."""
-    return quality.vendor_agreement(Workspace(spark, data_dir).spread_reads)
+    return vendors.agreement(Workspace(spark, data_dir).spread_reads)
 
 
 def swapped_side_detection(spark: SparkSession, data_dir: str) -> DataFrame:

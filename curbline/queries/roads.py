@@ -77,7 +77,7 @@ def reproject_reads(spark: SparkSession, data_dir: str) -> DataFrame:
         "x AS easting",
         "y AS northing",
         "longitude AS longitude_back",
-        "latitude AS latitude_back"
+        "latitude AS latitude_back",
     )
 
 

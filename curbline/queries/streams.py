@@ -81,7 +81,7 @@ def stream_vendor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(
     space: Workspace,
     start: Callable[..., StreamingQuery],
-    feeds: tuple[str, ...] = ("patrol_feed",)
+    feeds: tuple[str, ...] = ("patrol_feed",),
 ) -> None:
     """Deliver each feed to a landing folder wave by wave, and let the job catch up each time."""
     deliveries = (

@@ -107,9 +107,7 @@ def pseudonymous_study_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's reads without plate text, as written to one folder per project."""
     space = Workspace(spark, data_dir)
     rows = studies.pseudonymous_reads(space.reads, space.requests, space.registry)
-    rows.hint("rebalance", "id_projet").write.partitionBy("id_projet").parquet(
-        space.folder("projects")
-    )
+    rows.write.partitionBy("id_projet").parquet(space.folder("projects"))
     return spark.read.schema(rows.schema).parquet(space.folder("projects")).select(*rows.columns)
 
 

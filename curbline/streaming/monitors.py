@@ -1,8 +1,11 @@
 """Streams that keep summary tables of the live feeds. Each takes raw feed records."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,12 +15,12 @@ from curbline.functions.points import has_fix
 from curbline.functions.projection import located_on_plane
 from curbline.operators.joins import join_many
 from curbline.operators.laps import LAP_GAP_SECONDS, PASS
-from curbline.operators.road_match import ON_ROAD_M, RoadIndex
+from curbline.operators.road_match import RoadIndex
 from curbline.operators.sessions import bursts, join_spans
 from curbline.schemas import FILE_ORDER
 from curbline.scratch import checkpoint
 from curbline.sources import feeds
-from curbline.sources.tables import Layout, Table
+from curbline.sources.tables import Layout, Pending, Table
 from curbline.streaming.runner import MicroBatch, start
 from curbline.warehouse import Warehouse
 
@@ -68,98 +71,21 @@ def keep_distinct_reads(
     warehouse: Warehouse, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Write each read to `distinct_reads` once, however often and however late it is sent."""
-    columns = live_table(warehouse, "distinct_reads").read().columns
-
-    def insert(batch: MicroBatch) -> None:
-        table = live_table(warehouse, "distinct_reads")
-        if batch.is_in(table):
-            return
-        offered, periods = table.locate(batch.rows.distinct())
-        batch.commit(
-            table.stage_append(offered.frame.join(table.read(periods), columns, "left_anti"))
-        )
-
-    return start(
-        warehouse, "distinct_reads", feeds.patrol_reads(records).select(*columns), insert, every
-    )
+    return _maintain(warehouse, "distinct_reads", records, _stage_unseen, every)
 
 
 def keep_hourly_activity(
     warehouse: Warehouse, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `hourly_activity`: each vehicle's reads and faults over a sliding hour."""
-    key = ["sk_d_vehicule", "window_start"]
-    counts = {
-        "read_count": F.count("*"),
-        "infractions": F.count_if(is_infraction()),
-        "no_fix": F.count_if(~has_fix()),
-        "no_plate": F.count_if(~has_plate()),
-    }
-
-    def add(batch: MicroBatch) -> None:
-        table = live_table(warehouse, "hourly_activity")
-        if batch.is_in(table):
-            return
-        increments, periods = table.locate(
-            batch.rows.groupBy(
-                "sk_d_vehicule", F.window("horodatage_lecture", "1 hour", "15 minutes")
-            )
-            .agg(*(count.alias(name) for name, count in counts.items()))
-            .selectExpr("sk_d_vehicule", "window.start AS window_start", *counts)
-        )
-        both = table.read(periods).unionByName(increments.frame)
-        totals = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
-        batch.commit(table.stage_overwrite(totals, periods))
-
-    return start(warehouse, "hourly_activity", feeds.patrol_reads(records), add, every)
+    return _maintain(warehouse, "hourly_activity", records, _stage_activity, every)
 
 
 def keep_laps(
-    warehouse: Warehouse, records: DataFrame, roads: DataFrame | RoadIndex, every: str | None = None
+    warehouse: Warehouse, records: DataFrame, roads: RoadIndex, every: str | None = None
 ) -> StreamingQuery:
     """Keep `live_laps` up to date. A late read may extend a stored lap or join two into one."""
-    index = roads if isinstance(roads, RoadIndex) else RoadIndex.build(roads, ON_ROAD_M)
-    gap = timedelta(seconds=LAP_GAP_SECONDS)
-
-    def merge(batch: MicroBatch) -> None:
-        table = live_table(warehouse, "live_laps")
-        if batch.is_in(table):
-            return
-        spans = bursts(
-            index.nearest(located_on_plane(batch.rows), FILE_ORDER),
-            PASS,
-            "horodatage_lecture",
-            LAP_GAP_SECONDS,
-            F.count("*").alias("read_count"),
-            F.count_if(is_infraction()).alias("infractions"),
-        ).withColumnRenamed("start_time", "horodatage_tour")
-        fresh = checkpoint(
-            spans,
-            first=F.min(F.unix_micros("horodatage_tour")),
-            last=F.max(F.unix_micros("end_time")),
-        )
-        if not fresh.rows:
-            return
-        first, last = (clock.moment_of(fresh.totals[bound]) for bound in ("first", "last"))
-        in_reach = table.read().where(
-            (F.col("end_time") >= first - gap) & (F.col("horodatage_tour") <= last + gap)
-        )
-        periods = table.periods_of(in_reach.unionByName(fresh.frame))
-        pieces = (
-            table.read(periods)
-            .unionByName(fresh.frame)
-            .withColumnRenamed("horodatage_tour", "start_time")
-        )
-        laps = join_spans(pieces, PASS, LAP_GAP_SECONDS).agg(
-            F.max("end_time").alias("end_time"),
-            F.sum("read_count").alias("read_count"),
-            F.sum("infractions").alias("infractions"),
-        )
-        batch.commit(
-            table.stage_overwrite(laps.withColumnRenamed("start_time", "horodatage_tour"), periods)
-        )
-
-    return start(warehouse, "live_laps", feeds.patrol_reads(records), merge, every)
+    return _maintain(warehouse, "live_laps", records, partial(_stage_laps, roads), every)
 
 
 def keep_vehicle_status(
@@ -169,104 +95,158 @@ def keep_vehicle_status(
 
     The state is one row per vehicle, so here Spark's own streaming aggregation holds it.
     """
-    fix = F.struct(
-        F.col("horodatage_lecture").alias("fix_time"), *FILE_ORDER, "latitude", "longitude"
-    )
+    time = F.col("horodatage_lecture")
+    fix = F.struct(time.alias("fix_time"), *FILE_ORDER, "latitude", "longitude")
     status = (
         feeds.patrol_reads(records)
         .groupBy("sk_d_vehicule")
         .agg(
             F.count("*").alias("read_count"),
-            F.max("horodatage_lecture").alias("last_time"),
+            F.max(time).alias("last_time"),
             F.max(F.when(has_fix(), fix)).alias("fix"),
         )
-        .select(
-            "sk_d_vehicule",
-            "read_count",
-            "last_time",
-            "fix.fix_time",
-            "fix.latitude",
-            "fix.longitude",
-        )
+        .select("sk_d_vehicule", "read_count", "last_time", "fix.*")
+        .drop(*FILE_ORDER)
     )
 
     def upsert(batch: MicroBatch) -> None:
         # A replayed batch has the same totals, and must be computed for Spark to rebuild its state.
-        table, changed = live_table(warehouse, "vehicle_status"), checkpoint(batch.rows).frame
-        table.overwrite(
-            table.read().join(changed, "sk_d_vehicule", "left_anti").unionByName(changed)
-        )
+        changed = checkpoint(batch.rows).frame
+        table = live_table(warehouse, "vehicle_status")
+        others = table.read().join(changed, "sk_d_vehicule", "left_anti")
+        table.overwrite(others.unionByName(changed))
 
     return start(warehouse, "vehicle_status", status, upsert, every, output_mode="update")
 
 
 def keep_vendor_pairs(
-    warehouse: Warehouse,
-    patrol_records: DataFrame,
-    scan_records: DataFrame,
-    every: str | None = None
+    warehouse: Warehouse, patrol: DataFrame, scan: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Write to `vendor_pairs` each patrol and scan read of one plate at most 15 minutes apart.
 
     A pair is written by the batch that brings its second read; the first waits in `pairable_reads`.
     """
-    columns = live_table(warehouse, "pairable_reads").read().columns
-    reads = (
-        feeds.patrol_reads(patrol_records)
-        .select(*columns)
-        .union(feeds.scan_reads(scan_records).select(*columns))
-    )
-    reach = timedelta(seconds=PAIR_SECONDS)
+    columns = ["techno", *FILE_ORDER, "plaque", "horodatage_lecture"]
+    reads = feeds.patrol_reads(patrol).unionByName(feeds.scan_reads(scan), allowMissingColumns=True)
+    time, reach = F.col("horodatage_lecture"), timedelta(seconds=PAIR_SECONDS)
+    farthest = F.explode(F.array(time - reach, time + reach)).alias("horodatage_lecture")
 
     def pair(batch: MicroBatch) -> None:
-        waiting, pairs = live_table(warehouse, "pairable_reads"), live_table(
-            warehouse, "vendor_pairs"
-        )
+        waiting = live_table(warehouse, "pairable_reads")
         if batch.is_in(waiting):
             return
         fresh = checkpoint(batch.rows).frame
+        pairs = live_table(warehouse, "vendor_pairs")
         if not batch.is_in(pairs):
-            time = F.col("horodatage_lecture")
-            around = fresh.select(
-                F.explode(F.array(time - reach, time + reach)).alias("horodatage_lecture")
-            )
-            earlier = waiting.read(waiting.periods_of(around))
+            earlier = waiting.read(waiting.periods_of(fresh.select(farthest)))
             batch.commit(pairs.stage_append(_new_pairs(earlier, fresh)))
         batch.commit(waiting.stage_append(fresh))
 
-    return start(warehouse, "vendor_pairs", reads.where(has_plate()), pair, every)
+    return start(warehouse, "vendor_pairs", reads.where(has_plate()).select(*columns), pair, every)
+
+
+def _maintain(
+    warehouse: Warehouse,
+    name: str,
+    records: DataFrame,
+    stage: Callable[[Table, DataFrame], Pending],
+    every: str | None,
+) -> StreamingQuery:
+    """Commit what `stage` makes of each batch of patrol reads to the table `name`, once."""
+
+    def handle(batch: MicroBatch) -> None:
+        table = live_table(warehouse, name)
+        if not batch.is_in(table):
+            batch.commit(stage(table, batch.rows))
+
+    return start(warehouse, name, feeds.patrol_reads(records), handle, every)
+
+
+def _stage_unseen(table: Table, reads: DataFrame) -> Pending:
+    columns = table.layout.schema.names
+    offered, periods = table.locate(reads.select(*columns).distinct())
+    return table.stage_append(offered.frame.join(table.read(periods), columns, "left_anti"))
+
+
+def _stage_activity(table: Table, reads: DataFrame) -> Pending:
+    counts = {
+        "read_count": F.count("*"),
+        "infractions": F.count_if(is_infraction()),
+        "no_fix": F.count_if(~has_fix()),
+        "no_plate": F.count_if(~has_plate()),
+    }
+    increments, periods = table.locate(
+        reads.groupBy("sk_d_vehicule", F.window("horodatage_lecture", "1 hour", "15 minutes"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .selectExpr("sk_d_vehicule", "window.start AS window_start", *counts)
+    )
+    totals = (
+        table.read(periods)
+        .unionByName(increments.frame)
+        .groupBy("sk_d_vehicule", "window_start")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    return table.stage_overwrite(totals, periods)
+
+
+def _stage_laps(roads: RoadIndex, table: Table, reads: DataFrame) -> Pending:
+    """Merge a batch into the partitions that hold laps close enough in time to be extended."""
+    spans = bursts(
+        roads.nearest(located_on_plane(reads), FILE_ORDER),
+        PASS,
+        "horodatage_lecture",
+        LAP_GAP_SECONDS,
+        F.count("*").alias("read_count"),
+        F.count_if(is_infraction()).alias("infractions"),
+    )
+    gap = timedelta(seconds=LAP_GAP_SECONDS)
+    began, ended = F.col("horodatage_tour"), F.col("end_time")
+    fresh = checkpoint(
+        spans.withColumnRenamed("start_time", "horodatage_tour"),
+        first=F.unix_micros(F.min(began) - gap),
+        last=F.unix_micros(F.max(ended) + gap),
+    )
+    if not fresh.rows:
+        return table.unchanged()
+    first, last = (F.timestamp_micros(F.lit(fresh.totals[bound])) for bound in ("first", "last"))
+    in_reach = table.read().where((ended >= first) & (began <= last))
+    periods = table.periods_of(in_reach.unionByName(fresh.frame))
+    pieces = table.read(periods).unionByName(fresh.frame).withColumn("start_time", began)
+    laps = join_spans(pieces, PASS, LAP_GAP_SECONDS).agg(
+        F.min(began).alias("horodatage_tour"),
+        F.max(ended).alias("end_time"),
+        F.sum("read_count").alias("read_count"),
+        F.sum("infractions").alias("infractions"),
+    )
+    return table.stage_overwrite(laps, periods)
 
 
 def _new_pairs(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
     """The pairs that have at least one `fresh` read."""
-    is_patrol = f"techno = '{feeds.PATROL.name}'"
-    read = "struct(file_path AS file, line_no AS line, horodatage_lecture AS time)"
+    is_patrol = F.col("techno") == feeds.PATROL.name
+    read = F.expr("struct(file_path AS file, line_no AS line, horodatage_lecture AS time)")
 
-    def slot(shift: int) -> str:
-        return f"floor((unix_seconds(horodatage_lecture) + {shift}) / {2 * PAIR_SECONDS})"
+    def slot(shift: int) -> Column:
+        return F.floor((F.unix_seconds("horodatage_lecture") + shift) / (2 * PAIR_SECONDS))
 
     # Of two fresh reads only the patrol one is offered as a partner, so that they pair once.
-    partners = earlier.unionByName(fresh.where(is_patrol)).selectExpr(
-        "plaque", f"{slot(0)} AS slot", f"{is_patrol} AS partner_is_patrol", f"{read} AS partner"
+    partners = earlier.unionByName(fresh.where(is_patrol)).select(
+        "plaque", slot(0).alias("slot"), is_patrol.alias("partner_is_patrol"), read.alias("partner")
     )
-    seekers = fresh.selectExpr(
+    seekers = fresh.select(
         "plaque",
-        f"explode(array({slot(-PAIR_SECONDS)}, {slot(PAIR_SECONDS)})) AS slot",
-        f"NOT {is_patrol} AS partner_is_patrol",
-        f"{read} AS seeker",
+        F.explode(F.array(slot(-PAIR_SECONDS), slot(PAIR_SECONDS))).alias("slot"),
+        (~is_patrol).alias("partner_is_patrol"),
+        read.alias("seeker"),
     )
-    close = join_many(partners, seekers, ["plaque", "slot", "partner_is_patrol"]).where(
-        F.abs(clock.seconds_between("partner.time", "seeker.time")) <= PAIR_SECONDS
-    )
-    sides = {
-        "patrol": "if(partner_is_patrol, partner, seeker)",
-        "scan": "if(partner_is_patrol, seeker, partner)",
-    }
-    return close.selectExpr(
-        "plaque",
-        *(
-            f"{read}.{part} AS {side}_{part}"
-            for side, read in sides.items()
-            for part in ("file", "line", "time")
+    parts = product(("patrol", "scan"), ("file", "line", "time"))
+    return (
+        join_many(partners, seekers, ["plaque", "slot", "partner_is_patrol"])
+        .where(F.abs(clock.seconds_between("partner.time", "seeker.time")) <= PAIR_SECONDS)
+        .selectExpr(
+            "plaque",
+            "if(partner_is_patrol, partner, seeker) AS patrol",
+            "if(partner_is_patrol, seeker, partner) AS scan",
         )
+        .selectExpr("plaque", *(f"{side}.{part} AS {side}_{part}" for side, part in parts))
     )

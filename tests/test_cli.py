@@ -50,7 +50,7 @@ def test_a_deployment_from_first_load_to_correction(spark, tmp_path):
         "patrol/a.csv": csv_file(11, 12),
         "scan/a.csv": SCAN_FILE,
         "roads/town.geojson": json.dumps({"features": [feature(1, 5)]}, indent=2),
-        "roads/suburb.geojsonl": "\n".join(json.dumps(feature(n, 100 * n)) for n in (2, 3)),
+        "edition/suburb.geojsonl": "\n".join(json.dumps(feature(n, 100 * n)) for n in (2, 3)),
     }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -59,6 +59,7 @@ def test_a_deployment_from_first_load_to_correction(spark, tmp_path):
 
     main(["run", settings])
     main(["load-roads", settings, str(tmp_path / "roads")])
+    main(["load-roads", settings, str(tmp_path / "edition"), "--merge"])
     main(["correct", settings])
     main(["run", settings])
 

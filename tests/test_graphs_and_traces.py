@@ -32,7 +32,7 @@ def test_distances_equal_relaxing_every_link_until_nothing_changes(spark, any_ta
     ]
     found = distances_from(
         frame(spark, "node long", [(20,), (41,)]),
-        frame(spark, "origin long, destination long, length double", links)
+        frame(spark, "origin long, destination long, length double", links),
     )
     assert dict(rows(found)) == pytest.approx(brute_force.distances([20, 41], links))
 

@@ -72,7 +72,7 @@ def test_study_area_hull(run_query, known):
         for request, reads in grouped(known("covered_reads"), "request_id").items()
         for number, corner in enumerate(
             brute_force.gift_wrap((r["longitude"], r["latitude"]) for r in reads if r["latitude"]),
-            1
+            1,
         )
     }
     corners = run_query(studies.study_area_hull).to_pylist()

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curbline.operators.road_match import ON_ROAD_M, RoadIndex
 from curbline.operators.roads import road_layout
 from curbline.sources.dataset import TABLES
 from curbline.sources.tables import Pending
@@ -81,7 +82,8 @@ def test_a_plate_keeps_its_id_when_an_earlier_read_turns_up(
 def test_a_late_read_joins_two_laps_stored_in_different_months(
     spark, warehouse, deliver, crash_then_resume
 ):
-    roads = road_layout(frame(spark, "road_segments", [road(1, (-50, 3), (50, 3))]))
+    street = frame(spark, "road_segments", [road(1, (-50, 3), (50, 3))])
+    roads = RoadIndex.build(road_layout(street), ON_ROAD_M)
     feed = deliver(record(1, "2023-10-31 23:59:00"), record(2, "2023-11-01 00:03:00"))
     monitors.keep_laps(warehouse, feed, roads).awaitTermination()
     assert rows(monitors.live_table(warehouse, "live_laps").read(), "read_count") == [(1,), (1,)]
