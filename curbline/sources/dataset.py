@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline import schemas
 from curbline.sources.files import Location, escape_glob
 
+_TRIVIAL_BYTES = 128 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 TABLES = {
@@ -41,8 +42,8 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, table: str, *key: str) -> DataFrame:
-    """Like `load`, but deal out a table that is too small to give every core a split of its own."""
+    """Like `load`, but deal out a table that has work for every core yet too few splits."""
     cores = spark.sparkContext.defaultParallelism
     rows = load(spark, data_dir, table)
-    is_small = Location(spark, f"{data_dir}/{table}.parquet").size() < cores * _SPLIT_BYTES
-    return rows.repartition(cores, *key) if is_small else rows
+    bytes_per_core = Location(spark, f"{data_dir}/{table}.parquet").size() / cores
+    return rows.repartition(cores, *key) if _TRIVIAL_BYTES < bytes_per_core < _SPLIT_BYTES else rows

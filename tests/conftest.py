@@ -21,6 +21,9 @@ def pytest_addoption(parser):
         type=int,
         help="run whole queries with tasks of this many rows and without broadcasts",
     )
+    parser.addoption(
+        "--conf", action="append", default=[], help="a session setting NAME=VALUE for whole queries"
+    )
 
 
 @pytest.fixture(scope="session")
@@ -50,16 +53,13 @@ def data_dir(request, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def run_query(request, spark, data_dir):
     """Runs a query on the chosen data and returns its result as an Arrow table."""
     rows = request.config.getoption("task_rows")
-
-    def run(query):
-        with session_settings(spark, _split_settings(rows) if rows else {}):
-            return query(spark, data_dir).toArrow()
-
-    return run
+    settings = dict(setting.split("=", 1) for setting in request.config.getoption("conf"))
+    with session_settings(spark, settings | (_split_settings(rows) if rows else {})):
+        yield lambda query: query(spark, data_dir).toArrow()
 
 
 @pytest.fixture(params=["whole", "split"])

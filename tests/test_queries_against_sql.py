@@ -1,11 +1,23 @@
 """Every query whose result SQL can state returns exactly those rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbline.queries import catalogue, sql
 from tests.support import assert_same_rows, expected
 
 
+@pytest.fixture(scope="module")
+def results(request, run_query):
+    """The selected queries, run side by side, which also shows that they share no state."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run_query, catalogue()[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in catalogue() if sql.exists(name)])
-def test_query_matches_its_sql(name, run_query, data_dir):
-    assert_same_rows(run_query(catalogue()[name]), expected(data_dir, name))
+def test_query_matches_its_sql(name, results, data_dir):
+    assert_same_rows(results[name].result(), expected(data_dir, name))
