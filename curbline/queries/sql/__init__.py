@@ -15,17 +15,17 @@ def exists(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def statement(name: str) -> str:
-    """The named SELECT, complete with the ones it builds on."""
-    steps: dict[str, str] = {}
-    _gather(name, steps)
-    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+def steps(name: str) -> dict[str, str]:
+    """The named SELECT and those it builds on, each after the ones it reads."""
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    needed: dict[str, str] = {}
+    for source in dict.fromkeys(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text)):
+        if source not in needed and exists(source):
+            needed |= steps(source)
+    return needed | {name: text}
 
 
-def _gather(name: str, steps: dict[str, str]) -> None:
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-        if source != name and source not in steps and exists(source):
-            _gather(source, steps)
-    steps[name] = text
+def statement(name: str) -> str:
+    """The named SELECT as one self-contained statement."""
+    definitions = (f"{step} AS MATERIALIZED (\n{text})" for step, text in steps(name).items())
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM {name}"

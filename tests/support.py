@@ -110,8 +110,11 @@ def plan_of(result: DataFrame) -> str:
 
 
 def expected(data_dir: str, name: str) -> pa.Table:
-    """What the named SQL statement gives on a data set."""
-    return _connection(data_dir).sql(sql.statement(name)).to_arrow_table()
+    """What the named SQL statement gives on a data set. Shared steps are computed once."""
+    database = _connection(data_dir)
+    for step, text in sql.steps(name).items():
+        database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {text}")
+    return database.table(name).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, wanted: pa.Table) -> None:
