@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.fields import distinct_plates, has_plate
 from curbline.functions.points import has_fix
-from curbline.operators.coverage import BY_PROJECT, covered, study_calendar
+from curbline.operators.coverage import BY_PROJECT, StudyCalendar, covered
 from curbline.operators.hull import convex_hulls
 from curbline.operators.joins import lookup
 from curbline.operators.polygons import boundary_edges, reads_in_zones
@@ -217,16 +217,15 @@ def zone_counts(reads: DataFrame, zones: DataFrame, requests: DataFrame) -> Data
         "sk_f_lect", "longitude", "latitude", "plaque", "date_lecture"
     )
     projects = zones.select("zone_id", "id_projet")
-    calendar = study_calendar(requests, BY_PROJECT)
-    in_study = calendar.narrow(calendar.frame.withColumn("in_study", F.lit(True)))
     inside = lookup(reads_in_zones(points, edges), projects, ["zone_id"])
     counts = {
         "read_count": F.count("*"),
         "plates": distinct_plates(),
-        "study_read_count": F.count("in_study"),
+        "study_read_count": F.count_if("in_study"),
     }
     totals = (
-        lookup(inside, in_study, ["id_projet", "date_lecture"], "left")
+        StudyCalendar.of(requests, BY_PROJECT)
+        .flag(inside, "in_study")
         .groupBy("zone_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
@@ -251,8 +250,7 @@ def zone_positions(
     owned = lookup(
         inside, zones.select("zone_id", "id_projet"), ["zone_id"], spread_by=["sk_f_lect"]
     )
-    calendar = study_calendar(requests, BY_PROJECT)
-    on_own_dates = lookup(owned, calendar, ["id_projet", "date_lecture"], spread_by=["sk_f_lect"])
+    on_own_dates = StudyCalendar.of(requests, BY_PROJECT).flag(owned, "in_study").where("in_study")
     return on_own_dates.select(
         "zone_id", "id_projet", "sk_f_lect", "segment", "distance_sur_segment", "side"
     )

@@ -113,6 +113,15 @@ def copy_to_database(spark: SparkSession, settings: Settings, _: Namespace) -> N
     )
 
 
+def compact(spark: SparkSession, settings: Settings, _: Namespace) -> None:
+    """Merge the small files of the fact table and registry, and list the folders now unused."""
+    warehouse = settings.open_warehouse(spark)
+    for table in (warehouse.reads(), warehouse.registry()):
+        log.info("rewrote %d rows", table.compact())
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def query(spark: SparkSession, _: None, arguments: Namespace) -> None:
     """Run one query on a data set folder, and show its result or write it as Parquet."""
     result = catalogue()[arguments.name](spark, arguments.data_dir)
@@ -146,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument)
         return command
 
-    for action in (run, merge_late, reload, correct, derive, reexport, copy_to_database):
+    for action in (run, merge_late, reload, correct, derive, reexport, copy_to_database, compact):
         add(action, "settings")
     for action in (apply_fixes, apply_replies, export_legacy):
         add(action, "settings", "path")

@@ -6,6 +6,7 @@ and overlapping ranges never repeat a read.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,32 +17,64 @@ from curbline.scratch import Measured, checkpoint
 BY_REQUEST = ("request_id", "id_projet")
 BY_PROJECT = ("id_projet",)
 
+_BLOCK_DAYS = 32
+_IS_COVERED = "array_contains(_days, unix_date(date_lecture))"
 _MOST_TERMS = 16
 
 
-def study_calendar(requests: DataFrame, by: Sequence[str] = BY_REQUEST) -> Measured:
-    """One row per request, or project, and covered `date_lecture`.
+@dataclass(frozen=True)
+class StudyCalendar:
+    """The covered days of each request, or project, listed in blocks of about a month.
 
-    Its total `ranges` lists pairs of epoch days that together span just those dates.
+    Blocks make coverage an equi-join, and keep even a range that ends in 9999 small.
     """
-    days = (
-        requests.select(*by, F.inline("dates_collecte"))
-        .where("date_from <= date_to")
-        .selectExpr(*by, "array(unix_date(date_from), unix_date(date_to)) AS bounds")
-        .selectExpr("*", "explode(sequence(bounds[0], bounds[1])) AS day")
-        .groupBy(*by, F.date_from_unix_date("day").alias("date_lecture"))
-        .agg(F.max("bounds").alias("bounds"))
-    )
-    calendar = checkpoint(days, ranges=F.collect_set("bounds"))
-    return calendar.narrow(calendar.frame.drop("bounds"))
+
+    blocks: Measured
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, requests: DataFrame, by: Sequence[str] = BY_REQUEST) -> "StudyCalendar":
+        first = f"greatest(first, _block * {_BLOCK_DAYS})"
+        last = f"least(last, (_block + 1) * {_BLOCK_DAYS} - 1)"
+        blocks = (
+            requests.select(*by, F.inline("dates_collecte"))
+            .where("date_from <= date_to")
+            .selectExpr(*by, "unix_date(date_from) AS first", "unix_date(date_to) AS last")
+            .selectExpr("*", f"explode(sequence({_block('first')}, {_block('last')})) AS _block")
+            .groupBy(*by, "_block")
+            .agg(
+                F.expr(f"array_distinct(flatten(collect_set(sequence({first}, {last})))) AS _days"),
+                F.expr("array(min(first), max(last)) AS bounds"),
+            )
+        )
+        measured = checkpoint(blocks, ranges=F.collect_set("bounds"))
+        return cls(measured.narrow(measured.frame.drop("bounds")), by)
+
+    def cover(self, dated: DataFrame) -> DataFrame:
+        """Repeat each row under every request, or project, that covers its `date_lecture`."""
+        # The join alone would do; constant ranges also let the scan skip files and row groups.
+        candidates = _with_block(dated.where(_in_ranges(self.blocks.totals["ranges"])))
+        return (
+            lookup(candidates, self.blocks, ["_block"]).where(_IS_COVERED).drop("_block", "_days")
+        )
+
+    def flag(self, dated: DataFrame, name: str) -> DataFrame:
+        """For rows that already belong to a request, or project, add whether it covers them."""
+        joined = lookup(_with_block(dated), self.blocks, [*self.by, "_block"], "left")
+        return joined.selectExpr(*dated.columns, f"{_IS_COVERED} IS TRUE AS {name}")
 
 
 def covered(dated: DataFrame, requests: DataFrame, by: Sequence[str] = BY_REQUEST) -> DataFrame:
     """Repeat each row of `dated` under every request, or project, that covers its date."""
-    calendar = study_calendar(requests, by)
-    # The join alone would do; constant ranges also let the scan skip files and row groups.
-    in_any_range = dated.where(_in_ranges(calendar.totals["ranges"]))
-    return lookup(in_any_range, calendar, ["date_lecture"])
+    return StudyCalendar.of(requests, by).cover(dated)
+
+
+def _block(day: str) -> str:
+    return f"int(floor({day} / {_BLOCK_DAYS}))"
+
+
+def _with_block(dated: DataFrame) -> DataFrame:
+    return dated.selectExpr("*", f"{_block('unix_date(date_lecture)')} AS _block")
 
 
 def _in_ranges(ranges: Sequence[Sequence[int]]) -> str:

@@ -7,6 +7,7 @@ it was. Files are never altered or removed, and a reader keeps the version it st
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -190,6 +191,13 @@ class Table:
     def overwrite(self, rows: DataFrame) -> int:
         return self.stage_overwrite(rows).commit()
 
+    def compact(self) -> int:
+        """Rewrite the partitions that several appends have left in pieces; rows do not change."""
+        periods = [period for period, folders in self._version.folders.items() if len(folders) > 1]
+        if not periods:
+            return 0
+        return self.stage_overwrite(self.read(periods, audit=True), periods).commit()
+
     def truncate(self) -> None:
         """Empty the table and forget its notes, keeping its definition."""
         self.publish(Version(self._version.schema))
@@ -257,8 +265,15 @@ class Table:
         return Version(**json.loads(self._commit_file(number).read_text()))
 
     def _latest_number(self) -> int:
-        names = self._commits.names("*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """Commits are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbline.operators.coverage import BY_PROJECT, study_calendar
+from curbline.operators.coverage import BY_PROJECT, StudyCalendar
 from curbline.operators.joins import lookup
 from curbline.operators.timeline import number_rows
 from curbline.plans.ingest import high_water_mark, stage_newer_than
@@ -65,7 +65,7 @@ def register_new_plates(
     registered; `first_sightings` sums it up.
     """
     key = ["id_projet", "plaque"]
-    calendar = study_calendar(requests, BY_PROJECT)
+    calendar = StudyCalendar.of(requests, BY_PROJECT)
     table = warehouse.registry()
     if "last_id_before_stream" not in table.notes:
         table.unchanged().commit(last_id_before_stream=last_key(table))
@@ -78,7 +78,7 @@ def register_new_plates(
         if batch.is_in(sightings):
             return
         seen = checkpoint(
-            lookup(batch.rows, calendar, ["date_lecture"])
+            calendar.cover(batch.rows)
             .groupBy(*key)
             .agg(F.min("horodatage_lecture").alias("first_seen"))
         )

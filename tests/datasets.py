@@ -215,7 +215,7 @@ def _requests() -> list[dict]:
             2, 9, ("2023-06-01", "2023-06-06"), ("2023-11-01", "2023-11-04"), no_demande="1/bis"
         ),
         request(3, 9, ("2023-06-02", "2023-06-01"), (None, "2023-06-09"), no_demande="1/bis"),
-        request(4, 8, ("1999-01-01", "2030-01-01"), project_path=""),
+        request(4, 8, ("1969-12-01", "9999-12-31"), project_path=""),
         request(-5, 7, dates_collecte=[None], project_path="_hidden"),
     ]
 

@@ -56,6 +56,19 @@ def test_two_changes_for_one_key_are_refused(spark, warehouse):
         warehouse.reads().stage_update(changes, "sk_f_lect", ["plaque"])
 
 
+def test_compacting_many_appends_keeps_rows_notes_and_last_key(spark, warehouse):
+    for key in range(1, 6):
+        warehouse.reads().stage_append(frame(spark, "plate_reads", [read(key)])).commit(run=key)
+        assert warehouse.reads().number == key + 1
+    before = rows(warehouse.reads().read())
+
+    assert [warehouse.reads().compact() for _ in range(2)] == [5, 0]
+
+    table = warehouse.reads()
+    assert (rows(table.read()), table.notes, last_key(table)) == (before, {"run": 5}, 5)
+    assert (len(table.read().inputFiles()), len(table.unused_folders())) == (1, 5)
+
+
 def test_an_emptied_table_keeps_its_definition(spark, warehouse):
     warehouse.reads().append(frame(spark, "plate_reads", [read(1)]))
     warehouse.reads().truncate()
