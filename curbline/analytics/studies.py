@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.fields import distinct_plates, has_plate
+from curbline.functions.fields import has_plate
 from curbline.functions.points import has_fix
 from curbline.operators.coverage import BY_PROJECT, StudyCalendar, covered
 from curbline.operators.hull import convex_hulls
@@ -210,27 +210,39 @@ def pseudonymous_reads(reads: DataFrame, requests: DataFrame, registry: DataFram
 def zone_counts(reads: DataFrame, zones: DataFrame, requests: DataFrame) -> DataFrame:
     """The reads and plates inside each zone, and the reads on its project's dates.
 
-    Counts are null for a zone whose boundary is not sound.
+    Counts are null for a zone whose boundary is not sound. A boundary that several zones share is
+    only tested once.
     """
-    edges = checkpoint(boundary_edges(zones)).frame
+    shapes = checkpoint(zones.groupBy("boundary_wkt").agg(F.min("zone_id").alias("shape")))
+    edges = checkpoint(boundary_edges(shapes.frame.withColumnRenamed("shape", "zone_id"))).frame
     points = reads.where(has_fix()).select(
         "sk_f_lect", "longitude", "latitude", "plaque", "date_lecture"
     )
-    projects = zones.select("zone_id", "id_projet")
-    inside = lookup(reads_in_zones(points, edges), projects, ["zone_id"])
-    counts = {
-        "read_count": F.count("*"),
-        "plates": distinct_plates(),
-        "study_read_count": F.count_if("in_study"),
-    }
-    totals = (
+    details = ["plaque", "date_lecture"]
+    # The rows per plate have no date, and add up to one overall row for each shape.
+    totals = checkpoint(
+        reads_in_zones(points, edges)
+        .withColumnRenamed("zone_id", "shape")
+        .groupingSets([["shape", detail] for detail in details], "shape", *details)
+        .agg(F.count("*").alias("reads"))
+        .groupBy("shape", "date_lecture")
+        .agg(F.sum("reads").alias("read_count"), F.count_if(has_plate()).alias("plates"))
+    )
+    overall = totals.frame.where("date_lecture IS NULL")
+    days = totals.narrow(totals.frame.where("date_lecture IS NOT NULL"))
+
+    shaped = lookup(zones, shapes, ["boundary_wkt"], "left").select("zone_id", "id_projet", "shape")
+    on_own_days = (
         StudyCalendar.of(requests, BY_PROJECT)
-        .flag(inside, "in_study")
+        .flag(lookup(shaped, days, ["shape"]), "in_study")
+        .where("in_study")
         .groupBy("zone_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(F.sum("read_count").alias("study_read_count"))
     )
-    sound = edges.groupBy("zone_id").agg(F.lit(True).alias("sound"))
-    return projects.join(sound, "zone_id", "left").join(totals, "zone_id", "left").select(
+    sound = edges.selectExpr("zone_id AS shape", "true AS sound").distinct()
+    counted = lookup(shaped, sound.join(overall, "shape", "left"), ["shape"], "left")
+    counts = ("read_count", "plates", "study_read_count")
+    return counted.join(on_own_days, "zone_id", "left").select(
         "zone_id",
         F.col("sound").isNotNull().alias("sound"),
         *(F.when(F.col("sound"), F.zeroifnull(name)).alias(name) for name in counts),

@@ -84,9 +84,9 @@ def reads_in_zones(reads: DataFrame, edges: DataFrame) -> DataFrame:
         .selectExpr("*", "floor(_y / _band_height) AS _band")
     )
     with_edges = lookup(in_box, _bands(edges, boxes), ["zone_id", "_band"])
-    met = evaluate_once(with_edges, _met=F.expr(map_items("_edges", _meeting, short=6)))
+    met = with_edges.selectExpr("*", f"{map_items('_edges', _meeting)} AS _met")
     inside = F.array_contains("_met", _TOUCHES) | (F.size(F.array_remove("_met", 0)) % 2 == 1)
-    return met.where(inside).select(*reads.columns, "zone_id")
+    return evaluate_once(met, _inside=inside).where("_inside").select(*reads.columns, "zone_id")
 
 
 def _in_units(text: Column) -> Column:
