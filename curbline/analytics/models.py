@@ -120,9 +120,7 @@ def forecast_occupancy(laps: DataFrame, roads: DataFrame, folder: str) -> DataFr
         .transform(hashed)
         .select(*laps.columns, "prediction")
     )
-    offsets = (
-        laps.sparkSession.read.schema("segment bigint, offset double").parquet(f"{folder}/streets")
-    )
+    offsets = laps.sparkSession.read.parquet(f"{folder}/streets")
     predicted = F.greatest(F.col("prediction") + F.zeroifnull("offset"), F.lit(0.0))
     return lookup(common, offsets, ["segment"], "left").select(
         *laps.columns, predicted.alias("predicted")
@@ -136,60 +134,26 @@ def plate_validity(registry: DataFrame, reads: DataFrame) -> DataFrame:
     and how often it was read. Plates are dealt into folds by their text and scored from the counts
     of the other folds, so no plate's own label, in any project, reaches its score.
     """
-    plates = registry.groupBy("plaque").agg(
-        F.count_if("plaque_est_valide").alias("valid"),
-        F.count_if(~F.col("plaque_est_valide")).alias("invalid"),
-    )
-    seen = reads.groupBy("plaque").agg(
-        F.count("*").alias("reads"),
-        (F.min("date_lecture") < F.max("date_lecture")).alias("returned"),
-    )
-    classes = {"A": string.ascii_uppercase, "a": string.ascii_lowercase, "9": string.digits}
-    symbols = "".join(symbol * len(members) for symbol, members in classes.items())
-    shape = f"'shape ' || translate(plaque, '{''.join(classes.values())}', '{symbols}')"
-    visits = "concat_ws(' ', 'seen', least(zeroifnull(reads), 3), returned)"
-    clues = checkpoint(
-        plates.join(seen, "plaque", "left").selectExpr(
-            "plaque",
-            "valid",
-            "invalid",
-            f"int(pmod(xxhash64(plaque), {_FOLDS})) AS fold",
-            f"""explode(concat(
-                array('any', {shape}, {visits}),
-                transform(array_distinct(split(plaque, '')), c -> 'has ' || c)
-            )) AS clue""",
-        )
-    ).frame
-    per_fold = clues.groupBy("clue", "fold").agg(
-        F.sum("valid").alias("valid"), F.sum("invalid").alias("invalid")
-    )
-    others = checkpoint(
-        per_fold.selectExpr(
-            "clue",
-            "valid",
-            "invalid",
-            f"explode(array_remove(sequence(0, {_FOLDS - 1}), fold)) AS fold",
-        )
-        .groupBy("clue", "fold")
-        .agg(F.sum("valid").alias("valid"), F.sum("invalid").alias("invalid"))
-    )
-    base_rates = others.frame.where("clue = 'any'").selectExpr(
+    clues = checkpoint(_plate_clues(registry, reads)).frame
+    counts = checkpoint(_counts_in_other_folds(clues))
+    base_rates = counts.frame.where("clue = 'any'").selectExpr(
         "fold", "(valid + 1) / (valid + invalid + 2) AS base"
     )
-    informed = lookup(clues.drop("valid", "invalid"), others, ["clue", "fold"], "left")
-    informed = lookup(informed, others.narrow(base_rates), ["fold"], "left").fillna(
-        {"base": 0.5, "valid": 0, "invalid": 0}
-    )
+    informed = lookup(clues.drop("valid", "invalid"), counts, ["clue", "fold"], "left")
+    informed = lookup(informed, counts.narrow(base_rates), ["fold"], "left")
 
     # Two imagined plates at the base rate smooth each clue's counts.
     prior = "ln(base / (1 - base))"
     evidence = f"ln((valid + 2 * base) / (invalid + 2 * (1 - base))) - {prior}"
     log_odds = f"""max({prior}) + sum({evidence}) FILTER (WHERE NOT startswith(clue, 'has '))
         + coalesce(min({evidence}) FILTER (WHERE startswith(clue, 'has ')), 0)"""
-    scores = informed.groupBy("plaque").agg(F.expr(f"1 / (1 + exp(-({log_odds}))) AS p_valid"))
-    return lookup(
-        registry.selectExpr("id_plaque", "plaque", "plaque_est_valide AS label"), scores, ["plaque"]
-    ).drop("plaque")
+    scores = (
+        informed.fillna({"base": 0.5, "valid": 0, "invalid": 0})
+        .groupBy("plaque")
+        .agg(F.expr(f"1 / (1 + exp(-({log_odds}))) AS p_valid"))
+    )
+    labelled = registry.selectExpr("id_plaque", "plaque", "plaque_est_valide AS label")
+    return lookup(labelled, scores, ["plaque"]).drop("plaque")
 
 
 def profile_clusters(laps: DataFrame, roads: DataFrame, clusters: int = 3) -> DataFrame:
@@ -232,6 +196,36 @@ def profile_clusters(laps: DataFrame, roads: DataFrame, clusters: int = 3) -> Da
     )
 
 
+def _plate_clues(registry: DataFrame, reads: DataFrame) -> DataFrame:
+    """One row per plate and `clue`, with its `fold` and its `valid` and `invalid` labels."""
+    labels = registry.groupBy("plaque").agg(
+        F.count_if("plaque_est_valide").alias("valid"),
+        F.count_if(~F.col("plaque_est_valide")).alias("invalid"),
+    )
+    seen = reads.groupBy("plaque").agg(
+        F.count("*").alias("reads"),
+        (F.min("date_lecture") < F.max("date_lecture")).alias("returned"),
+    )
+    classes = {"A": string.ascii_uppercase, "a": string.ascii_lowercase, "9": string.digits}
+    symbols = "".join(symbol * len(members) for symbol, members in classes.items())
+    shape = F.concat(F.lit("shape "), F.translate("plaque", "".join(classes.values()), symbols))
+    visits = F.expr("concat_ws(' ', 'seen', least(zeroifnull(reads), 3), returned)")
+    characters = F.expr("transform(array_distinct(split(plaque, '')), c -> 'has ' || c)")
+    return labels.join(seen, "plaque", "left").select(
+        *labels.columns,
+        F.pmod(F.hash("plaque"), F.lit(_FOLDS)).alias("fold"),
+        F.explode(F.concat(F.array(F.lit("any"), shape, visits), characters)).alias("clue"),
+    )
+
+
+def _counts_in_other_folds(clues: DataFrame) -> DataFrame:
+    """For each clue and fold, the labels of the plates outside that fold that have the clue."""
+    totals = [F.sum(label).alias(label) for label in ("valid", "invalid")]
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {_FOLDS - 1}), fold))")
+    per_fold = clues.groupBy("clue", "fold").agg(*totals)
+    return per_fold.withColumn("fold", other_folds).groupBy("clue", "fold").agg(*totals)
+
+
 def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add `prediction`, using `clusters` values or as many as there are different profiles."""
     vectors = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features")

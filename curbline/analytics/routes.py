@@ -128,12 +128,10 @@ def _candidate_roads(reads: DataFrame, roads: DataFrame) -> DataFrame:
     )
     read = ["sk_d_vehicule", *READ_ORDER, "x", "y"]
     # Shuffling the reads once, before they meet their edges, serves both groupings below.
-    points = (
-        located_on_plane(reads.where(is_single_vehicle()).repartition("sk_f_lect")).select(*read)
-    )
+    points = located_on_plane(reads.where(is_single_vehicle()).repartition("sk_f_lect"))
     costs = (
         RoadIndex.build(lines, SEARCH_RADIUS_M, nearest_only=False)
-        .nearby(points, ["sk_f_lect"])
+        .nearby(points.select(*read), ["sk_f_lect"])
         .groupBy(*read, "segment")
         .agg((F.pow(F.min("offset_m"), 2) / OFFSET_SPREAD_M2).alias("cost"))
     )
@@ -187,12 +185,8 @@ def _direction_options(visits: DataFrame, links: Measured) -> DataFrame:
         "destination AS origin",
         "end AS start",
     )
-    options = lookup(
-        lookup(visits, links.narrow(entering), ["segment"]),
-        links.narrow(leaving),
-        ["segment_before"],
-        "left",
-    )
+    entered = lookup(visits, links.narrow(entering), ["segment"])
+    options = lookup(entered, links.narrow(leaving), ["segment_before"], "left")
     trips = (
         options.where(distance(F.col("start"), F.col("entry")) <= F.col("limit_m"))
         .groupBy("origin", "destination")

@@ -58,15 +58,7 @@ def reads_in_zones(reads: DataFrame, edges: DataFrame) -> DataFrame:
 
     A read is inside if it lies on a ring or within an odd number of rings.
     """
-    boxes = edges.groupBy("zone_id").agg(
-        F.greatest(F.min("x1"), F.lit(-_WORLD)).alias("_west"),
-        F.least(F.max("x1"), F.lit(_WORLD)).alias("_east"),
-        F.greatest(F.min("y1"), F.lit(-_WORLD)).alias("_south"),
-        F.least(F.max("y1"), F.lit(_WORLD)).alias("_north"),
-        # Bands as high as the average edge keep the band table about twice the size of the edges.
-        F.greatest(F.avg(F.abs(F.col("y2") - F.col("y1"))), F.lit(1.0)).alias("_band_height"),
-    ).where("_west <= _east AND _south <= _north")
-
+    boxes = _boxes(edges)
     cells = checkpoint(_box_cells(boxes), sizes=F.collect_set("_size"))
     points = reads.withColumns(
         {
@@ -94,6 +86,20 @@ def _in_units(text: Column) -> Column:
     return F.coalesce(exact, text.try_cast("double") * _UNITS)
 
 
+def _boxes(edges: DataFrame) -> DataFrame:
+    """Each zone's bounding box, within the range that reads can have, and its band height."""
+    # Bands as high as the average edge keep the band table about twice the size of the edges.
+    band_height = F.floor(F.avg(F.abs(F.col("y2") - F.col("y1")))) + 1.0
+    boxes = edges.groupBy("zone_id").agg(
+        F.greatest(F.min("x1"), F.lit(-_WORLD)).alias("_west"),
+        F.least(F.max("x1"), F.lit(_WORLD)).alias("_east"),
+        F.greatest(F.min("y1"), F.lit(-_WORLD)).alias("_south"),
+        F.least(F.max("y1"), F.lit(_WORLD)).alias("_north"),
+        band_height.alias("_band_height"),
+    )
+    return boxes.where("_west <= _east AND _south <= _north")
+
+
 def _box_cells(boxes: DataFrame) -> DataFrame:
     """Each zone in the at most 5 by 5 cells that its box touches; cell sizes are powers of 4."""
     extent = "greatest(_east - _west, _north - _south, 1D)"

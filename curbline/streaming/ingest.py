@@ -72,11 +72,10 @@ def register_new_plates(
     held_before = table.notes["last_id_before_stream"]
 
     def register(batch: MicroBatch) -> None:
-        registry, sightings = warehouse.registry(), warehouse.table(
-            "new_plate_sightings", _SIGHTINGS
-        )
+        sightings = warehouse.table("new_plate_sightings", _SIGHTINGS)
         if batch.is_in(sightings):
             return
+        registry = warehouse.registry()
         seen = checkpoint(
             calendar.cover(batch.rows)
             .groupBy(*key)

@@ -67,6 +67,13 @@ def test_large_groups_whose_boxes_overlap_are_told_apart_exactly(spark):
     assert rows(groups_in_reach(points, pairs, 5)) == [(2, 3)]
 
 
+def test_a_huge_group_is_narrowed_down_before_it_meets_a_small_one(spark):
+    ring = [(1, 20 * math.cos(step), 20 * math.sin(step)) for step in range(12_000)]
+    points = frame(spark, "group long, x double, y double", [*ring, (2, 14.9, 0.0), (3, 0.0, 15.1)])
+    pairs = frame(spark, "a long, b long", [(1, 2), (1, 3)])
+    assert rows(groups_in_reach(points, pairs, 5)) == [(1, 3)]
+
+
 def test_density_clusters_equal_the_textbook_algorithm(spark, any_task_size):
     rng = random.Random(8)
     scattered = [(rng.uniform(-150, 150), rng.uniform(-150, 150)) for _ in range(350)]
