@@ -2,6 +2,9 @@
 
 from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def map_items(array: str, item_sql: Callable[[str], str], short: int = 8) -> str:
     """SQL for `transform(array, ...)` that is compiled, not interpreted, for short arrays.
@@ -13,3 +16,13 @@ def map_items(array: str, item_sql: Callable[[str], str], short: int = 8) -> str
     spelled_out = ", ".join(item_sql(f"get({array}, {i})") for i in range(short))
     general = f"transform({array}, item -> {item_sql('item')})"
     return f"if(array_size({array}) <= {short}, array({spelled_out}), {general})"
+
+
+def count_not_above(bounds: Column, size: int, key: Column) -> Column:
+    """Binary search: how many of the sorted `bounds` are at most `key`."""
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, found + stride - 1) <= key, found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)

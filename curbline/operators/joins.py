@@ -1,5 +1,6 @@
 """Joins from a large, possibly skewed table to a lookup table of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from curbline.scratch import Measured, checkpoint
 _SAMPLES_PER_TASK = 200
 
 
-def fits_broadcast(table: Measured) -> bool:
-    return table.bytes <= tuning.broadcast_bytes(table.frame.sparkSession)
+def fits_broadcast(table: Measured, most_bytes: float = math.inf) -> bool:
+    return table.bytes <= min(most_bytes, tuning.broadcast_bytes(table.frame.sparkSession))
 
 
 def broadcast_if_small(table: Measured) -> DataFrame:
@@ -26,6 +27,7 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    most_bytes: float = math.inf,
 ) -> DataFrame:
     """Join `facts` to `table` without sending all facts of one key to one task.
 
@@ -35,10 +37,11 @@ def lookup(
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         spread_by: Columns that tell the facts of one key apart; all columns by default.
+        most_bytes: A limit on the broadcast that is stricter than the session's.
     """
     measured = table if isinstance(table, Measured) else checkpoint(table)
     on = list(on)
-    if fits_broadcast(measured):
+    if fits_broadcast(measured, most_bytes):
         return facts.join(F.broadcast(measured.frame), on, how)
 
     salted, copies = _spread(facts, measured.frame, _busy_keys(facts, on), "_salt", spread_by)

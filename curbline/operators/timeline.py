@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbline import tuning
+from curbline.functions.arrays import count_not_above
 from curbline.operators.joins import broadcast_if_small
 from curbline.scratch import Measured, checkpoint
 
@@ -118,7 +119,7 @@ class Timeline:
         bounds = F.from_json(F.lit(f"[{','.join(keys)}]"), T.ArrayType(key_type))
         return replace(
             whole,
-            sliced=frame.withColumn(_SLICE, _count_not_above(bounds, len(keys), sort_key)),
+            sliced=frame.withColumn(_SLICE, count_not_above(bounds, len(keys), sort_key)),
             straddles_cut=F.expr(f"{group_hash} IN ({', '.join(f'{h}L' for h in set(hashes))})"),
         )
 
@@ -211,13 +212,3 @@ def _sample_cuts(keyed: DataFrame, count: int) -> list[Row]:
         .select(F.to_json("key"), "hash")
         .collect()
     )
-
-
-def _count_not_above(bounds: Column, size: int, key: Column) -> Column:
-    """Binary search: how many of the sorted `bounds` are at most `key`."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, found + stride - 1) <= key, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

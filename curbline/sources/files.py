@@ -126,7 +126,7 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
 
 
 def _read_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _file_system(folder)
+    system, root = task_file_system(folder)
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
         stream = system.open_input_stream(f"{root}/{name}")
         with io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n") as text:
@@ -134,7 +134,7 @@ def _read_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch({"file": [name] * len(lines), "value": lines})
 
 
-def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def task_file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """A task's own access to a folder, and the folder's path there."""
     if folder.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
@@ -142,7 +142,7 @@ def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _file_system(folder)
+    system, root = task_file_system(folder)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             target = f"{root}/{confined(path)}"

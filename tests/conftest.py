@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 
 from curbline import tuning
-from curbline.session import build_session
+from curbline.session import build_session, session_settings
 from curbline.warehouse import Warehouse
 from tests import datasets
-from tests.support import session_settings
 
 
 def pytest_addoption(parser):

@@ -1,8 +1,8 @@
 """Builders for small inputs, and comparison of results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
@@ -126,21 +126,6 @@ def assert_same_rows(actual: pa.Table, wanted: pa.Table) -> None:
         assert got == want or all(map(_close, got, want, slack)), f"{got} != {want}"
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @cache
 def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

@@ -4,9 +4,10 @@ from unittest.mock import Mock
 import pytest
 
 from curbline.plans import ingest
+from curbline.session import session_settings
 from curbline.sources import database, drop_folder
 from curbline.sources.feeds import PATROL
-from tests.support import frame, read, record, rows, session_settings
+from tests.support import frame, read, record, rows
 
 HEADER = "TimestampUtc,TimestampLocal,Latitude,Longitude,LicensePlate"
 

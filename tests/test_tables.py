@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from curbline import scratch
 from curbline.operators.checks import IntegrityError
+from curbline.session import session_settings
 from curbline.warehouse import Warehouse, last_key
-from tests.support import frame, read, rows, session_settings
+from tests.support import frame, read, rows
 
 DAY = 86_400
 

@@ -9,7 +9,8 @@ from curbline.operators import timeline as scans
 from curbline.operators.joins import join_many, lookup
 from curbline.operators.sessions import bursts, join_spans, number_sessions
 from curbline.operators.timeline import Timeline, number_rows
-from tests.support import NOON, frame, rows, session_settings
+from curbline.session import session_settings
+from tests.support import NOON, frame, rows
 
 EVENTS = "vehicle string, time timestamp, key long, value long"
 
