@@ -14,9 +14,9 @@ KEY = ["id", "variant"]
 _LAST_ID = 2**63 - 1
 
 
-def ordering_id() -> Column:
-    """`doc_id` as a bigint that is never null: a missing id comes last."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+def ordering_id(column: str = "doc_id") -> Column:
+    """An id as a bigint that is never null: a missing id comes last."""
+    return F.coalesce(F.col(column).cast("long"), F.lit(_LAST_ID))
 
 
 def spare_name(frame: DataFrame, name: str) -> str:

@@ -6,10 +6,20 @@ The results are audit reports, a row per document or page, with digests in place
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.llm import dataset
+from curbline.llm import dataset, language_id, warc
 from curbline.llm.columns import words
+from curbline.llm.decontamination import find_leaks
+from curbline.llm.licenses import scan_licenses
+from curbline.llm.mixing import Mix, weights_in_turn
+from curbline.llm.sharding import shard_documents
+from curbline.llm.simhash import group_near_duplicates
+from curbline.llm.stages import stage
 from curbline.llm.substring_dedup import remove_repeated_windows
 from curbline.llm.suffix_dedup import remove_repeated_bytes
+from curbline.scratch import new_folder
+
+SOURCE_WEIGHTS = weights_in_turn(1, 2, 3)
+SHARDS = 40
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +29,81 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it is read back from fresh archives; a revisit has its response's payload."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(dataset.pages(spark, data_dir), folder, least_revisit_bytes=100)
+    records = warc.read_archives(spark, folder).select(
+        F.try_element_at("headers", F.lit(warc.PAGE_ID)).cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("bytes"),
+        F.sha2("payload", 256).alias("digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    return warc.with_originals(stage(records).frame, "page_id", "bytes", "digest").select(
+        "page_id",
+        F.coalesce("original.bytes", "bytes").alias("payload_bytes"),
+        F.coalesce("original.digest", "digest").alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learnt without the third of them that is held out."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = dataset.documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(1))
+    model = language_id.train(docs.where("NOT held_out"))
+    identified = language_id.identify(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of 3-word shingles, and its component at 2 differing bits."""
+    grouped = group_near_duplicates(dataset.documents(spark, data_dir), shingle_words=3, radius=2)
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document announces."""
+    return scan_licenses(dataset.documents(spark, data_dir))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = dataset.documents(spark, data_dir).withColumn("text_crc32", checksum)
+    return shard_documents(docs, SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix with source weights 1, 2, 3, 1, ... takes from each document."""
+    return Mix.of(dataset.documents(spark, data_dir), SOURCE_WEIGHTS, most_passes=3).report()
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, and the item of which it holds the most."""
+    found = find_leaks(dataset.documents(spark, data_dir), dataset.benchmark(spark, data_dir))
+    worst = F.expr("get(leaks, int(array_position(leaks.coverage, array_max(leaks.coverage))) - 1)")
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        worst.item_id.alias("item_id"),
+        worst.kind.alias("kind"),
+        F.zeroifnull(worst.coverage).alias("coverage"),
+    )
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 200-byte string that occurs twice is removed."""
     return remove_repeated_bytes(dataset.documents(spark, data_dir), length=200).select(

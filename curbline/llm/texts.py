@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def __iter__(self) -> Iterator[bytes]:
+        return (self.data[start:end].tobytes() for start, end in pairwise(self.offsets.tolist()))
+
     def portions(self) -> Iterator[tuple[slice, "Texts"]]:
         """Runs of whole texts that are small enough to work on at once, with their rows."""
         first = 0
