@@ -40,7 +40,7 @@ class LeakRules:
     """How leaks are searched for, and what counts as one.
 
     *Coverage* is the share of an item's words in its longest common subsequence with the text
-    around a candidate passage. An item's *key terms* are the rarer half of its words.
+    around a candidate passage.
 
     Attributes:
         rank: Dimensions of the latent space.
@@ -48,8 +48,8 @@ class LeakRules:
         copy_coverage: Coverage that makes a `copy`.
         excerpt_words: This many consecutive words of the item make an `excerpt`.
         paraphrase_coverage: Coverage that makes a `paraphrase`, if the answer checks pass too.
-        key_share, answer_share: The answer checks: how much of the key terms, and of the item's
-            answer if it has one, the text must hold, by weight and in any order.
+        content_share, answer_share: The answer checks: how much of the item's words, and of its
+            answer if it has one, the text must hold in any order. Rare words weigh the most.
         least_words: Fewer words in common are no evidence, so shorter items match nothing.
         block_bytes: A larger benchmark is searched in blocks of about this size, one after the
             other. That bounds the model which each task receives.
@@ -60,7 +60,7 @@ class LeakRules:
     copy_coverage: float = 0.8
     excerpt_words: int = 13
     paraphrase_coverage: float = 0.35
-    key_share: float = 0.5
+    content_share: float = 0.5
     answer_share: float = 0.8
     least_words: int = 6
     block_bytes: int = 1 << 20
@@ -104,7 +104,7 @@ def drop_contaminated(
 class _Item(NamedTuple):
     item_id: int | None
     terms: list[int]
-    key_terms: dict[int, float]
+    content: dict[int, float]
     answer: dict[int, float]
 
 
@@ -175,11 +175,9 @@ def _tiles(vocabulary: Vocabulary, words: Words) -> Tiles:
 
 def _item(idf: np.ndarray, item_id: int | None, question: np.ndarray, answer: np.ndarray) -> _Item:
     def weights(terms: np.ndarray) -> dict[int, float]:
-        return dict(zip(terms.tolist(), idf[terms].tolist(), strict=True))
+        return dict(zip(terms.tolist(), (1 + idf[terms]).tolist(), strict=True))
 
-    distinct = np.unique(question)
-    rarer_half = distinct[np.argsort(idf[distinct], kind="stable")[len(distinct) // 2 :]]
-    return _Item(item_id, question.tolist(), weights(rarer_half), weights(answer))
+    return _Item(item_id, question.tolist(), weights(question), weights(answer))
 
 
 def _find(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +228,7 @@ def _verify(rules: LeakRules, item: _Item, text: list[int]) -> tuple[float, str]
         return coverage, "copy"
     if common >= rules.excerpt_words and runs(item.terms) & runs(text):
         return coverage, "excerpt"
-    answered = holds(item.key_terms, rules.key_share) and holds(item.answer, rules.answer_share)
+    answered = holds(item.content, rules.content_share) and holds(item.answer, rules.answer_share)
     return (coverage, "paraphrase") if answered and coverage >= rules.paraphrase_coverage else None
 
 

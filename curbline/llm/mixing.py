@@ -269,20 +269,18 @@ def _slots(spark: SparkSession, quotas: Sequence[int], shard_blocks: int, seed:
     drawn = [totals.get(number, 0) for number in range(len(quotas))]
     excess = [count - quota for count, quota in zip(drawn, quotas, strict=True)]
     surpluses, shortfalls = (_starts(max(sign * n, 0) for n in excess) for sign in (1, -1))
-    beyond = F.col("draw") - _of_source(quotas)
-    spare = _of_source(surpluses) + beyond
-    heir = range_of(spare, shortfalls[1:])
-    inherited = long_array(drawn)[heir] + spare - long_array(shortfalls)[heir]
-    return slots.select(
-        "shard",
-        "slot",
-        F.when(beyond < 0, F.col("number")).otherwise(heir).alias("number"),
-        F.when(beyond < 0, F.col("draw")).otherwise(inherited).alias("draw"),
+    beyond, spare = F.col("draw") - _of_source(quotas), F.col("spare")
+    heir = F.when(spare.isNotNull(), range_of(spare, shortfalls[1:]))
+    return (
+        slots.withColumn("spare", F.when(beyond >= 0, _of_source(surpluses) + beyond))
+        .withColumn("number", F.coalesce(heir, "number"))
+        .withColumn("draw", F.coalesce(_of_source(drawn) + spare - _of_source(shortfalls), "draw"))
+        .select("shard", "slot", "number", "draw")
     )
 
 
 def _of_source(values: Sequence[int]) -> Column:
-    return long_array(values)[F.col("number")]
+    return F.get(long_array(values), "number")
 
 
 def _starts(lengths: Iterable[int]) -> list[int]:

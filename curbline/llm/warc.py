@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from curbline import tuning
 from curbline.llm.corpus import ordering_id
 from curbline.llm.stages import join_table, stage
-from curbline.sources.files import Location, decoded_path, task_file_system
+from curbline.sources.files import Location, task_file_system
 
 PAGE_ID = "page-id"
 
@@ -111,7 +111,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = No
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
         .load(Location(spark, folder).literal)
-        .select(decoded_path(F.col("path")).alias("file"), "length")
+        .select(F.col("path").alias("file"), "length")
     )
     total = files.agg(F.sum("length")).first()[0] or 0
     even_share = total // tuning.most_splits(spark)
