@@ -59,7 +59,7 @@ class LeakRules:
     least_cosine: float = 0.25
     copy_coverage: float = 0.8
     excerpt_words: int = 13
-    paraphrase_coverage: float = 0.35
+    paraphrase_coverage: float = 0.5
     content_share: float = 0.5
     answer_share: float = 0.8
     least_words: int = 6

@@ -52,7 +52,7 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark, block_byt
     rows += [(2000 + n, prose(f"clean {n}", 300)) for n in range(700)]
     found = dict(leaks(spark, rows, rules=replace(DEFAULT_RULES, block_bytes=block_bytes)))
     assert all(found[n] == [(n, "copy")] for n, _ in ITEMS)
-    assert sum(found[1000 + n] == [(n, "paraphrase")] for n, _ in ITEMS) >= 0.95 * len(ITEMS)
+    assert all(found[1000 + n] in ([(n, "paraphrase")], [(n, "excerpt")]) for n, _ in ITEMS)
     assert not any(found[2000 + n] for n in range(700))
 
 
@@ -62,9 +62,10 @@ def test_a_paraphrase_only_leaks_together_with_the_answer(spark):
         (1, f"{reworded(question, 0.3, 1)} So: forty-two marbles."),
         (2, f"{reworded(question, 0.3, 1)} So: seven marbles."),
         (3, question),
+        (4, " ".join([*sorted(question.split()), answer])),
     ]
     assert leaks(spark, rows, [(7, question, answer)], schema=f"{BENCHMARK}, answer string") == [
-        (1, [(7, "paraphrase")]), (2, []), (3, [(7, "copy")])
+        (1, [(7, "paraphrase")]), (2, []), (3, [(7, "copy")]), (4, [])
     ]
 
 
