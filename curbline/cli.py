@@ -70,7 +70,8 @@ def load_roads(spark: SparkSession, settings: Settings, arguments: Namespace) ->
             warehouse, roads.latest_roads(geojson.road_features(documents), _FILE_ORDER)
         )
     else:
-        log.info("loaded %d roads", roads.load_network(warehouse, documents, _FILE_ORDER))
+        loaded = roads.load_network(warehouse, documents, _FILE_ORDER, not arguments.force)
+        log.info("loaded %d roads", loaded)
 
 
 def derive(spark: SparkSession, settings: Settings, _: Namespace) -> None:
@@ -160,7 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     for action in (apply_fixes, apply_replies, export_legacy):
         add(action, "settings", "path")
     add(stream, "settings").add_argument("--every", help="keep running, as in '5 minutes'")
-    add(load_roads, "settings", "path").add_argument("--merge", action="store_true")
+    loading = add(load_roads, "settings", "path")
+    loading.add_argument("--merge", action="store_true")
+    loading.add_argument("--force", action="store_true", help="replace it despite broken files")
     querying = add(query)
     querying.add_argument("name", choices=catalogue(), metavar="name")
     querying.add_argument("data_dir")

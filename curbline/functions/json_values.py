@@ -1,21 +1,41 @@
-"""Strictly typed access to JSON documents through Spark's variant type."""
+"""Strictly typed access to JSON documents through Spark's variant type.
 
+A variant has a size limit, and whether it may repeat a key is up to the session. A document is
+therefore split first, and only the values that are wanted from it become variants.
+"""
+
+import json
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+_TEXTS = pa.list_(pa.string())
+
+
+def array_in_document(text: Column, *keys: str) -> Column:
+    """The array under a path of keys, as `array<variant>`, from a document of any size.
+
+    It is null unless the text is exactly one complete JSON value with an array there. Of repeated
+    keys, the last counts.
+    """
+
+    def split(documents: pa.Array) -> pa.Array:
+        found = (_value_in(document.as_py(), keys, list) for document in documents)
+        return pa.array([items and list(map(json.dumps, items)) for items in found], _TEXTS)
 
+    items = F.arrow_udf(split, "array<string>")(F.make_valid_utf8(text))
+    return F.transform(items, F.try_parse_json)
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value."""
-    # Spark's parser stops after the first value. Making the text the first of two array elements
-    # exposes anything that trails it.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
-    checked = F.transform(
-        F.array(wrapped),
-        lambda pair: F.when(as_text(member(pair, "$[1]")) == _END_MARK, member(pair, "$[0]")),
-    )
-    return checked[0]
+
+def text_in_document(text: Column, *keys: str) -> Column:
+    """Like `array_in_document`, for a string."""
+
+    def pick(documents: pa.Array) -> pa.Array:
+        return pa.array([json.dumps(_value_in(each.as_py(), keys, str)) for each in documents])
+
+    return as_text(F.try_parse_json(F.arrow_udf(pick, "string")(F.make_valid_utf8(text))))
 
 
 def member(value: Column, path: str) -> Column:
@@ -48,3 +68,14 @@ def as_integer_or_digits(value: Column, data_type: str) -> Column:
     text = as_text(value)
     digits = F.when(text.rlike(r"^\d+\z"), text.try_cast(data_type))
     return F.coalesce(as_integer(value, data_type), digits)
+
+
+def _value_in(text: str | None, keys: tuple[str, ...], kind: type) -> Any:
+    try:
+        # NaN and Infinity are not JSON, and `int` rejects them.
+        value = json.loads(text or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    for key in keys:
+        value = value.get(key) if isinstance(value, dict) else None
+    return value if isinstance(value, kind) else None

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.checks import require_unique
+from curbline.operators.checks import IntegrityError, require_unique
 from curbline.operators.roads import road_layout
 from curbline.scratch import checkpoint
 from curbline.sources.geojson import road_features
@@ -33,18 +33,29 @@ def latest_roads(features: DataFrame, precedence: Sequence[str]) -> DataFrame:
     )
 
 
-def load_network(warehouse: Warehouse, documents: DataFrame, precedence: Sequence[str]) -> int:
+def load_network(
+    warehouse: Warehouse, documents: DataFrame, precedence: Sequence[str], cautious: bool = False
+) -> int:
     """Replace the roads table with the roads of GeoJSON documents.
 
     `precedence` names the documents' columns that order them, oldest first. Broken documents and
-    features that are no roads are listed in the table `rejected_road_features`.
+    features that are no roads are listed in the table `rejected_road_features`. A `cautious` load
+    fails and leaves the network as it was if any document is broken, or if there is no road at all.
     """
-    features = checkpoint(road_features(documents)).frame
+    problem = F.col("problem")
+    features = checkpoint(
+        road_features(documents),
+        broken=F.count_if(F.col("feature_no").isNull()),
+        roads=F.count_if(problem.isNull()),
+    )
     origin = [name for name in documents.columns if name != "json_text"]
-    rejected = features.where(F.col("problem").isNotNull())
+    rejected = features.frame.where(problem.isNotNull())
     report = rejected.select(*origin, "feature_no", "problem", "raw_feature")
     warehouse.table("rejected_road_features").overwrite(report.hint("rebalance"))
-    return replace_roads(warehouse, latest_roads(features, precedence))
+    broken, roads = features.totals["broken"], features.totals["roads"]
+    if cautious and (broken or not roads):
+        raise IntegrityError(f"kept the network: found {roads} roads and {broken} broken documents")
+    return replace_roads(warehouse, latest_roads(features.frame, precedence))
 
 
 def merged_edition(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session with the settings these jobs run best under."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,13 +13,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The jobs share many generated classes, more than the default cache of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each session and setting in use: its original value, then that of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,15 +36,31 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply settings for the length of a block, then put back what was there.
+
+    Blocks may overlap in different threads. Those threads see each other's settings meanwhile, so
+    this is for settings that do not change results.
+    """
+    block = object()
+    with _overrides_lock:
+        for name, value in settings.items():
+            _overrides.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in settings:
+                _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _overrides[spark, name]
+    del values[block]
+    *earlier, value = values.values()
+    if not earlier:
+        del _overrides[spark, name]
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)

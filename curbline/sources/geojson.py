@@ -38,7 +38,7 @@ def road_features(documents: DataFrame) -> DataFrame:
     `properties` holds all of them as text.
     """
     origin = [name for name in documents.columns if name != "json_text"]
-    features = js.elements(js.parse_document(F.col("json_text")), "$.features")
+    features = js.array_in_document(F.col("json_text"), "features")
     listed = (
         evaluate_once(documents, features=features)
         .select(

@@ -16,15 +16,11 @@ def response_records(responses: DataFrame) -> DataFrame:
     A response that failed, or whose body has no array at `result.records`, gives a single row with
     `record_no` 0 and the portal's error message, if it sent one.
     """
-    documents = evaluate_once(responses, body=js.parse_document(F.col("json_text")))
-    body = F.col("body")
-    pages = documents.select(
-        "response_id",
-        "status_code",
-        F.when(
-            F.col("status_code") == HTTP_OK, js.elements(body, "$.result.records")
-        ).alias("page"),
-        js.as_text(js.member(body, "$.error.message")).alias("message"),
+    body, succeeded = F.col("json_text"), F.col("status_code") == HTTP_OK
+    pages = evaluate_once(
+        responses,
+        page=js.array_in_document(F.when(succeeded, body), "result", "records"),
+        message=js.text_in_document(body, "error", "message"),
     )
     listed = pages.select(
         "response_id",

@@ -1,12 +1,10 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from curbline import tuning
-from curbline.session import build_session, session_settings
+from curbline.session import RECOMMENDED_SETTINGS, build_session, session_settings
 from curbline.warehouse import Warehouse
 from tests import datasets
+from tests.support import sample_dir
 
 
 def pytest_addoption(parser):
@@ -43,12 +41,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory) -> str:
-    root, choice = Path(os.environ["TEST_DATA_DIR"]), request.config.getoption("data")
+    choice = request.config.getoption("data")
     builders = {"awkward": datasets.write_awkward, "empty": datasets.write_empty}
     if choice not in builders:
-        return str(root / choice)
+        return str(sample_dir(choice))
     folder = tmp_path_factory.mktemp(choice)
-    builders[choice](root / "sf0.001", folder)
+    builders[choice](sample_dir("sf0.001"), folder)
     return str(folder)
 
 
@@ -74,6 +72,18 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def plain_session(spark):
+    """Runs a test without the recommended SQL settings, as in a caller's own session."""
+    before = {name: spark.conf.get(name) for name in RECOMMENDED_SETTINGS}
+    names = list(filter(spark.conf.isModifiable, before))
+    for name in names:
+        spark.conf.unset(name)
+    yield
+    for name in names:
+        spark.conf.set(name, before[name])
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house [1]"))

@@ -1,16 +1,19 @@
 """Builders for small inputs, and comparison of results."""
 
 import math
+import os
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
 from io import StringIO
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +27,12 @@ NOON = datetime(2023, 6, 1, 16, tzinfo=UTC)
 _EAST_M, _NORTH_M = 78150.24, 111130.43
 
 
+def sample_dir(size: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"]) / size
+
+
 def place(east_m: float, north_m: float) -> dict[str, float]:
     """The point so many metres from a fixed one; good to a centimetre over a few hundred."""
     return {"x": round(-73.5 + east_m / _EAST_M, 10), "y": round(45.5 + north_m / _NORTH_M, 10)}
