@@ -5,6 +5,7 @@ their new ids. The office's replies are merged back into the registry.
 """
 
 from collections import Counter
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,18 +59,21 @@ def stage_requests(
 ) -> Pending:
     """Write the requests' exports and registry rows, leaving the registry's commit to the caller.
 
-    An export holds every plate its request has registered, in this run or before. A run that is
-    repeated, whether or not the first one committed, therefore ends with the same exports.
+    An export holds only the plates that this run registers, so the office is never asked twice. A
+    request with none keeps the export of its last run that had some. Exports precede the commit,
+    so a run that stopped in between is completed by running it again.
     """
     registry = warehouse.registry()
     stored = registry.read(audit=True)
     fresh = checkpoint(new_plates(reads, requests, stored, last_key(registry))).frame
     folders = export_folders(requests)
-    earlier = stored.where(F.col("request_id").isin(*folders)).select(*fresh.columns)
+
+    def export() -> None:
+        served = stored.where(F.col("request_id").isin(*folders)).select("request_id").distinct()
+        _export(fresh, export_root, folders, [key for (key,) in served.collect()])
+
     pending, _ = together(
-        warehouse.spark,
-        lambda: registry.stage_append(fresh, clustered=True),
-        lambda: _export(fresh.unionByName(earlier), export_root, folders),
+        warehouse.spark, lambda: registry.stage_append(fresh, clustered=True), export
     )
     return pending
 
@@ -157,6 +161,8 @@ def apply_replies(warehouse: Warehouse, replies: DataFrame) -> int:
     return registry.stage_update(origins, "id_plaque", [*ORIGIN_COLUMNS, "reply_id"]).commit()
 
 
-def _export(plates: DataFrame, export_root: str, folders: dict[int, str]) -> None:
+def _export(
+    plates: DataFrame, export_root: str, folders: dict[int, str], keep: Collection[int] = ()
+) -> None:
     layout = plates.selectExpr("request_id", "id_plaque AS champ2", "plaque AS NO_PLAQ")
-    exports.write_exports(layout, "request_id", export_root, folders)
+    exports.write_exports(layout, "request_id", export_root, folders, keep)

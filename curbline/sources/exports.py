@@ -4,7 +4,7 @@ An export is a folder of part files with the same header, so that no task has to
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +36,14 @@ LEGACY_HEADERS = {
 }
 
 
-def write_exports(rows: DataFrame, by: str, root: str, folders: Mapping[int, str]) -> None:
+def write_exports(
+    rows: DataFrame, by: str, root: str, folders: Mapping[int, str], keep: Collection[int] = ()
+) -> None:
     """Write one export per value of the integer column `by`, all in one pass.
 
-    `folders` gives each value's place under `root`. A value without rows gets just the header. An
-    export that is already there is replaced, and kept under `_earlier/` as a record of what may
-    have been sent.
+    `folders` gives each value's place under `root`. A value without rows gets just the header,
+    unless it has an export to `keep`. An export that is replaced goes under `_earlier/`, as a
+    record of what may have been sent.
     """
     base, run = Location(rows.sparkSession, root), uuid.uuid4().hex
     drafts = base / f"_drafts-{run}"
@@ -52,6 +54,8 @@ def write_exports(rows: DataFrame, by: str, root: str, folders: Mapping[int, str
     for value, folder in folders.items():
         draft, target = drafts / f"{by}={value}", base / folder
         if not draft.exists():
+            if value in keep and target.exists():
+                continue
             (draft / "part-00000.csv").create_text(f"{header}\n")
         if target.exists():
             target.move_to(base / f"_earlier/{run}/{folder}")

@@ -55,6 +55,26 @@ def test_stopped_and_repeated_runs_leave_registry_and_export_agreeing(spark, war
         )
 
 
+def test_a_later_run_exports_only_its_own_new_plates(spark, warehouse, tmp_path):
+    reads = frame(spark, "plate_reads", [read(key, key) for key in (1, 2, 3)])
+    studies = frame(spark, "study_requests", [request(1, 1, JUNE_FIRST)])
+    for given in (reads.where("sk_f_lect < 3"), reads):
+        requests.run_requests(warehouse, given, studies, str(tmp_path))
+    assert exported(tmp_path / "études/1/1_1_plaques") == [(3, "P3")]
+    (earlier,) = tmp_path.glob("_earlier/*/études/1/1_1_plaques")
+    assert exported(earlier) == [(1, "P1"), (2, "P2")]
+
+
+def test_a_reexport_replaces_the_earlier_export(spark, tmp_path):
+    known = [{"id_plaque": key, "id_projet": 1, "plaque": f"P{key}"} for key in (1, 2)]
+    registry = frame(spark, "plate_registry", known)
+    studies = frame(spark, "study_requests", [request(1, 1, JUNE_FIRST)])
+    for key in (1, 2):
+        reads = frame(spark, "plate_reads", [read(key)])
+        requests.reexport(reads, studies, registry, str(tmp_path))
+        assert exported(tmp_path / "études/1/1_1_plaques") == [(key, f"P{key}")]
+
+
 def test_a_failed_export_leaves_the_registry_unchanged(spark, warehouse, tmp_path):
     (tmp_path / "études").write_text("a file where the project folder should be")
     reads, studies = frame(spark, "plate_reads", [read(1)]), frame(
