@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.plans import corrections, daily, ingest, requests, roads
+from curbline.plans import copies, corrections, daily, ingest, requests, roads
 from curbline.queries import catalogue
 from curbline.session import build_session
 from curbline.settings import Settings
-from curbline.sources import database, drop_folder, exports, geojson
+from curbline.sources import drop_folder, exports, geojson
 from curbline.streaming.ingest import ingest_drop_folder
 
 log = logging.getLogger(__name__)
@@ -109,9 +109,7 @@ def export_legacy(spark: SparkSession, settings: Settings, arguments: Namespace)
 
 def copy_to_database(spark: SparkSession, settings: Settings, _: Namespace) -> None:
     """Append to the settings' database table the reads that it lacks."""
-    database.append_reads(
-        settings.open_warehouse(spark).reads().read(), settings.required("database")
-    )
+    copies.copy_new_reads(settings.open_warehouse(spark), settings.required("database"))
 
 
 def compact(spark: SparkSession, settings: Settings, _: Namespace) -> None:

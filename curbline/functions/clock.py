@@ -32,6 +32,17 @@ def within_micros(time: Column, first: int, last: int) -> Column:
     return time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The number of whole days from the epoch to an instant."""
+    return F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int")
+
+
+def utc_days(first: datetime, last: datetime) -> range:
+    """Every `utc_day` from one moment's to another's."""
+    start, end = (int(moment.timestamp() // _SECONDS_PER_DAY) for moment in (first, last))
+    return range(start, end + 1)
+
+
 def parse_time(text: Column) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss[.ffffff]`, with a space or `T`, as UTC or as a wall clock value.
 
@@ -50,7 +61,7 @@ def instant_of(wall: Column | str, zone: str = LOCAL_ZONE) -> Column:
 
 
 def wall_date(wall: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(wall) / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(utc_day(wall))
 
 
 def wall_hour(wall: Column | str) -> Column:

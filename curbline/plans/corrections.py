@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.clock import utc_days
 from curbline.functions.fields import evaluate_once
 from curbline.functions.points import coordinates_from_wkt, read_point
 from curbline.functions.projection import PLANE
@@ -13,7 +14,7 @@ from curbline.operators.road_match import reads_on_roads
 from curbline.operators.roads import road_layout
 from curbline.operators.spaces import assign_spaces, learn_spaces
 from curbline.parallel import together
-from curbline.plans.matching import MatchRules, Period, build_matched_reads
+from curbline.plans.matching import MATCHED_COLUMNS, MatchRules, Period, build_matched_reads
 from curbline.plans.roads import replace_roads
 from curbline.schemas import COORDINATE
 from curbline.scratch import checkpoint
@@ -51,20 +52,27 @@ def stage_side_correction(
     A mirrored read keeps its recorded position and is marked in the same commit. Matching always
     starts from recorded positions and marked reads are left alone, so no rerun or overlapping
     period can mirror a read twice. Reads without a road nearby stay where they are.
+
+    Only the folders that can hold the period are opened, and they are scanned once.
     """
-    table = warehouse.reads()
-    stored = table.read(audit=True)
+    table, period = warehouse.reads(), swap.period
+    recorded = ["mirrored_by", "recorded_longitude", "recorded_latitude"]
+    stored = checkpoint(
+        table.read(audit=True, days=utc_days(period.start, period.end))
+        .where(period.holds(F.col("horodatage_lecture"), include_end=True))
+        .select(*MATCHED_COLUMNS, "date_lecture", *recorded)
+    ).frame
     as_recorded = stored.withColumns(
         {c: F.coalesce(f"recorded_{c}", c) for c in ("longitude", "latitude")}
     )
     together(
         warehouse.spark,
         lambda: replace_roads(warehouse, roads),
-        lambda: build_matched_reads(warehouse, as_recorded, road_layout(roads), swap.period, rules),
+        lambda: build_matched_reads(warehouse, as_recorded, road_layout(roads), period, rules),
     )
 
     def affected(reads: DataFrame, time: str) -> DataFrame:
-        in_period = swap.period.holds(F.col(time), include_end=False)
+        in_period = period.holds(F.col(time), include_end=False)
         return reads.where((F.col("sk_d_vehicule") == swap.vehicle) & in_period)
 
     matched = affected(warehouse.matched_reads().read(audit=True), "horodatage")

@@ -228,13 +228,15 @@ def _starts_before(mark: datetime) -> Column:
 def _not_stored(offered: DataFrame, reads: Table, identity: list[str]) -> Measured:
     """The offered reads whose `identity` the fact table lacks.
 
-    The table is only scanned over the batch's time span, and not shuffled if the batch is small.
+    Only the folders that can hold the batch's days are opened, and they are not shuffled if the
+    batch is small.
     """
-    micros = F.unix_micros("horodatage_lecture")
-    batch = checkpoint(offered, first=F.min(micros), last=F.max(micros))
-    if not batch.rows:
+    micros, day = F.unix_micros("horodatage_lecture"), clock.utc_day("horodatage_lecture")
+    batch = checkpoint(offered, first=F.min(micros), last=F.max(micros), days=F.collect_set(day))
+    first, last, days = (batch.totals[name] for name in ("first", "last", "days"))
+    if not reads.periods_reaching(days):
         return batch
-    in_span = clock.within_micros(F.col("horodatage_lecture"), **batch.totals)
-    stored = reads.read(audit=True).where(in_span)
+    in_span = clock.within_micros(F.col("horodatage_lecture"), first, last)
+    stored = reads.read(audit=True, days=days).where(in_span)
     known = lookup(stored, batch, identity, "left_semi", spread_by=["sk_f_lect"])
     return checkpoint(batch.frame.join(known.select(*identity).distinct(), identity, "left_anti"))

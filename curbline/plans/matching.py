@@ -18,7 +18,8 @@ from curbline.schemas import MATCHED_READS_AUDIT
 from curbline.scratch import checkpoint
 from curbline.warehouse import Warehouse
 
-_READ_COLUMNS = (
+# What matching keeps of a read.
+MATCHED_COLUMNS = (
     "sk_f_lect",
     "sk_d_vehicule",
     "horodatage_lecture",
@@ -63,13 +64,13 @@ def enrich(reads: DataFrame, roads: DataFrame, rules: MatchRules = MatchRules())
     """
     foot = MATCHED_READS_AUDIT.names
     matched = reads_on_roads(reads, roads, rules.distance_m).select(
-        *_READ_COLUMNS, *_ROAD_COLUMNS, *foot
+        *MATCHED_COLUMNS, *_ROAD_COLUMNS, *foot
     )
     numbered = checkpoint(laps.number_laps(matched, gap_seconds=rules.lap_gap_seconds)).frame
     summaries = laps.with_lap_ids(laps.summarize_laps(numbered, count_plates=False))
     return (
         laps.with_lap_columns(numbered, summaries, *_LAP_COLUMNS)
-        .select(*_READ_COLUMNS, *_ROAD_COLUMNS, "tour", *_LAP_COLUMNS, *foot)
+        .select(*MATCHED_COLUMNS, *_ROAD_COLUMNS, "tour", *_LAP_COLUMNS, *foot)
         .withColumnRenamed("horodatage_lecture", "horodatage")
     )
 
@@ -89,7 +90,7 @@ def build_matched_reads(
     """
     table = warehouse.matched_reads()
     in_period = reads.where(period.holds(F.col("horodatage_lecture"), include_end=True))
-    fingerprint = _fingerprint(in_period.select(*_READ_COLUMNS), roads, period, rules)
+    fingerprint = _fingerprint(in_period.select(*MATCHED_COLUMNS), roads, period, rules)
     saved = table.notes.get(_SAVED, {})
     if fingerprint in saved:
         table.restore(saved[fingerprint])

@@ -63,10 +63,14 @@ def correction_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_then_correct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first vendor's reads after a reload and the correction that every reload needs."""
+    """The first vendor's reads after a reload and the correction that every reload needs.
+
+    The first load and correction give the reload its rows to replace and its matches to discard.
+    """
     space = Workspace(spark, data_dir)
-    ingest.reload(space.warehouse, space.feed("patrol_feed"))
-    corrections.correct_side_of_street(space.warehouse, space.roads, KNOWN_SWAP)
+    for _ in range(2):
+        ingest.reload(space.warehouse, space.feed("patrol_feed"))
+        corrections.correct_side_of_street(space.warehouse, space.roads, KNOWN_SWAP)
     return space.loaded_reads().selectExpr(
         *FILE_ORDER,
         "sk_d_vehicule",

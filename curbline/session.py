@@ -6,11 +6,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The default INT96 encoding has no statistics, so time filters could not skip row groups.
+TIMESTAMPS_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # The default INT96 encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIMESTAMPS_WITH_STATISTICS,
     # The jobs share many generated classes, more than the default cache of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

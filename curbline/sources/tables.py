@@ -7,19 +7,21 @@ it was. Files are never altered or removed, and a reader keeps the version it st
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbline.functions.clock import utc_day
 from curbline.operators.checks import require_unique
 from curbline.operators.joins import broadcast_if_small, fits_broadcast
 from curbline.scratch import Measured, checkpoint
+from curbline.session import TIMESTAMPS_WITH_STATISTICS, session_settings
 from curbline.sources.files import Location, escape_glob
 
 Grain = Literal["month", "day"]
@@ -40,6 +42,8 @@ class Layout:
         sort_by: Order of the rows of each write, which lets Parquet statistics skip most files.
         maxima: SQL for integers whose greatest stored value is kept with each commit, so that a
             load need not scan the table for its last key or latest time.
+        times: Timestamp columns of a dated table whose first and last day are kept for each folder,
+            so that a reader of some days opens only the folders that can hold them.
     """
 
     schema: T.StructType | str | None = None
@@ -48,16 +52,19 @@ class Layout:
     grain: Grain = "month"
     sort_by: Sequence[str] = ()
     maxima: Mapping[str, str] = field(default_factory=dict)
+    times: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Version:
-    """The content of one commit file."""
+    """The content of one commit file. `revision` rises whenever stored rows change or go."""
 
     schema: dict[str, Any] | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     maxima: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    days: dict[str, list[int]] = field(default_factory=dict)
+    revision: int = 0
 
 
 @dataclass(frozen=True)
@@ -103,6 +110,11 @@ class Table:
     def is_empty(self) -> bool:
         return not self._version.folders
 
+    @property
+    def revision(self) -> int:
+        """Stays the same as long as rows are only added."""
+        return self._version.revision
+
     def maximum(self, name: str) -> int | None:
         """The greatest stored value of one of the layout's `maxima`."""
         return self._version.maxima.get(name)
@@ -112,8 +124,12 @@ class Table:
         periods: Collection[str] | None = None,
         audit: bool = False,
         version: Version | None = None,
+        days: Iterable[int] | None = None,
     ) -> DataFrame:
-        """The committed rows, of all partitions or only of `periods`."""
+        """The committed rows, of all partitions or only of `periods`.
+
+        With `days`, as `utc_day` numbers, folders whose `times` cannot fall on one are left out.
+        """
         version = version or self._version
         if version.schema is None:
             raise LookupError(f"nothing has been written to {self._root.uri} yet")
@@ -121,19 +137,17 @@ class Table:
         schema = T.StructType(fields + (self.layout.audit.fields if audit else []))
         paths = [
             escape_glob(f"{self._root.uri}/{folder}")
-            for period, folders in version.folders.items()
+            for period, folder in _folders_reaching(version, days)
             if periods is None or period in periods
-            for folder in folders
         ]
         if not paths:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def periods_between(self, first: date, last: date) -> list[str]:
-        """The stored partitions that can hold dates from `first` to `last`."""
-        start = first.replace(day=1) if self.layout.grain == "month" else first
-        return [p for p in self._version.folders if start.isoformat() <= p <= last.isoformat()]
+    def periods_reaching(self, days: Iterable[int]) -> set[str]:
+        """The stored partitions whose `times` span any of these `utc_day` numbers."""
+        return {period for period, _ in _folders_reaching(self._version, days)}
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to; there is at most one per calendar day."""
@@ -160,10 +174,10 @@ class Table:
         self, rows: DataFrame, periods: Collection[str] | None = None, clustered: bool = False
     ) -> Pending:
         """Write `rows` in place of the whole table, or of only the partitions `periods`."""
-        if periods is None:
-            return self._stage(rows, replace(self._version, folders={}, maxima={}), clustered)
-        kept = {p: folders for p, folders in self._version.folders.items() if p not in periods}
-        return self._stage(rows, replace(self._version, folders=kept), clustered)
+        folders = self._version.folders
+        kept = {} if periods is None else {p: f for p, f in folders.items() if p not in periods}
+        base = replace(self._version, folders=kept, revision=self.revision + 1)
+        return self._stage(rows, replace(base, maxima={}) if periods is None else base, clustered)
 
     def stage_update(self, changes: DataFrame, key: str, columns: Sequence[str]) -> Pending:
         """Overwrite `columns` in the rows that have a `key` of `changes`, inserting nothing.
@@ -196,15 +210,18 @@ class Table:
         periods = [period for period, folders in self._version.folders.items() if len(folders) > 1]
         if not periods:
             return 0
-        return self.stage_overwrite(self.read(periods, audit=True), periods).commit()
+        pending = self.stage_overwrite(self.read(periods, audit=True), periods)
+        return replace(pending, version=replace(pending.version, revision=self.revision)).commit()
 
     def truncate(self) -> None:
         """Empty the table and forget its notes, keeping its definition."""
-        self.publish(Version(self._version.schema))
+        self.publish(Version(self._version.schema, revision=self.revision + 1))
 
     def restore(self, number: int) -> None:
         """Make the rows of an earlier commit current again, without copying them."""
-        self.publish(replace(self._load(number), notes=self._version.notes))
+        earlier = self._load(number)
+        if earlier.folders != self._version.folders:
+            self.publish(replace(earlier, notes=self._version.notes, revision=self.revision + 1))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not read: superseded or never committed."""
@@ -231,22 +248,40 @@ class Table:
         elif partitioning and not clustered:
             arranged = arranged.hint("rebalance", _PERIOD)
         observation = Observation()
-        tracked = (F.expr(f"max({sql})").alias(name) for name, sql in layout.maxima.items())
-        arranged = arranged.observe(observation, F.count("*").alias("_rows"), *tracked)
+        arranged = arranged.observe(observation, *self._tracked())
         if layout.sort_by:
             arranged = arranged.sortWithinPartitions(*partitioning, *layout.sort_by)
         batch = f"data/{uuid.uuid4().hex}"
-        arranged.write.partitionBy(*partitioning).parquet(f"{self._root.uri}/{batch}")
-
-        totals = dict(observation.get)
-        count = totals.pop("_rows")
-        folders, maxima = dict(base.folders), dict(base.maxima)
-        for period, folder in self._written_folders(batch) if count else ():
+        with session_settings(rows.sparkSession, TIMESTAMPS_WITH_STATISTICS):
+            arranged.write.partitionBy(*partitioning).parquet(f"{self._root.uri}/{batch}")
+        totals = observation.get
+        version = self._with_batch(replace(base, schema=schema.jsonValue()), batch, totals)
+        return Pending(self, version, totals["_rows"])
+
+    def _tracked(self) -> list[Column]:
+        """What a write measures. Its pairs of partition and day are bounded by the calendar."""
+        maxima = (F.expr(f"max({sql})").alias(name) for name, sql in self.layout.maxima.items())
+        days = (
+            F.to_json(F.collect_set(F.struct(_PERIOD, utc_day(time).alias("day")))).alias(time)
+            for time in self.layout.times
+        )
+        return [F.count("*").alias("_rows"), *maxima, *days]
+
+    def _with_batch(self, base: Version, batch: str, totals: Mapping[str, Any]) -> Version:
+        seen = defaultdict(list)
+        for pair in (pair for time in self.layout.times for pair in json.loads(totals[time])):
+            seen[pair[_PERIOD]].append(pair["day"])
+        folders = dict(base.folders)
+        days = {f: base.days[f] for paths in folders.values() for f in paths if f in base.days}
+        for period, folder in self._written_folders(batch) if totals["_rows"] else ():
             folders[period] = [*folders.get(period, ()), folder]
-        for name, value in totals.items():
-            if value is not None:
+            if seen[period]:
+                days[folder] = [min(seen[period]), max(seen[period])]
+        maxima = dict(base.maxima)
+        for name in self.layout.maxima:
+            if (value := totals[name]) is not None:
                 maxima[name] = max(value, maxima.get(name, value))
-        return Pending(self, Version(schema.jsonValue(), folders, maxima, base.notes), count)
+        return replace(base, folders=folders, maxima=maxima, days=days)
 
     def _written_folders(self, batch: str) -> list[tuple[str, str]]:
         if not self.layout.date:
@@ -276,6 +311,19 @@ class Table:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
 
+def _folders_reaching(version: Version, days: Iterable[int] | None) -> list[tuple[str, str]]:
+    """Each partition and folder, less the folders known to hold none of the `days`."""
+    wanted = sorted(days or ())
+
+    def reaches(folder: str) -> bool:
+        if days is None or folder not in version.days:
+            return True
+        first, last = version.days[folder]
+        return bisect_left(wanted, first) < bisect_right(wanted, last)
+
+    return [(p, f) for p, folders in version.folders.items() for f in folders if reaches(f)]
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Shape rows to a schema by name. Absent columns are null; a null required value fails."""
     present = set(rows.columns)

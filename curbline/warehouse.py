@@ -43,6 +43,7 @@ class Warehouse:
             grain=self.grain,
             sort_by=["date_lecture", "sk_f_lect"],
             maxima={"key": "sk_f_lect", **marks},
+            times=["horodatage_lecture"],
         )
         return self.table("reads", layout)
 

@@ -1,7 +1,10 @@
+import re
+
 import pytest
 
 from curbline import tuning
 from curbline.session import RECOMMENDED_SETTINGS, build_session, session_settings
+from curbline.sources.tables import Table
 from curbline.warehouse import Warehouse
 from tests import datasets
 from tests.support import sample_dir
@@ -84,6 +87,24 @@ def plain_session(spark):
         spark.conf.set(name, before[name])
 
 
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """Gives, for each reading of a table so far, the partitions whose files it opened."""
+    frames, read = [], Table.read
+
+    def recording_read(*arguments, **options):
+        frames.append(frame := read(*arguments, **options))
+        return frame
+
+    def of(table: str) -> list[set[str]]:
+        pattern = rf"/{table}/data/\w+/period=([\d-]+)/"
+        found = (set(re.findall(pattern, " ".join(frame.inputFiles()))) for frame in frames)
+        return [periods for periods in found if periods]
+
+    monkeypatch.setattr(Table, "read", recording_read)
+    return of
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house [1]"))

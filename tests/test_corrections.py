@@ -1,13 +1,23 @@
-from datetime import timedelta
+from datetime import date, timedelta
+from unittest.mock import Mock
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from curbline.analytics import patrols
+from curbline.operators.checks import IntegrityError
 from curbline.operators.roads import road_layout
-from curbline.plans import corrections, ingest
+from curbline.plans import copies, corrections, ingest
 from curbline.plans.corrections import SideSwap
 from curbline.plans.matching import Period, build_matched_reads
+from curbline.sources import database
 from tests.support import NOON, frame, place, read, record, road, rows
 
+pytestmark = pytest.mark.usefixtures("plain_session")
+
+DAY = 86_400
+
 
 def period(start_seconds: int, end_seconds: int) -> Period:
     return Period(NOON + timedelta(seconds=start_seconds), NOON + timedelta(seconds=end_seconds))
@@ -59,6 +69,77 @@ def test_only_the_vehicles_reads_strictly_within_the_period_are_mirrored_and_onl
     assert warehouse.roads().read().columns[0] == "segment"
 
 
+def test_a_correction_opens_only_the_partitions_that_hold_its_period(
+    spark, warehouse, street, partitions_read
+):
+    reads = [read(month, 31 * DAY * month, (50, 4)) for month in range(-2, 4)]
+    misdated = read(9, DAY, (50, 4), date_lecture=date(2022, 2, 2))
+    warehouse.reads().append(frame(spark, "plate_reads", [*reads, misdated]))
+
+    corrections.correct_side_of_street(warehouse, street, SideSwap("car", period(-1, 3 * DAY)))
+
+    matched, rewritten = partitions_read("reads")
+    assert matched == rewritten == {"2023-06-01", "2022-02-01"}
+    assert metres_north(warehouse) == [4, 4, -4, 4, 4, 4, -4]
+
+
+def test_matched_reads_are_stored_by_key_and_their_boundary_is_saved(spark, warehouse, street):
+    corners = [(10, -4), (190, -4), (190, 4), (10, 4)]
+    spots = [*corners, *((20 + n, n % 3) for n in range(96)), None]
+    reads = [read(37 * n % 101, n + 1, spot) for n, spot in enumerate(spots)]
+    given = frame(spark, "plate_reads", reads)
+    build_matched_reads(warehouse, given, road_layout(street), period(0, 200))
+
+    files = sorted(warehouse.matched_reads().read().inputFiles())
+    stored = [pq.read_table(unquote(urlparse(file).path))["sk_f_lect"] for file in files]
+    assert [key.as_py() for part in stored for key in part] == sorted(
+        row["sk_f_lect"] for row in reads[:-1]
+    )
+    boundary = warehouse.table("study_boundaries").read()
+    assert rows(boundary, "double(longitude)", "double(latitude)") == sorted(
+        tuple(place(*corner).values()) for corner in corners
+    )
+
+
+def test_a_fault_is_found_from_left_hand_reads_and_only_its_reads_are_mirrored(
+    spark, warehouse, street
+):
+    sides = [-4] * 10 + [4] * 12 + [-4] + [4] * 12 + [-4] * 10
+    eastwards = [read(n, n, (10 + 4 * n, north)) for n, north in enumerate(sides)]
+    westwards = [read(100 + n, n, (190 - 4 * n, 4), sk_d_vehicule="sound") for n in range(30)]
+    warehouse.reads().append(frame(spark, "plate_reads", eastwards + westwards))
+    roads = road_layout(street)
+
+    faults = patrols.swap_periods(patrols.read_hands(warehouse.reads().read(), roads))
+    found = rows(faults, "sk_d_vehicule", "first_key", "last_key", "read_count", "score")
+    assert found == [("car", 10, 34, 25, 23)]
+
+    assert corrections.correct_detected_swaps(warehouse, roads, faults) == 25
+    assert metres_north(warehouse) == [-4] * 22 + [4] + [-4] * 22 + [4] * 30
+
+
+@pytest.mark.parametrize("change", ["correction", "reload"])
+def test_a_database_copy_is_refused_once_copied_reads_have_changed(
+    spark, warehouse, street, monkeypatch, change
+):
+    monkeypatch.setattr(database, "append_reads", append := Mock())
+    target = database.Database("jdbc:made-up", "reads")
+    for key in (1, 2):
+        warehouse.reads().append(frame(spark, "plate_reads", [read(key, 10, (50, 4))]))
+        warehouse.reads().compact()
+        copies.copy_new_reads(warehouse, target)
+
+    if change == "reload":
+        ingest.reload(warehouse, frame(spark, "patrol_feed", [record(1)]))
+    else:
+        corrections.correct_side_of_street(warehouse, street, SideSwap("car", period(0, 100)))
+
+    with pytest.raises(IntegrityError, match="have changed"):
+        copies.copy_new_reads(warehouse, target)
+    copies.copy_new_reads(warehouse, database.Database("jdbc:made-up", "reads_again"))
+    assert append.call_count == 3
+
+
 def test_a_saved_match_serves_only_the_same_period_and_content(spark, warehouse, street):
     roads = road_layout(street)
     reads = frame(spark, "plate_reads", [read(1, 10, (50, 4)), read(2, 150, (60, 4))])

@@ -130,6 +130,15 @@ def test_a_repeated_scan_load_adds_nothing_but_repeated_records_stay(spark, ware
     ) == {(None, -73.5, 45.5)}
 
 
+def test_a_scan_load_opens_only_the_partitions_of_its_own_days(spark, warehouse, partitions_read):
+    stored = [read(month, 31 * 86_400 * month) for month in range(-3, 3)]
+    warehouse.reads().append(frame(spark, "plate_reads", stored))
+    reset_clock = scan_record(2, time_seen="2000-01-01 00:00:00")
+    records = frame(spark, "scan_feed", [scan_record(1), reset_clock])
+    assert ingest.stage_scan_load(warehouse, records).commit() == 2
+    assert partitions_read("reads") == [{"2023-06-01"}]
+
+
 def test_merging_recovers_late_reads_once(spark, warehouse, stored_at_noon):
     stored_elsewhere = record(1, "2023-06-01 16:00:00", license_plate="P100", latitude="45.6")
     late = [record(line, "2023-05-01 10:00:00", license_plate="LATE") for line in (3, 2)]
@@ -147,6 +156,12 @@ def test_a_reload_forgets_the_old_rows_and_their_mark(spark, warehouse, stored_a
     assert ingest.high_water_mark(warehouse.reads(), PATROL) == datetime(2022, 1, 1, 10, tzinfo=UTC)
 
 
+def test_a_database_table_limits_no_text_that_comes_from_a_vendor():
+    embedded, other = (database.Database(f"jdbc:{kind}:x", "t") for kind in ("derby", "postgresql"))
+    assert embedded.write_options["createTableColumnTypes"] == "geom_point VARCHAR(1024)"
+    assert "createTableColumnTypes" not in other.write_options
+
+
 def test_a_database_copy_is_completed_and_not_repeated_by_a_second_run(spark):
     target = database.embedded_database(spark, "reads")
     reads = frame(spark, "plate_reads", [read(1, plaque="W" * 40_000), read(2, plaque="pad  ")])

@@ -40,7 +40,7 @@ def test_a_writer_that_started_from_an_older_version_cannot_commit(spark, wareho
 def test_an_update_rewrites_only_its_partitions_and_inserts_nothing(spark, tmp_path, grain):
     table = Warehouse(spark, str(tmp_path), grain).reads()
     table.append(frame(spark, "plate_reads", [read(1), read(2), read(3, 40 * DAY)]))
-    july = table.periods_between(date(2023, 7, 11), date(2023, 7, 20))
+    july = table.periods_reaching([(date(2023, 7, 11) - date(1970, 1, 1)).days])
     july_files = table.read(july).inputFiles()
     changes = frame(spark, "plate_reads", [read(2, ind_infraction=None, plaque="other"), read(9)])
 
