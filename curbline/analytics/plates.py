@@ -8,7 +8,7 @@ from curbline.functions.fields import has_plate, is_infraction
 from curbline.functions.points import distance, is_located
 from curbline.functions.projection import located_on_plane
 from curbline.operators.graphs import connected_components
-from curbline.operators.joins import lookup
+from curbline.operators.joins import join_many, lookup
 from curbline.operators.proximity import groups_in_reach
 from curbline.operators.road_match import reads_on_roads
 from curbline.operators.sessions import starts_session
@@ -166,10 +166,9 @@ def _look_alikes(groups: DataFrame) -> DataFrame:
     )
     # Most forms occur once. Counting the bare hashes first keeps those out of the join.
     repeated = forms.groupBy("form").count().where("count > 1").select("form")
-    shared = lookup(forms, repeated, ["form"], "left_semi")
+    shared = checkpoint(lookup(forms, repeated, ["form"], "left_semi")).frame
     return (
-        shared.toDF("form", "a")
-        .join(shared.toDF("form", "b").hint("merge"), "form")
+        join_many(shared.toDF("form", "a"), shared.toDF("form", "b"), ["form"])
         .where("a.date_lecture = b.date_lecture AND a.plaque < b.plaque")
         .where("levenshtein(a.plaque, b.plaque) = 1")
         .select("a", "b")

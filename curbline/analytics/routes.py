@@ -4,6 +4,8 @@ The approach follows Newson and Krumm, "Hidden Markov map matching through noise
 (2009): a read may belong to any road nearby, and the most plausible sequence of roads wins.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from curbline.functions.clock import seconds_between
 from curbline.functions.fields import is_single_vehicle
 from curbline.functions.points import distance
 from curbline.functions.projection import PLANE, located_on_plane
+from curbline.functions.runs import enumerate_runs
 from curbline.operators.graphs import shortest_routes
 from curbline.operators.joins import lookup
 from curbline.operators.road_match import SEARCH_RADIUS_M, RoadIndex, locate_on_own_road
 from curbline.operators.roads import legal_links, with_junctions
 from curbline.operators.timeline import Timeline, previous, row_number, running_sum
 from curbline.operators.traces import TRACE_GAP_SECONDS, cut_traces
-from curbline.operators.viterbi import cheapest_moves
+from curbline.operators.viterbi import Moves, cheapest_moves
 from curbline.schemas import READ_ORDER
 from curbline.scratch import Measured, checkpoint
 
@@ -45,23 +48,10 @@ def match_traces(reads: DataFrame, roads: DataFrame) -> DataFrame:
     traces = cut_traces(
         checkpoint(_candidate_roads(reads, roads)), roads_before=previous(F.col("roads"))
     )
-    change = f"""CASE
-        WHEN earlier.segment = road.segment THEN 0
-        WHEN earlier.first_end IN (road.first_end, road.last_end)
-            OR earlier.last_end IN (road.first_end, road.last_end) THEN {TURN_COST}
-        ELSE {JUMP_COST} END"""
-    moves = (
-        traces.frame.selectExpr("trace_id", "position", "roads_before", "explode(roads) AS road")
-        .selectExpr("*", "explode(if(position = 0, array(road), roads_before)) AS earlier")
-        .selectExpr(
-            "trace_id",
-            "position",
-            "earlier.segment AS before",
-            "road.segment AS state",
-            f"road.cost + {change} AS cost",
-        )
-    )
-    chosen = cheapest_moves(moves, traces.totals["longest"]).selectExpr(
+    steps = traces.frame.selectExpr(
+        "trace_id", "position", "roads", "if(position = 0, roads, roads_before) AS roads_before"
+    )
+    chosen = cheapest_moves(steps, traces.totals["longest"], _road_changes).selectExpr(
         "trace_id", "position", "state AS segment", "cost AS trace_cost"
     )
     return traces.frame.drop("roads", "roads_before").join(chosen, ["trace_id", "position"])
@@ -89,7 +79,8 @@ def driven_routes(reads: DataFrame, roads: DataFrame) -> DataFrame:
     links = checkpoint(legal_links(roads))
     options = checkpoint(_direction_options(visits.frame, links)).frame
     place = ["trace_id", "position", "before", "state"]
-    taken = options.join(cheapest_moves(options, visits.totals["longest"]), place, "left_semi")
+    chosen = cheapest_moves(options.select(*place, "cost"), visits.totals["longest"])
+    taken = options.join(chosen, place, "left_semi")
 
     own_street = "struct(segment, direction, length_m)"
     steps = taken.selectExpr(
@@ -144,6 +135,23 @@ def _candidate_roads(reads: DataFrame, roads: DataFrame) -> DataFrame:
     return gathered.selectExpr(*read, "filter(roads, road -> road.cost <= worthwhile) AS roads")
 
 
+def _road_changes(reads: pa.RecordBatch) -> Moves:
+    """A move from each road of the read before to each road of a read."""
+    lists = reads["roads"], reads["roads_before"]
+    counts, counts_before = (roads.value_lengths().to_numpy() for roads in lists)
+    row, pair = enumerate_runs(counts * counts_before)
+    segment, cost, *ends = _fields_at(lists[0], row, pair // counts_before[row])
+    segment_before, _, *ends_before = _fields_at(lists[1], row, pair % counts_before[row])
+    meets = np.logical_or.reduce([a == b for a in ends for b in ends_before])
+    change = np.select([segment == segment_before, meets], [0, TURN_COST], JUMP_COST)
+    return Moves(row, segment_before, segment, cost + change)
+
+
+def _fields_at(lists: pa.ListArray, row: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    items = lists.values.take(lists.offsets.to_numpy()[row] + place)
+    return [field.to_numpy() for field in items.flatten()]
+
+
 def _street_visits(matched: DataFrame) -> Measured:
     """Runs of a trace's reads on one street, numbered by `position`, with the street before."""
     here = F.struct("position", "horodatage_lecture", "x", "y")

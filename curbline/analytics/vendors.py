@@ -14,7 +14,7 @@ from curbline.operators.joins import lookup
 from curbline.operators.proximity import nearby_pairs
 from curbline.operators.road_match import TIE_M
 from curbline.parallel import together
-from curbline.scratch import checkpoint
+from curbline.scratch import Measured, checkpoint
 from curbline.sources.feeds import PATROL, SCAN
 
 # Two reads this close in space and time may be of the same car.
@@ -35,7 +35,7 @@ def agreement(reads: DataFrame) -> DataFrame:
     patrol, scan = (both.where(F.col("techno") == vendor.name) for vendor in (PATROL, SCAN))
     partners, confirmed = together(
         reads.sparkSession,
-        lambda: checkpoint(_partners(patrol, scan)),
+        lambda: _partners(patrol, scan),
         lambda: checkpoint(_confirmed_plates(patrol, scan)),
     )
     paired = lookup(lookup(scan, partners, _SPOT, "left"), confirmed, [*_SPOT, "plaque"], "left")
@@ -50,22 +50,43 @@ def agreement(reads: DataFrame) -> DataFrame:
     )
 
 
-def _partners(patrol: DataFrame, scan: DataFrame) -> DataFrame:
-    """For each scan spot, how many patrol reads are near it and which is the closest."""
+def _partners(patrol: DataFrame, scan: DataFrame) -> Measured:
+    """For each scan spot, how many patrol reads are near it and which is the closest.
+
+    Of reads within `TIE_M` of the least distance, the first counts. That distance is not known
+    while the pairs stream by, so the first read is kept for the nearest bin of two staggered grids.
+    All ties share a bin in one of them. Only if its first read is no tie is a spot looked at again.
+    """
     patrol_spots = patrol.groupBy(*_SPOT).agg(
         F.count("*").alias("reads"), F.min(F.struct("sk_f_lect", "plaque")).alias("first_read")
     )
-    pairs = _near(patrol_spots, scan.select(*_SPOT).distinct())
-    reach = pairs.groupBy("centre").agg(
-        F.sum("reads").alias("candidates"), F.min("distance_m").alias("least_m")
-    )
-    return (
-        lookup(pairs, reach, ["centre"])
-        .where(F.col("distance_m") <= F.col("least_m") + TIE_M)
-        .groupBy("centre", "candidates")
-        .agg(F.min("first_read").alias("partner"))
-        .select("centre.*", "candidates", "partner")
+
+    def bin_of(metres: str, shift: int) -> str:
+        return f"floor(({metres} / {TIE_M}D + {shift}) / 4)"
+
+    def nearest_first(shift: int) -> str:
+        return f"min(struct({bin_of('distance_m', shift)} AS bin, first_read, distance_m))"
+
+    tied = f"(min(distance_m) + {TIE_M}D)"
+    in_one_bin = f"{bin_of('min(distance_m)', 0)} = {bin_of(tied, 0)}"
+    spots = checkpoint(
+        _near(patrol_spots, scan.select(*_SPOT).distinct())
+        .groupBy("centre")
+        .agg(
+            F.sum("reads").alias("candidates"),
+            F.expr(f"{tied} AS tied_m"),
+            F.expr(f"if({in_one_bin}, {nearest_first(0)}, {nearest_first(2)}) AS best"),
+        )
+        .selectExpr("*", "if(best.distance_m <= tied_m, best.first_read, NULL) AS partner"),
+        doubts=F.count_if(F.col("partner").isNull()),
     )
+    settled = spots.frame.select("centre", "candidates", "partner").dropna()
+    if spots.totals["doubts"]:
+        doubtful = spots.frame.where("partner IS NULL")
+        pairs = lookup(_near(patrol_spots, doubtful.select("centre.*")), doubtful, ["centre"])
+        ties = pairs.where("distance_m <= tied_m").groupBy("centre", "candidates")
+        settled = settled.union(ties.agg(F.min("first_read")))
+    return spots.narrow(settled.select("centre.*", "candidates", "partner"))
 
 
 def _confirmed_plates(patrol: DataFrame, scan: DataFrame) -> DataFrame:

@@ -13,13 +13,16 @@ from collections.abc import Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from curbline import tuning
 from curbline.operators.joins import lookup
 from curbline.scratch import Measured, checkpoint, spill
 
+# Searching for one trip's route takes about as long as this many rows of ordinary work.
+_ROWS_PER_TRIP = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of the undirected links (`a`, `b`) a `component`: one of its members.
@@ -83,27 +86,43 @@ def shortest_routes(trips: DataFrame, links: DataFrame, longest_m: float) -> Dat
     Trips and `roads.legal_links` both have the plane point `start` of their origin. No limit may
     exceed `longest_m`, so a map tile's trips need only the links of the tiles around it. Returns
     `origin`, `destination`, `route_m` and `route`, the `segment`, `direction` and `length_m` of
-    each link driven.
+    each link driven. A busy tile's origins are dealt over several tasks, each with the links.
     """
-    tile = [F.floor(F.col(f"start.{axis}") / longest_m) for axis in "xy"]
+    spark = trips.sparkSession
+    tile = {f"tile_{axis}": F.floor(F.col(f"start.{axis}") / longest_m) for axis in "xy"}
+    placed = checkpoint(trips.withColumns(tile)).frame
+    per_task = tuning.task_rows(spark) / _ROWS_PER_TRIP
+    ways = F.least(F.ceil(F.count("*") / per_task), F.lit(tuning.most_splits(spark)))
+    tiles = checkpoint(placed.groupBy(*tile).agg(ways.alias("ways")))
+
     around = links
-    for name, index in zip(("tile_x", "tile_y"), tile, strict=True):
+    for name, index in tile.items():
         around = around.withColumn(name, F.explode(F.sequence(index - 1, index + 1)))
-    tiled_links = around.select(
-        "tile_x",
-        "tile_y",
+    tiled_links = lookup(around, tiles, list(tile)).select(
+        *tile,
+        F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias("way"),
         "origin",
         "destination",
         F.col("length_m").alias("length"),
         F.struct("segment", "direction", "length_m").alias("link"),
     )
-    tiled_trips = trips.select(
-        tile[0].alias("x"), tile[1].alias("y"), "origin", "destination", "limit_m"
+    tiled_trips = lookup(placed, tiles, list(tile)).selectExpr(
+        "tile_x AS x",
+        "tile_y AS y",
+        "pmod(xxhash64(origin), ways) AS share",
+        "origin",
+        "destination",
+        "limit_m",
     )
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        # Searching costs far more than the rows' size suggests, so the tasks must not be merged.
+        task = rows.columns[:3]
+        return rows.repartition(tuning.shuffle_partitions(spark), *task).groupBy(*task)
+
     schema = """origin string, destination string, route_m double,
         route array<struct<segment: bigint, direction: int, length_m: double>>"""
-    tiles = tiled_trips.groupBy("x", "y").cogroup(tiled_links.groupBy("tile_x", "tile_y"))
-    return tiles.applyInArrow(_route_tile, schema)
+    return grouped(tiled_trips).cogroup(grouped(tiled_links)).applyInArrow(_route_tile, schema)
 
 
 def _improved(best: DataFrame, blocks: DataFrame, seeds: Measured) -> DataFrame:

@@ -42,6 +42,7 @@ class RoadIndex:
     """Road edges by grid cell, built once and used for any number of batches.
 
     A cell with very many edges has several rows, or pages, so that no row grows without bound.
+    Only the points in such cells are shuffled, to choose among their pages.
     """
 
     cells: Measured
@@ -56,9 +57,8 @@ class RoadIndex:
         edges_per_page: int = _EDGES_PER_PAGE,
     ) -> "RoadIndex":
         """Index the usable roads; `nearest_only` leaves out edges that are never the nearest."""
-        in_cell = (
-            f"OVER (PARTITION BY {', '.join(_CELL)} ORDER BY centre_m ROWS UNBOUNDED PRECEDING)"
-        )
+        of_cell = f"PARTITION BY {', '.join(_CELL)}"
+        in_cell = f"OVER ({of_cell} ORDER BY centre_m ROWS UNBOUNDED PRECEDING)"
         ranked = _cells_near_edges(road_edges(roads), radius_m).selectExpr(
             "*", f"first(centre_m) {in_cell} AS least_m", f"row_number() {in_cell} - 1 AS rank"
         )
@@ -70,6 +70,7 @@ class RoadIndex:
             F.expr(f"collect_list(edge) {far} AS _far"),
             F.expr(f"min(centre_m) {far} AS _far_m"),
         )
+        pages = pages.selectExpr("*", f"max(_page) OVER ({of_cell}) > 0 AS _paged")
         return cls(checkpoint(pages, last_page=F.max("_page")), radius_m)
 
     def nearest(self, points: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -85,8 +86,11 @@ class RoadIndex:
         kept = [f"`{name}`" for name in points.columns]
         candidates = self._with_edges(points, key, how)
         if self.cells.totals["last_page"]:
-            edges = candidates.selectExpr(*kept, "explode_outer(concat(_near, _far)) AS _e")
-            chosen = _choose_among_rows(edges, key, f"_least <= {self.radius_m}D")
+            dense = self._with_edges(points, key, "inner").where("_paged")
+            edges = dense.selectExpr(*kept, "explode(concat(_near, _far)) AS _e")
+            among_pages = _choose_among_rows(edges, key, f"_least <= {self.radius_m}D")
+            in_row = self._choose_in_row(candidates.where("_paged IS NOT TRUE"), kept)
+            chosen = in_row.union(among_pages.selectExpr(*kept, "_edge"))
         else:
             chosen = self._choose_in_row(candidates, kept)
         # Filters cannot be pushed through a generator, where they would repeat the choice.

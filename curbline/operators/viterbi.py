@@ -6,108 +6,180 @@ fixes the states at the cuts, and the blocks are then solved independently. The
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline import tuning
+from curbline.functions.runs import changes, enumerate_runs, offsets_of
 from curbline.operators.joins import lookup
 from curbline.scratch import checkpoint
 
-_MOVES = "trace_id long, position long, before long, state long, cost double"
+_CHOSEN = "trace_id long, position long, before long, state long, cost double"
+_BLOCK = ["trace_id", "block"]
 _MOVES_PER_POSITION = 10
-_ROWS_PER_BATCH = 10_000
+_ROWS_AT_ONCE = 50_000
 
-# A move as tasks see it: trace, block, position, state before, state, cost.
-Move = tuple[int, int, int, int, int, float]
-Row = tuple[int, int, int, int, float]
 
+class Moves(NamedTuple):
+    """Moves from the state `before` to `state`, each at the position of an input `row`."""
 
-def cheapest_moves(moves: DataFrame, longest: int) -> DataFrame:
+    row: np.ndarray
+    before: np.ndarray
+    state: np.ndarray
+    cost: np.ndarray
+
+    def take(self, which: np.ndarray) -> "Moves":
+        return Moves(*(field[which] for field in self))
+
+
+def listed_moves(rows: pa.RecordBatch) -> Moves:
+    """The moves of rows that are one move each."""
+    return Moves(np.arange(len(rows)), *(rows[name].to_numpy() for name in Moves._fields[1:]))
+
+
+def cheapest_moves(
+    rows: DataFrame, longest: int, moves_of: Callable[[pa.RecordBatch], Moves] = listed_moves
+) -> DataFrame:
     """Choose one move per position so that each trace's moves join up at the least total cost.
 
     A move at a `position` of a `trace_id` leads from the bigint state `before` to `state` for a
     `cost`. Positions count from 0, and no trace has more than `longest`. In the result, `cost` is
-    the total of the whole trace.
+    the total of the whole trace. A row may stand for many moves, which `moves_of` then spells out
+    in the order of the rows, after the shuffle.
     """
-    span = max(2, tuning.task_rows(moves.sparkSession) // _MOVES_PER_POSITION)
+    span = max(2, tuning.task_rows(rows.sparkSession) // _MOVES_PER_POSITION)
     block = F.expr(f"position div {span}")
     if longest <= span:
-        return _per_block(moves.withColumn("block", block), _solve)
+        return _per_block(rows.withColumn("block", block), moves_of, _solve)
 
-    blocks = checkpoint(moves.withColumn("block", block)).frame
+    blocks = checkpoint(rows.withColumn("block", block)).frame
     long_traces = blocks.where(F.col("position") == span).select("trace_id").distinct()
-    summaries = _per_block(lookup(blocks, long_traces, ["trace_id"]), _sum_up)
+    summaries = _per_block(lookup(blocks, long_traces, ["trace_id"]), moves_of, _sum_up)
     cuts = checkpoint(
         cheapest_moves(summaries, math.ceil(longest / span)).toDF(
-            "trace_id", "block", "first_state", "last_state", "total"
+            *_BLOCK, "first_state", "last_state", "total"
         )
     )
+
+    def fitting_moves(batch: pa.RecordBatch) -> Moves:
+        moves = moves_of(batch)
+        for name in ("before", "state"):
+            fixed = batch[f"fixed_{name}"].take(moves.row)
+            free = fixed.is_null().to_numpy(zero_copy_only=False)
+            moves = moves.take(free | (getattr(moves, name) == fixed.fill_null(0).to_numpy()))
+        return moves
+
     # Where a trace ends short of a full block, the cheapest last state needs no fixing.
-    fits = f"""first_state IS NULL OR (position % {span} > 0 OR before = first_state)
-        AND (position % {span} < {span - 1} OR state = last_state)"""
-    chosen = _per_block(lookup(blocks, cuts, ["trace_id", "block"], "left").where(fits), _solve)
-    return lookup(chosen.withColumn("block", block), cuts, ["trace_id", "block"], "left").select(
+    pinned = lookup(blocks, cuts, _BLOCK, "left").selectExpr(
+        *blocks.columns,
+        f"if(position % {span} = 0, first_state, NULL) AS fixed_before",
+        f"if(position % {span} = {span - 1}, last_state, NULL) AS fixed_state",
+    )
+    chosen = _per_block(pinned, fitting_moves, _solve)
+    return lookup(chosen.withColumn("block", block), cuts, _BLOCK, "left").select(
         "trace_id", "position", "before", "state", F.coalesce("total", "cost").alias("cost")
     )
 
 
-def _per_block(moves: DataFrame, work: Callable[[list[Move]], Iterable[Row]]) -> DataFrame:
-    """Stream sorted moves through `work`, holding one block in memory at a time."""
+def _per_block(rows: DataFrame, moves_of: Callable, work: Callable) -> DataFrame:
+    """Stream sorted rows through `work`, many whole blocks at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (
-            m
-            for b in batches
-            for m in zip(*(c.to_numpy().tolist() for c in b.columns), strict=True)
-        )
-        rows = (row for _, block in groupby(stream, itemgetter(0, 1)) for row in work(list(block)))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            columns = [pa.array(column) for column in zip(*chunk, strict=True)]
-            yield pa.record_batch(
-                columns, names=["trace_id", "position", "before", "state", "cost"]
-            )
-
-    order = ["trace_id", "block", "position", "before", "state"]
-    arranged = (
-        moves.select(*order, "cost").repartition("trace_id", "block").sortWithinPartitions(*order)
-    )
-    return arranged.mapInArrow(run, _MOVES)
+        for batch in _whole_blocks(batches):
+            moves, position = moves_of(batch), batch["position"].to_numpy()
+            opens = _opens_block(batch)
+            block = np.cumsum(opens)[moves.row] - 1
+            columns = work(batch, moves, block, position[moves.row] - position[opens][block])
+            yield pa.record_batch(columns, ["trace_id", "position", "before", "state", "cost"])
+
+    arranged = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "position")
+    return arranged.mapInArrow(run, _CHOSEN)
 
 
-def _best_paths(block: list[Move], first_states: Iterable[int]) -> dict[int, tuple]:
-    """For each last state, its least cost, last move and the same triple for the move before."""
-    paths = dict.fromkeys(first_states, (0.0, None, None))
-    for _, moves in groupby(block, itemgetter(2)):
-        extended = {}
-        for move in moves:
-            *_, before, state, cost = move
-            path = paths.get(before)
-            if path and (state not in extended or path[0] + cost < extended[state][0]):
-                extended[state] = (path[0] + cost, move, path)
-        paths = extended
-    return paths
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        last_start = int(np.flatnonzero(_opens_block(batch))[-1])
+        if last_start and sum(map(len, held)) + last_start >= _ROWS_AT_ONCE:
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held, batch = [], batch.slice(last_start)
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
 
 
-def _first_states(block: list[Move]) -> set[int]:
-    _, moves = next(groupby(block, itemgetter(2)))
-    return {before for *_, before, _, _ in moves}
+def _opens_block(batch: pa.RecordBatch) -> np.ndarray:
+    return changes(*(batch[name].to_numpy() for name in _BLOCK))
 
 
-def _sum_up(block: list[Move]) -> Iterator[Row]:
-    trace, number, *_ = block[0]
-    for first in _first_states(block):
-        for last, (cost, _, _) in _best_paths(block, [first]).items():
-            yield trace, number, first, last, cost
+class _Paths(NamedTuple):
+    """For each state at each depth of each lane: its least `total` and the `move` that gives it.
 
+    That move comes from the entry `earlier`, which is negative at the start of a lane. `ends` lists
+    the entries that can be reached at the end of their lanes.
+    """
 
-def _solve(block: list[Move]) -> Iterator[Row]:
-    total, move, earlier = min(_best_paths(block, _first_states(block)).values(), key=itemgetter(0))
-    while move:
-        trace, _, position, before, state, _ = move
-        yield trace, position, before, state, total
-        _, move, earlier = earlier
+    total: np.ndarray
+    move: np.ndarray
+    earlier: np.ndarray
+    ends: np.ndarray
+
+
+def _best_paths(moves: Moves, lane: np.ndarray, depth: np.ndarray) -> _Paths:
+    """Advance all lanes together, with one min-plus step per depth."""
+    states, codes = np.unique(np.append(moves.before, moves.state), return_inverse=True)
+    before, state = np.split(codes, 2)
+    level = (lane.max() + 1) * len(states)
+    origin = depth * level + lane * len(states)
+    order = np.lexsort((before, origin + state))
+    target, source = (origin + state)[order], (origin - level + before)[order]
+    cost, opens = moves.cost[order], changes(target)
+    entries, firsts = target[opens], np.append(np.flatnonzero(opens), len(order))
+
+    nowhere, start = -2, -1
+    found = np.searchsorted(entries, source)
+    earlier = np.select([source < 0, entries[found] == source], [start, found], nowhere)
+    total = np.append(np.full(len(entries) + 1, np.inf), 0)
+    for low, high in pairwise(offsets_of(np.bincount(entries // level)).tolist()):
+        step = slice(firsts[low], firsts[high])
+        reached = total[earlier[step]] + cost[step]
+        total[low:high] = np.minimum.reduceat(reached, firsts[low:high] - step.start)
+
+    cheapest = np.flatnonzero(total[earlier] + cost == total[np.cumsum(opens) - 1])
+    best = cheapest[changes(target[cheapest])]
+    move, total, last_depth = order[best], total[:nowhere], np.zeros(lane.max() + 1, np.int64)
+    np.maximum.at(last_depth, lane, depth)
+    ends = np.flatnonzero((depth[move] == last_depth[lane[move]]) & (total < np.inf))
+    return _Paths(total, move, earlier[best], ends)
+
+
+def _sum_up(batch: pa.RecordBatch, moves: Moves, block: np.ndarray, depth: np.ndarray) -> list:
+    """Each block as moves from its first states to its last. Every first state gets a lane."""
+    own_block, first = np.unique([block[depth == 0], moves.before[depth == 0]], axis=1)
+    sizes = np.bincount(block)
+    lane, place = enumerate_runs(sizes[own_block])
+    copied = offsets_of(sizes)[own_block[lane]] + place
+    fits = (depth[copied] > 0) | (moves.before[copied] == first[lane])
+    moves, lane = moves.take(copied[fits]), lane[fits]
+
+    paths = _best_paths(moves, lane, depth[copied[fits]])
+    last = paths.move[paths.ends]
+    places = (batch[name].take(moves.row[last]) for name in _BLOCK)
+    return [*places, first[lane[last]], moves.state[last], paths.total[paths.ends]]
+
+
+def _solve(batch: pa.RecordBatch, moves: Moves, block: np.ndarray, depth: np.ndarray) -> list:
+    paths = _best_paths(moves, block, depth)
+    ends = paths.ends[np.lexsort((paths.total[paths.ends], block[paths.move[paths.ends]]))]
+    steps = [ends[changes(block[paths.move[ends]])]]
+    while len(earlier := paths.earlier[steps[-1]]):
+        steps.append(earlier[earlier >= 0])
+    taken = paths.move[np.concatenate(steps)]
+    places = (batch[name].take(moves.row[taken]) for name in ("trace_id", "position"))
+    return [*places, moves.before[taken], moves.state[taken], paths.total[steps[0]][block[taken]]]

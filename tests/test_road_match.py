@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.functions.projection import PLANE, located_on_plane, with_plane_position
+from curbline.operators import road_match
 from curbline.operators.laps import laps
 from curbline.operators.road_match import RoadIndex, locate_on_own_road, match_reads, reads_on_roads
 from curbline.operators.roads import interpolate, road_layout
@@ -90,3 +91,18 @@ def test_matching_neither_shuffles_reads_nor_scans_unused_columns(spark, data_di
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan and "Python" not in plan
     assert "EqualTo(sk_d_vehicule,car)" in plan and "plaque" not in plan
+
+
+def test_a_dense_cell_shuffles_only_its_own_reads(spark, monkeypatch):
+    scribble = road(2, *((500 + n % 7, 500 + n / 100) for n in range(1100)))
+    reads = [read(key, at=(key, 3)) for key in range(50)] + [read(99, at=(503, 505))]
+    shuffled, choose = [], road_match._choose_among_rows
+    monkeypatch.setattr(
+        road_match,
+        "_choose_among_rows",
+        lambda edges, *rest: shuffled.append(edges) or choose(edges, *rest),
+    )
+    matched = match_reads(frame(spark, "plate_reads", reads), network(spark, BEND, scribble))
+    assert plan_of(matched).count("hashpartitioning") == 1
+    assert [set(rows(edges, "sk_f_lect")) for edges in shuffled] == [{(99,)}]
+    assert rows(matched, "sk_f_lect", "segment") == [*((key, 1) for key in range(50)), (99, 2)]
