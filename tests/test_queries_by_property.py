@@ -13,7 +13,7 @@ import pytest
 from curbline.functions.clock import local_moment
 from curbline.queries import catalogue, corrections, parking, quality, roads, sql, streams, studies
 from tests import brute_force
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -270,6 +270,22 @@ def test_occupancy_forecast(run_query, known):
         assert error <= 0.85 * fmean((usual - row["plates"]) ** 2 for row in forecast)
 
 
+def test_the_three_predictive_models_are_accurate_on_the_sample(spark):
+    def results(query):
+        return query(spark, str(sample_dir("sf0.01"))).toArrow().to_pylist()
+
+    risks = results(parking.infraction_risk_model)
+    assert area_under_roc(risks, "risk") >= 0.56
+    assert fmean(row["risk"] - row["label"] for row in risks) == pytest.approx(0, abs=0.02)
+    assert area_under_roc(results(parking.plate_validity_model), "p_valid") >= 0.72
+
+    cut_off = local_moment(parking.TRAINING_ENDS.isoformat())
+    laps, forecast = results(parking.patrol_laps), results(parking.occupancy_forecast)
+    usual = fmean(lap["plates"] for lap in laps if lap["horodatage_tour"] < cut_off)
+    error = fmean((row["predicted"] - row["plates"]) ** 2 for row in forecast)
+    assert error <= 0.85 * fmean((usual - row["plates"]) ** 2 for row in forecast)
+
+
 def test_segment_profile_clusters(run_query, data_dir):
     result = run_query(parking.segment_profile_clusters).sort_by("segment")
     assert_same_rows(
