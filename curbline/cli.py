@@ -27,9 +27,9 @@ def run(spark: SparkSession, settings: Settings, _: Namespace) -> None:
 
 def stream(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Ingest the patrol folder as a stream, each file exactly once."""
-    warehouse = settings.open_warehouse(spark)
+    warehouse, folder = settings.open_warehouse(spark), settings.required("patrol_folder")
     ingest_drop_folder(
-        warehouse, settings.required("patrol_folder"), every=arguments.every
+        warehouse, folder, every=arguments.every, time_format=settings.patrol_time_format
     ).awaitTermination()
 
 
@@ -44,7 +44,7 @@ def merge_late(spark: SparkSession, settings: Settings, _: Namespace) -> None:
 def reload(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Replace the fact table from both folders, then repeat the side corrections."""
     scan = settings.scan_folder and drop_folder.read_records(
-        spark, settings.scan_folder, drop_folder.SCAN_HEADERS
+        spark, settings.scan_folder, drop_folder.SCAN_HEADERS, settings.scan_time_format
     )
     loaded = ingest.reload(settings.open_warehouse(spark), _patrol_records(spark, settings), scan)
     log.info("loaded %d reads", loaded)
@@ -175,6 +175,5 @@ def _summary(function: Callable) -> str:
 
 
 def _patrol_records(spark: SparkSession, settings: Settings) -> DataFrame:
-    return drop_folder.read_records(
-        spark, settings.required("patrol_folder"), drop_folder.PATROL_HEADERS
-    )
+    folder, time_format = settings.required("patrol_folder"), settings.patrol_time_format
+    return drop_folder.read_records(spark, folder, drop_folder.PATROL_HEADERS, time_format)

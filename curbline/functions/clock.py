@@ -51,6 +51,12 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_FORM), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def in_standard_form(text: Column, time_format: str) -> Column:
+    """Rewrite a time of a Spark datetime pattern as `parse_time` reads it; leave other text be."""
+    reading = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    return F.coalesce(local_timestamp(reading, "UTC").cast("string"), text)
+
+
 def wall_clock(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     return F.from_utc_timestamp(instant, zone)
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from curbline import tuning
 from curbline.functions.arrays import count_not_above
 from curbline.operators.joins import broadcast_if_small
-from curbline.scratch import Measured, checkpoint
+from curbline.scratch import Measured, checkpoint, checkpoint_partitioned
 
 _SLICE = "_slice"
 _SLICES_PER_TASK = 8
@@ -95,6 +95,7 @@ class Timeline:
     by: tuple[str, ...]
     order: tuple[str, ...]
     straddles_cut: Column | None
+    shuffled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame | Measured, by: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -137,6 +138,11 @@ class Timeline:
             columns = {n: self._fold(scan, self.by) for n, scan in scans.items()}
             return replace(self, sliced=self.sliced.withColumns(columns))
 
+        if self.shuffled:
+            # Both the summaries and the window below need the earlier scans' results.
+            stored = checkpoint_partitioned(self.sliced)
+            return replace(self, sliced=stored, shuffled=False).scan(**scans)
+
         pieces = [*self.by, _SLICE]
         carried = broadcast_if_small(checkpoint(self._carried(scans)))
         within = {f"_within_{n}": self._fold(scan, pieces) for n, scan in scans.items()}
@@ -145,7 +151,8 @@ class Timeline:
             for n, scan in scans.items()
         }
         scanned = self.sliced.withColumns(within).join(carried, pieces, "left").withColumns(merged)
-        return replace(self, sliced=scanned.drop(*within, *(f"_carried_{n}" for n in scans)))
+        scanned = scanned.drop(*within, *(f"_carried_{n}" for n in scans))
+        return replace(self, sliced=scanned, shuffled=True)
 
     def _fold(self, scan: Scan, partition: Sequence[str]) -> Column:
         window = _preceding(partition, self.order, scan.backwards, scan.inclusive)
@@ -184,11 +191,8 @@ def _preceding(
     partition: Sequence[str], order: Sequence[str], backwards: bool, inclusive: bool
 ) -> WindowSpec:
     direction = F.desc if backwards else F.asc
-    # Without groups a window here covers one task's worth of rows, or one row per slice. A constant
-    # that is not folded away spares the log Spark's warning about unbounded windows.
-    window = Window.partitionBy(*partition or [F.hash(order[0]) * 0]).orderBy(
-        *map(direction, order)
-    )
+    # Without groups a window here covers one task's worth of rows, or one row per slice.
+    window = Window.partitionBy(*partition).orderBy(*map(direction, order))
     return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 

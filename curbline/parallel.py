@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,5 +15,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_thread = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_thread(step)) for step in steps]
     return [step.result() for step in running]

@@ -28,10 +28,12 @@ def run(spark: SparkSession, settings: Settings, requests: DataFrame | None = No
     loaded = registered = 0
     if settings.load_reads and settings.patrol_folder:
         loaded += ingest.ingest_drop_folder(
-            warehouse, settings.patrol_folder, settings.skip_old_files
+            warehouse, settings.patrol_folder, settings.skip_old_files, settings.patrol_time_format
         )
     if settings.load_reads and settings.scan_folder:
-        loaded += ingest.ingest_scan_folder(warehouse, settings.scan_folder)
+        loaded += ingest.ingest_scan_folder(
+            warehouse, settings.scan_folder, settings.scan_time_format
+        )
     log.info("loaded %d reads", loaded)
     if settings.request_plates:
         requests = settings.requests(spark) if requests is None else requests

@@ -4,7 +4,7 @@ Every load is one commit: a run that stops earlier leaves the table unchanged an
 again. Invalid records go to the quarantine table instead of failing the load.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from curbline.operators.joins import lookup
 from curbline.operators.timeline import Timeline, previous, row_number, running_sum
 from curbline.parallel import together
 from curbline.schemas import FILE_ORDER
-from curbline.scratch import Measured, checkpoint
+from curbline.scratch import Measured, checkpoint, measure
 from curbline.sources import drop_folder, feeds
+from curbline.sources.drop_folder import CsvFiles
 from curbline.sources.feeds import DEFAULT_MARK, PATROL, SCAN, Vendor
 from curbline.sources.journal import FileJournal
 from curbline.sources.tables import Pending, Table
@@ -24,6 +25,10 @@ from curbline.warehouse import Warehouse, last_key
 
 # What makes two reads the same read. Position is left out, since it may have been corrected.
 READ_IDENTITY = ["sk_d_vehicule", "horodatage_lecture", "plaque"]
+_SAME_LINE = ["techno", *FILE_ORDER, *READ_IDENTITY]
+
+# The last time of a file that was not read to its end.
+_ANY_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
 
 def high_water_mark(reads: Table, vendor: Vendor) -> datetime:
@@ -67,11 +72,11 @@ def file_skip_report(parsed: DataFrame, mark: datetime) -> DataFrame:
     first_local = F.min_by("raw_fields.timestamp_local", "line_no")
     files = parsed.groupBy("file_path").agg(
         F.count("*").alias("record_count"),
-        clock.instant_of(clock.parse_time(first_local)).alias("first_time"),
+        _local_time(first_local).alias("first_time"),
         F.max("horodatage_lecture").alias("last_time"),
         F.count_if(feeds.is_valid() & feeds.is_after(mark)).alias("newer_records"),
     )
-    return files.withColumn("skipped", _starts_before(mark))
+    return files.withColumn("skipped", _is_before(F.col("first_time"), mark))
 
 
 def quarantine(warehouse: Warehouse, faults: DataFrame) -> int:
@@ -90,45 +95,53 @@ def stage_patrol_load(warehouse: Warehouse, records: DataFrame) -> Pending:
     recovers those.
     """
     reads = warehouse.reads()
-    parsed = checkpoint(feeds.parse_patrol(records)).frame
-    return stage_newer_than(warehouse, reads, parsed, high_water_mark(reads, PATROL))
+    parsed = checkpoint(_parse_patrol(records))
+    return _stage_newer_than(warehouse, reads, parsed, high_water_mark(reads, PATROL))
 
 
-def stage_newer_than(
-    warehouse: Warehouse, reads: Table, parsed: DataFrame, mark: datetime
-) -> Pending:
-    """Stage the valid rows of `feeds.parse_patrol` that are strictly after `mark`."""
-    fresh = feeds.accepted(parsed).where(feeds.is_after(mark))
+def stage_patrol_files(warehouse: Warehouse, files: CsvFiles, mark: datetime) -> Pending:
+    """Write the files' reads that are after a fixed mark, except the lines already stored."""
+    reads, parsed = warehouse.reads(), files.records(_parse_patrol).frame
+    fresh = _not_stored(feeds.accepted(parsed).where(feeds.is_after(mark)), reads, _SAME_LINE)
     return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, PATROL))
 
 
-def ingest_drop_folder(warehouse: Warehouse, folder: str, skip_old_files: bool = True) -> int:
+def ingest_drop_folder(
+    warehouse: Warehouse, folder: str, skip_old_files: bool = True, time_format: str | None = None
+) -> int:
     """Append the new reads of the first vendor's drop folder, and return how many there were.
 
-    With `skip_old_files`, a file that starts before the mark is left out whole. Files that an
-    earlier run found to hold nothing after the mark are not opened again.
+    With `skip_old_files`, a file that starts before the mark is left out whole, and nothing but its
+    first record is parsed. Files that an earlier run found to hold nothing after the mark are not
+    opened again.
     """
     reads, journal = warehouse.reads(), FileJournal(warehouse.files_read(PATROL), folder)
     mark = high_water_mark(reads, PATROL)
-    skipped = _starts_before(mark) & F.lit(skip_old_files)
-    due = journal.due(spent=skipped | ~(F.col("last_time") > mark).eqNullSafe(True))
-    records = drop_folder.read_records(warehouse.spark, folder, drop_folder.PATROL_HEADERS, due)
-    parsed = checkpoint(feeds.parse_patrol(records)).frame
-    files = checkpoint(file_skip_report(parsed, mark))
-    taken = files.narrow(files.frame.where(~skipped))
-    current = lookup(parsed, taken, ["file_path"], "left_semi", spread_by=["line_no"])
-    loaded = stage_newer_than(warehouse, reads, current, mark).commit()
-    journal.record(files.frame)
+    first_time = _local_time(F.col("first.timestamp_local"))
+
+    def skipped(start: Column) -> Column:
+        return _is_before(start, mark) & F.lit(skip_old_files)
+
+    due = journal.due(skipped(F.col("first_time")) | ~(F.col("last_time") > mark).eqNullSafe(True))
+    lines = drop_folder.folder_lines(warehouse.spark, folder, due)
+    files = CsvFiles.of(lines, drop_folder.PATROL_HEADERS, time_format)
+    parsed = files.where(~skipped(first_time)).records(_parse_patrol)
+    loaded = _stage_newer_than(warehouse, reads, parsed, mark).commit()
+
+    ends = parsed.frame.groupBy("file_path").agg(F.max("horodatage_lecture").alias("end"))
+    last_time = F.when(skipped(first_time), F.lit(_ANY_TIME)).otherwise(F.col("end"))
+    spans = {"first_time": first_time, "last_time": last_time}
+    journal.record(files.heads.frame.join(ends, "file_path", "left").withColumns(spans))
     return loaded
 
 
-def ingest_scan_folder(warehouse: Warehouse, folder: str) -> int:
+def ingest_scan_folder(warehouse: Warehouse, folder: str, time_format: str | None = None) -> int:
     """Append the reads of the second vendor's new or changed files, and return their number."""
     journal = FileJournal(warehouse.files_read(SCAN), folder)
-    due = journal.due(spent=F.lit(True))
-    records = drop_folder.read_records(warehouse.spark, folder, drop_folder.SCAN_HEADERS, due)
-    loaded = stage_scan_load(warehouse, records).commit()
-    journal.record(records.select("file_path").distinct())
+    lines = drop_folder.folder_lines(warehouse.spark, folder, journal.due(spent=F.lit(True)))
+    files = CsvFiles.of(lines, drop_folder.SCAN_HEADERS, time_format)
+    loaded = _stage_scan_reads(warehouse, files.records(_parse_scan).frame).commit()
+    journal.record(files.heads.frame)
     return loaded
 
 
@@ -138,10 +151,7 @@ def stage_scan_load(warehouse: Warehouse, records: DataFrame) -> Pending:
     Its local times cannot support a mark. Instead a record is left out if the same line of the
     same file is already stored with the same time and plate.
     """
-    reads = warehouse.reads()
-    parsed = checkpoint(feeds.parse_scan(records)).frame
-    fresh = _not_stored(feeds.accepted(parsed), reads, ["techno", *FILE_ORDER, *READ_IDENTITY])
-    return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, SCAN))
+    return _stage_scan_reads(warehouse, checkpoint(_parse_scan(records)).frame)
 
 
 def reload(
@@ -154,11 +164,11 @@ def reload(
     """
     reads = warehouse.reads()
     is_loaded = feeds.is_valid() & feeds.is_after(DEFAULT_MARK)
-    patrol = checkpoint(feeds.parse_patrol(patrol_records), loaded=F.count_if(is_loaded))
+    patrol = checkpoint(_parse_patrol(patrol_records), loaded=F.count_if(is_loaded))
     faults = feeds.faults(patrol.frame, PATROL)
     batches = as_batch(feeds.accepted(patrol.frame.where(is_loaded)), last_key(reads))
     if scan_records is not None:
-        scan = checkpoint(feeds.parse_scan(scan_records)).frame
+        scan = checkpoint(_parse_scan(scan_records)).frame
         faults = faults.unionByName(feeds.faults(scan, SCAN))
         second = as_batch(feeds.accepted(scan), last_key(reads) + patrol.totals["loaded"])
         batches = batches.unionByName(second, allowMissingColumns=True)
@@ -178,7 +188,7 @@ def load_whole_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     Returns each file's `record_count`, `invalid_records` and whether it was `accepted`.
     """
     reads = warehouse.reads()
-    parsed = checkpoint(feeds.parse_patrol(records)).frame
+    parsed = checkpoint(_parse_patrol(records)).frame
     invalid = F.count_if(~feeds.is_valid())
     verdicts = checkpoint(
         parsed.groupBy("file_path").agg(
@@ -196,15 +206,15 @@ def load_whole_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 def merge_late_reads(warehouse: Warehouse, records: DataFrame) -> int:
     """Insert every first-vendor read that is not stored yet, however old, and only once."""
     reads = warehouse.reads()
-    parsed = checkpoint(feeds.parse_patrol(records)).frame
+    parsed = checkpoint(_parse_patrol(records)).frame
     offered = feeds.accepted(parsed).where(feeds.is_after(DEFAULT_MARK))
     details = [name for name in offered.columns if name not in READ_IDENTITY]
-    first_copies = (
+    first_copies = checkpoint(
         offered.groupBy(*READ_IDENTITY)
         .agg(F.min_by(F.struct(*details), F.struct(*FILE_ORDER)).alias("first"))
         .select(*READ_IDENTITY, "first.*")
     )
-    missing = _not_stored(first_copies, reads, ["techno", *READ_IDENTITY])
+    missing = _not_stored(first_copies.frame, reads, ["techno", *READ_IDENTITY])
     return _stage_batch(warehouse, reads, missing, feeds.faults(parsed, PATROL)).commit()
 
 
@@ -221,22 +231,47 @@ def _stage_batch(
     return pending
 
 
-def _starts_before(mark: datetime) -> Column:
-    return (F.col("first_time") < mark).eqNullSafe(True)
+def _stage_newer_than(
+    warehouse: Warehouse, reads: Table, parsed: Measured, mark: datetime
+) -> Pending:
+    fresh = parsed.narrow(feeds.accepted(parsed.frame).where(feeds.is_after(mark)))
+    return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed.frame, PATROL))
+
+
+def _stage_scan_reads(warehouse: Warehouse, parsed: DataFrame) -> Pending:
+    reads = warehouse.reads()
+    fresh = _not_stored(feeds.accepted(parsed), reads, _SAME_LINE)
+    return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, SCAN))
+
+
+def _parse_patrol(records: DataFrame) -> DataFrame:
+    return feeds.lean(feeds.parse_patrol(records))
+
+
+def _parse_scan(records: DataFrame) -> DataFrame:
+    return feeds.lean(feeds.parse_scan(records))
+
+
+def _local_time(text: Column) -> Column:
+    return clock.instant_of(clock.parse_time(text))
+
+
+def _is_before(time: Column, mark: datetime) -> Column:
+    return (time < mark).eqNullSafe(True)
 
 
 def _not_stored(offered: DataFrame, reads: Table, identity: list[str]) -> Measured:
-    """The offered reads whose `identity` the fact table lacks.
+    """The offered reads whose `identity` the fact table lacks. They are read several times.
 
     Only the folders that can hold the batch's days are opened, and they are not shuffled if the
     batch is small.
     """
     micros, day = F.unix_micros("horodatage_lecture"), clock.utc_day("horodatage_lecture")
-    batch = checkpoint(offered, first=F.min(micros), last=F.max(micros), days=F.collect_set(day))
+    batch = measure(offered, first=F.min(micros), last=F.max(micros), days=F.collect_set(day))
     first, last, days = (batch.totals[name] for name in ("first", "last", "days"))
     if not reads.periods_reaching(days):
         return batch
     in_span = clock.within_micros(F.col("horodatage_lecture"), first, last)
     stored = reads.read(audit=True, days=days).where(in_span)
     known = lookup(stored, batch, identity, "left_semi", spread_by=["sk_f_lect"])
-    return checkpoint(batch.frame.join(known.select(*identity).distinct(), identity, "left_anti"))
+    return batch.narrow(lookup(offered, known.select(*identity).distinct(), identity, "left_anti"))

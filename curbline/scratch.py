@@ -5,6 +5,9 @@ Everything goes to the shared folder named by `spark.checkpoint.dir`.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -12,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbline.session import session_settings
 from curbline.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("checkpoints")
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -32,7 +38,7 @@ class Measured:
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -58,9 +64,34 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(frame: DataFrame, **totals: Column) -> Measured:
     """Compute a frame once, cut its lineage and measure it in the same pass."""
-    shared_root(frame.sparkSession)
     observed, observation = _observe(frame, totals)
-    return _measured(observed.checkpoint(), observation)
+    return _measured(_store(observed), observation.get)
+
+
+def checkpoint_partitioned(frame: DataFrame) -> DataFrame:
+    """A checkpoint that stays partitioned, so a window on the same keys needs no new shuffle."""
+    # An adaptive plan does not tell its partitioning, so this one frame is planned without.
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame._jdf.queryExecution().executedPlan()
+    return _store(frame)
+
+
+def measure(frame: DataFrame, **totals: Column) -> Measured:
+    """Measure a frame that is cheap to compute again, without storing it."""
+    return _measured(frame, frame.agg(*_measures(frame, totals)).first().asDict())
+
+
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Delete the checkpoints that a block makes when it ends, whatever the session cleans up."""
+    token = _made_in_block.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for stored in made:
+            folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            Location(stored.sparkSession, folder).discard()
 
 
 def spill(frame: DataFrame, **totals: Column) -> Measured:
@@ -73,26 +104,39 @@ def spill(frame: DataFrame, **totals: Column) -> Measured:
     target = Location(spark, new_folder(spark, "spill")) / "rows"
     observed, observation = _observe(frame, totals)
     observed.write.parquet(target.uri)
-    return _measured(spark.read.schema(frame.schema).parquet(target.literal), observation)
+    return _measured(spark.read.schema(frame.schema).parquet(target.literal), observation.get)
+
+
+def _store(frame: DataFrame) -> DataFrame:
+    shared_root(frame.sparkSession)
+    stored = frame.checkpoint()
+    _made_in_block.get([]).append(stored)
+    return stored
 
 
 def _observe(frame: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    row_bytes = " + ".join(_bytes_sql(f"`{f.name}`", f.dataType) for f in frame.schema)
     observation = Observation()
-    observed = frame.observe(
-        observation,
+    return frame.observe(observation, *_measures(frame, totals)), observation
+
+
+def _measures(frame: DataFrame, totals: dict[str, Column]) -> list[Column]:
+    row_bytes = " + ".join(_bytes_sql(_quoted(f.name), f.dataType) for f in frame.schema)
+    return [
         F.expr("count(1) AS _rows"),
         F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"),
         *(total.alias(name) for name, total in totals.items()),
-    )
-    return observed, observation
+    ]
 
 
-def _measured(frame: DataFrame, observation: Observation) -> Measured:
-    totals = dict(observation.get)
+def _measured(frame: DataFrame, measures: dict[str, Any]) -> Measured:
+    totals = dict(measures)
     return Measured(frame, totals.pop("_rows"), totals.pop("_bytes"), totals)
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _bytes_sql(value: str, data_type: T.DataType) -> str:
     """SQL for the memory a value takes: a word for each field, plus its variable part."""
     if isinstance(data_type, T.StringType | T.BinaryType):
@@ -100,7 +144,7 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.VariantType | T.MapType):
         return _bytes_sql(f"to_json({value})", T.StringType())
     if isinstance(data_type, T.StructType):
-        fields = (_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+        fields = (_bytes_sql(f"{value}.{_quoted(f.name)}", f.dataType) for f in data_type)
         return f"(16L + {' + '.join(fields)})"
     if isinstance(data_type, T.ArrayType):
         item = _bytes_sql("item", data_type.elementType)

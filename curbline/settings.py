@@ -51,6 +51,8 @@ class Settings:
     load_reads: bool = True
     patrol_folder: str | None = None
     scan_folder: str | None = None
+    patrol_time_format: str | None = None
+    scan_time_format: str | None = None
     skip_old_files: bool = True
     request_plates: bool = False
     export_root: str | None = None

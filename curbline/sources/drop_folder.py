@@ -1,19 +1,21 @@
 """Vendor drop folders: CSV files that each bring their own header.
 
 Spark's CSV reader binds columns by position and does not number records, so the files are read as
-lines. A large file is still split over many tasks: each split reports its first line and its
-line count, which gives every line its header and its place in the file without a shuffle.
+lines. A large file is still split over many tasks. A first pass keeps just two lines of each file,
+and the splits' line counts then give every record its place in the file without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from curbline.functions.clock import in_standard_form
 from curbline.functions.fields import evaluate_once, non_empty
 from curbline.operators.joins import lookup
-from curbline.scratch import checkpoint
+from curbline.scratch import Measured, checkpoint
 from curbline.sources.files import Location, decoded_path, read_lines
 
 Reader = DataFrameReader | DataStreamReader
@@ -36,6 +38,7 @@ SCAN_HEADERS = {
     "longitude": "LONGITUDE",
     "plate": "PLATE",
 }
+_TIME_FIELDS = ("timestamp_utc", "timestamp_local", "time_seen")
 
 # A quoted stretch, in which a doubled quote means one. If it is not closed, it ends with the line.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
@@ -51,17 +54,19 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, folder: str, headers: Mapping[str, str], only: Sequence[str] | None = None
+    spark: SparkSession, folder: str, headers: Mapping[str, str], time_format: str | None = None
 ) -> DataFrame:
-    """The records of every `*.csv` directly in `folder`, as `file_path`, `line_no` and text.
+    """The records of every `*.csv` directly in `folder`, as `file_path`, `line_no` and text."""
+    return CsvFiles.of(folder_lines(spark, folder), headers, time_format).records().frame
 
-    `only` narrows the files of `list_files` down to those named.
-    """
+
+def folder_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The lines of the folder's CSV files; `only` narrows those of `list_files` down by name."""
     location = Location(spark, folder)
     lines = csv_lines(spark.read, location, only)
     if names := oddly_named(location):
         lines = lines.union(oddly_named_lines(spark, location, names))
-    return split_records(lines, headers)
+    return lines
 
 
 def csv_lines(reader: Reader, folder: Location, only: Sequence[str] | None = None) -> DataFrame:
@@ -82,40 +87,81 @@ def oddly_named_lines(spark: SparkSession, folder: Location, names: Sequence[str
     return _non_empty_lines(read_lines(spark, folder.uri, names), "replace(file, '%', '%25')", "0L")
 
 
-def split_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Turn `csv_lines` into records, aligned by each file's header and numbered from 1.
+@dataclass(frozen=True)
+class CsvFiles:
+    """Files as their `csv_lines`, of which only the headers and first records have been parsed.
 
-    Fields stay text exactly as written. Empty fields, fields missing from a short line and
-    columns that a file lacks are null.
+    Attributes:
+        heads: Each `file` and `file_path`, the `places` of its columns and its `first` record.
+        time_format: The vendor's pattern for times, if they are not in the standard form.
     """
-    # These ids are consecutive within a split. The checkpoint fixes them for both readers below.
-    numbered = checkpoint(lines.withColumn("line_id", F.monotonically_increasing_id())).frame
-    splits = numbered.groupBy("file", "split").agg(
-        F.count("*").alias("lines"),
-        F.min("line_id").alias("first_id"),
-        F.min_by("line", "line_id").alias("first_line"),
-    )
-    in_file = Window.partitionBy("file").orderBy("split")
-    lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    layouts = splits.select(
-        "file",
-        "split",
-        (lines_before - F.col("first_id")).alias("id_to_line_no"),
-        F.first("first_line").over(in_file).alias("header"),
-    ).withColumn("header", _fields(F.col("header")))
-    places = {f"{n}_at": F.array_position("header", h).cast("int") - 1 for n, h in headers.items()}
-    layouts = layouts.withColumns({"file_path": decoded_path(F.col("file")), **places})
-
-    records = (
-        lookup(numbered, layouts.drop("header"), ["file", "split"], spread_by=["line_id"])
-        .withColumn("line_no", (F.col("line_id") + F.col("id_to_line_no")).cast("int"))
-        .where("line_no > 0")
-    )
-    return evaluate_once(records, fields=_fields(F.col("line"))).select(
-        "file_path",
-        "line_no",
-        *(non_empty(F.get("fields", f"{name}_at")).alias(name) for name in headers),
-    )
+
+    lines: DataFrame
+    heads: Measured
+    columns: Sequence[str]
+    time_format: str | None
+
+    @classmethod
+    def of(
+        cls, lines: DataFrame, headers: Mapping[str, str], time_format: str | None = None
+    ) -> "CsvFiles":
+        in_file = Window.partitionBy("file").orderBy("split", "line_id")
+        top = _with_ids(lines).withColumn("rank", F.row_number().over(in_file)).where("rank <= 2")
+        header, second = (F.expr(f"max(line) FILTER (WHERE rank = {n})") for n in (1, 2))
+        places = (F.array_position("header", name).cast("int") - 1 for name in headers.values())
+        heads = (
+            top.groupBy("file")
+            .agg(_fields(header).alias("header"), _fields(second).alias("fields"))
+            .withColumns({"file_path": decoded_path(F.col("file")), "places": F.array(*places)})
+            .withColumn("first", F.struct(*_aligned(list(headers), time_format)))
+        )
+        return cls(lines, checkpoint(heads.drop("header", "fields")), list(headers), time_format)
+
+    def where(self, condition: Column) -> "CsvFiles":
+        """Only the files whose row of `heads` meets the condition."""
+        return replace(self, heads=self.heads.narrow(self.heads.frame.where(condition)))
+
+    def records(self, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Measured:
+        """The records, aligned by each file's header and numbered from 1.
+
+        Fields stay text exactly as written. Empty fields, fields missing from a short line and
+        columns that a file lacks are null. Only what `parse` makes of the records is stored. It
+        must keep every row with its `file_path` and `line_no`, which is not yet a number then.
+        """
+        layouts = self.heads.narrow(self.heads.frame.drop("first"))
+        lines = lookup(_with_ids(self.lines), layouts, ["file"], spread_by=["split", "line_id"])
+        fields = evaluate_once(lines, fields=_fields(F.col("line")))
+        place = F.struct("split", "line_id").alias("line_no")
+        stored = checkpoint(
+            parse(fields.select("file_path", place, *_aligned(self.columns, self.time_format)))
+        )
+
+        rows, split = stored.frame.select("*", "line_no.*"), ["file_path", "split"]
+        through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+        shifts = (
+            rows.groupBy(*split)
+            .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+            .select(*split, (through - 1 - F.col("last_id")).alias("shift"))
+        )
+        return stored.narrow(
+            lookup(rows, shifts, split, spread_by=["line_id"])
+            .withColumn("line_no", (F.col("line_id") + F.col("shift")).cast("int"))
+            .where("line_no > 0")
+            .select(*stored.frame.columns)
+        )
+
+
+def _with_ids(lines: DataFrame) -> DataFrame:
+    """These ids are consecutive within a split, but only a checkpoint keeps them the same."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _aligned(columns: Sequence[str], time_format: str | None) -> list[Column]:
+    def field(number: int, name: str) -> Column:
+        text = non_empty(F.get("fields", F.col("places")[number]))
+        return in_standard_form(text, time_format) if time_format and name in _TIME_FIELDS else text
+
+    return [field(number, name).alias(name) for number, name in enumerate(columns)]
 
 
 def _csv_files(reader: Reader, folder: Location, only: Sequence[str] | None = None) -> DataFrame:

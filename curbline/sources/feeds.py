@@ -86,6 +86,11 @@ def is_after(mark: datetime) -> Column:
     return F.col("horodatage_lecture") > F.lit(mark)
 
 
+def lean(parsed: DataFrame) -> DataFrame:
+    """Parsed records as they are worth storing: only the invalid ones keep their raw fields."""
+    return parsed.withColumn("raw_fields", F.when(~is_valid(), F.col("raw_fields")))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed records that the fact table can take."""
     return parsed.where(is_valid()).drop("raw_fields")

@@ -13,6 +13,8 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline import tuning
+
 _CHUNK_BYTES = 1 << 20
 
 
@@ -59,6 +61,10 @@ class Location:
         self.make()
         self._system.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Delete a scratch folder that this application has made."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -121,7 +127,8 @@ def write_documents(documents: DataFrame, folder: str, path: Column, text: Colum
 
 def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The `file` and text `value` of each line of files whose names Spark's readers do not take."""
-    listed = spark.createDataFrame(pa.table({"file": names})).repartition(len(names))
+    tasks = min(len(names), tuning.most_splits(spark))
+    listed = spark.createDataFrame(pa.table({"file": names})).repartition(tasks)
     return listed.mapInArrow(partial(_read_lines, folder), "file string, value string")
 
 

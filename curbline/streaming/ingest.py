@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbline.operators.coverage import BY_PROJECT, StudyCalendar
 from curbline.operators.joins import lookup
 from curbline.operators.timeline import number_rows
-from curbline.plans.ingest import high_water_mark, stage_newer_than
+from curbline.plans.ingest import high_water_mark, stage_patrol_files
 from curbline.scratch import checkpoint
 from curbline.sources import drop_folder, feeds
 from curbline.sources.files import Location
@@ -21,13 +22,17 @@ _SIGHTINGS = Layout("id_projet bigint, plaque string, first_seen timestamp, id_p
 
 
 def ingest_drop_folder(
-    warehouse: Warehouse, folder: str, files_per_batch: int = 1000, every: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    files_per_batch: int = 1000,
+    every: str | None = None,
+    time_format: str | None = None,
 ) -> StreamingQuery:
     """Append each file of the first vendor's drop folder to the fact table once, as it arrives.
 
     The stream remembers files and not times, so late files lose nothing. The mark only separates
-    it from what was loaded before: it is taken at the first start and never moves. Files
-    whose names Spark does not list are caught up on at each start.
+    it from what was loaded before: it is taken at the first start and never moves. Lines that a
+    scheduled run has stored since then are left out, so the two can take turns.
     """
     table = warehouse.reads()
     if "stream_mark" not in table.notes:
@@ -35,24 +40,30 @@ def ingest_drop_folder(
     mark = datetime.fromisoformat(table.notes["stream_mark"])
     spark, location = warehouse.spark, Location(warehouse.spark, folder)
 
-    def stage(reads: Table, lines: DataFrame) -> Pending:
-        records = drop_folder.split_records(lines, drop_folder.PATROL_HEADERS)
-        parsed = checkpoint(feeds.parse_patrol(records)).frame
-        return stage_newer_than(warehouse, reads, parsed, mark)
+    def stage(lines: DataFrame) -> Pending:
+        files = drop_folder.CsvFiles.of(lines, drop_folder.PATROL_HEADERS, time_format)
+        return stage_patrol_files(warehouse, files, mark)
 
-    def append(batch: MicroBatch) -> None:
-        reads = warehouse.reads()
-        if not batch.is_in(reads):
-            batch.commit(stage(reads, batch.rows))
+    def append_oddly_named(names: list[str]) -> None:
+        journal = warehouse.table("oddly_named_files", Layout("file_path string"))
+        listed = spark.createDataFrame(pa.table({"file_path": names}))
+        new = listed.join(journal.read(), "file_path", "left_anti")
+        if due := [name for (name,) in new.collect()]:
+            stage(drop_folder.oddly_named_lines(spark, location, due)).commit()
+            journal.append(new)
 
-    taken = table.notes.get("oddly_named_files", [])
-    if names := [name for name in drop_folder.oddly_named(location) if name not in taken]:
-        pending = stage(table, drop_folder.oddly_named_lines(spark, location, names))
-        pending.commit(oddly_named_files=[*taken, *names])
+    def append(batch: MicroBatch) -> None:
+        lines = batch.rows.dropna()
+        if not batch.is_in(warehouse.reads()) and not lines.isEmpty():
+            batch.commit(stage(lines))
+        if names := drop_folder.oddly_named(location):
+            append_oddly_named(names)
 
     # By default Spark ignores a file whose modification time is a week behind the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    lines = drop_folder.csv_lines(reader, location)
+    # Spark does not list some names. An empty row on every trigger makes a batch look for those.
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    lines = drop_folder.csv_lines(reader, location).unionByName(ticks.select(), True)
     return start(warehouse, "ingest", lines, append, every)
 
 

@@ -26,7 +26,7 @@ from curbline.warehouse import Warehouse
 
 PAIR_SECONDS = 900
 
-# Each table's columns, and the time whose UTC date partitions it.
+# Each table's columns and times. The UTC date of the first time partitions it.
 _TABLES = {
     "distinct_reads": (
         """sk_d_vehicule string, horodatage_lecture timestamp, plaque string,
@@ -42,11 +42,11 @@ _TABLES = {
         """sk_d_vehicule string, segment bigint, horodatage_tour timestamp, end_time timestamp,
         read_count bigint, infractions bigint""",
         "horodatage_tour",
+        "end_time",
     ),
     "vehicle_status": (
         """sk_d_vehicule string, read_count bigint, last_time timestamp, fix_time timestamp,
         latitude decimal(12,10), longitude decimal(12,10)""",
-        None,
     ),
     "vendor_pairs": (
         """patrol_file string, patrol_line int, scan_file string, scan_line int, plaque string,
@@ -61,10 +61,14 @@ _TABLES = {
 
 
 def live_table(warehouse: Warehouse, name: str) -> Table:
-    """Open one of the tables that these streams maintain."""
-    schema, time = _TABLES[name]
-    date = time and f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
-    return warehouse.table(name, Layout(schema, date=date, grain=warehouse.grain))
+    """Open one of the tables that these streams maintain.
+
+    They are partitioned by day, whatever the warehouse's grain, so that a batch's cost follows the
+    days that it touches.
+    """
+    schema, *times = _TABLES[name]
+    date = f"date_from_unix_date(int(floor(unix_seconds({times[0]}) / 86400)))" if times else None
+    return warehouse.table(name, Layout(schema, date=date, grain="day", times=times))
 
 
 def keep_distinct_reads(
@@ -203,14 +207,9 @@ def _stage_laps(roads: RoadIndex, table: Table, reads: DataFrame) -> Pending:
     began, ended = F.col("horodatage_tour"), F.col("end_time")
     fresh = checkpoint(
         spans.withColumnRenamed("start_time", "horodatage_tour"),
-        first=F.unix_micros(F.min(began) - gap),
-        last=F.unix_micros(F.max(ended) + gap),
+        days=F.concat(*(F.collect_set(clock.utc_day(time)) for time in (began - gap, ended + gap))),
     )
-    if not fresh.rows:
-        return table.unchanged()
-    first, last = (F.timestamp_micros(F.lit(fresh.totals[bound])) for bound in ("first", "last"))
-    in_reach = table.read().where((ended >= first) & (began <= last))
-    periods = table.periods_of(in_reach.unionByName(fresh.frame))
+    periods = table.periods_reaching(fresh.totals["days"])
     pieces = table.read(periods).unionByName(fresh.frame).withColumn("start_time", began)
     laps = join_spans(pieces, PASS, LAP_GAP_SECONDS).agg(
         F.min(began).alias("horodatage_tour"),

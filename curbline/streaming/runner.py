@@ -2,7 +2,7 @@
 
 Vendor data can be months late, so no watermark could expire streaming state without losing reads.
 The jobs therefore keep their state in the tables they maintain, where a micro-batch only touches
-the partitions of its own dates. A table records the last micro-batch of each job in the same
+the partitions of its own days. A table records the last micro-batch of each job in the same
 commit as its rows, which makes a replay after a crash harmless.
 """
 
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from curbline.scratch import releasing_checkpoints
 from curbline.sources.tables import Pending, Table
 from curbline.warehouse import Warehouse
 
@@ -50,7 +51,8 @@ def start(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        handle(MicroBatch(rows, f"{name} {query_id}", number))
+        with releasing_checkpoints():
+            handle(MicroBatch(rows, f"{name} {query_id}", number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

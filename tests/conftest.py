@@ -1,13 +1,14 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from curbline import tuning
 from curbline.session import RECOMMENDED_SETTINGS, build_session, session_settings
 from curbline.sources.tables import Table
 from curbline.warehouse import Warehouse
 from tests import datasets
-from tests.support import sample_dir
+from tests.support import plan_of, sample_dir
 
 
 def pytest_addoption(parser):
@@ -87,6 +88,19 @@ def plain_session(spark):
         spark.conf.set(name, before[name])
 
 
+@pytest.fixture
+def checkpoints(monkeypatch):
+    """The plan and the result of each checkpoint that the test has made so far."""
+    made, checkpoint = [], DataFrame.checkpoint
+
+    def recording_checkpoint(rows):
+        made.append(entry := (plan_of(rows), checkpoint(rows)))
+        return entry[1]
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording_checkpoint)
+    return made
+
+
 @pytest.fixture
 def partitions_read(monkeypatch):
     """Gives, for each reading of a table so far, the partitions whose files it opened."""

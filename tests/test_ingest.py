@@ -1,3 +1,4 @@
+import re
 from datetime import UTC, datetime
 from unittest.mock import Mock
 
@@ -7,7 +8,9 @@ from curbline.plans import ingest
 from curbline.session import session_settings
 from curbline.sources import database, drop_folder
 from curbline.sources.feeds import PATROL
-from tests.support import frame, read, record, rows
+from tests.support import frame, plan_of, read, record, rows
+
+pytestmark = pytest.mark.usefixtures("plain_session")
 
 HEADER = "TimestampUtc,TimestampLocal,Latitude,Longitude,LicensePlate"
 
@@ -69,8 +72,8 @@ def test_a_later_run_opens_only_new_and_changed_files(warehouse, drop, monkeypat
     ingest.ingest_drop_folder(warehouse, str(drop))
     (drop / "b [1].csv").write_text(csv_file(11, 12))
     (drop / "c.csv").write_text(csv_file(13))
-    reader = Mock(wraps=drop_folder.read_records)
-    monkeypatch.setattr(drop_folder, "read_records", reader)
+    reader = Mock(wraps=drop_folder.folder_lines)
+    monkeypatch.setattr(drop_folder, "folder_lines", reader)
 
     assert [ingest.ingest_drop_folder(warehouse, str(drop)) for _ in range(2)] == [2, 0]
 
@@ -108,6 +111,39 @@ def test_the_day_counter_follows_file_order_across_files(spark, warehouse, any_t
     )
 
 
+def test_numbering_a_large_batch_shuffles_its_rows_once(spark, small_tasks, checkpoints):
+    reads = spark.range(500).selectExpr(
+        "'a.csv' AS file_path",
+        "id AS line_no",
+        "date_from_unix_date(int(id / 70)) AS date_lecture",
+        "45.5 AS latitude",
+        "-73.5 AS longitude",
+    )
+    batch = ingest.as_batch(reads, after_key=0)
+    plans = [plan_of(batch), *(plan for plan, _ in checkpoints)]
+    assert len(re.findall(r"\) Exchange\nInput .*line_no#", "".join(plans))) == 1
+    assert rows(batch, "sk_f_lect", "no_jour_lecture") == [(n + 1, n // 70 + 1) for n in range(500)]
+
+
+def test_a_load_stores_its_input_once_and_nothing_of_skipped_files(
+    warehouse, drop, stored_at_noon, checkpoints
+):
+    (drop / "old.csv").write_text(csv_file(*[11] * 70))
+    (drop / "new.csv").write_text(csv_file(*[13] * 50) + "\ncut")
+    assert ingest.ingest_drop_folder(warehouse, str(drop)) == 50
+    (stored,) = (stored for _, stored in checkpoints if stored.count() > 2)
+    assert rows(stored, "count(*)", "count(raw_fields)") == [(52, 2)]
+
+
+def test_a_vendors_own_time_format(warehouse, drop):
+    lines = ["TIME_SEEN,LATITUDE,LONGITUDE,PLATE", "01/10/2023 02:15,45,-73,A", "31/02/2023 1,0,0,B"]
+    (drop / "a.csv").write_text("\n".join(lines))
+    ingest.ingest_scan_folder(warehouse, str(drop), time_format="dd/MM/yyyy HH:mm")
+    seen = datetime(2023, 10, 1, 6, 15, tzinfo=UTC)
+    assert rows(warehouse.reads().read(), "horodatage_lecture") == [(seen,)]
+    assert rows(warehouse.quarantine().read(), "line_no", "bad_time") == [(2, True)]
+
+
 def test_stopped_and_repeated_runs_load_and_quarantine_each_record_once(spark, warehouse):
     records = frame(spark, "patrol_feed", [record(1), record(2, latitude="45,5")])
     ingest.stage_patrol_load(warehouse, records)

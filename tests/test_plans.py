@@ -1,7 +1,6 @@
 """What the physical plans must and must not do, whatever the size of the data."""
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from curbline.analytics.studies import study_reads
 from curbline.queries import catalogue
@@ -19,15 +18,8 @@ PAIRING_QUERIES = [
 
 
 @pytest.mark.parametrize("name", PAIRING_QUERIES)
-def test_pairs_come_from_equi_joins_only(spark, data_dir, monkeypatch, name):
-    plans, checkpoint = [], DataFrame.checkpoint
-
-    def recording_checkpoint(rows):
-        plans.append(plan_of(rows))
-        return checkpoint(rows)
-
-    monkeypatch.setattr(DataFrame, "checkpoint", recording_checkpoint)
-    plans.append(plan_of(catalogue()[name](spark, data_dir)))
+def test_pairs_come_from_equi_joins_only(spark, data_dir, checkpoints, name):
+    plans = [plan_of(catalogue()[name](spark, data_dir)), *(plan for plan, _ in checkpoints)]
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert not any(forbidden in plan for plan in plans)
 

@@ -1,5 +1,6 @@
 """Each stream is crashed right after a commit, so that Spark replays the batch on restart."""
 
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -7,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from curbline.operators.road_match import ON_ROAD_M, RoadIndex
 from curbline.operators.roads import road_layout
+from curbline.plans.ingest import ingest_drop_folder as scheduled_run
 from curbline.sources.dataset import TABLES
+from curbline.sources.files import Location
 from curbline.sources.tables import Pending
 from curbline.streaming import ingest, monitors
 from tests.support import frame, read, record, request, road, rows
@@ -64,6 +67,73 @@ def test_ingest_keeps_its_first_mark_so_late_files_lose_nothing(
     assert rows(warehouse.quarantine().read(), "file_path", "line_no") == [("late.csv", 2)]
 
 
+def test_a_running_stream_loads_oddly_named_files_once(warehouse, tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    stream = ingest.ingest_drop_folder(warehouse, str(drop), every="200 milliseconds")
+
+    def let_two_triggers_pass():
+        wanted, deadline = len(stream.recentProgress) + 2, time.monotonic() + 120
+        while len(stream.recentProgress) < wanted:
+            assert not stream.awaitTermination(0.1) and time.monotonic() < deadline
+
+    try:
+        for name in ("_a.csv", "a:b.csv"):
+            let_two_triggers_pass()
+            (tmp_path / name).write_text(csv_file(11))
+            (tmp_path / name).rename(drop / name)
+        let_two_triggers_pass()
+    finally:
+        stream.stop()
+    assert rows(warehouse.reads().read(audit=True), "file_path") == [("_a.csv",), ("a:b.csv",)]
+    ingest.ingest_drop_folder(warehouse, str(drop)).awaitTermination()
+    assert warehouse.reads().read().count() == 2
+
+
+def test_the_stream_and_the_scheduled_run_can_take_turns(warehouse, tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "a.csv").write_text(csv_file(10))
+    ingest.ingest_drop_folder(warehouse, str(drop)).awaitTermination()
+    (drop / "b.csv").write_text(csv_file(12, 12, 10))
+    assert scheduled_run(warehouse, str(drop)) == 2
+    ingest.ingest_drop_folder(warehouse, str(drop)).awaitTermination()
+    assert scheduled_run(warehouse, str(drop)) == 0
+    assert rows(warehouse.reads().read(audit=True), "file_path", "line_no") == [
+        ("a.csv", 1), ("b.csv", 1), ("b.csv", 2), ("b.csv", 3)
+    ]
+
+
+@pytest.mark.parametrize("table", ["hourly_activity", "live_laps", "distinct_reads", "pairable_reads"])
+def test_a_late_batch_touches_only_its_own_day_and_leaves_no_checkpoint(
+    spark, warehouse, deliver, partitions_read, table
+):
+    street = frame(spark, "road_segments", [road(1, (-50, 3), (50, 3))])
+    roads = RoadIndex.build(road_layout(street), ON_ROAD_M)
+    days = ["2023-11-01", "2023-11-02", "2023-11-03", "2024-03-01"]
+    feed = deliver(*(record(1, f"{day} 12:00:00") for day in days))
+    job = {
+        "hourly_activity": lambda: monitors.keep_hourly_activity(warehouse, feed),
+        "live_laps": lambda: monitors.keep_laps(warehouse, feed, roads),
+        "distinct_reads": lambda: monitors.keep_distinct_reads(warehouse, feed),
+        "pairable_reads": lambda: monitors.keep_vendor_pairs(
+            warehouse, feed, deliver(feed="scan_feed")
+        ),
+    }[table]
+    job().awaitTermination()
+    files = set(monitors.live_table(warehouse, table).read().inputFiles())
+    scratch = Location(spark, spark.sparkContext.getCheckpointDir())
+    checkpoints, readings = set(scratch.names()), len(partitions_read(table))
+
+    deliver(*(record(line, "2023-11-02 12:01:00") for line in (2, 3, 4)))
+    job().awaitTermination()
+
+    assert partitions_read(table)[readings:] == [{"2023-11-02"}]
+    changed = files ^ set(monitors.live_table(warehouse, table).read().inputFiles())
+    assert changed and all("period=2023-11-02" in file for file in changed)
+    assert set(scratch.names()) <= checkpoints
+
+
 def test_a_plate_keeps_its_id_when_an_earlier_read_turns_up(
     spark, warehouse, deliver, crash_then_resume
 ):
