@@ -26,6 +26,15 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*kept, F.stack(F.lit(1), *columns.values()).alias(*columns))
 
 
+def spare_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that none of the frame's columns has."""
+    taken = {column.lower() for column in frame.columns}
+    name = f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def parse_coordinate(text: Column) -> Column:
     """A plain decimal rounded half-even to 10 places; null if malformed or 100 or more in size."""
     # Past the eleventh decimal, rounding only depends on whether any digit is non-zero.

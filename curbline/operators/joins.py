@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline import tuning
+from curbline.functions.fields import spare_name
 from curbline.scratch import Measured, checkpoint
 
 _SAMPLES_PER_TASK = 200
@@ -44,8 +45,9 @@ def lookup(
     if fits_broadcast(measured, most_bytes):
         return facts.join(F.broadcast(measured.frame), on, how)
 
-    salted, copies = _spread(facts, measured.frame, _busy_keys(facts, on), "_salt", spread_by)
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    salt = spare_name(facts, "salt")
+    salted, copies = _spread(facts, measured.frame, _busy_keys(facts, on), salt, spread_by)
+    return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -72,14 +74,14 @@ def _spread(
     spread_by: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of busy keys over values of `salt`, and copy their partners to each value."""
-    on, busy = busy_keys.drop("_ways").columns, F.broadcast(busy_keys)
-    ways = F.coalesce("_ways", F.lit(1))
+    on, count = busy_keys.drop("_ways").columns, spare_name(rows, "ways")
+    busy, ways = F.broadcast(busy_keys.toDF(*on, count)), F.coalesce(count, F.lit(1))
     # A hash rather than a random number, so that a retried task sends each row the same way.
     dealt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), ways)
     every = F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
     return (
-        rows.join(busy, on, "left").withColumn(salt, dealt).drop("_ways"),
-        partners.join(busy, on, "left").withColumn(salt, every).drop("_ways"),
+        rows.join(busy, on, "left").withColumn(salt, dealt).drop(count),
+        partners.join(busy, on, "left").withColumn(salt, every).drop(count),
     )
 
 

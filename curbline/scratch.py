@@ -100,8 +100,22 @@ def spill(frame: DataFrame, **totals: Column) -> Measured:
     A table has fresh statistics. Loops that join a frame with itself need that, because a
     checkpoint inherits its plan's size estimate, which would be squared on every pass.
     """
+    return _spill_to(new_folder(frame.sparkSession, "spill"), frame, totals)
+
+
+@contextmanager
+def spilled(frame: DataFrame) -> Iterator[DataFrame]:
+    """A `spill` that is deleted when the block ends, for large tables that soon have no use."""
+    folder = new_folder(frame.sparkSession, "spill")
+    try:
+        yield _spill_to(folder, frame, {}).frame
+    finally:
+        Location(frame.sparkSession, folder).discard()
+
+
+def _spill_to(folder: str, frame: DataFrame, totals: dict[str, Column]) -> Measured:
     spark = frame.sparkSession
-    target = Location(spark, new_folder(spark, "spill")) / "rows"
+    target = Location(spark, folder) / "rows"
     observed, observation = _observe(frame, totals)
     observed.write.parquet(target.uri)
     return _measured(spark.read.schema(frame.schema).parquet(target.literal), observation.get)
