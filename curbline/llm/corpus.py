@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.functions.fields import spare_name
 from curbline.llm.stages import join_table, stage
 from curbline.scratch import Measured
 
@@ -19,15 +20,6 @@ def ordering_id(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(_LAST_ID))
 
 
-def spare_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that none of the frame's columns has."""
-    taken = {column.lower() for column in frame.columns}
-    name = f"_{name}"
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def whole_row(frame: DataFrame) -> Column:
     """A value that orders rows by all their columns, of whatever types."""
     quoted = (f"`{name.replace('`', '``')}`" for name in frame.columns)
@@ -89,8 +81,8 @@ class Corpus:
 
         `outputs` gets the finding as a struct, which is null where there is none.
         """
-        found = spare_name(self.rows, "found")
-        packed = findings.frame.select(*KEY, F.struct(*findings.frame.drop(*KEY)).alias(found))
+        found, details = spare_name(self.rows, "found"), findings.frame.drop(*KEY).columns
+        packed = findings.frame.select(*KEY, F.struct(*details).alias(found))
         joined = self._join(findings.narrow(packed), "left")
         return joined.withColumns(outputs(F.col(found))).drop(found)
 

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbline.llm.corpus import KEY, Corpus
-from curbline.llm.latent import PASSAGE_WORDS, TILE_WORDS, LatentSpace, Tiles
-from curbline.llm.stages import stage
+from curbline.llm.latent import PASSAGE_WORDS, LatentSpace, Tiles
+from curbline.llm.stages import stage, staged
 from curbline.llm.texts import Texts, Vocabulary, Words, letter_or_digit
 
 _LEAKS = pa.schema(
@@ -32,6 +33,7 @@ _LEAKS = pa.schema(
         "coverage": pa.float64(),
     }
 )
+_SECTION_WORDS = 256
 _COSINES_AT_ONCE = 1 << 18
 
 
@@ -40,7 +42,7 @@ class LeakRules:
     """How leaks are searched for, and what counts as one.
 
     *Coverage* is the share of an item's words in its longest common subsequence with the text
-    around a candidate passage.
+    around a candidate passage. An item of over 256 words is judged in sections of that length.
 
     Attributes:
         rank: Dimensions of the latent space.
@@ -103,6 +105,14 @@ def drop_contaminated(
 
 class _Item(NamedTuple):
     item_id: int | None
+    question: np.ndarray
+    answer: np.ndarray
+
+
+class _Section(NamedTuple):
+    """The terms of an `item`, or of a stretch of a long one, with weights for the answer checks."""
+
+    item: int
     terms: list[int]
     content: dict[int, float]
     answer: dict[int, float]
@@ -110,14 +120,35 @@ class _Item(NamedTuple):
 
 @dataclass(frozen=True)
 class _Search:
-    """A block of items, with a column of `queries` for each passage of the item in `owners`."""
+    """A block of items, with a column of `queries` for each passage of the section in `owners`."""
 
     rules: LeakRules
     space: LatentSpace
-    items: list[_Item]
+    item_ids: list[int | None]
+    sections: list[_Section]
     owners: np.ndarray
     queries: np.ndarray
 
+    @classmethod
+    def of(cls, rules: LeakRules, space: LatentSpace, items: list[_Item], tiles: Tiles) -> "_Search":
+        def weights(terms: np.ndarray) -> dict[int, float]:
+            return dict(zip(terms.tolist(), (1 + space.idf[terms]).tolist(), strict=True))
+
+        def section(number: int, start: int) -> _Section:
+            terms = items[number].question[start : start + _SECTION_WORDS]
+            return _Section(number, terms.tolist(), weights(terms), answers[number])
+
+        answers, step = [weights(item.answer) for item in items], _SECTION_WORDS // 2
+        number, start = tiles.passage_starts()
+        latest = np.array([max(len(item.question) - _SECTION_WORDS, 0) for item in items])
+        places = np.column_stack([number, np.minimum(start // step * step, latest[number])])
+        places, owners = np.unique(places, axis=0, return_inverse=True)
+        # The space keeps only part of each query. Scaling up by that part makes a copy's cosine 1.
+        queries = space.embed(tiles)
+        queries /= np.square(queries).sum(axis=1, keepdims=True).clip(1e-12)
+        ids, sections = [item.item_id for item in items], list(starmap(section, places.tolist()))
+        return cls(rules, space, ids, sections, owners.ravel(), np.ascontiguousarray(queries.T))
+
 
 def _leaks(corpus: Corpus, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     has_answers = "answer" in map(str.lower, benchmark.columns)
@@ -137,7 +168,7 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         questions, answers = (_words(chosen[name].combine_chunks()) for name in ("text", "answer"))
         if questions.counts.max(initial=0) >= max(rules.least_words, 1):
             ids = chosen["item_id"].to_pylist()
-            found.append(stage(_search_block(texts, ids, questions, answers, rules)).frame)
+            found.append(_search_block(texts, ids, questions, answers, rules))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -150,19 +181,15 @@ def _search_block(
         portions = (_words(column[rows]) for rows, _ in Texts.of(column).portions())
         return pa.concat_arrays([_tiles(vocabulary, words).packed() for words in portions])
 
-    encoded = stage(texts.select(*KEY, F.arrow_udf(encode, "binary")("text").alias("tiles"))).frame
-    wanted = _tiles(vocabulary, questions)
-    space = LatentSpace.fit(encoded, wanted, len(vocabulary), rules.rank)
-
     def each(words: Words) -> list[np.ndarray]:
         return np.split(vocabulary.numbers(words.hashes()), words.offsets[1:-1])
 
-    items = list(map(partial(_item, space.idf), ids, each(questions), each(answers)))
-    # The space keeps only part of each query. Scaling up by that part makes a copy's cosine 1.
-    queries = space.embed(wanted)
-    queries /= np.square(queries).sum(axis=1, keepdims=True).clip(1e-12)
-    search = _Search(rules, space, items, wanted.passages()[0], np.ascontiguousarray(queries.T))
-    return encoded.mapInArrow(partial(_find, search), from_arrow_schema(_LEAKS))
+    items = list(map(_Item, ids, each(questions), each(answers)))
+    wanted, tiles = _tiles(vocabulary, questions), F.arrow_udf(encode, "binary")("text")
+    with staged(texts.select(*KEY, tiles.alias("tiles"))) as encoded:
+        space = LatentSpace.fit(encoded, wanted, len(vocabulary), rules.rank)
+        search = _Search.of(rules, space, items, wanted)
+        return stage(encoded.mapInArrow(partial(_find, search), from_arrow_schema(_LEAKS))).frame
 
 
 def _words(column: pa.Array) -> Words:
@@ -173,13 +200,6 @@ def _tiles(vocabulary: Vocabulary, words: Words) -> Tiles:
     return Tiles.of(vocabulary.numbers(words.hashes()), words.counts)
 
 
-def _item(idf: np.ndarray, item_id: int | None, question: np.ndarray, answer: np.ndarray) -> _Item:
-    def weights(terms: np.ndarray) -> dict[int, float]:
-        return dict(zip(terms.tolist(), (1 + idf[terms]).tolist(), strict=True))
-
-    return _Item(item_id, question.tolist(), weights(question), weights(answer))
-
-
 def _find(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best verified leak of each item in each document."""
     for batch in batches:
@@ -187,22 +207,22 @@ def _find(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for rows, packed in Texts.of(batch["tiles"]).portions():
             tiles = Tiles.unpacked(packed)
             for text, start, number in _candidates(search, tiles):
-                item, pair = search.items[number], (rows.start + text, number)
-                reach = len(item.terms) + len(item.answer)
+                section = search.sections[number]
+                reach = len(section.terms) + len(section.answer)
                 around = tiles.text(text)[max(start - reach, 0) : start + PASSAGE_WORDS + reach]
-                if leak := _verify(search.rules, item, around.tolist()):
+                if leak := _verify(search.rules, section, around.tolist()):
+                    pair = rows.start + text, section.item
                     best[pair] = max(leak, best.get(pair, leak))
         leaks = [
-            keys[row] | {"item_id": search.items[number].item_id, "kind": kind, "coverage": share}
-            for (row, number), (share, kind) in best.items()
+            keys[row] | {"item_id": search.item_ids[item], "kind": kind, "coverage": coverage}
+            for (row, item), (coverage, kind) in best.items()
         ]
         yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
 
 def _candidates(search: _Search, tiles: Tiles) -> Iterator[tuple[int, int, int]]:
-    """The text and first word of each passage that is close to an item, and that item."""
-    (texts, first_tiles), passages = tiles.passages(), search.space.embed(tiles)
-    starts = (first_tiles - tiles.offsets[texts]) * TILE_WORDS
+    """The text and first word of each passage that is close to a section, and that section."""
+    (texts, starts), passages = tiles.passage_starts(), search.space.embed(tiles)
     step = max(_COSINES_AT_ONCE // len(search.owners), 1)
     for first in range(0, len(passages), step):
         close = passages[first : first + step] @ search.queries >= search.rules.least_cosine
@@ -211,7 +231,7 @@ def _candidates(search: _Search, tiles: Tiles) -> Iterator[tuple[int, int, int]]
         yield from set(zip(*(field.tolist() for field in fields), strict=True))
 
 
-def _verify(rules: LeakRules, item: _Item, text: list[int]) -> tuple[float, str] | None:
+def _verify(rules: LeakRules, item: _Section, text: list[int]) -> tuple[float, str] | None:
     """The coverage and kind of the leak that a stretch of text is, if it is one."""
     common = longest_common_subsequence(item.terms, text)
     if common < max(rules.least_words, 1):

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from curbline.functions.runs import changes, enumerate_runs, offsets_of
 from curbline.llm.stages import sum_over_tasks
-from curbline.llm.texts import Texts, changes, enumerate_runs, offsets_of
+from curbline.llm.texts import Texts
 
 # Passages are two tiles long, and searched at every tile.
 TILE_WORDS = 16
@@ -64,6 +65,11 @@ class Tiles:
         adds_words = (place == 0) | (self.terms[tile + 1, 0] != PADDING)
         return text[adds_words], tile[adds_words]
 
+    def passage_starts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and first word of each of those passages."""
+        text, tile = self.passages()
+        return text, (tile - self.offsets[text]) * TILE_WORDS
+
 
 @dataclass(frozen=True)
 class LatentSpace:

@@ -19,18 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.runs import enumerate_runs, offsets_of
 from curbline.llm.license_templates import TEMPLATES, Template
 from curbline.llm.stages import join_table, stage, sum_over_tasks
-from curbline.llm.texts import (
-    Texts,
-    Vocabulary,
-    Words,
-    enumerate_runs,
-    letter_or_digit,
-    list_column,
-    offsets_of,
-    struct_column,
-)
+from curbline.llm.texts import Texts, Vocabulary, Words, letter_or_digit, list_column, struct_column
 
 _BLOCKS = "n_words long, blocks array<struct<start: long, stride: long, tokens: array<int>>>"
 _INDEX = """

@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline import tuning
+from curbline.functions.fields import spare_name
 from curbline.llm.columns import long_array, range_of, word_count, words
-from curbline.llm.corpus import KEY, Corpus, spare_name
+from curbline.llm.corpus import KEY, Corpus
 from curbline.llm.stages import join_table, stage
+from curbline.scratch import Measured
 
 Weights = Mapping[str | None, float]
 
@@ -76,7 +78,7 @@ class Mix:
     block_words: int
     sources: DataFrame
     layout: DataFrame
-    draws: DataFrame
+    draws: Measured
 
     @classmethod
     def of(
@@ -127,7 +129,7 @@ class Mix:
         numbered = sized.frame.join(sources, sized.frame.source.eqNullSafe(sources.source))
         layout = _laid_out(numbered.select(*KEY, "doc_id", "number", "size"), rows, seed)
         draws = _draws(spark, sizes, list(map(round, targets)), block_words, shard_blocks, seed)
-        return cls(corpus, block_words, sources, stage(layout).frame, stage(draws).frame)
+        return cls(corpus, block_words, sources, stage(layout).frame, stage(draws))
 
     def report(self) -> DataFrame:
         """For every input row: `doc_id`, `size`, `source_size`, `target`, `taken` and `source`.
@@ -191,9 +193,9 @@ class Mix:
         length = self.block_words
         touched = f"sequence(offset div {length}, (offset + greatest(size - 1, 0)) div {length})"
         begins = F.col("block") * length - F.col("offset")
+        in_blocks = self.layout.withColumn("block", F.explode(F.expr(touched)))
         return (
-            self.layout.withColumn("block", F.explode(F.expr(touched)))
-            .join(self.draws, ["number", "block"], "left")
+            join_table(in_blocks, self.draws, ["number", "block"], "left")
             .withColumn("start", F.greatest(begins, F.lit(0)))
             .withColumn("end", F.least(begins + F.zeroifnull("length"), "size"))
         )

@@ -7,7 +7,8 @@ from itertools import pairwise
 
 import numpy as np
 
-from curbline.llm.texts import Texts, changes, offsets_of
+from curbline.functions.runs import changes, offsets_of
+from curbline.llm.texts import Texts
 
 _FEATURE_BITS = 16
 _LONGEST_NGRAM = 3

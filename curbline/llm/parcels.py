@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline import tuning
-from curbline.llm.texts import changes
+from curbline.functions.runs import changes
 
 PARCELS = "lane long, records long, content binary"
 

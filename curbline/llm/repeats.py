@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.runs import changes
 from curbline.llm.corpus import KEY
 from curbline.llm.parcels import PARCELS, Route
-from curbline.llm.texts import Texts, changes, list_column, scramble, struct_column
+from curbline.llm.texts import Texts, list_column, scramble, struct_column
 
 SPANS = "array<struct<start: int, end: int>>"
 

@@ -26,6 +26,7 @@ from curbline.scratch import Measured
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+# A node of a crowded tree costs about as much as this many ordinary rows.
 _ROWS_PER_NODE = 100
 _SHARDS = "shard long, part long, parts long, " + ", ".join(
     f"{name} array<long>" for name in Forest._fields

@@ -1,6 +1,7 @@
 """Intermediate tables, joins to them, and sums over all tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -8,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline import tuning
 from curbline.operators.joins import fits_broadcast, lookup
-from curbline.scratch import Measured, spill
+from curbline.scratch import Measured, spill, spilled
 from curbline.session import session_settings
 
 # Tables of findings grow with the corpus, so only really small ones are broadcast.
@@ -19,6 +21,7 @@ _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_TASKS_PER_GROUP = 1000
 _SLAB_VALUES = 4096
 _SLABS = "first long, values binary"
 
@@ -33,6 +36,13 @@ def stage(frame: DataFrame, **totals: Column) -> Measured:
         return spill(frame, **totals)
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for a table as large as the corpus, which is deleted when the block ends."""
+    with session_settings(frame.sparkSession, _STAGE_SETTINGS), spilled(frame) as table:
+        yield table
+
+
 def join_table(
     rows: DataFrame,
     table: Measured,
@@ -62,9 +72,13 @@ def sum_over_tasks(
     """Add up the array of a fixed `shape` that each task makes from its rows.
 
     The arrays are cut into slabs and added in a shuffle, so the caller receives one array however
-    many tasks there are.
+    many tasks there are. On a large cluster, groups of tasks are added up first.
     """
     slabs = rows.mapInArrow(partial(_cut_slabs, task_sum), _SLABS)
+    if tuning.shuffle_partitions(rows.sparkSession) > _TASKS_PER_GROUP:
+        group = F.floor(F.spark_partition_id() / _TASKS_PER_GROUP)
+        grouped = slabs.withColumn("group", group).repartition("first", "group")
+        slabs = grouped.mapInArrow(_add_slabs, _SLABS)
     total = np.zeros(shape)
     for first, values in slabs.repartition("first").mapInArrow(_add_slabs, _SLABS).collect():
         total.flat[first : first + _SLAB_VALUES] = np.frombuffer(values)

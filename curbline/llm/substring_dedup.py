@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.runs import enumerate_runs
 from curbline.llm.corpus import Corpus
 from curbline.llm.repeats import Stretches, covered, flat_spans, or_no_spans, repeated_spans
 from curbline.llm.stages import stage, text_bytes
-from curbline.llm.texts import Texts, enumerate_runs, rolling_hashes, struct_column
+from curbline.llm.texts import Texts, rolling_hashes, struct_column
 
 # Arbitrary odd bases of the two rolling hashes.
 _BASES = (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)

@@ -25,17 +25,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline import tuning
+from curbline.functions.runs import changes, offsets_of
 from curbline.llm.corpus import KEY, Corpus
 from curbline.llm.repeats import Stretches, covered, flat_spans, or_no_spans, repeated_spans
-from curbline.llm.stages import join_table, stage, text_bytes
+from curbline.llm.stages import join_table, stage, staged, text_bytes
 from curbline.llm.suffix_sort import sort_suffixes
-from curbline.llm.texts import Texts, changes, offsets_of, rolling_hashes
+from curbline.llm.texts import Texts, rolling_hashes
 from curbline.scratch import Measured
 
 # An arbitrary odd base for the rolling hash that picks anchors.
 _BASE = 0xF1357AEA2E62A9C5
 _WINDOWS_AT_ONCE = 1 << 16
 _SYMBOLS_AT_ONCE = 1 << 21
+# Sorting a piece costs about as much as this many ordinary rows.
 _ROWS_PER_PIECE = 100
 
 _PIECES = "id long, variant long, starts array<int>, anchor long, lead int, piece binary"
@@ -80,23 +82,22 @@ def _find_spans(texts: DataFrame, size: int, length: int, widths: Sequence[int])
     width, *longer = widths
     expected = 2 * size // (length - width + 2)
     suspects = repeated_spans(texts, partial(_anchor_stretches, length, width), expected, False)
-    pieces = stage(
-        join_table(texts, stage(suspects), KEY).mapInArrow(
-            partial(_cut_pieces, length, width), _PIECES
-        )
-    ).frame
-
-    most = max(tuning.task_rows(texts.sparkSession) // _ROWS_PER_PIECE, 8)
-    uses = pieces.groupBy("anchor").count()
-    crowded = stage(uses.where(F.col("count") > most).select("anchor")) if longer else None
-    if not crowded or not crowded.rows:
-        return stage(_maximal(_sorted_repeats(pieces, length)))
-    calm, busy = (
-        join_table(pieces, crowded, ["anchor"], how, spread_by=KEY)
-        for how in ("left_anti", "left_semi")
-    )
-    repeats = _sorted_repeats(calm, length).unionByName(_crowded_repeats(busy, length, longer))
-    return stage(_maximal(repeats))
+    cut = partial(_cut_pieces, length, width)
+    with staged(join_table(texts, stage(suspects), KEY).mapInArrow(cut, _PIECES)) as pieces:
+        return stage(_maximal(_repeats(pieces, length, longer)))
+
+
+def _repeats(pieces: DataFrame, length: int, longer_widths: Sequence[int]) -> DataFrame:
+    """Each text's repeated ranges from `start` to `end`, which may overlap."""
+    if not longer_widths:
+        return _sorted_repeats(pieces, length)
+    most = max(tuning.task_rows(pieces.sparkSession) // _ROWS_PER_PIECE, 8)
+    crowded = stage(pieces.groupBy("anchor").count().where(F.col("count") > most).select("anchor"))
+    if not crowded.rows:
+        return _sorted_repeats(pieces, length)
+    calm = join_table(pieces, crowded, ["anchor"], "left_anti", spread_by=KEY)
+    busy = join_table(pieces, crowded, ["anchor"], "left_semi", spread_by=KEY)
+    return _sorted_repeats(calm, length).union(_crowded_repeats(busy, length, longer_widths))
 
 
 def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:

@@ -7,6 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from curbline.functions.runs import enumerate_runs, offsets_of
+
 _PORTION_BYTES = 1 << 18
 _PORTION_ROWS = 4096
 
@@ -160,24 +162,6 @@ def rolling_hashes(symbols: np.ndarray, width: int, base: int) -> np.ndarray:
     return (prefixes[width:] - prefixes[:windows]) * shift_back
 
 
-def offsets_of(counts: np.ndarray) -> np.ndarray:
-    """Where each of some runs starts when they are laid end to end, and where the last ends."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def enumerate_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For runs of the given lengths laid end to end: each element's run, and its place in it."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - offsets_of(counts)[owner]
-
-
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """Marks the first element, and each that differs from the one before in any column."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return changed
-
-
 def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -1,8 +1,6 @@
 """Small corpora for the tests. All their texts are made up."""
 
-import os
 import random
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +19,6 @@ CLASHING_NAMES = """
     size shard slot score fingerprint n_words taken contaminated rejected a.b a`b""".split()
 
 
-def sample_dir(name: str = "sf0.001") -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-
-
 def prose(seed: object, words: int, language: str = "north") -> str:
     chance = random.Random(f"{seed} {language}")
     return " ".join(

@@ -73,7 +73,8 @@ def test_the_blocks_hold_exactly_the_words_reported(mix, rows, report):
 
 
 def test_a_shards_source_counts_vary_as_multinomial_ones_do(mix):
-    counts = [n for _, n in mix.draws.groupBy("shard").agg(F.expr("count_if(number = 1)")).collect()]
+    of_one_source = mix.draws.frame.groupBy("shard").agg(F.expr("count_if(number = 1)"))
+    counts = [count for _, count in of_one_source.collect()]
     assert sum(counts) / len(counts) == pytest.approx(25 / 4, rel=0.05)
     assert pvariance(counts) == pytest.approx(25 * 1 / 4 * 3 / 4, rel=0.5)
 

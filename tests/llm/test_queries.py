@@ -11,8 +11,8 @@ import pytest
 import corpus_pipeline
 from curbline.llm import queries, sql
 from tests.llm import test_licenses, test_simhash, test_suffix_dedup
-from tests.llm.support import corpus, in_order, odd_rows, sample_dir, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.llm.support import corpus, in_order, odd_rows, with_clashing_columns
+from tests.support import assert_same_rows, sample_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -47,23 +47,23 @@ def run_stages(spark, docs, folder, size="sf0.001"):
 def test_a_query_returns_what_its_sql_states(spark, name):
     database = duckdb.connect()
     for view in ("documents", "pages"):
-        database.read_parquet(f"{sample_dir()}/{view}.parquet").create_view(view)
+        database.read_parquet(f"{sample_dir('sf0.001')}/{view}.parquet").create_view(view)
     wanted = database.sql(sql.statement(name)).to_arrow_table()
-    assert_same_rows(getattr(queries, name)(spark, sample_dir()).toArrow(), wanted)
+    assert_same_rows(getattr(queries, name)(spark, sample_dir("sf0.001")).toArrow(), wanted)
 
 
 def test_suffix_dedup_matches_brute_force(spark):
-    got = queries.suffix_dedup(spark, sample_dir()).drop("kept_sha256").collect()
+    got = queries.suffix_dedup(spark, sample_dir("sf0.001")).drop("kept_sha256").collect()
     assert in_order(got) == in_order(r[:4] for r in test_suffix_dedup.brute_force(texts(), 200))
 
 
 def test_license_scan(spark):
-    got = queries.license_scan(spark, sample_dir()).collect()
+    got = queries.license_scan(spark, sample_dir("sf0.001")).collect()
     assert in_order(got) == in_order(test_licenses.brute_force(*row) for row in texts())
 
 
 def test_simhash_components(spark):
-    got = queries.simhash_components(spark, sample_dir()).drop("component_id").collect()
+    got = queries.simhash_components(spark, sample_dir("sf0.001")).drop("component_id").collect()
     assert dict(got) == {d: f"{test_simhash.fingerprint(text):016x}" for d, text in texts()}
 
 
@@ -83,7 +83,7 @@ def test_benchmark_leaks_are_those_that_brute_force_finds(spark):
 
 
 def test_balanced_shards(spark):
-    found = queries.balanced_shards(spark, sample_dir()).collect()
+    found = queries.balanced_shards(spark, sample_dir("sf0.001")).collect()
     assert {r.doc_id: r.text_crc32 for r in found} == {d: zlib.crc32(t.encode()) for d, t in texts()}
     assert {(row.law, row.grown_shard) for row in found} == {("bytes", None)}
 
@@ -115,6 +115,6 @@ def test_the_pipeline_takes_odd_rows_and_clashing_columns(spark, tmp_path):
 
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     for name in ("documents", "benchmark"):
-        empty = pq.read_table(f"{sample_dir()}/{name}.parquet").slice(0, 0)
+        empty = pq.read_table(f"{sample_dir("sf0.001")}/{name}.parquet").slice(0, 0)
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -74,6 +74,6 @@ def test_an_empty_table(spark):
     assert cleaned(spark, [], 20) == []
 
 
-def test_extra_columns(spark):
+def test_extra_columns(spark, any_task_size):
     docs = with_clashing_columns(corpus(spark, [(1, "a b"), (1, "a b c"), (2, "a b")]))
     assert_extras_survive(remove_repeated_windows(docs, 2), "n_words")
