@@ -10,12 +10,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import starmap
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -71,7 +71,9 @@ class LeakRules:
 DEFAULT_RULES = LeakRules()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT_RULES) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT_RULES
+) -> DataFrame:
     """Return every input row with what it leaks of `benchmark`.
 
     The benchmark has an integer `item_id`, a `text` and optionally an `answer`.
@@ -89,10 +91,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT
     listed = F.sort_array(F.collect_set(leak)).alias("leaks")
     findings = stage(_leaks(corpus, benchmark, rules).groupBy(*KEY).agg(listed))
     nothing = F.array().cast(findings.frame.schema["leaks"].dataType)
-    return corpus.annotate(
-        findings,
-        lambda found: {"contaminated": found.isNotNull(), "leaks": F.coalesce(found.leaks, nothing)},
-    )
+
+    def outputs(found: Column) -> dict[str, Column]:
+        return {"contaminated": found.isNotNull(), "leaks": F.coalesce(found.leaks, nothing)}
+
+    return corpus.annotate(findings, outputs)
 
 
 def drop_contaminated(
@@ -130,7 +133,7 @@ class _Search:
     queries: np.ndarray
 
     @classmethod
-    def of(cls, rules: LeakRules, space: LatentSpace, items: list[_Item], tiles: Tiles) -> "_Search":
+    def of(cls, rules: LeakRules, space: LatentSpace, items: list[_Item], tiles: Tiles) -> Self:
         def weights(terms: np.ndarray) -> dict[int, float]:
             return dict(zip(terms.tolist(), (1 + space.idf[terms]).tolist(), strict=True))
 

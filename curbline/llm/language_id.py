@@ -8,7 +8,6 @@ more distant than is usual for the language.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -52,7 +51,7 @@ def train(docs: DataFrame, clusters: int = 4, examples: int = 1000) -> LanguageM
     most_languages = _MOST_CENTROIDS // clusters
     sizes = labelled.groupBy("lang").count().limit(most_languages + 1).toArrow()
     if sizes.num_rows > most_languages:
-        raise ValueError(f"over {most_languages} languages do not fit with {clusters} clusters each")
+        raise ValueError(f"over {most_languages} languages of {clusters} clusters do not fit")
 
     texts = sum(sizes["count"].to_pylist())
     frequencies = sum_over_tasks(labelled.select("text"), _document_frequencies, (FEATURES,))

@@ -176,7 +176,7 @@ def _row_sums(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 
 def _squared_lengths(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Of the passages' TF-IDF vectors, in which unknown words count as different from each other."""
+    """Of the passages' TF-IDF vectors, in which unknown words all count as different."""
     terms = np.sort(passages, axis=1).ravel()
     first = changes(terms) | (terms == UNKNOWN)
     first[::PASSAGE_WORDS] = True

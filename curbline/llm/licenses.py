@@ -121,14 +121,17 @@ def _join(scanned: DataFrame, index: DataFrame) -> DataFrame:
     blocks = scanned.select("row", "doc_id", F.inline("blocks")).withColumn(
         "block_set", F.sort_array(F.array_distinct(F.array_remove("tokens", 0)))
     )
+    tokens = blocks.select("*", F.posexplode("block_set").alias("position", "token"))
+    sharing_a_prefix_token = tokens.join(F.broadcast(index), ["stride", "token"])
+    length_filter = "size(block_set) >= needed"
+    positional_filter = """
+        least(size(block_set) - position, size(template_set) - template_position) >= needed"""
     verbatim = """
         filter(sequence(start, start + stride - 1),
                at -> slice(tokens, int(at - start) + 1, array_size(phrase)) = phrase)"""
     return (
-        blocks.select("*", F.posexplode("block_set").alias("position", "token"))
-        .join(F.broadcast(index), ["stride", "token"])
-        .where("size(block_set) >= needed")
-        .where("least(size(block_set) - position, size(template_set) - template_position) >= needed")
+        sharing_a_prefix_token.where(length_filter)
+        .where(positional_filter)
         .withColumn("common", F.array_intersect("block_set", "template_set"))
         # A pair may meet under several tokens; it counts under the first one they share.
         .where("size(common) >= needed AND token = array_min(common)")

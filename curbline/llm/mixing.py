@@ -156,8 +156,8 @@ class Mix:
             .groupBy(*KEY, "number")
             .agg(F.collect_list(F.struct("shard", "slot", "offset", "start", "end")).alias("cuts"))
         )
-        cut = """transform(cuts, c -> struct(
-            c.shard, c.slot, c.offset, slice(words, int(c.start) + 1, int(c.end - c.start)) AS part))"""
+        cut = """transform(cuts, c -> struct(c.shard, c.slot, c.offset,
+            slice(words, int(c.start) + 1, int(c.end - c.start)) AS part))"""
         in_order = F.sort_array(F.collect_list(F.struct("offset", "part")))
         return (
             self.corpus.distinct()

@@ -99,7 +99,7 @@ def _sort_key() -> Column:
 def _refine(
     keys: DataFrame, whole: _Cell, targets: Sequence[tuple[float, float]], largest: int
 ) -> list[_Cell]:
-    """A histogram with an edge as close to each target, in bytes, as its slack or the rows allow."""
+    """A histogram with an edge within each target's slack in bytes, or as near as rows allow."""
     cells = [whole] if whole.rows else []
     while cells:
         below, unsettled = list(accumulate((cell.size for cell in cells), initial=0)), set()

@@ -1,6 +1,5 @@
 """Web archives (ISO 28500) with one gzip member per record: a writer and a splittable reader."""
 
-import io
 import math
 import re
 import uuid

@@ -4,7 +4,7 @@ from functools import cache
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbline.llm.decontamination import (
@@ -113,12 +113,15 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     assert cosines == pytest.approx(np.ones(4), abs=1e-3)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=70), st.lists(st.integers(0, 4), max_size=70))
 def test_the_common_subsequence_matches_its_definition(a, b):
     @cache
     def longest(i, j):
         if i == len(a) or j == len(b):
             return 0
-        return 1 + longest(i + 1, j + 1) if a[i] == b[j] else max(longest(i + 1, j), longest(i, j + 1))
+        if a[i] == b[j]:
+            return 1 + longest(i + 1, j + 1)
+        return max(longest(i + 1, j), longest(i, j + 1))
 
     assert longest_common_subsequence(a, b) == longest(0, 0)

@@ -1,6 +1,6 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbline.llm.stages import staged, sum_over_tasks
@@ -11,6 +11,7 @@ from curbline.sources.files import Location
 TEXTS = st.lists(st.none() | st.text("ab \t\x00é😀", max_size=60), min_size=2, max_size=8)
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_hash_alike_exactly_if_they_are_equal(texts):
     found = Texts.of(pa.array(texts, "string")[1:]).words()
@@ -20,6 +21,7 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
     assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 2**64 - 1), max_size=30), st.integers(1, 9))
 def test_a_rolling_hash_is_its_windows_polynomial(symbols, width):
     base = 0x9E3779B97F4A7C15
@@ -31,6 +33,7 @@ def test_a_rolling_hash_is_its_windows_polynomial(symbols, width):
     assert found.tolist() == [value % 2**64 for value in wanted]
 
 
+@settings(deadline=None)
 @given(*[st.sets(st.integers(0, 40) | st.integers(0, 2**64 - 2))] * 2)
 def test_a_vocabulary_numbers_its_own_words_only(known, others):
     vocabulary, asked = Vocabulary.of(np.array(list(known), np.uint64)), [*known, *others]

@@ -36,8 +36,8 @@ def test_unseen_texts_of_every_length_and_script_get_their_language(spark, model
     kinds = {"north": "north", "south": "twofold", "east": "twofold"}
     cases = [(kind, size) for kind in kinds for size in (3, 10, 100, 1000, 100_000)]
     found = verdicts(spark, model, [prose("new", size, kind).title() for kind, size in cases])
-    assert [(lang, rejected) for lang, _, rejected in found] == [(kinds[k], False) for k, _ in cases]
-    assert all(0 < score <= 1 for _, score, _ in found)
+    assert [lang for lang, _, _ in found] == [kinds[kind] for kind, _ in cases]
+    assert all(0 < score <= 1 and not rejected for _, score, rejected in found)
 
 
 def test_the_whole_text_counts(spark, model):
@@ -59,7 +59,8 @@ def test_distant_texts_are_rejected_but_still_get_a_learnt_language(spark, model
 def test_the_model_depends_on_neither_ids_nor_order(spark, examples):
     shuffled = [(None, text, lang) for _, text, lang in reversed(examples)]
     first, second = (
-        language_id.train(corpus(spark, rows, LABELLED), examples=30) for rows in (examples, shuffled)
+        language_id.train(corpus(spark, rows, LABELLED), examples=30)
+        for rows in (examples, shuffled)
     )
     assert np.array_equal(first.centroids, second.centroids)
     assert all(count > 1 for count in Counter(first.languages).values())

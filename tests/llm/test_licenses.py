@@ -28,7 +28,12 @@ def all_matches(text, templates, threshold):
 def brute_force(doc_id, text):
     words, matches = words_of(text), list(all_matches(text, TEMPLATES, 0.85))
     phrases = [(words_of(t.text), t.label) for t in TEMPLATES if t.base]
-    found = [(i, name) for p, name in phrases for i in range(len(words)) if words[i : i + len(p)] == p]
+    found = [
+        (place, label)
+        for phrase, label in phrases
+        for place in range(len(words))
+        if words[place : place + len(phrase)] == phrase
+    ]
     places = [place for place, _ in found]
     return (
         *(doc_id, len(words), len(places), min(places, default=None), max(places, default=None)),

@@ -84,14 +84,15 @@ def test_benchmark_leaks_are_those_that_brute_force_finds(spark):
 
 def test_balanced_shards(spark):
     found = queries.balanced_shards(spark, sample_dir("sf0.001")).collect()
-    assert {r.doc_id: r.text_crc32 for r in found} == {d: zlib.crc32(t.encode()) for d, t in texts()}
+    checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in texts()}
+    assert {row.doc_id: row.text_crc32 for row in found} == checksums
     assert {(row.law, row.grown_shard) for row in found} == {("bytes", None)}
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     docs = spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet")
-    noise = corpus(spark, [(-1, "12345", "en", "src0", 5), (-2, "ΩΨΦ " * 99, None, None, 9)], DOCUMENTS)
-    results = run_stages(spark, docs.union(noise), tmp_path, "sf0.01")
+    noise = [(-1, "12345", "en", "src0", 5), (-2, "ΩΨΦ " * 99, None, None, 396)]
+    results = run_stages(spark, docs.union(corpus(spark, noise, DOCUMENTS)), tmp_path, "sf0.01")
     assert all(result.columns == docs.columns for result in results[:-1])
     known, distinct, clean, mixed, sharded = (result.collect() for result in results)
 

@@ -79,7 +79,8 @@ def test_a_tree_finds_exactly_the_values_in_reach_without_visiting_all(monkeypat
         for probes, nodes in forest.within(2, keys, values)
         for pair in zip(values[probes].tolist(), forest.values[nodes].tolist(), strict=True)
     ]
-    assert sorted(found) == sorted((a, b) for a, b in all_links(values.tolist(), 2) if a % 2 == b % 2)
+    wanted = [(a, b) for a, b in all_links(values.tolist(), 2) if a % 2 == b % 2]
+    assert sorted(found) == sorted(wanted)
     assert sum(visits) < len(values) ** 2 / 10
 
 

@@ -45,7 +45,7 @@ def test_odd_and_repeated_rows_match_brute_force(spark):
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     text = prose("edge", 200)
-    rows = [(1, text), (2, f"#{text[:199]}#{text[300:500]}#"), (3, text[600:750]), (4, text[750:900])]
+    rows = list(enumerate([text, f"#{text[:199]}#{text[300:500]}#", text[600:750], text[750:900]]))
     assert [removed for _, _, removed, *_ in cleaned(spark, rows, 200)] == [200, 200, 0, 0]
 
 
