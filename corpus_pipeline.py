@@ -4,6 +4,8 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data set's fold
 return rows of `docs` as they are.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from curbline.llm.queries import SHARDS, SOURCE_WEIGHTS
 from curbline.llm.sharding import shard_documents
 from curbline.llm.simhash import drop_near_duplicates
 from curbline.llm.stages import stage
+from curbline.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir)).frame
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets a subfolder per shard")
+    arguments = parser.parse_args()
+    shards = run(build_session(), arguments.data_dir).sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(arguments.output)
