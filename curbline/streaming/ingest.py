@@ -14,7 +14,7 @@ from curbline.plans.ingest import high_water_mark, stage_patrol_files
 from curbline.scratch import checkpoint
 from curbline.sources import drop_folder, feeds
 from curbline.sources.files import Location
-from curbline.sources.tables import Layout, Pending, Table
+from curbline.sources.tables import Layout, Pending
 from curbline.streaming.runner import MicroBatch, start
 from curbline.warehouse import Warehouse, last_key
 

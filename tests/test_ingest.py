@@ -136,8 +136,8 @@ def test_a_load_stores_its_input_once_and_nothing_of_skipped_files(
 
 
 def test_a_vendors_own_time_format(warehouse, drop):
-    lines = ["TIME_SEEN,LATITUDE,LONGITUDE,PLATE", "01/10/2023 02:15,45,-73,A", "31/02/2023 1,0,0,B"]
-    (drop / "a.csv").write_text("\n".join(lines))
+    lines = ["01/10/2023 02:15,45,-73,A", "31/02/2023 02:15,45,-73,B"]
+    (drop / "a.csv").write_text("\n".join(["TIME_SEEN,LATITUDE,LONGITUDE,PLATE", *lines]))
     ingest.ingest_scan_folder(warehouse, str(drop), time_format="dd/MM/yyyy HH:mm")
     seen = datetime(2023, 10, 1, 6, 15, tzinfo=UTC)
     assert rows(warehouse.reads().read(), "horodatage_lecture") == [(seen,)]

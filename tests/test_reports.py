@@ -36,9 +36,8 @@ def test_a_zone_lists_the_reads_inside_it_on_its_own_dates_by_position(spark):
         frame(spark, "study_requests", [request(1, 1, JUNE_FIRST), request(2, 2, JUNE_SECOND)]),
         road_layout(frame(spark, "road_segments", [road(7, (10, 0), (200, 0))])),
     )
-    assert rows(found, "zone_id", "sk_f_lect", "segment", "round(distance_sur_segment)", "side") == [
-        (10, 1, 7, 20, 1), (10, 2, 7, 60, -1), (20, 3, 7, 60, -1)
-    ]
+    placed = rows(found, "zone_id", "sk_f_lect", "segment", "round(distance_sur_segment)", "side")
+    assert placed == [(10, 1, 7, 20, 1), (10, 2, 7, 60, -1), (20, 3, 7, 60, -1)]
 
 
 def test_a_pseudonymous_export_has_a_folder_per_project_and_no_plate(spark, tmp_path):

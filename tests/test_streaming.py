@@ -104,7 +104,9 @@ def test_the_stream_and_the_scheduled_run_can_take_turns(warehouse, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("table", ["hourly_activity", "live_laps", "distinct_reads", "pairable_reads"])
+@pytest.mark.parametrize(
+    "table", ["hourly_activity", "live_laps", "distinct_reads", "pairable_reads"]
+)
 def test_a_late_batch_touches_only_its_own_day_and_leaves_no_checkpoint(
     spark, warehouse, deliver, partitions_read, table
 ):
