@@ -13,6 +13,7 @@ from curbline.llm.texts import Texts
 _FEATURE_BITS = 16
 _LONGEST_NGRAM = 3
 _ENTRIES_AT_ONCE = 1 << 22
+_PIECE_BYTES = 1 << 18
 
 FEATURES = 1 << _FEATURE_BITS
 
@@ -61,7 +62,20 @@ def ngram_counts(texts: Texts) -> Vectors:
     """How often each n-gram occurs in each text of a portion.
 
     Case is folded, and any run of other characters than letters and their marks is one word break.
+    A very long text, which is a portion by itself, is counted in pieces, with a break at each cut.
     """
+    if len(texts) > 1 or len(texts.data) <= _PIECE_BYTES:
+        return _count(texts)
+    counts, letters = np.zeros(FEATURES, np.float32), 0
+    for first in range(0, len(texts.data), _PIECE_BYTES):
+        piece = texts.data[first : first + _PIECE_BYTES]
+        found = _count(Texts(piece, offsets_of([len(piece)])))
+        counts, letters = counts + found.dense(0), letters + found.letters
+    features = np.flatnonzero(counts)
+    return Vectors(offsets_of([len(features)]), features, counts[features], letters)
+
+
+def _count(texts: Texts) -> Vectors:
     symbols, offsets = _letters_and_breaks(texts)
     rows = np.arange(len(texts) + 1, dtype=np.uint32) << _FEATURE_BITS
     row, hashes, keys = np.repeat(rows[:-1], np.diff(offsets)), np.zeros_like(symbols), []
