@@ -6,10 +6,9 @@ item, and whether the item's answer is given away. Case and ASCII punctuation ar
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import starmap
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -116,7 +115,7 @@ class _Section(NamedTuple):
     """The terms of an `item`, or of a stretch of a long one, with weights for the answer checks."""
 
     item: int
-    terms: list[int]
+    terms: Sequence[int]
     content: dict[int, float]
     answer: dict[int, float]
 
@@ -134,23 +133,21 @@ class _Search:
 
     @classmethod
     def of(cls, rules: LeakRules, space: LatentSpace, items: list[_Item], tiles: Tiles) -> Self:
-        def weights(terms: np.ndarray) -> dict[int, float]:
-            return dict(zip(terms.tolist(), (1 + space.idf[terms]).tolist(), strict=True))
+        def weights(terms: Sequence[int]) -> dict[int, float]:
+            return {term: 1 + float(space.idf[term]) for term in terms}
 
-        def section(number: int, start: int) -> _Section:
-            terms = items[number].question[start : start + _SECTION_WORDS]
-            return _Section(number, terms.tolist(), weights(terms), answers[number])
+        # A repetitive item has the same sections and passages many times; each is kept once.
+        numbers, queries, step = {}, {}, _SECTION_WORDS // 2
+        for item, start, query in zip(*tiles.passage_starts(), space.embed(tiles), strict=True):
+            terms = items[item].question[: start // step * step + _SECTION_WORDS][-_SECTION_WORDS:]
+            owner = numbers.setdefault((int(item), tuple(terms.tolist())), len(numbers))
+            # The space keeps only part of a query. Scaling up by that part makes a copy's cosine 1.
+            queries[owner, query.tobytes()] = query / max(query @ query, 1e-12)
 
-        answers, step = [weights(item.answer) for item in items], _SECTION_WORDS // 2
-        number, start = tiles.passage_starts()
-        latest = np.array([max(len(item.question) - _SECTION_WORDS, 0) for item in items])
-        places = np.column_stack([number, np.minimum(start // step * step, latest[number])])
-        places, owners = np.unique(places, axis=0, return_inverse=True)
-        # The space keeps only part of each query. Scaling up by that part makes a copy's cosine 1.
-        queries = space.embed(tiles)
-        queries /= np.square(queries).sum(axis=1, keepdims=True).clip(1e-12)
-        ids, sections = [item.item_id for item in items], list(starmap(section, places.tolist()))
-        return cls(rules, space, ids, sections, owners.ravel(), np.ascontiguousarray(queries.T))
+        answers = [weights(item.answer.tolist()) for item in items]
+        sections = [_Section(item, terms, weights(terms), answers[item]) for item, terms in numbers]
+        ids, owners = [item.item_id for item in items], np.array([owner for owner, _ in queries])
+        return cls(rules, space, ids, sections, owners, np.column_stack(list(queries.values())))
 
 
 def _leaks(corpus: Corpus, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -208,12 +205,8 @@ def _find(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         keys, best = batch.select(KEY).to_pylist(), {}
         for rows, packed in Texts.of(batch["tiles"]).portions():
-            tiles = Tiles.unpacked(packed)
-            for text, start, number in _candidates(search, tiles):
-                section = search.sections[number]
-                reach = len(section.terms) + len(section.answer)
-                around = tiles.text(text)[max(start - reach, 0) : start + PASSAGE_WORDS + reach]
-                if leak := _verify(search.rules, section, around.tolist()):
+            for text, section, around in _suspects(search, Tiles.unpacked(packed)):
+                if leak := _verify(search.rules, section, around):
                     pair = rows.start + text, section.item
                     best[pair] = max(leak, best.get(pair, leak))
         leaks = [
@@ -223,6 +216,18 @@ def _find(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
 
+def _suspects(search: _Search, tiles: Tiles) -> Iterator[tuple[int, _Section, list[int]]]:
+    """Each candidate's text and section, and the terms around it, unless the text repeats those."""
+    seen = set()
+    for text, start, number in _candidates(search, tiles):
+        section = search.sections[number]
+        reach = len(section.terms) + len(section.answer)
+        around = tiles.text(text)[max(start - reach, 0) : start + PASSAGE_WORDS + reach]
+        if (case := (text, number, hash(around.tobytes()))) not in seen:
+            seen.add(case)
+            yield text, section, around.tolist()
+
+
 def _candidates(search: _Search, tiles: Tiles) -> Iterator[tuple[int, int, int]]:
     """The text and first word of each passage that is close to a section, and that section."""
     (texts, starts), passages = tiles.passage_starts(), search.space.embed(tiles)
@@ -234,28 +239,30 @@ def _candidates(search: _Search, tiles: Tiles) -> Iterator[tuple[int, int, int]]
         yield from set(zip(*(field.tolist() for field in fields), strict=True))
 
 
-def _verify(rules: LeakRules, item: _Section, text: list[int]) -> tuple[float, str] | None:
+def _verify(rules: LeakRules, section: _Section, text: list[int]) -> tuple[float, str] | None:
     """The coverage and kind of the leak that a stretch of text is, if it is one."""
-    common = longest_common_subsequence(item.terms, text)
+    common = longest_common_subsequence(section.terms, text)
     if common < max(rules.least_words, 1):
         return None
-    coverage, present = common / len(item.terms), set(text)
+    coverage, present = common / len(section.terms), set(text)
 
     def holds(terms: dict[int, float], share: float) -> bool:
         return sum(terms[term] for term in present & terms.keys()) >= share * sum(terms.values())
 
-    def runs(terms: list[int]) -> set[tuple]:
+    def runs(terms: Sequence[int]) -> set[tuple]:
         return set(zip(*(terms[n:] for n in range(rules.excerpt_words)), strict=False))
 
     if coverage >= rules.copy_coverage:
         return coverage, "copy"
-    if common >= rules.excerpt_words and runs(item.terms) & runs(text):
+    if common >= rules.excerpt_words and runs(section.terms) & runs(text):
         return coverage, "excerpt"
-    answered = holds(item.content, rules.content_share) and holds(item.answer, rules.answer_share)
-    return (coverage, "paraphrase") if answered and coverage >= rules.paraphrase_coverage else None
+    retold = coverage >= rules.paraphrase_coverage and holds(section.content, rules.content_share)
+    if retold and holds(section.answer, rules.answer_share):
+        return coverage, "paraphrase"
+    return None
 
 
-def longest_common_subsequence(a: list[int], b: list[int]) -> int:
+def longest_common_subsequence(a: Sequence[int], b: Sequence[int]) -> int:
     """Its length, with a bit for each element of `a` (Allison and Dix, 1986)."""
     places: dict[int, int] = {}
     for place, term in enumerate(a):

@@ -85,6 +85,10 @@ def test_odd_documents_and_items(spark, any_task_size):
     assert in_order(kept.collect()) == in_order(odd_rows())
 
 
+def test_a_repetitive_item_in_a_repetitive_document(spark):
+    assert leaks(spark, [(1, "a b " * 200_000)], [(2, "a b " * 3000)]) == [(1, [(2, "copy")])]
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == []
     assert leaks(spark, [(1, "text")], []) == leaks(spark, [(1, "a")], [(1, "a")]) == [(1, [])]
