@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.ngrams import FEATURES, Vectors, ngram_counts
@@ -47,20 +47,23 @@ def train(docs: DataFrame, clusters: int = 4, examples: int = 1000) -> LanguageM
     fitted on a sample of at most `examples` distinct whole texts, picked by hash. The model does
     not depend on the order of the rows. Without such rows it knows no language.
     """
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.select("lang", "text").dropna().withColumn("hash", F.xxhash64("text"))
     most_languages = _MOST_CENTROIDS // clusters
-    sizes = labelled.groupBy("lang").count().limit(most_languages + 1).toArrow()
+    counts = F.count("*").alias("rows"), F.count_distinct("hash").alias("texts")
+    sizes = labelled.groupBy("lang").agg(*counts).limit(most_languages + 1).toArrow()
     if sizes.num_rows > most_languages:
         raise ValueError(f"over {most_languages} languages of {clusters} clusters do not fit")
 
-    texts = sum(sizes["count"].to_pylist())
     frequencies = sum_over_tasks(labelled.select("text"), _document_frequencies, (FEATURES,))
-    idf = (1 + np.log((1 + texts) / (1 + frequencies))).astype(np.float32)
+    idf = 1 + np.log((1 + sum(sizes["rows"].to_pylist())) / (1 + frequencies), dtype=np.float32)
 
     def fit(language: pa.Table) -> pa.Table:
-        return _fit_language(language, idf, clusters)
+        return _fit_language(language.sort_by("hash").slice(0, examples), idf, clusters)
 
-    sample = _sample(labelled, examples)
+    # Hashes are uniform, so this share of their range holds about `examples` distinct texts.
+    in_sample = F.col("hash") / 2.0**64 + 0.5 <= examples / F.col("texts")
+    sized = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
+    sample = sized.where(in_sample).select("lang", "hash", "text").distinct()
     schema = "lang string, members long, usual_cosine double, total binary"
     fitted = sample.groupBy("lang").applyInArrow(fit, schema).toArrow()
     return _assemble(idf, fitted.sort_by([("lang", "ascending"), ("members", "descending")]))
@@ -130,25 +133,9 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return frequencies
 
 
-def _sample(labelled: DataFrame, examples: int) -> DataFrame:
-    """Each language's distinct texts with the smallest hashes. Only those texts are shuffled."""
-    hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    cutoffs = (
-        hashed.select("lang", "hash")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= examples)
-        .groupBy("lang")
-        .agg(F.max("hash").alias("cutoff"))
-    )
-    chosen = hashed.join(F.broadcast(cutoffs), "lang").where("hash <= cutoff")
-    return chosen.select("lang", "hash", "text").distinct()
-
-
 def _fit_language(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
     """A row per cluster of one language's examples, with the `total` of its members' vectors."""
-    texts = Texts.of(examples.sort_by("hash")["text"].cast("large_string").combine_chunks())
+    texts = Texts.of(examples["text"].cast("large_string").combine_chunks())
     vectors = Vectors.stacked([_tf_idf(ngram_counts(t), idf) for _, t in texts.portions()])
     members, totals, usual = [], [], 0.0
     if len(vectors):
