@@ -33,7 +33,8 @@ _LEAKS = pa.schema(
     }
 )
 _SECTION_WORDS = 256
-_COSINES_AT_ONCE = 1 << 18
+_COSINES_AT_ONCE = 1 << 20
+_CANDIDATES_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class LeakRules:
 
     Attributes:
         rank: Dimensions of the latent space.
-        least_cosine: The cosine with a passage of an item at which a passage is a candidate.
+        least_cosine: The cosine with a passage of an item at which a passage is a candidate. It
+            is searched for in the latent space, and then confirmed in the full one.
         copy_coverage: Coverage that makes a `copy`.
         excerpt_words: This many consecutive words of the item make an `excerpt`.
         paraphrase_coverage: Coverage that makes a `paraphrase`, if the answer checks pass too.
@@ -57,7 +59,7 @@ class LeakRules:
     """
 
     rank: int = 128
-    least_cosine: float = 0.25
+    least_cosine: float = 0.2
     copy_coverage: float = 0.8
     excerpt_words: int = 13
     paraphrase_coverage: float = 0.5
@@ -122,13 +124,14 @@ class _Section(NamedTuple):
 
 @dataclass(frozen=True)
 class _Search:
-    """A block of items, with a column of `queries` for each passage of the section in `owners`."""
+    """A block of items. Each of its `passages` has a column of `queries` and an owning section."""
 
     rules: LeakRules
     space: LatentSpace
     item_ids: list[int | None]
     sections: list[_Section]
     owners: np.ndarray
+    passages: np.ndarray
     queries: np.ndarray
 
     @classmethod
@@ -137,17 +140,20 @@ class _Search:
             return {term: 1 + float(space.idf[term]) for term in terms}
 
         # A repetitive item has the same sections and passages many times; each is kept once.
-        numbers, queries, step = {}, {}, _SECTION_WORDS // 2
-        for item, start, query in zip(*tiles.passage_starts(), space.embed(tiles), strict=True):
+        numbers, distinct, step = {}, {}, _SECTION_WORDS // 2
+        passages, queries = tiles.passage_terms(), space.embed(tiles)
+        for row, (item, start) in enumerate(zip(*tiles.passage_starts(), strict=True)):
             terms = items[item].question[: start // step * step + _SECTION_WORDS][-_SECTION_WORDS:]
             owner = numbers.setdefault((int(item), tuple(terms.tolist())), len(numbers))
-            # The space keeps only part of a query. Scaling up by that part makes a copy's cosine 1.
-            queries[owner, query.tobytes()] = query / max(query @ query, 1e-12)
+            distinct[owner, passages[row].tobytes()] = owner, row
+        owners, rows = np.array(list(distinct.values())).T
+        # The space keeps only part of a query. Scaling up by that part makes a copy's cosine 1.
+        queries /= np.square(queries).sum(axis=1, keepdims=True).clip(1e-12)
 
         answers = [weights(item.answer.tolist()) for item in items]
         sections = [_Section(item, terms, weights(terms), answers[item]) for item, terms in numbers]
-        ids, owners = [item.item_id for item in items], np.array([owner for owner, _ in queries])
-        return cls(rules, space, ids, sections, owners, np.column_stack(list(queries.values())))
+        ids = [item.item_id for item in items]
+        return cls(rules, space, ids, sections, owners, passages[rows], queries[rows].T.copy())
 
 
 def _leaks(corpus: Corpus, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -230,13 +236,16 @@ def _suspects(search: _Search, tiles: Tiles) -> Iterator[tuple[int, _Section, li
 
 def _candidates(search: _Search, tiles: Tiles) -> Iterator[tuple[int, int, int]]:
     """The text and first word of each passage that is close to a section, and that section."""
-    (texts, starts), passages = tiles.passage_starts(), search.space.embed(tiles)
-    step = max(_COSINES_AT_ONCE // len(search.owners), 1)
-    for first in range(0, len(passages), step):
-        close = passages[first : first + step] @ search.queries >= search.rules.least_cosine
-        passage, query = np.divmod(np.flatnonzero(close), len(search.owners))
-        fields = texts[first + passage], starts[first + passage], search.owners[query]
-        yield from set(zip(*(field.tolist() for field in fields), strict=True))
+    space, least = search.space, search.rules.least_cosine
+    (texts, starts), terms = tiles.passage_starts(), tiles.passage_terms()
+    embedded, step = space.embed(tiles), max(_COSINES_AT_ONCE // len(search.owners), 1)
+    for first in range(0, len(embedded), step):
+        close = np.flatnonzero(embedded[first : first + step] @ search.queries >= least)
+        for some in np.array_split(close, len(close) // _CANDIDATES_AT_ONCE + 1):
+            passage, query = np.divmod(some + first * len(search.owners), len(search.owners))
+            confirmed = space.exact_cosines(terms[passage], search.passages[query]) >= least
+            found = np.column_stack([texts[passage], starts[passage], search.owners[query]])
+            yield from found[confirmed].tolist()
 
 
 def _verify(rules: LeakRules, section: _Section, text: list[int]) -> tuple[float, str] | None:

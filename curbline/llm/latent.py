@@ -26,6 +26,8 @@ TERM = np.dtype(np.int32)
 UNKNOWN, PADDING = 0, -1
 
 _OVERSAMPLING = 8
+# Directions far weaker than the first are mostly noise, and are not scaled up any further.
+_LEAST_SCALE = 0.1
 _ROWS_AT_ONCE = 128
 _PASSAGES_AT_ONCE = 1 << 15
 
@@ -70,10 +72,18 @@ class Tiles:
         text, tile = self.passages()
         return text, (tile - self.offsets[text]) * TILE_WORDS
 
+    def passage_terms(self) -> np.ndarray:
+        _, tile = self.passages()
+        return np.hstack([self.terms[tile], self.terms[tile + 1]])
+
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's weight, and its weighted place on the leading right singular vectors."""
+    """Each term's weight, and its weighted place on the leading right singular vectors.
+
+    Coordinates are divided by their singular values, so that the few directions of the commonest
+    words do not make all passages look alike.
+    """
 
     idf: np.ndarray
     term_vectors: np.ndarray
@@ -95,7 +105,7 @@ class LatentSpace:
         idf = np.log((passages + 2) / (counts + 1)).astype(np.float32)
         idf[UNKNOWN], idf[PADDING] = np.median(idf[1:PADDING]), 0
 
-        own = _both_tiles(wanted, wanted.passages()[1])
+        own = wanted.passage_terms()
         product = np.random.default_rng(0).normal(size=(size, min(rank + _OVERSAMPLING, size)))
         for _ in range(passes):
             test, _ = np.linalg.qr(product)
@@ -105,19 +115,24 @@ class LatentSpace:
         values, vectors = np.linalg.eigh(test.T @ product)
         sound = values > 1e-5 * values.max()
         factor = product @ vectors[:, sound] / np.sqrt(values[sound])
-        singular_vectors, _, _ = np.linalg.svd(factor, full_matrices=False)
-        return cls(idf, _weighted(idf, singular_vectors[:, :rank]))
+        singular_vectors, singular_values, _ = np.linalg.svd(factor, full_matrices=False)
+        scales = np.maximum(singular_values, _LEAST_SCALE * singular_values[0])
+        return cls(idf, _weighted(idf, (singular_vectors / scales)[:, :rank]))
 
     def embed(self, tiles: Tiles) -> np.ndarray:
         """The coordinates of `tiles.passages()`."""
         _, tile = tiles.passages()
         sums = _row_sums(self.term_vectors, tiles.terms)
-        lengths = np.sqrt(_squared_lengths(_both_tiles(tiles, tile), self.idf))
+        lengths = np.sqrt(_squared_lengths(tiles.passage_terms(), self.idf))
         return (sums[tile] + sums[tile + 1]) / lengths[:, None]
 
-
-def _both_tiles(tiles: Tiles, first: np.ndarray) -> np.ndarray:
-    return np.hstack([tiles.terms[first], tiles.terms[first + 1]])
+    def exact_cosines(self, passages: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Row by row, the cosine of two passages' terms without any reduction of the space."""
+        occurrences = np.zeros(wanted.shape, np.uint8)
+        for terms in passages.T:
+            occurrences += wanted == terms[:, None]
+        squares = _squared_lengths(passages, self.idf) * _squared_lengths(wanted, self.idf)
+        return (occurrences * self.idf[wanted] ** 2).sum(axis=1) / np.sqrt(squares)
 
 
 def _disjoint_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

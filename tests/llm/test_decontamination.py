@@ -100,7 +100,7 @@ def test_extra_columns(spark):
     assert_extras_survive(find_leaks(docs, items), "contaminated")
 
 
-def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
+def test_the_randomised_svd_finds_the_leading_singular_values_and_vectors(spark):
     chance = np.random.default_rng(0)
     passages = 1 + 20 * chance.integers(0, 3, (401, 1)) + chance.integers(0, 20, (401, 32))
     stored = Tiles.of(passages[1:].ravel(), np.full(100, 128)).packed().to_pylist()
@@ -112,9 +112,9 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     assert idf == pytest.approx(np.log(402 / (np.count_nonzero(matrix[1:], axis=0) + 1)))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     matrix[1:] /= np.sqrt(400)
-    leading = np.linalg.svd(matrix)[2][:4]
-    cosines = np.abs(leading @ (space.term_vectors[1:-1] / idf[:, None])).diagonal()
-    assert cosines == pytest.approx(np.ones(4), abs=1e-3)
+    _, values, vectors = np.linalg.svd(matrix)
+    found = space.term_vectors[1:-1] / idf[:, None] * values[:4]
+    assert np.abs(vectors[:4] @ found).diagonal() == pytest.approx(np.ones(4), abs=1e-3)
 
 
 @settings(deadline=None)
