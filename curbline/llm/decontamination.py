@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbline.llm.corpus import KEY, Corpus
-from curbline.llm.latent import PASSAGE_WORDS, LatentSpace, Tiles
+from curbline.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, Tiles
 from curbline.llm.stages import stage, staged
 from curbline.llm.texts import Texts, Vocabulary, Words, letter_or_digit
 
@@ -124,15 +124,14 @@ class _Section(NamedTuple):
 
 @dataclass(frozen=True)
 class _Search:
-    """A block of items. Each of its `passages` has a column of `queries` and an owning section."""
+    """A block of items. Their passages are the `queries`, each of the section in `owners`."""
 
     rules: LeakRules
     space: LatentSpace
     item_ids: list[int | None]
     sections: list[_Section]
     owners: np.ndarray
-    passages: np.ndarray
-    queries: np.ndarray
+    queries: Passages
 
     @classmethod
     def of(cls, rules: LeakRules, space: LatentSpace, items: list[_Item], tiles: Tiles) -> Self:
@@ -141,19 +140,20 @@ class _Search:
 
         # A repetitive item has the same sections and passages many times; each is kept once.
         numbers, distinct, step = {}, {}, _SECTION_WORDS // 2
-        passages, queries = tiles.passage_terms(), space.embed(tiles)
-        for row, (item, start) in enumerate(zip(*tiles.passage_starts(), strict=True)):
+        passages = space.embed(tiles)
+        for row, (item, start) in enumerate(zip(passages.text, passages.start, strict=True)):
             terms = items[item].question[: start // step * step + _SECTION_WORDS][-_SECTION_WORDS:]
             owner = numbers.setdefault((int(item), tuple(terms.tolist())), len(numbers))
-            distinct[owner, passages[row].tobytes()] = owner, row
+            distinct[owner, passages.terms[row].tobytes()] = owner, row
         owners, rows = np.array(list(distinct.values())).T
+        queries = Passages(*(field[rows] for field in passages))
         # The space keeps only part of a query. Scaling up by that part makes a copy's cosine 1.
-        queries /= np.square(queries).sum(axis=1, keepdims=True).clip(1e-12)
+        kept = np.square(queries.coordinates).sum(axis=1, keepdims=True).clip(1e-12)
+        queries = queries._replace(coordinates=queries.coordinates / kept)
 
         answers = [weights(item.answer.tolist()) for item in items]
         sections = [_Section(item, terms, weights(terms), answers[item]) for item, terms in numbers]
-        ids = [item.item_id for item in items]
-        return cls(rules, space, ids, sections, owners, passages[rows], queries[rows].T.copy())
+        return cls(rules, space, [item.item_id for item in items], sections, owners, queries)
 
 
 def _leaks(corpus: Corpus, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -236,15 +236,15 @@ def _suspects(search: _Search, tiles: Tiles) -> Iterator[tuple[int, _Section, li
 
 def _candidates(search: _Search, tiles: Tiles) -> Iterator[tuple[int, int, int]]:
     """The text and first word of each passage that is close to a section, and that section."""
-    space, least = search.space, search.rules.least_cosine
-    (texts, starts), terms = tiles.passage_starts(), tiles.passage_terms()
-    embedded, step = space.embed(tiles), max(_COSINES_AT_ONCE // len(search.owners), 1)
-    for first in range(0, len(embedded), step):
-        close = np.flatnonzero(embedded[first : first + step] @ search.queries >= least)
+    passages, queries, least = search.space.embed(tiles), search.queries, search.rules.least_cosine
+    step = max(_COSINES_AT_ONCE // len(search.owners), 1)
+    for first in range(0, len(passages.text), step):
+        cosines = passages.coordinates[first : first + step] @ queries.coordinates.T
+        close = np.flatnonzero(cosines >= least) + first * len(search.owners)
         for some in np.array_split(close, len(close) // _CANDIDATES_AT_ONCE + 1):
-            passage, query = np.divmod(some + first * len(search.owners), len(search.owners))
-            confirmed = space.exact_cosines(terms[passage], search.passages[query]) >= least
-            found = np.column_stack([texts[passage], starts[passage], search.owners[query]])
+            own, query = np.divmod(some, len(search.owners))
+            confirmed = search.space.exact_cosines(passages, own, queries, query) >= least
+            found = np.column_stack([passages.text[own], passages.start[own], search.owners[query]])
             yield from found[confirmed].tolist()
 
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,14 +68,18 @@ class Tiles:
         adds_words = (place == 0) | (self.terms[tile + 1, 0] != PADDING)
         return text[adds_words], tile[adds_words]
 
-    def passage_starts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The text and first word of each of those passages."""
-        text, tile = self.passages()
-        return text, (tile - self.offsets[text]) * TILE_WORDS
+    def passage_terms(self, first_tiles: np.ndarray) -> np.ndarray:
+        return np.hstack([self.terms[first_tiles], self.terms[first_tiles + 1]])
 
-    def passage_terms(self) -> np.ndarray:
-        _, tile = self.passages()
-        return np.hstack([self.terms[tile], self.terms[tile + 1]])
+
+class Passages(NamedTuple):
+    """Each passage's text, first word and terms, its vector's `length` and its `coordinates`."""
+
+    text: np.ndarray
+    start: np.ndarray
+    terms: np.ndarray
+    length: np.ndarray
+    coordinates: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -105,7 +110,7 @@ class LatentSpace:
         idf = np.log((passages + 2) / (counts + 1)).astype(np.float32)
         idf[UNKNOWN], idf[PADDING] = np.median(idf[1:PADDING]), 0
 
-        own = wanted.passage_terms()
+        own = wanted.passage_terms(wanted.passages()[1])
         product = np.random.default_rng(0).normal(size=(size, min(rank + _OVERSAMPLING, size)))
         for _ in range(passes):
             test, _ = np.linalg.qr(product)
@@ -119,20 +124,20 @@ class LatentSpace:
         scales = np.maximum(singular_values, _LEAST_SCALE * singular_values[0])
         return cls(idf, _weighted(idf, (singular_vectors / scales)[:, :rank]))
 
-    def embed(self, tiles: Tiles) -> np.ndarray:
-        """The coordinates of `tiles.passages()`."""
-        _, tile = tiles.passages()
-        sums = _row_sums(self.term_vectors, tiles.terms)
-        lengths = np.sqrt(_squared_lengths(tiles.passage_terms(), self.idf))
-        return (sums[tile] + sums[tile + 1]) / lengths[:, None]
+    def embed(self, tiles: Tiles) -> Passages:
+        text, tile = tiles.passages()
+        terms, sums = tiles.passage_terms(tile), _row_sums(self.term_vectors, tiles.terms)
+        length = np.sqrt(_squared_lengths(terms, self.idf))
+        coordinates = (sums[tile] + sums[tile + 1]) / length[:, None]
+        return Passages(text, (tile - tiles.offsets[text]) * TILE_WORDS, terms, length, coordinates)
 
-    def exact_cosines(self, passages: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Row by row, the cosine of two passages' terms without any reduction of the space."""
+    def exact_cosines(self, a: Passages, i: np.ndarray, b: Passages, j: np.ndarray) -> np.ndarray:
+        """Of passages `i` of `a` and `j` of `b`, in the full space. `b` has no unknown words."""
+        wanted = b.terms[j].T.copy()
         occurrences = np.zeros(wanted.shape, np.uint8)
-        for terms in passages.T:
-            occurrences += wanted == terms[:, None]
-        squares = _squared_lengths(passages, self.idf) * _squared_lengths(wanted, self.idf)
-        return (occurrences * self.idf[wanted] ** 2).sum(axis=1) / np.sqrt(squares)
+        for terms in a.terms[i].T.copy():
+            occurrences += (wanted == terms).view(np.uint8)
+        return (occurrences * self.idf[wanted] ** 2).sum(axis=0) / (a.length[i] * b.length[j])
 
 
 def _disjoint_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
