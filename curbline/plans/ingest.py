@@ -126,12 +126,17 @@ def ingest_drop_folder(
     lines = drop_folder.folder_lines(warehouse.spark, folder, due)
     files = CsvFiles.of(lines, drop_folder.PATROL_HEADERS, time_format)
     parsed = files.where(~skipped(first_time)).records(_parse_patrol)
-    loaded = _stage_newer_than(warehouse, reads, parsed, mark).commit()
 
     ends = parsed.frame.groupBy("file_path").agg(F.max("horodatage_lecture").alias("end"))
     last_time = F.when(skipped(first_time), F.lit(_ANY_TIME)).otherwise(F.col("end"))
     spans = {"first_time": first_time, "last_time": last_time}
-    journal.record(files.heads.frame.join(ends, "file_path", "left").withColumns(spans))
+    load, entries = together(
+        warehouse.spark,
+        lambda: _stage_newer_than(warehouse, reads, parsed, mark),
+        lambda: journal.stage(files.heads.frame.join(ends, "file_path", "left").withColumns(spans)),
+    )
+    loaded = load.commit()
+    entries.commit()
     return loaded
 
 
@@ -141,7 +146,7 @@ def ingest_scan_folder(warehouse: Warehouse, folder: str, time_format: str | Non
     lines = drop_folder.folder_lines(warehouse.spark, folder, journal.due(spent=F.lit(True)))
     files = CsvFiles.of(lines, drop_folder.SCAN_HEADERS, time_format)
     loaded = _stage_scan_reads(warehouse, files.records(_parse_scan).frame).commit()
-    journal.record(files.heads.frame)
+    journal.stage(files.heads.frame).commit()
     return loaded
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import local_moment
 from curbline.functions.points import has_fix
+from curbline.functions.projection import located_on_plane
 from curbline.operators import laps
 from curbline.operators.checks import IntegrityError
 from curbline.operators.hull import convex_hulls
-from curbline.operators.road_match import ON_ROAD_M, reads_on_roads
+from curbline.operators.road_match import ON_ROAD_M, RoadIndex
 from curbline.parallel import together
 from curbline.schemas import MATCHED_READS_AUDIT
 from curbline.scratch import checkpoint
@@ -57,16 +58,16 @@ class MatchRules:
     lap_gap_seconds: int = laps.LAP_GAP_SECONDS
 
 
-def enrich(reads: DataFrame, roads: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def enrich(reads: DataFrame, roads: RoadIndex, lap_gap_seconds: int) -> DataFrame:
     """Reads in the matched-reads layout.
 
     Reads far from a road are dropped before laps are formed, so that lap ids have no gaps.
     """
     foot = MATCHED_READS_AUDIT.names
-    matched = reads_on_roads(reads, roads, rules.distance_m).select(
+    matched = roads.nearest(located_on_plane(reads), ["sk_f_lect"]).select(
         *MATCHED_COLUMNS, *_ROAD_COLUMNS, *foot
     )
-    numbered = checkpoint(laps.number_laps(matched, gap_seconds=rules.lap_gap_seconds)).frame
+    numbered = checkpoint(laps.number_laps(matched, gap_seconds=lap_gap_seconds)).frame
     summaries = laps.with_lap_ids(laps.summarize_laps(numbered, count_plates=False))
     return (
         laps.with_lap_columns(numbered, summaries, *_LAP_COLUMNS)
@@ -90,7 +91,11 @@ def build_matched_reads(
     """
     table = warehouse.matched_reads()
     in_period = reads.where(period.holds(F.col("horodatage_lecture"), include_end=True))
-    fingerprint = _fingerprint(in_period.select(*MATCHED_COLUMNS), roads, period, rules)
+    fingerprint, index = together(
+        warehouse.spark,
+        lambda: _fingerprint(in_period.select(*MATCHED_COLUMNS), roads, period, rules),
+        lambda: RoadIndex.build(roads, rules.distance_m),
+    )
     saved = table.notes.get(_SAVED, {})
     if fingerprint in saved:
         table.restore(saved[fingerprint])
@@ -98,7 +103,7 @@ def build_matched_reads(
 
     pending, _ = together(
         warehouse.spark,
-        lambda: table.stage_overwrite(enrich(in_period, roads, rules)),
+        lambda: table.stage_overwrite(enrich(in_period, index, rules.lap_gap_seconds)),
         lambda: _save_boundary(warehouse, in_period, period, fingerprint),
     )
     _check(pending.preview())

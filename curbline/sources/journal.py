@@ -7,7 +7,7 @@ opens the files that can hold something new, so its cost follows the new data.
 from pyspark.sql import Column, DataFrame
 
 from curbline.sources import drop_folder
-from curbline.sources.tables import Layout, Table
+from curbline.sources.tables import Layout, Pending, Table
 
 JOURNAL = Layout(
     """file_path string, bytes bigint, modified_at timestamp,
@@ -29,6 +29,6 @@ class FileJournal:
         due = self._files.join(self._table.read().where(spent), self._files.columns, "left_anti")
         return [name for (name,) in due.select("file_path").collect()]
 
-    def record(self, entries: DataFrame) -> None:
-        """Note files as read, once they are committed. Losing this only costs a re-read."""
-        self._table.append(self._files.join(entries, "file_path").hint("rebalance"))
+    def stage(self, entries: DataFrame) -> Pending:
+        """Entries to commit after their files' reads. Losing them only costs a re-read."""
+        return self._table.stage_append(self._files.join(entries, "file_path").hint("rebalance"))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from curbline.functions.clock import utc_day
 from curbline.operators.checks import require_unique
 from curbline.operators.joins import broadcast_if_small, fits_broadcast
+from curbline.parallel import together
 from curbline.scratch import Measured, checkpoint
 from curbline.session import TIMESTAMPS_WITH_STATISTICS, session_settings
 from curbline.sources.files import Location, escape_glob
@@ -188,7 +189,6 @@ class Table:
         measured, periods = self.locate(changes)
         if not measured.rows:
             return self.unchanged()
-        require_unique(measured.frame, [key])
         packed = broadcast_if_small(measured).select(key, F.struct(*columns).alias("_new"))
         updated = (
             self.read(periods, audit=True)
@@ -196,7 +196,11 @@ class Table:
             .withColumns({c: F.expr(f"if(_new IS NULL, `{c}`, _new.`{c}`)") for c in columns})
             .drop("_new")
         )
-        pending = self.stage_overwrite(updated, periods, clustered=fits_broadcast(measured))
+        _, pending = together(
+            self.spark,
+            lambda: require_unique(measured.frame, [key]),
+            lambda: self.stage_overwrite(updated, periods, clustered=fits_broadcast(measured)),
+        )
         return replace(pending, rows=measured.rows)
 
     def append(self, rows: DataFrame) -> int:
