@@ -32,6 +32,4 @@ def long_array(values: Sequence[int]) -> Column:
 
 def range_of(key: Column, boundaries: Sequence[int]) -> Column:
     """Which range between the sorted boundaries holds the key; each boundary opens a range."""
-    if not boundaries:
-        return F.lit(0)
-    return count_not_above(long_array(boundaries), len(boundaries), key)
+    return count_not_above(long_array(boundaries), max(len(boundaries), 1), key)
