@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 from curbline.analytics import routes
-from curbline.operators.graphs import connected_components, distances_from
+from curbline.operators.graphs import connected_components, distances_from, shortest_routes
 from curbline.operators.roads import road_layout
 from curbline.operators.simplify import simplify
 from curbline.operators.traces import cut_traces
@@ -38,6 +38,18 @@ def test_distances_equal_relaxing_every_link_until_nothing_changes(spark, any_ta
     assert dict(rows(found)) == pytest.approx(brute_force.distances([20, 41], links))
 
 
+def test_the_trips_of_one_busy_tile_are_routed_by_several_tasks(spark, small_tasks):
+    def along_a_street(steps: int, *columns: str):
+        ends = "string(id) AS origin", f"string(id + {steps}) AS destination"
+        return spark.range(61 - steps).selectExpr(*ends, "struct(0D x, 0D y) AS start", *columns)
+
+    links = along_a_street(1, "id AS segment", "1 AS direction", "10D AS length_m")
+    routes = shortest_routes(along_a_street(3, "100D AS limit_m"), links, longest_m=100)
+    found = rows(routes, "route_m", "spark_partition_id()")
+    assert [length for length, _ in found] == [30] * 58
+    assert len({task for _, task in found}) > 3
+
+
 def test_the_cheapest_moves_are_exact_however_a_trace_is_cut(spark, any_task_size):
     def change(a: int, b: int) -> float:
         return 3 * abs(a - b)

@@ -1,5 +1,8 @@
+from contextlib import ExitStack
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from curbline import scratch
 from curbline.operators.checks import IntegrityError
 from curbline.session import session_settings
 from curbline.warehouse import Warehouse, last_key
-from tests.support import frame, read, rows
+from tests.support import NOON, frame, read, rows
 
 pytestmark = pytest.mark.usefixtures("plain_session")
 
@@ -95,3 +98,20 @@ def test_a_checkpoint_measures_variable_length_values(spark):
     measured = scratch.checkpoint(wide)
     assert measured.rows == 10
     assert 10_000 < measured.bytes < 11_000
+
+
+def test_times_are_stored_with_statistics_and_the_session_is_left_as_it_was(spark, warehouse):
+    warehouse.reads().append(frame(spark, "plate_reads", [read(1)]))
+    (file,) = Path(warehouse.root).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(3).statistics.max == NOON
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_overlapping_settings_last_until_the_last_block_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(session_settings(spark, {"spark.curbline.example": "on"}))
+    first.close()
+    assert spark.conf.get("spark.curbline.example") == "on"
+    second.close()
+    assert spark.conf.get("spark.curbline.example", None) is None
