@@ -239,4 +239,5 @@ def _route_tile(trips: pa.Table, links: pa.Table) -> pa.Table:
                     }
                 )
     types = {"origin": pa.string(), "destination": pa.string(), "route_m": pa.float64()}
-    return pa.Table.from_pylist(routes, pa.schema({**types, "route": pa.list_(links["link"].type)}))
+    link = pa.struct({"segment": pa.int64(), "direction": pa.int32(), "length_m": pa.float64()})
+    return pa.Table.from_pylist(routes, pa.schema({**types, "route": pa.list_(link)}))
