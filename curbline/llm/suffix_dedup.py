@@ -37,8 +37,8 @@ from curbline.scratch import Measured
 _BASE = 0xF1357AEA2E62A9C5
 _WINDOWS_AT_ONCE = 1 << 16
 _SYMBOLS_AT_ONCE = 1 << 21
-# Sorting a piece costs about as much as this many ordinary rows.
-_ROWS_PER_PIECE = 100
+# One anchor's pieces should be a small part of a task, each costing as much as many ordinary rows.
+_ROWS_PER_PIECE = 500
 
 _PIECES = "id long, variant long, starts array<int>, anchor long, lead int, piece binary"
 _PIECE_TYPES = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.int32(), pa.binary())
@@ -96,8 +96,9 @@ def _repeats(pieces: DataFrame, length: int, longer_widths: Sequence[int]) -> Da
     if not crowded.rows:
         return _sorted_repeats(pieces, length)
     calm = join_table(pieces, crowded, ["anchor"], "left_anti", spread_by=KEY)
-    busy = join_table(pieces, crowded, ["anchor"], "left_semi", spread_by=KEY)
-    return _sorted_repeats(calm, length).union(_crowded_repeats(busy, length, longer_widths))
+    with staged(join_table(pieces, crowded, ["anchor"], "left_semi", spread_by=KEY)) as busy:
+        among_crowds = stage(_crowded_repeats(busy, length, longer_widths)).frame
+    return _sorted_repeats(calm, length).union(among_crowds)
 
 
 def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
