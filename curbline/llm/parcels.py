@@ -14,6 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbline import tuning
 from curbline.functions.runs import changes
@@ -38,9 +39,9 @@ class Route:
 
     @classmethod
     def sized(cls, spark: SparkSession, record: np.dtype, expected: int) -> "Route":
-        """A route on which the `expected` number of records gives about one load per bucket."""
-        load = _RECORDS_PER_ROW * tuning.task_rows(spark)
-        return cls(record, max(math.ceil(expected / load), tuning.most_splits(spark)), load)
+        """A route with equally many buckets for each task, each `expected` to get up to a load."""
+        load, tasks = _RECORDS_PER_ROW * tuning.task_rows(spark), tuning.shuffle_partitions(spark)
+        return cls(record, tasks * max(math.ceil(expected / load / tasks), 1), load)
 
     def loads(self, pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """Join arrays of records until each is a full load."""
@@ -71,10 +72,13 @@ class Route:
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Shuffle packed records until the parcels of each bucket stand together."""
+        tasks = tuning.shuffle_partitions(parcels.sparkSession)
+        # Lanes are few and equally full, so dealing them in turn is far more even than hashing.
+        in_turn = (F.col("lane") % tasks).cast("int")
         for leg in range(len(self._lane_widths())):
             if leg:
                 parcels = parcels.mapInArrow(partial(self._forward, leg), PARCELS)
-            parcels = parcels.repartition("lane").sortWithinPartitions("lane")
+            parcels = parcels.repartitionById(tasks, in_turn).sortWithinPartitions("lane")
         return parcels
 
     def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[np.ndarray]]:
