@@ -10,7 +10,8 @@ one. The bytes of the windows that share an anchor are a *piece*.
    so are the reversed prefixes that end there (`suffix_sort`).
 3. Two windows are equal exactly if they agree far enough in both orders.
 4. An anchor with too many pieces for one task has its distinct pieces anchored again by longer
-   strings, which parts them. In the end the anchor is the window itself, and no crowd is left.
+   strings, which parts them. Once the anchor is the window itself, a crowd is all copies of one
+   piece, and a last such step leaves two of them.
 """
 
 from collections import defaultdict
@@ -61,7 +62,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     if length < 1:
         raise ValueError("a repeated string has at least one byte")
     corpus = Corpus.of(docs)
-    anchor_widths = sorted({max(length // 3, 1), max(length * 15 // 16, 1), length})
+    anchor_widths = [*sorted({max(length // 3, 1), max(length * 15 // 16, 1), length}), length]
     spans = _find_spans(corpus.select("text"), text_bytes(docs), length, anchor_widths)
     cut = F.arrow_udf(_cut_bytes, "binary")
 

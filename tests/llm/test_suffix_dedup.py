@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from curbline.llm import suffix_sort
+from curbline.llm import suffix_dedup, suffix_sort
 from curbline.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.support import (
     assert_extras_survive,
@@ -56,11 +56,19 @@ def test_texts_of_two_letters_match_brute_force(spark, length):
     assert cleaned(spark, rows, length) == brute_force(rows, length)
 
 
-def test_crowded_anchors_are_parted_without_loss(spark, small_tasks):
+def test_crowded_anchors_are_parted_without_loss(spark, small_tasks, monkeypatch):
+    groups, sort = [], suffix_dedup._sorted_repeats
+
+    def recording_sort(pieces, length):
+        groups.extend(size for _, size in pieces.groupBy("anchor").count().collect())
+        return sort(pieces, length)
+
+    monkeypatch.setattr(suffix_dedup, "_sorted_repeats", recording_sort)
     passage, line = prose("hot", 15), prose("line", 30)[:38]
     rows = [(n, f"{prose(n, 8)} {passage} {prose(-n, 8)} {line}{prose(n, 2)}") for n in range(40)]
     rows += [(100 + n, prose("copied", 20)) for n in range(30)]
     assert cleaned(spark, rows, 40) == brute_force(rows, 40)
+    assert max(groups) <= 8
 
 
 def test_an_empty_table(spark):
