@@ -33,6 +33,7 @@ Weights = Mapping[str | None, float]
 MOST_SOURCES = 100_000
 
 _SHUFFLE_STEPS = 48
+_CHANCE_BITS = 48
 
 
 def weights_in_turn(*pattern: float) -> Callable[[Sequence[str | None]], Weights]:
@@ -69,7 +70,8 @@ class Mix:
     """A mixture of the sources of a corpus, as a report, as blocks or as whole documents.
 
     Attributes:
-        sources: Each `source` under its `number`, with its `source_size` and `target` in words.
+        sources: Each `source` under its `number`, with its `source_size` and `target` in words,
+            and that target to the nearest word as `wanted`.
         layout: Each input row's key, `doc_id`, source `number`, `size`, and `offset` in its source.
         draws: Each `shard` and `slot`, with its source `number`, `block` and `length` in words.
     """
@@ -119,16 +121,19 @@ class Mix:
             [weights.get(name, 0) for name in names],
             [most_passes * size for size in sizes],
         )
+        wanted = list(map(round, targets))
         plan = {
             "source": pa.array(names, "string"),
             "number": pa.array(range(len(names)), "int32"),
             "source_size": pa.array(sizes, "int64"),
             "target": pa.array(map(float, targets), "double"),
+            "wanted": pa.array(wanted, "int64"),
         }
         sources = F.broadcast(spark.createDataFrame(pa.table(plan)))
         numbered = sized.frame.join(sources, sized.frame.source.eqNullSafe(sources.source))
-        layout = _laid_out(numbered.select(*KEY, "doc_id", "number", "size"), rows, seed)
-        draws = _draws(spark, sizes, list(map(round, targets)), block_words, shard_blocks, seed)
+        order = _chance(F.lit(seed), *KEY)
+        layout = _laid_out(numbered.select(*KEY, "doc_id", "number", "size"), rows, order)
+        draws = _draws(spark, sizes, wanted, block_words, shard_blocks, seed)
         return cls(corpus, block_words, sources, stage(layout).frame, stage(draws))
 
     def report(self) -> DataFrame:
@@ -136,14 +141,7 @@ class Mix:
 
         `taken` is how many of its words are in the blocks of the mix, repeats counted.
         """
-        taken = F.sum(F.greatest(F.col("end") - F.col("start"), F.lit(0)))
-        return (
-            self._pieces()
-            .groupBy("lane", "place", "doc_id", "number", "size")
-            .agg(taken.alias("taken"))
-            .join(self.sources, "number")
-            .select("doc_id", "size", "source_size", "target", "taken", "source")
-        )
+        return self._taken().select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
         """The mix itself: each `shard` and `slot`, with its `source` and `tokens`.
@@ -171,20 +169,42 @@ class Mix:
             .select("shard", "slot", "source", "tokens")
         )
 
-    def documents(self) -> DataFrame:
-        """The mix rounded to whole input rows: each as often as its middle word is drawn.
+    def documents(self, tolerance: float = 0.01) -> DataFrame:
+        """The mix rounded to whole input rows.
+
+        A row comes once for each whole pass over its source. The last, partial pass is filled with
+        rows in turn: first those that it drew whole, and last those that it did not draw. A row
+        that a block's end has cut is among the first as likely as its words were drawn.
 
-        Sources meet their targets on average, and miss them only by documents cut by a block's end.
+        A source is within `tolerance` of its target, as a share of it, or else within half the
+        shortest row that did not fit.
         """
-        middle = F.expr("size div 2")
-        drawn = self._pieces().where((F.col("start") <= middle) & (middle < F.col("end")))
+        passes, rest = F.expr("wanted div source_size"), F.expr("wanted % source_size")
+        drawn = F.col("taken") / F.col("size") - passes
+        turn = (1 - drawn + _chance("lane", "place", *KEY)) / 2
+        slack = tolerance * F.col("wanted")
+        terms = {"passes": passes, "rest": rest, "slack": slack, "turn": turn}
+        rows = self._taken().where("size > 0").withColumns(terms)
+        filled = _filled(rows.select(*KEY, "number", F.col("size").alias("length"), *terms))
+
+        times = F.sum(F.col("passes") + F.col("kept").cast("int")).alias("times")
         copies = spare_name(self.corpus.rows, "copies")
         counted = self.corpus.distinct().annotate(
-            stage(drawn.groupBy(*KEY).count()),
-            lambda found: {copies: F.sequence(F.lit(1), found["count"])},
+            stage(filled.groupBy(*KEY).agg(times).where("times > 0")),
+            lambda found: {copies: F.sequence(F.lit(1), found.times)},
         )
         return counted.withColumn(copies, F.explode(copies)).drop(copies)
 
+    def _taken(self) -> DataFrame:
+        """Each row of the layout with its source's plan, and the words `taken` from it."""
+        taken = F.sum(F.greatest(F.col("end") - F.col("start"), F.lit(0)))
+        return (
+            self._pieces()
+            .groupBy("lane", "place", *KEY, "doc_id", "number", "size")
+            .agg(taken.alias("taken"))
+            .join(self.sources, "number")
+        )
+
     def _pieces(self) -> DataFrame:
         """A row per document, block that it touches and draw of that block, if there is any.
 
@@ -201,16 +221,42 @@ class Mix:
         )
 
 
-def _laid_out(docs: DataFrame, rows: Sequence[int], seed: int) -> DataFrame:
+def _filled(docs: DataFrame) -> DataFrame:
+    """Mark as `kept`, by `turn`, the rows whose `length` fits in the `rest` of their source.
+
+    A step keeps rows until one is too long. Further steps go on with the shorter rows, as long as a
+    source lacks more than its `slack`. A large source needs only one.
+    """
+    kept, length, size = F.col("kept"), F.col("length"), F.col("size")
+    lacking = F.max("rest") - F.sum(F.when(kept, length).otherwise(0))
+    shortest = F.min(F.when(~kept, length))
+    can_improve = (lacking > F.max("slack")) & (shortest < 2 * lacking)
+    room = F.when(can_improve, F.greatest(lacking, shortest)).otherwise(0)
+
+    docs = docs.withColumn("kept", F.lit(False))
+    while True:
+        docs = stage(docs).frame
+        found = {n: state for n, *state in docs.groupBy("number").agg(F.count("*"), room).collect()}
+        states = (found.get(number, (0, 0)) for number in range(max(found, default=0) + 1))
+        rows, rooms = zip(*states, strict=True)
+        if not any(rooms):
+            return docs
+        waiting = F.when(~kept & (length <= _of_source(rooms)), length).otherwise(0)
+        in_line = _laid_out(docs.withColumn("size", waiting), rows, F.col("turn"))
+        fits = (size > 0) & (F.col("offset") + size <= _of_source(rooms))
+        docs = in_line.withColumn("kept", kept | fits).select(docs.columns)
+
+
+def _laid_out(docs: DataFrame, rows: Sequence[int], order: Column) -> DataFrame:
     """Add each row's `offset` in its source, and its unique `lane` and `place`.
 
-    A source is dealt over lanes in proportion to its `rows`, so that a large one is summed up by
-    many tasks. Only a total per lane is collected.
+    The `order` is spread from 0 up to 1. A source is dealt over lanes in proportion to its `rows`,
+    so that a large one is summed up by many tasks. Only a total per lane is collected.
     """
     splits, all_rows = tuning.most_splits(docs.sparkSession), sum(rows)
     lanes = [math.ceil(splits * count / all_rows) for count in rows]
-    first_lanes, order = _starts(lanes), F.xxhash64(F.lit(seed), *KEY)
-    dealt = docs.withColumn("lane", _of_source(first_lanes) + F.pmod(order, _of_source(lanes)))
+    first_lanes = _starts(lanes)
+    dealt = docs.withColumn("lane", _of_source(first_lanes) + F.floor(order * _of_source(lanes)))
     sizes = dict(dealt.groupBy("lane").sum("size").collect())
     offsets = [
         offset
@@ -281,6 +327,11 @@ def _slots(spark: SparkSession, quotas: Sequence[int], shard_blocks: int, seed:
     )
 
 
+def _chance(*columns: Column | str) -> Column:
+    """A pseudorandom number from 0 up to 1 that follows from the columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - _CHANCE_BITS) / 2.0**_CHANCE_BITS
+
+
 def _of_source(values: Sequence[int]) -> Column:
     return F.get(long_array(values), "number")
 

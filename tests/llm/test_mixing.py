@@ -84,7 +84,27 @@ def test_whole_documents_come_near_the_targets(mix, rows, report):
     for (_, text, source), copies in kept.items():
         words[source] += copies * len(text.split())
     assert set(kept) <= set(rows) and max(kept.values()) == 3
-    assert words == pytest.approx(+taken_by_source(report), rel=0.15)
+    assert words == pytest.approx(+taken_by_source(report), rel=0.01)
+
+    copies = Counter({doc_id: times for (doc_id, _, _), times in kept.items()})
+    uncut = [row for row in report if row.size and row.taken % row.size == 0]
+    as_drawn = [row for row in uncut if copies[row.doc_id] * row.size == row.taken]
+    assert len(as_drawn) > 0.95 * len(uncut)
+
+
+@pytest.mark.parametrize("total_words", [900, 5600])
+def test_short_documents_make_up_for_a_long_one_that_is_cut(spark, total_words):
+    rows = [(n, "word " * (10 if n else 5000), "all") for n in range(121)]
+    mix = Mix.of(corpus(spark, rows, SOURCED), {"all": 1}, total_words, block_words=64)
+    words = sum(len(row.text.split()) for row in mix.documents().collect())
+    assert words == pytest.approx(total_words, rel=0.01)
+
+
+def test_a_source_of_one_document_gets_the_nearest_number_of_copies(spark):
+    weights = {"none": 4, "once": 7, "still once": 13, "thrice": 26}
+    docs = corpus(spark, [(n, "word " * 100, name) for n, name in enumerate(weights)], SOURCED)
+    mixed = Mix.of(docs, weights, total_words=500).documents().collect()
+    assert Counter(row.source for row in mixed) == {"once": 1, "still once": 1, "thrice": 3}
 
 
 def test_reruns_agree_however_the_input_is_arranged(spark, rows, report, small_tasks):
