@@ -21,6 +21,8 @@ from curbline.sources.files import Location
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_block: ContextVar[list[DataFrame]] = ContextVar("checkpoints")
+# The application and folder of each check for being shared that has passed.
+_known_shared: set[tuple[str, str]] = set()
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared scratch folder. Only a single-machine session may leave it unset."""
+    """The shared scratch folder. Only on a single machine may it be unset, or on a local disk."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_DIR, None) or in_use
@@ -50,6 +52,9 @@ def shared_root(spark: SparkSession) -> str:
         if not runs_on_one_machine(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="curbline-")
+    if not runs_on_one_machine(spark) and (context.applicationId, root) not in _known_shared:
+        _require_shared(spark, root)
+        _known_shared.add((context.applicationId, root))
     if not in_use:
         context.setCheckpointDir(root)
     return root
@@ -113,6 +118,23 @@ def spilled(frame: DataFrame) -> Iterator[DataFrame]:
         Location(frame.sparkSession, folder).discard()
 
 
+def _require_shared(spark: SparkSession, root: str) -> None:
+    """Refuse a `file:` folder that is not the same one on every machine.
+
+    Spark reports a write to such a folder as done, though each part stays on its task's own disk.
+    """
+    folder = Location(spark, root) / f"probe-{uuid.uuid4().hex}"
+    if not folder.uri.startswith("file:"):
+        return
+    tasks, parts = spark.sparkContext.defaultParallelism, folder / "parts"
+    folder.make_temporary()
+    spark.range(tasks, numPartitions=tasks).write.parquet(parts.uri)
+    arrived = len(parts.names("part-*"))
+    folder.discard()
+    if arrived < tasks:
+        raise ValueError(f"{CHECKPOINT_DIR} is {root}, which the executors do not share")
+
+
 def _spill_to(folder: str, frame: DataFrame, totals: dict[str, Column]) -> Measured:
     spark = frame.sparkSession
     target = Location(spark, folder) / "rows"
