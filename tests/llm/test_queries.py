@@ -119,3 +119,12 @@ def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
         empty = pq.read_table(f"{sample_dir("sf0.001")}/{name}.parquet").slice(0, 0)
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_mixing_stage_brings_every_source_near_its_target(spark):
+    folder, words = sample_dir("sf0.01"), Counter()
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for row in corpus_pipeline.mix_sources(spark, docs, folder).collect():
+        words[row.source] += len(row.text.encode().split())
+    targets = dict(queries.source_mix(spark, folder).select("source", "target").collect())
+    assert words == pytest.approx(targets, rel=0.01)
