@@ -4,23 +4,26 @@ The approach follows Newson and Krumm, "Hidden Markov map matching through noise
 (2009): a read may belong to any road nearby, and the most plausible sequence of roads wins.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import seconds_between
-from curbline.functions.fields import is_single_vehicle
+from curbline.functions.fields import evaluate_once, is_single_vehicle
 from curbline.functions.points import distance
 from curbline.functions.projection import PLANE, located_on_plane
 from curbline.functions.runs import enumerate_runs
+from curbline.operators.checks import repeated_key
 from curbline.operators.graphs import shortest_routes
 from curbline.operators.joins import lookup
 from curbline.operators.road_match import SEARCH_RADIUS_M, RoadIndex, locate_on_own_road
 from curbline.operators.roads import legal_links, with_junctions
 from curbline.operators.timeline import Timeline, previous, row_number, running_sum
 from curbline.operators.traces import TRACE_GAP_SECONDS, cut_traces
-from curbline.operators.viterbi import Moves, cheapest_moves
+from curbline.operators.viterbi import Moves, block_length, cheapest_moves
 from curbline.schemas import READ_ORDER
 from curbline.scratch import Measured, checkpoint
 
@@ -38,23 +41,30 @@ SLACK_M = 100
 BREAK_COST_M = 3000
 CONTRARY_COST = 10
 
+_READ_DETAILS = ("sk_d_vehicule", "horodatage_lecture", "x", "y")
+
 
-def match_traces(reads: DataFrame, roads: DataFrame) -> DataFrame:
+def match_traces(
+    reads: DataFrame, roads: DataFrame, keep: Sequence[str] = _READ_DETAILS
+) -> DataFrame:
     """Give each read the `segment` that makes its trace cheapest, and that `trace_cost`.
 
     Unlike the nearest road, this keeps a noisy read near a junction on the street being driven.
-    The reads keep their vehicle, time, plane position, `trace_id` and `position`.
+    The reads have their key, `trace_id` and `position`. Of their vehicle, time and plane position
+    they `keep` all by default; naming fewer makes the shuffles smaller.
     """
-    traces = cut_traces(
-        checkpoint(_candidate_roads(reads, roads)), roads_before=previous(F.col("roads"))
-    )
-    steps = traces.frame.selectExpr(
-        "trace_id", "position", "roads", "if(position = 0, roads, roads_before) AS roads_before"
+    read = [name for name in ("sk_d_vehicule", *READ_ORDER, *"xy") if name in ("sk_f_lect", *keep)]
+    candidates = _candidate_roads(reads, roads).drop(*(axis for axis in "xy" if axis not in keep))
+    traces = cut_traces(checkpoint(candidates))
+    place, span = ["trace_id", "position"], block_length(reads.sparkSession)
+    # Only the first read of a block cannot find the roads before it in the row above.
+    handed_on = traces.frame.where(f"(position + 1) % {span} = 0").selectExpr(
+        "trace_id", "position + 1 AS position", "roads AS roads_before"
     )
-    chosen = cheapest_moves(steps, traces.totals["longest"], _road_changes).selectExpr(
-        "trace_id", "position", "state AS segment", "cost AS trace_cost"
+    steps = lookup(traces.frame.select(*place, *read, "roads"), handed_on, place, "left", place)
+    return cheapest_moves(steps, traces.totals["longest"], _road_changes, read).selectExpr(
+        *place, *read, "state AS segment", "cost AS trace_cost"
     )
-    return traces.frame.drop("roads", "roads_before").join(chosen, ["trace_id", "position"])
 
 
 def snapped_positions(reads: DataFrame, roads: DataFrame) -> DataFrame:
@@ -114,30 +124,36 @@ def driven_routes(reads: DataFrame, roads: DataFrame) -> DataFrame:
 def _candidate_roads(reads: DataFrame, roads: DataFrame) -> DataFrame:
     """Each read near a road, with the `roads` it may be on: segment, cost and the two ends."""
     lines = roads.groupBy("vertices").agg(F.min("segment").alias("segment"))
-    ends = with_junctions(roads).selectExpr(
-        "segment", "xxhash64(first_junction) AS first_end", "xxhash64(last_junction) AS last_end"
-    )
-    read = ["sk_d_vehicule", *READ_ORDER, "x", "y"]
-    # Shuffling the reads once, before they meet their edges, serves both groupings below.
-    points = located_on_plane(reads.where(is_single_vehicle()).repartition("sk_f_lect"))
-    costs = (
-        RoadIndex.build(lines, SEARCH_RADIUS_M, nearest_only=False)
-        .nearby(points.select(*read), ["sk_f_lect"])
-        .groupBy(*read, "segment")
-        .agg((F.pow(F.min("offset_m"), 2) / OFFSET_SPREAD_M2).alias("cost"))
-    )
+    ends = {f"{end}_end": F.xxhash64(f"{end}_junction") for end in ("first", "last")}
+    index = RoadIndex.build(
+        with_junctions(lines).withColumns(ends),
+        SEARCH_RADIUS_M,
+        nearest_only=False,
+        cell_m=2 * SEARCH_RADIUS_M,
+        carried=list(ends),
+    )
+    read, driven = ["sk_f_lect", *_READ_DETAILS], reads.where(is_single_vehicle())
+    points = located_on_plane(driven).select(*read)
+    # Copies of a row are one read. Looking for them shuffles only the keys.
+    if repeated_key(driven, ["sk_f_lect"]):
+        points = points.distinct()
+    costs = F.expr(
+        f"""transform(roads, road -> struct(
+            road.segment AS segment, pow(road.offset_m, 2) / {OFFSET_SPREAD_M2} AS cost,
+            road.first_end AS first_end, road.last_end AS last_end))"""
+    )
+    priced = evaluate_once(index.nearby(points, ["sk_f_lect"]), roads=costs)
     # A road that costs more than jumping to the nearest one and back is never part of the answer.
-    worthwhile = F.min("cost") + 2 * JUMP_COST
-    gathered = lookup(costs, ends, ["segment"]).groupBy(*read).agg(
-        F.collect_list(F.struct("segment", "cost", "first_end", "last_end")).alias("roads"),
-        worthwhile.alias("worthwhile"),
-    )
-    return gathered.selectExpr(*read, "filter(roads, road -> road.cost <= worthwhile) AS roads")
+    bounded = evaluate_once(priced, worthwhile=F.array_min("roads.cost") + 2 * JUMP_COST)
+    return bounded.selectExpr(*read, "filter(roads, road -> road.cost <= worthwhile) AS roads")
 
 
 def _road_changes(reads: pa.RecordBatch) -> Moves:
     """A move from each road of the read before to each road of a read."""
-    lists = reads["roads"], reads["roads_before"]
+    own, handed_on, rows = reads["roads"], reads["roads_before"], np.arange(len(reads))
+    above = rows - (reads["position"].to_numpy() > 0)
+    source = np.where(handed_on.is_valid().to_numpy(zero_copy_only=False), len(reads) + rows, above)
+    lists = own, pa.concat_arrays([own, handed_on.cast(own.type)]).take(source)
     counts, counts_before = (roads.value_lengths().to_numpy() for roads in lists)
     row, pair = enumerate_runs(counts * counts_before)
     segment, cost, *ends = _fields_at(lists[0], row, pair // counts_before[row])

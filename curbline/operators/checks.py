@@ -10,9 +10,13 @@ class IntegrityError(ValueError):
     """Rows break a rule of the table they were meant for."""
 
 
+def repeated_key(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """A key that two rows share, as JSON, if there is one."""
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    return repeated.agg(F.min(F.to_json(F.struct(*key)))).first()[0]
+
+
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Fail, naming one offender, if two rows share a key."""
-    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    example = repeated.agg(F.min(F.to_json(F.struct(*key)))).first()[0]
-    if example is not None:
+    if example := repeated_key(rows, key):
         raise IntegrityError(f"key {example} occurs more than once")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.fields import evaluate_once
 from curbline.functions.projection import located_on_plane, with_plane_position
 from curbline.operators.joins import lookup
 from curbline.operators.roads import road_edges
@@ -30,9 +31,7 @@ TIE_M = 1e-6
 CENTRELINE_M = 1e-3
 
 _CELL_M = 40
-_CELL_DIAGONAL_M = _CELL_M * math.sqrt(2) + 0.001
 _CELL = ["_cell_x", "_cell_y"]
-_CENTRE = [f"(({cell} + 0.5D) * {_CELL_M})" for cell in _CELL]
 _SPELLED_OUT = 6
 _EDGES_PER_PAGE = 1024
 
@@ -47,6 +46,8 @@ class RoadIndex:
 
     cells: Measured
     radius_m: float
+    cell_m: int
+    carried: tuple[str, ...]
 
     @classmethod
     def build(
@@ -55,15 +56,24 @@ class RoadIndex:
         radius_m: float,
         nearest_only: bool = True,
         edges_per_page: int = _EDGES_PER_PAGE,
+        cell_m: int = _CELL_M,
+        carried: Sequence[str] = (),
     ) -> "RoadIndex":
-        """Index the usable roads; `nearest_only` leaves out edges that are never the nearest."""
+        """Index the usable roads; `nearest_only` leaves out edges that are never the nearest.
+
+        Larger cells repeat an edge less often, but give a point more edges to try. The columns
+        `carried` of the roads are kept for `nearby`.
+        """
+        edges = road_edges(roads)
+        if carried:
+            edges = edges.join(roads.select("segment", *carried), "segment")
         of_cell = f"PARTITION BY {', '.join(_CELL)}"
         in_cell = f"OVER ({of_cell} ORDER BY centre_m ROWS UNBOUNDED PRECEDING)"
-        ranked = _cells_near_edges(road_edges(roads), radius_m).selectExpr(
+        ranked = _cells_near_edges(edges, radius_m, cell_m).selectExpr(
             "*", f"first(centre_m) {in_cell} AS least_m", f"row_number() {in_cell} - 1 AS rank"
         )
         if nearest_only:
-            ranked = ranked.where(f"centre_m <= least_m + {_CELL_DIAGONAL_M}D")
+            ranked = ranked.where(f"centre_m <= least_m + {_diagonal(cell_m)}D")
         near, far = (f"FILTER (WHERE rank {test} {_SPELLED_OUT})" for test in ("<", ">="))
         pages = ranked.groupBy(*_CELL, F.expr(f"rank div {edges_per_page} AS _page")).agg(
             F.expr(f"sort_array(collect_list(edge) {near}) AS _near"),
@@ -71,7 +81,7 @@ class RoadIndex:
             F.expr(f"min(centre_m) {far} AS _far_m"),
         )
         pages = pages.selectExpr("*", f"max(_page) OVER ({of_cell}) > 0 AS _paged")
-        return cls(checkpoint(pages, last_page=F.max("_page")), radius_m)
+        return cls(checkpoint(pages, last_page=F.max("_page")), radius_m, cell_m, tuple(carried))
 
     def nearest(self, points: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the closest road to rows that have plane coordinates `x`, `y` and a unique `key`.
@@ -98,24 +108,37 @@ class RoadIndex:
         return _describe_match(final if how == "left" else final.where("segment IS NOT NULL"), kept)
 
     def nearby(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per point and road edge within the radius, with `segment` and `offset_m`."""
-        kept = [f"`{name}`" for name in points.columns]
+        """The points with a unique `key` that have roads within the radius, and those `roads`.
+
+        Each road is listed once, with its `segment`, its carried columns and its `offset_m`.
+        """
+        kept, fields = [f"`{name}`" for name in points.columns], ["segment", *self.carried]
+        road = ", ".join(f"e.`{name}` AS `{name}`" for name in fields)
+        in_reach = f"""filter(
+            transform(concat(_near, _far), e -> struct({road}, {_distance("e.")} AS offset_m)),
+            road -> road.offset_m <= {self.radius_m}D) AS roads"""
+        candidates = self._with_edges(points, key, "inner")
+        found = candidates.where("NOT _paged").selectExpr(*kept, in_reach)
+        if self.cells.totals["last_page"]:
+            pages = candidates.where("_paged").selectExpr(*kept, in_reach)
+            found = found.union(pages.groupBy(*kept).agg(F.flatten(F.collect_list("roads"))))
+        repeats = " AND ".join(f"road.`{name}` <=> get(roads, i - 1).`{name}`" for name in fields)
         return (
-            self._with_edges(points, key, "inner")
-            .selectExpr(*kept, "explode(concat(_near, _far)) AS _edge")
-            .selectExpr(*kept, "_edge.segment", f"{_distance('_edge.')} AS offset_m")
-            .where(f"offset_m <= {self.radius_m}D")
+            evaluate_once(found, roads=F.sort_array("roads"))
+            .where("array_size(roads) > 0")
+            .selectExpr(*kept, f"filter(roads, (road, i) -> i = 0 OR NOT ({repeats})) AS roads")
         )
 
     def _with_edges(self, points: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-        placed = points.selectExpr("*", *(f"floor({a} / {_CELL_M}) AS _cell_{a}" for a in "xy"))
+        cell = (f"floor({axis} / {self.cell_m}) AS _cell_{axis}" for axis in "xy")
+        placed = points.selectExpr("*", *cell)
         return lookup(placed, self.cells, _CELL, how, spread_by=key)
 
     def _choose_in_row(self, candidates: DataFrame, kept: Sequence[str]) -> DataFrame:
         slots = range(_SPELLED_OUT)
         first_tied = " ".join(f"WHEN _d{i} <= _least + {TIE_M}D THEN _e{i}" for i in slots)
         # No far edge can be closer to the point than this, by the triangle inequality.
-        far_bound = f"_far_m - hypot(x - {_CENTRE[0]}, y - {_CENTRE[1]}) - 0.001D"
+        far_bound = "_far_m - hypot(x - {}, y - {}) - 0.001D".format(*_centre(self.cell_m))
         whole_list = f"""transform(
             array(transform(_all, e -> {_distance("e.")})),
             d -> if(array_min(d) > {self.radius_m}D, NULL,
@@ -185,7 +208,15 @@ def _distance(edge: str = "", x: str = "x", y: str = "y") -> str:
     return f"hypot({beyond_end}, {_rightwards(edge, x, y)})"
 
 
-def _cells_near_edges(edges: DataFrame, radius_m: float) -> DataFrame:
+def _centre(cell_m: int) -> list[str]:
+    return [f"(({cell} + 0.5D) * {cell_m})" for cell in _CELL]
+
+
+def _diagonal(cell_m: int) -> float:
+    return cell_m * math.sqrt(2) + 0.001
+
+
+def _cells_near_edges(edges: DataFrame, radius_m: float, cell_m: int) -> DataFrame:
     """Pair each edge with the cells that have a point within `radius_m` of it.
 
     Cells are found column by column, so a long diagonal edge costs its length and not the area
@@ -195,7 +226,7 @@ def _cells_near_edges(edges: DataFrame, radius_m: float) -> DataFrame:
 
     def cells(a: str, b: str) -> str:
         low, high = f"least({a}, {b}) - {reach}", f"greatest({a}, {b}) + {reach}"
-        return f"explode(sequence(floor(({low}) / {_CELL_M}), floor(({high}) / {_CELL_M})))"
+        return f"explode(sequence(floor(({low}) / {cell_m}), floor(({high}) / {cell_m})))"
 
     def northing_at(easting: str, if_vertical: str) -> str:
         run = f"coalesce(try_divide({easting} - x0, ux), {if_vertical})"
@@ -206,12 +237,12 @@ def _cells_near_edges(edges: DataFrame, radius_m: float) -> DataFrame:
         .selectExpr(
             "edge",
             "_cell_x",
-            f"{northing_at(f'_cell_x * {_CELL_M} - {reach}', '0D')} AS west",
-            f"{northing_at(f'(_cell_x + 1) * {_CELL_M} + {reach}', 'edge_m')} AS east",
+            f"{northing_at(f'_cell_x * {cell_m} - {reach}', '0D')} AS west",
+            f"{northing_at(f'(_cell_x + 1) * {cell_m} + {reach}', 'edge_m')} AS east",
         )
         .selectExpr("edge", "_cell_x", f"{cells('west', 'east')} AS _cell_y")
-        .selectExpr("*", f"{_distance('edge.', *_CENTRE)} AS centre_m")
-        .where(f"centre_m <= {radius_m + _CELL_DIAGONAL_M / 2}D")
+        .selectExpr("*", f"{_distance('edge.', *_centre(cell_m))} AS centre_m")
+        .where(f"centre_m <= {radius_m + _diagonal(cell_m) / 2}D")
     )
 
 

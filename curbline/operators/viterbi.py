@@ -6,14 +6,15 @@ fixes the states at the cuts, and the blocks are then solved independently. The
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbline import tuning
 from curbline.functions.runs import changes, enumerate_runs, offsets_of
@@ -43,20 +44,29 @@ def listed_moves(rows: pa.RecordBatch) -> Moves:
     return Moves(np.arange(len(rows)), *(rows[name].to_numpy() for name in Moves._fields[1:]))
 
 
+def block_length(spark: SparkSession) -> int:
+    """The positions in a block. A trace's blocks start at the multiples of this."""
+    return max(2, tuning.task_rows(spark) // _MOVES_PER_POSITION)
+
+
 def cheapest_moves(
-    rows: DataFrame, longest: int, moves_of: Callable[[pa.RecordBatch], Moves] = listed_moves
+    rows: DataFrame,
+    longest: int,
+    moves_of: Callable[[pa.RecordBatch], Moves] = listed_moves,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Choose one move per position so that each trace's moves join up at the least total cost.
 
     A move at a `position` of a `trace_id` leads from the bigint state `before` to `state` for a
     `cost`. Positions count from 0, and no trace has more than `longest`. In the result, `cost` is
     the total of the whole trace. A row may stand for many moves, which `moves_of` then spells out
-    in the order of the rows, after the shuffle.
+    in the order of the rows, after the shuffle. It is given whole blocks, sorted by position. The
+    columns `keep` of each chosen move's row come along.
     """
-    span = max(2, tuning.task_rows(rows.sparkSession) // _MOVES_PER_POSITION)
+    span = block_length(rows.sparkSession)
     block = F.expr(f"position div {span}")
     if longest <= span:
-        return _per_block(rows.withColumn("block", block), moves_of, _solve)
+        return _per_block(rows.withColumn("block", block), moves_of, _solve, keep)
 
     blocks = checkpoint(rows.withColumn("block", block)).frame
     long_traces = blocks.where(F.col("position") == span).select("trace_id").distinct()
@@ -81,25 +91,33 @@ def cheapest_moves(
         f"if(position % {span} = 0, first_state, NULL) AS fixed_before",
         f"if(position % {span} = {span - 1}, last_state, NULL) AS fixed_state",
     )
-    chosen = _per_block(pinned, fitting_moves, _solve)
+    chosen = _per_block(pinned, fitting_moves, _solve, keep)
     return lookup(chosen.withColumn("block", block), cuts, _BLOCK, "left").select(
-        "trace_id", "position", "before", "state", F.coalesce("total", "cost").alias("cost")
+        "trace_id", "position", "before", "state", F.coalesce("total", "cost").alias("cost"), *keep
     )
 
 
-def _per_block(rows: DataFrame, moves_of: Callable, work: Callable) -> DataFrame:
-    """Stream sorted rows through `work`, many whole blocks at a time."""
+def _per_block(
+    rows: DataFrame, moves_of: Callable, work: Callable, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Stream sorted rows through `work`, many whole blocks at a time.
+
+    `work` returns the name of the column that gives its moves their position, and the moves.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_blocks(batches):
             moves, position = moves_of(batch), batch["position"].to_numpy()
             opens = _opens_block(batch)
             block = np.cumsum(opens)[moves.row] - 1
-            columns = work(batch, moves, block, position[moves.row] - position[opens][block])
-            yield pa.record_batch(columns, ["trace_id", "position", "before", "state", "cost"])
+            depth = position[moves.row] - position[opens][block]
+            place, found = work(moves, block, depth)
+            trace, at, *kept = (batch[name].take(found.row) for name in ("trace_id", place, *keep))
+            yield pa.record_batch([trace, at, *found[1:], *kept], schema.names)
 
+    schema = T.StructType([*T.StructType.fromDDL(_CHOSEN), *(rows.schema[name] for name in keep)])
     arranged = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "position")
-    return arranged.mapInArrow(run, _CHOSEN)
+    return arranged.mapInArrow(run, schema)
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +177,7 @@ def _best_paths(moves: Moves, lane: np.ndarray, depth: np.ndarray) -> _Paths:
     return _Paths(total, move, earlier[best], ends)
 
 
-def _sum_up(batch: pa.RecordBatch, moves: Moves, block: np.ndarray, depth: np.ndarray) -> list:
+def _sum_up(moves: Moves, block: np.ndarray, depth: np.ndarray) -> tuple[str, Moves]:
     """Each block as moves from its first states to its last. Every first state gets a lane."""
     own_block, first = np.unique([block[depth == 0], moves.before[depth == 0]], axis=1)
     sizes = np.bincount(block)
@@ -170,16 +188,15 @@ def _sum_up(batch: pa.RecordBatch, moves: Moves, block: np.ndarray, depth: np.nd
 
     paths = _best_paths(moves, lane, depth[copied[fits]])
     last = paths.move[paths.ends]
-    places = (batch[name].take(moves.row[last]) for name in _BLOCK)
-    return [*places, first[lane[last]], moves.state[last], paths.total[paths.ends]]
+    summed = moves.take(last)._replace(before=first[lane[last]], cost=paths.total[paths.ends])
+    return "block", summed
 
 
-def _solve(batch: pa.RecordBatch, moves: Moves, block: np.ndarray, depth: np.ndarray) -> list:
+def _solve(moves: Moves, block: np.ndarray, depth: np.ndarray) -> tuple[str, Moves]:
     paths = _best_paths(moves, block, depth)
     ends = paths.ends[np.lexsort((paths.total[paths.ends], block[paths.move[paths.ends]]))]
     steps = [ends[changes(block[paths.move[ends]])]]
     while len(earlier := paths.earlier[steps[-1]]):
         steps.append(earlier[earlier >= 0])
     taken = paths.move[np.concatenate(steps)]
-    places = (batch[name].take(moves.row[taken]) for name in ("trace_id", "position"))
-    return [*places, moves.before[taken], moves.state[taken], paths.total[steps[0]][block[taken]]]
+    return "position", moves.take(taken)._replace(cost=paths.total[steps[0]][block[taken]])

@@ -106,7 +106,7 @@ def drive_distance_from_arterials(spark: SparkSession, data_dir: str) -> DataFra
 def trace_map_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each read's road when whole traces are matched to connected roads."""
     space = Workspace(spark, data_dir)
-    matched = routes.match_traces(space.spread_reads, space.roads)
+    matched = routes.match_traces(space.spread_reads, space.roads, keep=())
     return matched.select("sk_f_lect", "trace_id", "segment", "trace_cost")
 
 

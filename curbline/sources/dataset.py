@@ -45,5 +45,7 @@ def load_spread(spark: SparkSession, data_dir: str, table: str, *key: str) -> Da
     """Like `load`, but deal out a table that has work for every core yet too few splits."""
     cores = spark.sparkContext.defaultParallelism
     rows = load(spark, data_dir, table)
-    bytes_per_core = Location(spark, f"{data_dir}/{table}.parquet").size() / cores
-    return rows.repartition(cores, *key) if _TRIVIAL_BYTES < bytes_per_core < _SPLIT_BYTES else rows
+    stored = Location(spark, f"{data_dir}/{table}.parquet")
+    if _TRIVIAL_BYTES < stored.size() / cores < _SPLIT_BYTES and stored.file_count() < cores:
+        return rows.repartition(cores, *key)
+    return rows

@@ -42,6 +42,9 @@ class Location:
         """Bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries of this folder that match a glob pattern."""
         if not self.exists():

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
@@ -118,6 +119,12 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def exchanged(plans: Iterable[str], operator: str = "Exchange") -> list[set[str]]:
+    """The columns that enter each shuffle of some plans, or each use of another operator."""
+    inputs = re.findall(rf"\) {operator}\nInput .*", "".join(plans))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def expected(data_dir: str, name: str) -> pa.Table:
     """What the named SQL statement gives on a data set. Shared steps are computed once."""
     database = _connection(data_dir)

@@ -12,7 +12,7 @@ from curbline.operators.traces import cut_traces
 from curbline.operators.viterbi import cheapest_moves
 from curbline.session import session_settings
 from tests import brute_force
-from tests.support import NOON, frame, read, road, rows
+from tests.support import NOON, exchanged, frame, plan_of, read, road, rows
 
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark, any_task_size):
@@ -144,3 +144,21 @@ def test_a_route_goes_around_a_one_way_street_if_there_was_time(spark, block, se
     steps = routes.driven_routes(frame(spark, "plate_reads", reads), block)
     found = rows(steps, "step_no", "leg_no", "segment", "direction", "read_count")
     assert [step[1:] for step in found] == route
+
+
+def drive_past_a_junction(spark, copies: int = 1):
+    streets = [road(1, (0, 0), (50, 0), (100, 0)), road(2, (100, 0), (200, 0))]
+    reads = [read(key, key, (10 + 20 * key, 3)) for key in range(10)] * copies
+    return frame(spark, "plate_reads", reads), road_layout(frame(spark, "road_segments", streets))
+
+
+def test_matching_traces_shuffles_the_reads_only_to_cut_and_to_solve(spark, checkpoints):
+    matched = routes.match_traces(*drive_past_a_junction(spark))
+    shuffles = exchanged([plan_of(matched), *(plan for plan, _ in checkpoints)])
+    assert sum(bool(columns & {"sk_f_lect", "position"}) for columns in shuffles) == 2
+    assert rows(matched, "sk_f_lect", "segment") == [(key, 1 + key // 5) for key in range(10)]
+
+
+def test_copies_of_a_row_are_one_read_of_a_trace(spark, any_task_size):
+    matched = routes.match_traces(*drive_past_a_junction(spark, copies=2))
+    assert rows(matched, "position", "segment") == [(n, 1 + n // 5) for n in range(10)]

@@ -106,3 +106,14 @@ def test_a_dense_cell_shuffles_only_its_own_reads(spark, monkeypatch):
     assert plan_of(matched).count("hashpartitioning") == 1
     assert [set(rows(edges, "sk_f_lect")) for edges in shuffled] == [{(99,)}]
     assert rows(matched, "sk_f_lect", "segment") == [*((key, 1) for key in range(50)), (99, 2)]
+
+
+@pytest.mark.parametrize("edges_per_page", [1024, 8])
+def test_each_nearby_road_is_listed_once_with_its_least_offset(spark, edges_per_page):
+    roads = network(spark, BEND, road(2, *((east, 20) for east in range(60))))
+    reads = frame(spark, "plate_reads", [read(1, at=(55, 4)), read(2, at=(55, -51))])
+    index = RoadIndex.build(roads, 50, False, edges_per_page, cell_m=100, carried=["classe"])
+    found = index.nearby(located_on_plane(reads), ["sk_f_lect"])
+    assert rows(found, "sk_f_lect", "roads.segment", "roads.classe", "roads.offset_m") == [
+        (1, [1, 2], [1, 1], pytest.approx([4, 16], abs=0.01))
+    ]
