@@ -87,10 +87,11 @@ def driven_routes(reads: DataFrame, roads: DataFrame) -> DataFrame:
     """
     visits = _street_visits(match_traces(reads, roads))
     links = checkpoint(legal_links(roads))
-    options = checkpoint(_direction_options(visits.frame, links)).frame
-    place = ["trace_id", "position", "before", "state"]
-    chosen = cheapest_moves(options.select(*place, "cost"), visits.totals["longest"])
-    taken = options.join(chosen, place, "left_semi")
+    options = _direction_options(visits.frame, links)
+    street = ["sk_d_vehicule", "route", "segment", "direction", "length_m"]
+    taken = cheapest_moves(
+        options, visits.totals["longest"], keep=[*street, "read_count", "first_time"]
+    )
 
     own_street = "struct(segment, direction, length_m)"
     steps = taken.selectExpr(

@@ -162,3 +162,11 @@ def test_matching_traces_shuffles_the_reads_only_to_cut_and_to_solve(spark, chec
 def test_copies_of_a_row_are_one_read_of_a_trace(spark, any_task_size):
     matched = routes.match_traces(*drive_past_a_junction(spark, copies=2))
     assert rows(matched, "position", "segment") == [(n, 1 + n // 5) for n in range(10)]
+
+
+def test_the_directions_of_a_route_are_chosen_in_one_shuffle(spark, checkpoints):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        route = routes.driven_routes(*drive_past_a_junction(spark))
+    shuffles = exchanged(plan for plan, _ in checkpoints)
+    assert sum("state" in columns for columns in shuffles) == 1
+    assert rows(route, "segment", "direction", "read_count") == [(1, 1, 5), (2, 1, 5)]
