@@ -10,10 +10,11 @@ of the list is searched only when one of its edges could still be as close.
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.fields import evaluate_once
@@ -74,14 +75,8 @@ class RoadIndex:
         )
         if nearest_only:
             ranked = ranked.where(f"centre_m <= least_m + {_diagonal(cell_m)}D")
-        near, far = (f"FILTER (WHERE rank {test} {_SPELLED_OUT})" for test in ("<", ">="))
-        pages = ranked.groupBy(*_CELL, F.expr(f"rank div {edges_per_page} AS _page")).agg(
-            F.expr(f"sort_array(collect_list(edge) {near}) AS _near"),
-            F.expr(f"collect_list(edge) {far} AS _far"),
-            F.expr(f"min(centre_m) {far} AS _far_m"),
-        )
-        pages = pages.selectExpr("*", f"max(_page) OVER ({of_cell}) > 0 AS _paged")
-        return cls(checkpoint(pages, last_page=F.max("_page")), radius_m, cell_m, tuple(carried))
+        far_m = F.expr(f"min(centre_m) FILTER (WHERE rank >= {_SPELLED_OUT}) AS _far_m")
+        return cls(_pages(ranked, _CELL, edges_per_page, far_m), radius_m, cell_m, tuple(carried))
 
     def nearest(self, points: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the closest road to rows that have plane coordinates `x`, `y` and a unique `key`.
@@ -95,14 +90,17 @@ class RoadIndex:
         """
         kept = [f"`{name}`" for name in points.columns]
         candidates = self._with_edges(points, key, how)
+        # No far edge can be closer to the point than this, by the triangle inequality.
+        far_bound = "_far_m - hypot(x - {}, y - {}) - 0.001D".format(*_centre(self.cell_m))
         if self.cells.totals["last_page"]:
             dense = self._with_edges(points, key, "inner").where("_paged")
             edges = dense.selectExpr(*kept, "explode(concat(_near, _far)) AS _e")
             among_pages = _choose_among_rows(edges, key, f"_least <= {self.radius_m}D")
-            in_row = self._choose_in_row(candidates.where("_paged IS NOT TRUE"), kept)
+            sparse = candidates.where("_paged IS NOT TRUE")
+            in_row = _choose_in_row(sparse, kept, self.radius_m, far_bound)
             chosen = in_row.union(among_pages.selectExpr(*kept, "_edge"))
         else:
-            chosen = self._choose_in_row(candidates, kept)
+            chosen = _choose_in_row(candidates, kept, self.radius_m, far_bound)
         # Filters cannot be pushed through a generator, where they would repeat the choice.
         final = chosen.selectExpr(*kept, "inline(array(_edge))")
         return _describe_match(final if how == "left" else final.where("segment IS NOT NULL"), kept)
@@ -134,30 +132,6 @@ class RoadIndex:
         placed = points.selectExpr("*", *cell)
         return lookup(placed, self.cells, _CELL, how, spread_by=key)
 
-    def _choose_in_row(self, candidates: DataFrame, kept: Sequence[str]) -> DataFrame:
-        slots = range(_SPELLED_OUT)
-        first_tied = " ".join(f"WHEN _d{i} <= _least + {TIE_M}D THEN _e{i}" for i in slots)
-        # No far edge can be closer to the point than this, by the triangle inequality.
-        far_bound = "_far_m - hypot(x - {}, y - {}) - 0.001D".format(*_centre(self.cell_m))
-        whole_list = f"""transform(
-            array(transform(_all, e -> {_distance("e.")})),
-            d -> if(array_min(d) > {self.radius_m}D, NULL,
-                transform(array(array_min(d) + {TIE_M}D), tie -> array_min(
-                    filter(_all, (e, i) -> d[i] <= tie)))[0]))[0]"""
-        return (
-            candidates.selectExpr("*", *(f"get(_near, {i}) AS _e{i}" for i in slots))
-            .selectExpr("*", *(f"{_distance(f'_e{i}.')} AS _d{i}" for i in slots))
-            .selectExpr("*", f"least({', '.join(f'_d{i}' for i in slots)}) AS _least")
-            .selectExpr(
-                *kept,
-                f"""stack(1,
-                    if(_least <= {self.radius_m}D, CASE {first_tied} END, NULL),
-                    if(least(_least, {self.radius_m}D) >= {far_bound}, concat(_near, _far), NULL)
-                ) AS (_edge, _all)""",
-            )
-            .selectExpr(*kept, f"if(_all IS NULL, _edge, {whole_list}) AS _edge")
-        )
-
 
 def match_reads(reads: DataFrame, roads: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Every read with its nearest road, or nulls if it is not located or has none in reach."""
@@ -175,10 +149,55 @@ def locate_on_own_road(points: DataFrame, roads: DataFrame, key: Sequence[str])
 
     The road may be at any distance. Where it is unknown or not usable, they are all null.
     """
-    edges = road_edges(roads).selectExpr("segment", "struct(*) AS _e")
+    rank = "row_number() OVER (PARTITION BY segment ORDER BY start_m) - 1 AS rank"
+    ranked = road_edges(roads).selectExpr("segment", "struct(*) AS edge", rank)
+    pages = _pages(ranked, ["segment"], _EDGES_PER_PAGE)
     kept = [f"`{name}`" for name in points.columns if name != "segment"]
-    chosen = _choose_among_rows(lookup(points, edges, ["segment"], "left", spread_by=key), key)
-    return _describe_match(chosen.selectExpr(*kept, "_edge.*"), kept)
+    candidates = lookup(points, pages, ["segment"], "left", spread_by=key)
+    short, far_bound = candidates.where("_paged IS NOT TRUE"), "if(array_size(_far) > 0, 0D, NULL)"
+    chosen = _choose_in_row(short, kept, sys.float_info.max, far_bound)
+    if pages.totals["last_page"]:
+        edges = candidates.where("_paged").selectExpr(*kept, "explode(concat(_near, _far)) AS _e")
+        chosen = chosen.union(_choose_among_rows(edges, key).selectExpr(*kept, "_edge"))
+    return _describe_match(chosen.selectExpr(*kept, "inline(array(_edge))"), kept)
+
+
+def _pages(ranked: DataFrame, by: Sequence[str], edges_per_page: int, *more: Column) -> Measured:
+    """Pack each group's edges by their `rank` into rows: `_near` has the first, `_far` the rest."""
+    near, far = (f"FILTER (WHERE rank {test} {_SPELLED_OUT})" for test in ("<", ">="))
+    pages = ranked.groupBy(*by, F.expr(f"rank div {edges_per_page} AS _page")).agg(
+        F.expr(f"sort_array(collect_list(edge) {near}) AS _near"),
+        F.expr(f"collect_list(edge) {far} AS _far"),
+        *more,
+    )
+    pages = pages.selectExpr("*", f"max(_page) OVER (PARTITION BY {', '.join(by)}) > 0 AS _paged")
+    return checkpoint(pages, last_page=F.max("_page"))
+
+
+def _choose_in_row(
+    candidates: DataFrame, kept: Sequence[str], radius_m: float, far_bound: str
+) -> DataFrame:
+    """Pick a page's closest `_edge`; `far_bound` is SQL for how close a far edge can be."""
+    slots = range(_SPELLED_OUT)
+    first_tied = " ".join(f"WHEN _d{i} <= _least + {TIE_M}D THEN _e{i}" for i in slots)
+    whole_list = f"""transform(
+        array(transform(_all, e -> {_distance("e.")})),
+        d -> if(array_min(d) > {radius_m}D, NULL,
+            transform(array(array_min(d) + {TIE_M}D), tie -> array_min(
+                filter(_all, (e, i) -> d[i] <= tie)))[0]))[0]"""
+    return (
+        candidates.selectExpr("*", *(f"get(_near, {i}) AS _e{i}" for i in slots))
+        .selectExpr("*", *(f"{_distance(f'_e{i}.')} AS _d{i}" for i in slots))
+        .selectExpr("*", f"least({', '.join(f'_d{i}' for i in slots)}) AS _least")
+        .selectExpr(
+            *kept,
+            f"""stack(1,
+                if(_least <= {radius_m}D, CASE {first_tied} END, NULL),
+                if(least(_least, {radius_m}D) >= {far_bound}, concat(_near, _far), NULL)
+            ) AS (_edge, _all)""",
+        )
+        .selectExpr(*kept, f"if(_all IS NULL, _edge, {whole_list}) AS _edge")
+    )
 
 
 def _choose_among_rows(edges: DataFrame, key: Sequence[str], in_reach: str = "true") -> DataFrame:

@@ -117,3 +117,13 @@ def test_each_nearby_road_is_listed_once_with_its_least_offset(spark, edges_per_
     assert rows(found, "sk_f_lect", "roads.segment", "roads.classe", "roads.offset_m") == [
         (1, [1, 2], [1, 1], pytest.approx([4, 16], abs=0.01))
     ]
+
+
+@pytest.mark.parametrize(("edges", "shuffles"), [(2, 0), (20, 0), (1100, 1)])
+def test_locating_shuffles_only_the_points_of_very_long_roads(spark, edges, shuffles):
+    street = road(1, *((200 * n / edges, 0) for n in range(edges + 1)))
+    reads = frame(spark, "plate_reads", [read(east, at=(east, 80)) for east in (5, 195)])
+    assigned = located_on_plane(reads).selectExpr("sk_f_lect", "x", "y", "1L AS segment")
+    located = locate_on_own_road(assigned, network(spark, street), ["sk_f_lect"])
+    assert plan_of(located).count("hashpartitioning") == shuffles
+    assert rows(located, "round(distance_sur_segment)", "round(offset_m)") == [(5, 80), (195, 80)]
