@@ -84,7 +84,9 @@ def quarantine(warehouse: Warehouse, faults: DataFrame) -> int:
     table = warehouse.quarantine()
     if not table.is_empty:
         identity = ["feed", *FILE_ORDER, "raw_fields"]
-        faults = faults.join(table.read(), identity, "left_anti").select(*faults.columns)
+        # A stream would otherwise broadcast the growing table once for every batch.
+        recorded = table.read().hint("merge")
+        faults = faults.join(recorded, identity, "left_anti").select(*faults.columns)
     return table.append(faults.hint("rebalance"))
 
 
@@ -102,7 +104,7 @@ def stage_patrol_load(warehouse: Warehouse, records: DataFrame) -> Pending:
 def stage_patrol_files(warehouse: Warehouse, files: CsvFiles, mark: datetime) -> Pending:
     """Write the files' reads that are after a fixed mark, except the lines already stored."""
     reads, parsed = warehouse.reads(), files.records(_parse_patrol).frame
-    fresh = _not_stored(feeds.accepted(parsed).where(feeds.is_after(mark)), reads, _SAME_LINE)
+    fresh = _new_lines(feeds.accepted(parsed).where(feeds.is_after(mark)), reads)
     return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, PATROL))
 
 
@@ -245,7 +247,7 @@ def _stage_newer_than(
 
 def _stage_scan_reads(warehouse: Warehouse, parsed: DataFrame) -> Pending:
     reads = warehouse.reads()
-    fresh = _not_stored(feeds.accepted(parsed), reads, _SAME_LINE)
+    fresh = _new_lines(feeds.accepted(parsed), reads)
     return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, SCAN))
 
 
@@ -271,12 +273,35 @@ def _not_stored(offered: DataFrame, reads: Table, identity: list[str]) -> Measur
     Only the folders that can hold the batch's days are opened, and they are not shuffled if the
     batch is small.
     """
+    batch, stored = _with_stored_span(offered, reads)
+    if stored is None:
+        return batch
+    known = lookup(stored, batch, identity, "left_semi", spread_by=["sk_f_lect"])
+    return batch.narrow(lookup(offered, known.select(*identity).distinct(), identity, "left_anti"))
+
+
+def _new_lines(offered: DataFrame, reads: Table) -> Measured:
+    """The offered reads whose line the fact table lacks. They are read several times.
+
+    Only file names are broadcast. Broadcasting the reads would pass a whole feed through one
+    process, batch by batch. Reads are shuffled only if one of their files was loaded before.
+    """
+    batch, stored = _with_stored_span(offered, reads)
+    if stored is None:
+        return batch
+    files = offered.select("file_path").distinct()
+    known = measure(lookup(stored.select(*_SAME_LINE), files, ["file_path"], "left_semi"))
+    if not known.rows:
+        return batch
+    return checkpoint(offered.join(known.frame.hint("merge"), _SAME_LINE, "left_anti"))
+
+
+def _with_stored_span(offered: DataFrame, reads: Table) -> tuple[Measured, DataFrame | None]:
+    """Measure a batch, and find the stored reads of its span if any folder can hold its days."""
     micros, day = F.unix_micros("horodatage_lecture"), clock.utc_day("horodatage_lecture")
     batch = measure(offered, first=F.min(micros), last=F.max(micros), days=F.collect_set(day))
     first, last, days = (batch.totals[name] for name in ("first", "last", "days"))
     if not reads.periods_reaching(days):
-        return batch
+        return batch, None
     in_span = clock.within_micros(F.col("horodatage_lecture"), first, last)
-    stored = reads.read(audit=True, days=days).where(in_span)
-    known = lookup(stored, batch, identity, "left_semi", spread_by=["sk_f_lect"])
-    return batch.narrow(lookup(offered, known.select(*identity).distinct(), identity, "left_anti"))
+    return batch, reads.read(audit=True, days=days).where(in_span)

@@ -3,15 +3,16 @@
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from curbline.operators.coverage import BY_PROJECT, StudyCalendar
 from curbline.operators.joins import lookup
 from curbline.operators.timeline import number_rows
 from curbline.plans.ingest import high_water_mark, stage_patrol_files
 from curbline.scratch import checkpoint
+from curbline.session import session_with
 from curbline.sources import drop_folder, feeds
 from curbline.sources.files import Location
 from curbline.sources.tables import Layout, Pending
@@ -60,10 +61,10 @@ def ingest_drop_folder(
             append_oddly_named(names)
 
     # By default Spark ignores a file whose modification time is a week behind the newest one.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = _file_reader(spark).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # Spark does not list some names. An empty row on every trigger makes a batch look for those.
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    lines = drop_folder.csv_lines(reader, location).unionByName(ticks.select(), True)
+    lines = ticks.select().unionByName(drop_folder.csv_lines(reader, location), True)
     return start(warehouse, "ingest", lines, append, every)
 
 
@@ -116,3 +117,17 @@ def first_sightings(warehouse: Warehouse) -> DataFrame:
         .groupBy("id_projet", "plaque")
         .agg(F.min("first_seen").alias("first_seen"), F.min("id_plaque").alias("id_plaque"))
     )
+
+
+def _file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader whose number of tasks follows the bytes of a batch, not its number of files.
+
+    By default Spark lists each file in a task of its own and reckons it as 4 MB more than it is.
+    The tasks' reports then outweigh small files many times over.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    return session_with(spark, settings).readStream

@@ -5,10 +5,12 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from curbline.operators.road_match import ON_ROAD_M, RoadIndex
 from curbline.operators.roads import road_layout
 from curbline.plans.ingest import ingest_drop_folder as scheduled_run
+from curbline.session import session_settings
 from curbline.sources.dataset import TABLES
 from curbline.sources.files import Location
 from curbline.sources.tables import Pending
@@ -199,3 +201,24 @@ def test_a_pair_is_written_once_whichever_read_comes_last(warehouse, deliver, cr
 
     pairs = monitors.live_table(warehouse, "vendor_pairs").read()
     assert rows(pairs, "patrol_line", "scan_line") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_small_files_share_tasks_and_their_reads_are_not_broadcast(
+    spark, warehouse, tmp_path, checkpoints, monkeypatch
+):
+    drop, cores = tmp_path / "drop", spark.sparkContext.defaultParallelism
+    drop.mkdir()
+    (drop / "loaded.csv").write_text(csv_file(13))
+    warehouse.reads().unchanged().commit(stream_mark=datetime(2023, 1, 1, tzinfo=UTC).isoformat())
+    scheduled_run(warehouse, str(drop))
+    for number in range(5 * cores):
+        (drop / f"{number}.csv").write_text(csv_file(13))
+    sent, broadcast = set(), F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.update(rows.columns) or broadcast(rows))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        ingest.ingest_drop_folder(warehouse, str(drop)).awaitTermination()
+
+    assert "plaque" not in sent
+    assert max(stored.rdd.getNumPartitions() for _, stored in checkpoints) <= 2 * cores
+    assert warehouse.reads().read().count() == 5 * cores + 1
