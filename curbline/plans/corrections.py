@@ -193,7 +193,7 @@ def _stage_mirroring(table: Table, matched: DataFrame, label: str) -> Pending:
     }
     due = matched.where(F.col("mirrored_by").isNull()).withColumns(marks)
     moved = mirror_across_road(due).withColumn("geom_point", read_point())
-    columns = [*_POSITION, *marks]
+    columns, patrol_day = [*_POSITION, *marks], ["sk_d_vehicule", "date_lecture"]
     return table.stage_update(
-        moved.select("sk_f_lect", "date_lecture", *columns), "sk_f_lect", columns
+        moved.select("sk_f_lect", *patrol_day, *columns), "sk_f_lect", columns, within=patrol_day
     )

@@ -17,6 +17,7 @@ from curbline.operators.road_match import ON_ROAD_M, RoadIndex
 from curbline.parallel import together
 from curbline.schemas import MATCHED_READS_AUDIT
 from curbline.scratch import checkpoint
+from curbline.sources.tables import Pending
 from curbline.warehouse import Warehouse
 
 # What matching keeps of a read.
@@ -91,20 +92,18 @@ def build_matched_reads(
     """
     table = warehouse.matched_reads()
     in_period = reads.where(period.holds(F.col("horodatage_lecture"), include_end=True))
-    fingerprint, index = together(
-        warehouse.spark,
-        lambda: _fingerprint(in_period.select(*MATCHED_COLUMNS), roads, period, rules),
-        lambda: RoadIndex.build(roads, rules.distance_m),
-    )
+    fingerprint = _fingerprint(in_period.select(*MATCHED_COLUMNS), roads, period, rules)
     saved = table.notes.get(_SAVED, {})
     if fingerprint in saved:
         table.restore(saved[fingerprint])
         return True
 
+    def stage() -> Pending:
+        index = RoadIndex.build(roads, rules.distance_m)
+        return table.stage_overwrite(enrich(in_period, index, rules.lap_gap_seconds))
+
     pending, _ = together(
-        warehouse.spark,
-        lambda: table.stage_overwrite(enrich(in_period, index, rules.lap_gap_seconds)),
-        lambda: _save_boundary(warehouse, in_period, period, fingerprint),
+        warehouse.spark, stage, lambda: _save_boundary(warehouse, in_period, period, fingerprint)
     )
     _check(pending.preview())
     pending.commit(**{_SAVED: {**saved, fingerprint: table.number + 1}})

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from curbline.functions.clock import utc_day
 from curbline.operators.checks import require_unique
-from curbline.operators.joins import broadcast_if_small, fits_broadcast
+from curbline.operators.joins import fits_broadcast, lookup
 from curbline.parallel import together
 from curbline.scratch import Measured, checkpoint
 from curbline.session import TIMESTAMPS_WITH_STATISTICS, session_settings
@@ -180,26 +180,36 @@ class Table:
         base = replace(self._version, folders=kept, revision=self.revision + 1)
         return self._stage(rows, replace(base, maxima={}) if periods is None else base, clustered)
 
-    def stage_update(self, changes: DataFrame, key: str, columns: Sequence[str]) -> Pending:
+    def stage_update(
+        self, changes: DataFrame, key: str, columns: Sequence[str], within: Sequence[str] = ()
+    ) -> Pending:
         """Overwrite `columns` in the rows that have a `key` of `changes`, inserting nothing.
 
         `changes` also carries each row's stored partition date, so only the partitions that
-        change are read and rewritten. Few changes are applied without shuffling those.
+        change are read and rewritten. Few changes are applied without shuffling those. If many
+        fall `within` few groups, name the required columns that form the groups and carry their
+        stored values too. The rows of all other groups are then not shuffled either.
         """
         measured, periods = self.locate(changes)
         if not measured.rows:
             return self.unchanged()
-        packed = broadcast_if_small(measured).select(key, F.struct(*columns).alias("_new"))
-        updated = (
-            self.read(periods, audit=True)
-            .join(packed, key, "left")
-            .withColumns({c: F.expr(f"if(_new IS NULL, `{c}`, _new.`{c}`)") for c in columns})
-            .drop("_new")
-        )
+
+        def updated() -> DataFrame:
+            stored = self.read(periods, audit=True)
+            if fits_broadcast(measured):
+                return _joined(stored, F.broadcast(measured.frame), key, columns)
+            groups = checkpoint(measured.frame.select(*within).distinct()) if within else None
+            if not groups or not fits_broadcast(groups):
+                return self._shuffled_update(stored, measured.frame, key, columns)
+            touched, others = (
+                lookup(stored, groups, within, how) for how in ("left_semi", "left_anti")
+            )
+            return others.unionByName(self._shuffled_update(touched, measured.frame, key, columns))
+
         _, pending = together(
             self.spark,
             lambda: require_unique(measured.frame, [key]),
-            lambda: self.stage_overwrite(updated, periods, clustered=fits_broadcast(measured)),
+            lambda: self.stage_overwrite(updated(), periods, clustered=True),
         )
         return replace(pending, rows=measured.rows)
 
@@ -239,6 +249,19 @@ class Table:
             self._commit_file(self.number + 1).create_text(json.dumps(asdict(version)))
             self.number, self._version = self.number + 1, version
 
+    def _shuffled_update(
+        self, stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]
+    ) -> DataFrame:
+        """Apply changes of any number, and leave the rows clustered as they are stored."""
+        order = self.layout.sort_by
+        updated = _joined(stored, changes, key, columns)
+        if order:
+            return updated.repartitionByRange(*order)
+        if self.layout.date:
+            dated = updated.withColumn(_PERIOD, self._period())
+            return dated.hint("rebalance", _PERIOD).drop(_PERIOD)
+        return updated
+
     def _stage(self, rows: DataFrame, base: Version, clustered: bool) -> Pending:
         layout = self.layout
         schema = layout.schema or rows.drop(*layout.audit.names).schema
@@ -315,6 +338,16 @@ class Table:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
 
+def _joined(stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    packed = changes.select(key, F.struct(*columns).alias("_new"))
+    return _with_new_values(stored.join(packed, key, "left"), columns)
+
+
+def _with_new_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = {c: F.expr(f"if(_new IS NULL, `{c}`, _new.`{c}`)") for c in columns}
+    return rows.withColumns(values).drop("_new")
+
+
 def _folders_reaching(version: Version, days: Iterable[int] | None) -> list[tuple[str, str]]:
     """Each partition and folder, less the folders known to hold none of the `days`."""
     wanted = sorted(days or ())

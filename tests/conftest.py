@@ -101,6 +101,23 @@ def checkpoints(monkeypatch):
     return made
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The plan of each frame that the test has written so far."""
+    plans, write = [], DataFrame.write.fget
+    recording_write = property(lambda rows: plans.append(plan_of(rows)) or write(rows))
+    monkeypatch.setattr(DataFrame, "write", recording_write)
+    return plans
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Lets a handful of rows be broadcast, and no more."""
+    settings = {tuning.BROADCAST_BYTES: "400", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def partitions_read(monkeypatch):
     """Gives, for each reading of a table so far, the partitions whose files it opened."""

@@ -4,15 +4,17 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from curbline.analytics import patrols
 from curbline.operators.checks import IntegrityError
+from curbline.operators.road_match import RoadIndex
 from curbline.operators.roads import road_layout
 from curbline.plans import copies, corrections, ingest
 from curbline.plans.corrections import SideSwap
 from curbline.plans.matching import Period, build_matched_reads
 from curbline.sources import database
-from tests.support import NOON, frame, place, read, record, road, rows
+from tests.support import NOON, exchanged, frame, place, read, record, road, rows
 
 pytestmark = pytest.mark.usefixtures("plain_session")
 
@@ -202,3 +204,36 @@ def test_spaces_are_learnt_where_cars_park_and_a_second_run_changes_nothing(
     assert changed == [len(parked), 0]
     derived = rows(warehouse.reads().read(), "sk_f_lect", "no_troncon_derive", "no_place_derivee")
     assert derived == [(key, "1", name) for key, (name, _) in enumerate(parked)]
+
+
+@pytest.fixture
+def two_patrols(spark, warehouse):
+    """Both drive east. The reads of "car" lie to its left, those of "other" to its right."""
+    left = [read(key, 1 + key, (5 + 10 * (key // 2), 4)) for key in range(30)]
+    right = [read(30 + n, 1 + n, (5 + 10 * (n // 2), -5), sk_d_vehicule="other") for n in range(30)]
+    warehouse.reads().append(frame(spark, "plate_reads", left + right))
+
+
+@pytest.fixture
+def vehicles_shuffled(monkeypatch):
+    """The vehicles whose whole reads have been shuffled into their stored order."""
+    vehicles, shuffle = set(), DataFrame.repartitionByRange
+
+    def recording_shuffle(reads, *arguments):
+        if "geom_point" in reads.columns:
+            vehicles.update(vehicle for (vehicle,) in rows(reads, "sk_d_vehicule") if vehicle)
+        return shuffle(reads, *arguments)
+
+    monkeypatch.setattr(DataFrame, "repartitionByRange", recording_shuffle)
+    return vehicles
+
+
+def test_a_large_correction_shuffles_only_its_vehicle_and_its_rerun_indexes_no_roads(
+    warehouse, street, two_patrols, small_broadcasts, vehicles_shuffled, monkeypatch
+):
+    swap = SideSwap("car", period(0, 100))
+    assert corrections.correct_side_of_street(warehouse, street, swap) == 30
+    assert vehicles_shuffled == {"car"}
+    monkeypatch.setattr(RoadIndex, "build", Mock(side_effect=AssertionError))
+    assert corrections.correct_side_of_street(warehouse, street, swap) == 0
+    assert metres_north(warehouse) == [-4] * 30 + [-5] * 30
