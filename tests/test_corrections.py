@@ -237,3 +237,13 @@ def test_a_large_correction_shuffles_only_its_vehicle_and_its_rerun_indexes_no_r
     monkeypatch.setattr(RoadIndex, "build", Mock(side_effect=AssertionError))
     assert corrections.correct_side_of_street(warehouse, street, swap) == 0
     assert metres_north(warehouse) == [-4] * 30 + [-5] * 30
+
+
+def test_correcting_many_detected_reads_shuffles_only_the_faulty_vehicles(
+    warehouse, street, two_patrols, small_broadcasts, vehicles_shuffled
+):
+    roads = road_layout(street)
+    faults = patrols.swap_periods(patrols.read_hands(warehouse.reads().read(), roads))
+    assert corrections.correct_detected_swaps(warehouse, roads, faults) == 30
+    assert vehicles_shuffled == {"car"}
+    assert metres_north(warehouse) == [-4] * 30 + [-5] * 30
