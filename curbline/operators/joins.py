@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline import tuning
@@ -66,6 +66,25 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.join(right.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
 
 
+def join_in_order(
+    rows: DataFrame | Measured, extras: DataFrame, order: Sequence[str], name: str
+) -> DataFrame:
+    """Left join that leaves `rows` in ranges of `order`, with one shuffle instead of two.
+
+    `extras` has at most one row for each value of the `order` columns, in which nulls are equal.
+    Its other columns arrive as the struct `name`, which is null for rows without a partner.
+    """
+    frame, count = (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, rows.count())
+    packed = extras.select(*order, F.struct(*extras.drop(*order).columns).alias("_extra"))
+    return (
+        frame.unionByName(packed, allowMissingColumns=True)
+        .repartitionByRange(tuning.tasks_for(frame.sparkSession, count), *order)
+        .withColumn(name, F.first("_extra", ignorenulls=True).over(Window.partitionBy(*order)))
+        .where("_extra IS NULL")
+        .drop("_extra")
+    )
+
+
 def _spread(
     rows: DataFrame,
     partners: DataFrame,

@@ -11,7 +11,7 @@ from curbline.operators.road_match import reads_on_roads
 from curbline.operators.sessions import number_sessions
 from curbline.operators.timeline import Timeline, number_rows
 from curbline.schemas import READ_ORDER
-from curbline.scratch import checkpoint
+from curbline.scratch import Measured, checkpoint
 
 LAP_GAP_SECONDS = 120
 STANDSTILL_M = 0.001
@@ -21,10 +21,11 @@ LAP = (*PASS, "tour")
 
 
 def number_laps(
-    matched: DataFrame, by: Sequence[str] = PASS, gap_seconds: int = LAP_GAP_SECONDS
+    matched: DataFrame | Measured, by: Sequence[str] = PASS, gap_seconds: int = LAP_GAP_SECONDS
 ) -> DataFrame:
     """Give road-matched reads `tour`: their lap's number within the group `by`, from 1."""
-    return number_sessions(Timeline.of(checkpoint(matched), by, READ_ORDER), "tour", gap_seconds)
+    stored = matched if isinstance(matched, Measured) else checkpoint(matched)
+    return number_sessions(Timeline.of(stored, by, READ_ORDER), "tour", gap_seconds)
 
 
 def summarize_laps(numbered: DataFrame, count_plates: bool = True) -> DataFrame:

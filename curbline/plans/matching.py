@@ -13,9 +13,10 @@ from curbline.functions.projection import located_on_plane
 from curbline.operators import laps
 from curbline.operators.checks import IntegrityError
 from curbline.operators.hull import convex_hulls
+from curbline.operators.joins import join_in_order
 from curbline.operators.road_match import ON_ROAD_M, RoadIndex
 from curbline.parallel import together
-from curbline.schemas import MATCHED_READS_AUDIT
+from curbline.schemas import MATCHED_READS_AUDIT, READ_ORDER
 from curbline.scratch import checkpoint
 from curbline.sources.tables import Pending
 from curbline.warehouse import Warehouse
@@ -60,19 +61,26 @@ class MatchRules:
 
 
 def enrich(reads: DataFrame, roads: RoadIndex, lap_gap_seconds: int) -> DataFrame:
-    """Reads in the matched-reads layout.
+    """Reads in the matched-reads layout, clustered by key.
 
-    Reads far from a road are dropped before laps are formed, so that lap ids have no gaps.
+    Reads far from a road are dropped before laps are formed, so that lap ids have no gaps. Laps
+    are formed from the few columns they need, and meet the others in the shuffle by key.
     """
     foot = MATCHED_READS_AUDIT.names
-    matched = roads.nearest(located_on_plane(reads), ["sk_f_lect"]).select(
-        *MATCHED_COLUMNS, *_ROAD_COLUMNS, *foot
+    matched = checkpoint(
+        roads.nearest(located_on_plane(reads), ["sk_f_lect"]).select(
+            *MATCHED_COLUMNS, *_ROAD_COLUMNS, *foot
+        )
     )
-    numbered = checkpoint(laps.number_laps(matched, gap_seconds=lap_gap_seconds)).frame
+    passes = matched.narrow(matched.frame.select(*laps.PASS, *READ_ORDER, "distance_sur_segment"))
+    numbered = checkpoint(laps.number_laps(passes, gap_seconds=lap_gap_seconds)).frame
     summaries = laps.with_lap_ids(laps.summarize_laps(numbered, count_plates=False))
+    in_laps = laps.with_lap_columns(numbered, summaries, *_LAP_COLUMNS).select(
+        "sk_f_lect", "tour", *_LAP_COLUMNS
+    )
     return (
-        laps.with_lap_columns(numbered, summaries, *_LAP_COLUMNS)
-        .select(*MATCHED_COLUMNS, *_ROAD_COLUMNS, "tour", *_LAP_COLUMNS, *foot)
+        join_in_order(matched, in_laps, ["sk_f_lect"], "lap")
+        .select(*MATCHED_COLUMNS, *_ROAD_COLUMNS, "lap.*", *foot)
         .withColumnRenamed("horodatage_lecture", "horodatage")
     )
 
@@ -100,7 +108,8 @@ def build_matched_reads(
 
     def stage() -> Pending:
         index = RoadIndex.build(roads, rules.distance_m)
-        return table.stage_overwrite(enrich(in_period, index, rules.lap_gap_seconds))
+        enriched = enrich(in_period, index, rules.lap_gap_seconds)
+        return table.stage_overwrite(enriched, clustered=True)
 
     pending, _ = together(
         warehouse.spark, stage, lambda: _save_boundary(warehouse, in_period, period, fingerprint)

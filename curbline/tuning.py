@@ -3,6 +3,8 @@
 They change how work is divided, never what a job returns.
 """
 
+import math
+
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.curbline.taskRows"
@@ -26,3 +28,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def most_splits(spark: SparkSession) -> int:
     """Pieces beyond which splitting no longer evens out the tasks of a shuffle."""
     return 4 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks that keep every core busy with at most `task_rows` each, up to `most_splits`."""
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows(spark)))
+    return min(wanted, most_splits(spark))

@@ -247,3 +247,14 @@ def test_correcting_many_detected_reads_shuffles_only_the_faulty_vehicles(
     assert corrections.correct_detected_swaps(warehouse, roads, faults) == 30
     assert vehicles_shuffled == {"car"}
     assert metres_north(warehouse) == [-4] * 30 + [-5] * 30
+
+
+def test_whole_matched_reads_are_shuffled_once(
+    warehouse, street, two_patrols, small_broadcasts, checkpoints, writes
+):
+    build_matched_reads(warehouse, warehouse.reads().read(), road_layout(street), period(0, 100))
+    shuffles = exchanged([*writes, *(plan for plan, _ in checkpoints)])
+    assert sum("foot_x" in columns for columns in shuffles) == 1
+    assert rows(warehouse.matched_reads().read(), "sk_f_lect", "tour", "id_tour", "direction") == [
+        (key, 1, 1 + key // 30, 1) for key in range(60)
+    ]
