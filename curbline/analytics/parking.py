@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline import tuning
 from curbline.functions import clock
 from curbline.functions.fields import distinct_plates, has_plate, is_infraction
 from curbline.functions.projection import located_on_plane
@@ -186,8 +187,14 @@ def infraction_rollup(reads: DataFrame, roads: DataFrame) -> DataFrame:
 
 
 def density_grid(reads: DataFrame, cell_sizes_m: Sequence[int] = (50, 250, 1000)) -> DataFrame:
-    """Located reads summed into square map cells of each size."""
-    cells = located_on_plane(reads).withColumn("cell_m", F.explode(F.lit(list(cell_sizes_m))))
+    """Located reads summed into square map cells of each size.
+
+    A task holds every plate and day of its cells in memory. The reads are therefore first cut
+    into compact areas of equally many, with more areas as the reads grow in number.
+    """
+    tasks = tuning.tasks_for(reads.sparkSession, reads.count())
+    areas = reads.repartitionByRange(tasks, F.round("latitude", 2), "longitude", "sk_f_lect")
+    cells = located_on_plane(areas).withColumn("cell_m", F.explode(F.lit(list(cell_sizes_m))))
     indexes = (F.expr(f"floor({axis} / cell_m) AS cell_{axis}") for axis in "xy")
     return cells.groupBy("cell_m", *indexes).agg(
         F.count("*").alias("read_count"),

@@ -89,7 +89,7 @@ def infraction_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads summed into square map cells at three zoom levels."""
-    return parking.density_grid(Workspace(spark, data_dir).spread_reads)
+    return parking.density_grid(Workspace(spark, data_dir).reads)
 
 
 def infraction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Reports on inputs small enough to work out by hand. Plates and postal areas are made up."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from curbline.analytics import studies, vendors
+from curbline.analytics import parking, studies, vendors
 from curbline.operators.roads import road_layout
 from curbline.queries.studies import pseudonymous_study_export
-from tests.support import frame, place, read, request, road, rows
+from tests.support import frame, place, plan_of, read, request, road, rows
 
 DAY = 86_400
 JUNE_FIRST, JUNE_SECOND = ("2023-06-01",) * 2, ("2023-06-02",) * 2
@@ -74,3 +75,11 @@ def test_the_first_read_is_the_partner_only_within_a_micrometre(spark, farther_b
     ]
     found = vendors._partners(frame(spark, schema, patrol), frame(spark, schema, scan)).frame
     assert rows(found, "candidates", "partner.sk_f_lect") == [(2, partner)] * 17
+
+
+def test_the_density_grid_takes_more_tasks_for_more_reads(spark, small_tasks):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    reads = [read(key, key % 3 * DAY, (10, 10), plaque=f"P{key % 7}") for key in range(40 * tasks)]
+    grid = parking.density_grid(frame(spark, "plate_reads", reads))
+    assert re.search(rf"rangepartitioning\(.*, {tasks}\)", plan_of(grid))
+    assert rows(grid, "read_count", "plates", "days_seen") == [(len(reads), 7, 3)] * 3
