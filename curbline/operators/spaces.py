@@ -15,6 +15,7 @@ HALF_SPACE_M = 3
 MIN_READS = 2
 
 _CURB = ("segment", "side")
+_STRETCH_M = 100
 
 
 def learn_spaces(matched: DataFrame, roads: DataFrame, min_reads: int = MIN_READS) -> DataFrame:
@@ -66,11 +67,21 @@ def learn_spaces(matched: DataFrame, roads: DataFrame, min_reads: int = MIN_READ
 
 def assign_spaces(matched: DataFrame, spaces: DataFrame) -> DataFrame:
     """Give road-matched reads the `space` they lie in, or null."""
-    metres = spaces.select(
-        *_CURB, "space", F.explode(F.sequence("first_metre", "last_metre")).alias("metre")
+    first, last = (F.floor(F.col(end) / _STRETCH_M) for end in ("first_metre", "last_metre"))
+    stretch = [*_CURB, "_stretch"]
+    stretches = (
+        spaces.withColumn("_stretch", F.explode(F.sequence(first, last)))
+        .groupBy(*stretch)
+        .agg(F.collect_list(F.struct("space", "first_metre", "last_metre")).alias("_spaces"))
+    )
+    metre = F.floor("distance_sur_segment")
+    placed = matched.withColumn("_stretch", F.floor(metre / _STRETCH_M))
+    holding = F.filter("_spaces", lambda s: metre.between(s["first_metre"], s["last_metre"]))
+    return (
+        lookup(placed, stretches, stretch, "left", spread_by=["sk_f_lect"])
+        .withColumn("space", F.get(holding, 0)["space"])
+        .drop("_stretch", "_spaces")
     )
-    placed = matched.select("*", _metre())
-    return lookup(placed, metres, [*_CURB, "metre"], "left", spread_by=["sk_f_lect"]).drop("metre")
 
 
 def _metre() -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from curbline.functions.clock import utc_day
 from curbline.operators.checks import require_unique
-from curbline.operators.joins import fits_broadcast, lookup
+from curbline.operators.joins import fits_broadcast, join_in_order, lookup
 from curbline.parallel import together
 from curbline.scratch import Measured, checkpoint
 from curbline.session import TIMESTAMPS_WITH_STATISTICS, session_settings
@@ -254,6 +254,9 @@ class Table:
     ) -> DataFrame:
         """Apply changes of any number, and leave the rows clustered as they are stored."""
         order = self.layout.sort_by
+        if key in order and set(order) <= set(changes.columns) - set(columns):
+            keyed = changes.where(F.col(key).isNotNull()).select(*order, *columns)
+            return _with_new_values(join_in_order(stored, keyed, order, "_new"), columns)
         updated = _joined(stored, changes, key, columns)
         if order:
             return updated.repartitionByRange(*order)

@@ -258,3 +258,13 @@ def test_whole_matched_reads_are_shuffled_once(
     assert rows(warehouse.matched_reads().read(), "sk_f_lect", "tour", "id_tour", "direction") == [
         (key, 1, 1 + key // 30, 1) for key in range(60)
     ]
+
+
+def test_filling_in_every_space_shuffles_the_stored_reads_once(
+    warehouse, street, two_patrols, small_broadcasts, writes
+):
+    assert corrections.derive_spaces(warehouse, road_layout(street)) == 60
+    assert sum("plaque" in columns for columns in exchanged(writes)) == 1
+    assert rows(warehouse.reads().read(), "sk_f_lect", "no_place_derivee") == [
+        (key, f"{'LR'[key // 30]}{key % 30 // 2 + 1}") for key in range(60)
+    ]

@@ -115,3 +115,11 @@ def test_overlapping_settings_last_until_the_last_block_ends(spark):
     assert spark.conf.get("spark.curbline.example") == "on"
     second.close()
     assert spark.conf.get("spark.curbline.example", None) is None
+
+
+def test_a_large_update_reaches_every_copy_and_inserts_nothing(spark, warehouse, small_tasks):
+    table = warehouse.reads()
+    table.append(frame(spark, "plate_reads", [read(1), read(2), read(2)]))
+    changes = frame(spark, "plate_reads", [read(2, ind_infraction=None, plaque="other"), read(9)])
+    table.stage_update(changes, "sk_f_lect", ["ind_infraction"]).commit()
+    assert rows(table.read(), "plaque", "ind_infraction") == [("P1", 0), ("P2", None), ("P2", None)]
