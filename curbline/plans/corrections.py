@@ -150,7 +150,8 @@ def derive_segments(warehouse: Warehouse, roads: DataFrame) -> DataFrame:
             derived.alias("no_troncon_derive"),
         )
     ).frame
-    table.stage_update(matched.where("NOT up_to_date"), "sk_f_lect", ["no_troncon_derive"]).commit()
+    changes = matched.where("NOT up_to_date").drop("side", "up_to_date")
+    table.stage_update(changes, "sk_f_lect", ["no_troncon_derive"]).commit()
     return matched.select("sk_f_lect", "side")
 
 

@@ -268,3 +268,12 @@ def test_filling_in_every_space_shuffles_the_stored_reads_once(
     assert rows(warehouse.reads().read(), "sk_f_lect", "no_place_derivee") == [
         (key, f"{'LR'[key // 30]}{key % 30 // 2 + 1}") for key in range(60)
     ]
+
+
+def test_filling_in_every_segment_shuffles_the_stored_reads_once(
+    warehouse, street, two_patrols, small_broadcasts, writes
+):
+    sides = corrections.derive_segments(warehouse, road_layout(street))
+    assert sum("plaque" in columns for columns in exchanged(writes)) == 1
+    assert rows(sides) == [(key, 1 if key >= 30 else -1) for key in range(60)]
+    assert rows(warehouse.reads().read(), "no_troncon_derive") == [("1",)] * 60
