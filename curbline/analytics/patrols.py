@@ -9,7 +9,7 @@ from curbline.functions.points import distance, is_located
 from curbline.functions.projection import located_on_plane, with_plane_position
 from curbline.operators import laps as lap_rules
 from curbline.operators.joins import lookup
-from curbline.operators.road_match import reads_on_roads
+from curbline.operators.road_match import RoadIndex, reads_on_roads
 from curbline.operators.roads import with_lengths
 from curbline.operators.sessions import starts_session
 from curbline.operators.simplify import simplify
@@ -85,18 +85,17 @@ def simplified_traces(reads: DataFrame, tolerance_m: float = 15) -> DataFrame:
     )
 
 
-def read_hands(reads: DataFrame, roads: DataFrame) -> DataFrame:
+def read_hands(reads: DataFrame, roads: DataFrame, index: RoadIndex | None = None) -> DataFrame:
     """Reads on two-way streets with their `hand`: 1 right of the direction of travel, -1 left.
 
     Patrols mostly read their right side on such streets, so many left reads betray a swap.
+    An `index` of the roads, if there is one already, saves building another.
     """
     two_way = roads.where("sens_cir = 0").select("segment")
-    matched = reads_on_roads(reads, roads).select(
+    matched = reads_on_roads(reads.where("sk_d_vehicule IS NOT NULL"), index or roads).select(
         *lap_rules.PASS, *READ_ORDER, "date_lecture", "distance_sur_segment", "side"
     )
-    numbered = lap_rules.number_laps(lookup(matched, two_way, ["segment"], "left_semi"))
-    summaries = lap_rules.summarize_laps(numbered, count_plates=False)
-    directed = lap_rules.with_lap_columns(numbered, summaries, "direction")
+    directed = lap_rules.with_directions(lookup(matched, two_way, ["segment"], "left_semi"))
     return directed.selectExpr(
         "sk_d_vehicule", *READ_ORDER, "date_lecture", "side * direction AS hand"
     ).where("hand != 0")

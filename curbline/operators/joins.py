@@ -34,6 +34,7 @@ def lookup(
 
     The table is measured and broadcast if it is small, so the facts are not shuffled at all.
     Otherwise each busy key is spread over several tasks, with a copy of its table rows in each.
+    If no key is busy, a table that is already partitioned by `on` stays where it is.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
@@ -45,8 +46,11 @@ def lookup(
     if fits_broadcast(measured, most_bytes):
         return facts.join(F.broadcast(measured.frame), on, how)
 
+    busy = _busy_keys(facts, on)
+    if not busy.rows:
+        return facts.join(measured.frame.hint("merge"), on, how)
     salt = spare_name(facts, "salt")
-    salted, copies = _spread(facts, measured.frame, _busy_keys(facts, on), salt, spread_by)
+    salted, copies = _spread(facts, measured.frame, busy.frame, salt, spread_by)
     return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
 
 
@@ -60,7 +64,7 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     right = measured.frame
     if fits_broadcast(measured):
         return left.join(F.broadcast(right), on)
-    busy_left, busy_right = _busy_keys(left, on), _busy_keys(right, on)
+    busy_left, busy_right = _busy_keys(left, on).frame, _busy_keys(right, on).frame
     left, right = _spread(left, right, busy_left, "_row")
     right, left = _spread(right, left, busy_right, "_column")
     return left.join(right.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
@@ -104,7 +108,7 @@ def _spread(
     )
 
 
-def _busy_keys(facts: DataFrame, on: list[str]) -> DataFrame:
+def _busy_keys(facts: DataFrame, on: list[str]) -> Measured:
     """Keys estimated to exceed one task's share, with the `_ways` to spread each.
 
     A key outside the `n` busiest holds less than `1/n` of the rows, so a list as long as the
@@ -123,4 +127,4 @@ def _busy_keys(facts: DataFrame, on: list[str]) -> DataFrame:
         .orderBy(F.desc("_ways"))
         .limit(splits)
     )
-    return checkpoint(busiest.withColumn("_ways", F.least("_ways", F.lit(splits)))).frame
+    return checkpoint(busiest.withColumn("_ways", F.least("_ways", F.lit(splits))))

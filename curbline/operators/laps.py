@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.fields import distinct_plates
 from curbline.operators.joins import lookup
 from curbline.operators.road_match import reads_on_roads
-from curbline.operators.sessions import number_sessions
+from curbline.operators.sessions import number_sessions, with_session_rise
 from curbline.operators.timeline import Timeline, number_rows
 from curbline.schemas import READ_ORDER
 from curbline.scratch import Measured, checkpoint
@@ -28,19 +28,25 @@ def number_laps(
     return number_sessions(Timeline.of(stored, by, READ_ORDER), "tour", gap_seconds)
 
 
+def with_directions(matched: DataFrame, gap_seconds: int = LAP_GAP_SECONDS) -> DataFrame:
+    """Give road-matched reads their lap's `direction`, in the one shuffle that forms the laps."""
+    passes = Timeline.of(checkpoint(matched), PASS, READ_ORDER)
+    advanced = with_session_rise(passes, "_advance", F.col("distance_sur_segment"), gap_seconds)
+    return advanced.withColumn("direction", _direction(F.col("_advance"))).drop("_advance")
+
+
 def summarize_laps(numbered: DataFrame, count_plates: bool = True) -> DataFrame:
     """One row per lap of `number_laps`, with its times, counts and direction.
 
     `direction` is 1 if the lap ends farther along the road than it began, -1 if nearer, else 0.
     """
     advance = F.max_by("distance_sur_segment", "place") - F.min_by("distance_sur_segment", "place")
-    direction = F.when(F.abs(advance) > STANDSTILL_M, F.signum(advance).cast("int")).otherwise(0)
     return numbered.groupBy(*LAP).agg(
         F.min("horodatage_lecture").alias("horodatage_tour"),
         F.max("horodatage_lecture").alias("end_time"),
         F.count("*").alias("read_count"),
         *([distinct_plates().alias("plates")] if count_plates else []),
-        direction.alias("direction"),
+        _direction(advance).alias("direction"),
     )
 
 
@@ -60,3 +66,7 @@ def with_lap_ids(summaries: DataFrame) -> DataFrame:
 def with_lap_columns(numbered: DataFrame, summaries: DataFrame, *columns: str) -> DataFrame:
     """Copy `columns` of each lap's summary onto its reads."""
     return lookup(numbered, summaries.select(*LAP, *columns), LAP, spread_by=["sk_f_lect"])
+
+
+def _direction(advance: Column) -> Column:
+    return F.when(F.abs(advance) > STANDSTILL_M, F.signum(advance).cast("int")).otherwise(0)

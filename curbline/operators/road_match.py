@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline import tuning
 from curbline.functions.fields import evaluate_once
 from curbline.functions.projection import located_on_plane, with_plane_position
 from curbline.operators.joins import lookup
@@ -43,6 +44,8 @@ class RoadIndex:
 
     A cell with very many edges has several rows, or pages, so that no row grows without bound.
     Only the points in such cells are shuffled, to choose among their pages.
+
+    The index of a large network stays partitioned by cell, so that points come to it.
     """
 
     cells: Measured
@@ -76,7 +79,8 @@ class RoadIndex:
         if nearest_only:
             ranked = ranked.where(f"centre_m <= least_m + {_diagonal(cell_m)}D")
         far_m = F.expr(f"min(centre_m) FILTER (WHERE rank >= {_SPELLED_OUT}) AS _far_m")
-        return cls(_pages(ranked, _CELL, edges_per_page, far_m), radius_m, cell_m, tuple(carried))
+        cells = _pages(ranked, _CELL, edges_per_page, far_m, partitioned=_exceeds_one_task(roads))
+        return cls(cells, radius_m, cell_m, tuple(carried))
 
     def nearest(self, points: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the closest road to rows that have plane coordinates `x`, `y` and a unique `key`.
@@ -139,9 +143,14 @@ def match_reads(reads: DataFrame, roads: DataFrame, radius_m: float = SEARCH_RAD
     return index.nearest(with_plane_position(reads), ["sk_f_lect"], "left")
 
 
-def reads_on_roads(reads: DataFrame, roads: DataFrame, radius_m: float = ON_ROAD_M) -> DataFrame:
+def reads_on_roads(
+    reads: DataFrame, roads: DataFrame | RoadIndex, radius_m: float = ON_ROAD_M
+) -> DataFrame:
     """Only the reads within `radius_m` of a road, each with the nearest one."""
-    return RoadIndex.build(roads, radius_m).nearest(located_on_plane(reads), ["sk_f_lect"])
+    index = roads if isinstance(roads, RoadIndex) else RoadIndex.build(roads, radius_m)
+    if index.radius_m != radius_m:
+        raise ValueError(f"the roads are indexed for {index.radius_m} m, not for {radius_m} m")
+    return index.nearest(located_on_plane(reads), ["sk_f_lect"])
 
 
 def locate_on_own_road(points: DataFrame, roads: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -162,7 +171,18 @@ def locate_on_own_road(points: DataFrame, roads: DataFrame, key: Sequence[str])
     return _describe_match(chosen.selectExpr(*kept, "inline(array(_edge))"), kept)
 
 
-def _pages(ranked: DataFrame, by: Sequence[str], edges_per_page: int, *more: Column) -> Measured:
+def _exceeds_one_task(roads: DataFrame) -> bool:
+    (vertices,) = roads.agg(F.zeroifnull(F.sum(F.array_size("vertices")))).first()
+    return vertices > tuning.task_rows(roads.sparkSession)
+
+
+def _pages(
+    ranked: DataFrame,
+    by: Sequence[str],
+    edges_per_page: int,
+    *more: Column,
+    partitioned: bool = False,
+) -> Measured:
     """Pack each group's edges by their `rank` into rows: `_near` has the first, `_far` the rest."""
     near, far = (f"FILTER (WHERE rank {test} {_SPELLED_OUT})" for test in ("<", ">="))
     pages = ranked.groupBy(*by, F.expr(f"rank div {edges_per_page} AS _page")).agg(
@@ -171,7 +191,7 @@ def _pages(ranked: DataFrame, by: Sequence[str], edges_per_page: int, *more: Col
         *more,
     )
     pages = pages.selectExpr("*", f"max(_page) OVER (PARTITION BY {', '.join(by)}) > 0 AS _paged")
-    return checkpoint(pages, last_page=F.max("_page"))
+    return checkpoint(pages, partitioned=partitioned, last_page=F.max("_page"))
 
 
 def _choose_in_row(

@@ -1,12 +1,21 @@
 """Cutting a key's events into sessions wherever they pause for too long."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import MICROS_PER_SECOND, micros_between
-from curbline.operators.timeline import Timeline, previous, row_number, running_sum
+from curbline.operators.timeline import (
+    Timeline,
+    following,
+    latest,
+    previous,
+    remaining_max,
+    row_number,
+    running_sum,
+)
 
 
 def starts_session(before: Column | str, time: Column | str, gap_seconds: int) -> Column:
@@ -26,6 +35,26 @@ def number_sessions(timeline: Timeline, name: str, gap_seconds: int) -> DataFram
     return numbered.frame.withColumn(name, F.col(name).cast("int")).drop("_before")
 
 
+def with_session_rise(timeline: Timeline, name: str, value: Column, gap_seconds: int) -> DataFrame:
+    """Give every row the rise of `value`, never null, from its session's first row to its last.
+
+    The sessions are those of `number_sessions`. No summary of them is joined back to the rows.
+    """
+    time = F.col(timeline.order[0])
+    starts = starts_session("_before", time, gap_seconds)
+    placing = {"_place": row_number(), "_before": previous(time), "_prior": previous(value)}
+    # A session ends just before the next one starts, or else with its group.
+    ends = {
+        "_first": latest(F.when(starts, value)),
+        "_last": following(F.when(starts, F.col("_prior"))),
+        "_final": remaining_max(F.struct("_place", value.alias("value"))),
+    }
+    # Going by place keeps rows that tie in the same order, forwards and backwards.
+    spanned = replace(timeline.scan(**placing), order=("_place",)).scan(**ends).frame
+    rise = F.coalesce("_last", "_final.value") - F.col("_first")
+    return spanned.withColumn(name, rise).drop(*placing, *ends)
+
+
 def bursts(
     events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, *totals: Column
 ) -> DataFrame:

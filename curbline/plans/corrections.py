@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import utc_days
 from curbline.functions.fields import evaluate_once
-from curbline.functions.points import coordinates_from_wkt, read_point
+from curbline.functions.points import coordinates_from_wkt, make_point, read_point
 from curbline.functions.projection import PLANE
 from curbline.operators.joins import broadcast_if_small, lookup
-from curbline.operators.road_match import reads_on_roads
+from curbline.operators.road_match import RoadIndex, reads_on_roads
 from curbline.operators.roads import road_layout
 from curbline.operators.spaces import assign_spaces, learn_spaces
 from curbline.parallel import together
@@ -18,7 +18,7 @@ from curbline.plans.matching import MATCHED_COLUMNS, MatchRules, Period, build_m
 from curbline.plans.roads import replace_roads
 from curbline.schemas import COORDINATE
 from curbline.scratch import checkpoint
-from curbline.sources.tables import Pending, Table
+from curbline.sources.tables import Pending, Table, new_value
 from curbline.warehouse import Warehouse
 
 _POSITION = ("longitude", "latitude", "geom_point")
@@ -89,7 +89,9 @@ def correct_side_of_street(
     return stage_side_correction(warehouse, roads, swap, rules).commit()
 
 
-def correct_detected_swaps(warehouse: Warehouse, roads: DataFrame, faults: DataFrame) -> int:
+def correct_detected_swaps(
+    warehouse: Warehouse, roads: DataFrame | RoadIndex, faults: DataFrame
+) -> int:
     """Mirror many vehicles' reads in one pass, and return how many moved.
 
     `faults` has one row per `sk_d_vehicule`, with the `start_time` and `end_time` of its first and
@@ -187,14 +189,13 @@ def derive_spaces(warehouse: Warehouse, roads: DataFrame) -> int:
 
 def _stage_mirroring(table: Table, matched: DataFrame, label: str) -> Pending:
     """Mirror the stored reads among `matched` that never were, and mark them with `label`."""
-    marks = {
+    derived = {
+        "geom_point": make_point(new_value("longitude"), new_value("latitude")),
         "mirrored_by": F.lit(label),
         "recorded_longitude": F.col("longitude"),
         "recorded_latitude": F.col("latitude"),
     }
-    due = matched.where(F.col("mirrored_by").isNull()).withColumns(marks)
-    moved = mirror_across_road(due).withColumn("geom_point", read_point())
-    columns, patrol_day = [*_POSITION, *marks], ["sk_d_vehicule", "date_lecture"]
-    return table.stage_update(
-        moved.select("sk_f_lect", *patrol_day, *columns), "sk_f_lect", columns, within=patrol_day
-    )
+    moved = mirror_across_road(matched.where(F.col("mirrored_by").isNull()))
+    columns, patrol_day = ["longitude", "latitude"], ["sk_d_vehicule", "date_lecture"]
+    changes = moved.select("sk_f_lect", *patrol_day, *columns)
+    return table.stage_update(changes, "sk_f_lect", columns, within=patrol_day, derived=derived)

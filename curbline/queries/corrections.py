@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.analytics import patrols
 from curbline.operators.joins import lookup
+from curbline.operators.road_match import ON_ROAD_M, RoadIndex
 from curbline.plans import corrections, ingest
 from curbline.plans.corrections import SideSwap
 from curbline.plans.matching import Period, build_matched_reads
@@ -84,8 +85,9 @@ def detected_swap_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads as stored after mirroring every left-right fault that the data itself reveals."""
     space = Workspace(spark, data_dir)
     space.copy_reads()
-    faults = patrols.swap_periods(patrols.read_hands(space.spread_reads, space.roads))
-    corrections.correct_detected_swaps(space.warehouse, space.roads, faults)
+    index = RoadIndex.build(space.roads, ON_ROAD_M)
+    faults = patrols.swap_periods(patrols.read_hands(space.spread_reads, space.roads, index))
+    corrections.correct_detected_swaps(space.warehouse, index, faults)
     mirrored = space.warehouse.reads().read(audit=True).where(F.col("mirrored_by").isNotNull())
     return mirrored.selectExpr("sk_f_lect", "sk_d_vehicule", *_POSITION)
 

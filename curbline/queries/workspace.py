@@ -60,7 +60,7 @@ class Workspace:
     def copy_reads(self) -> int:
         """Fill the warehouse's fact table from the data set, and return its last key."""
         table = self.warehouse.reads()
-        table.append(self.reads)
+        table.stage_append(self.reads, clustered=table.is_clustered(self.reads)).commit()
         return last_key(table)
 
     def copy_registry(self) -> None:

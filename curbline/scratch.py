@@ -67,10 +67,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder.uri
 
 
-def checkpoint(frame: DataFrame, **totals: Column) -> Measured:
-    """Compute a frame once, cut its lineage and measure it in the same pass."""
+def checkpoint(frame: DataFrame, *, partitioned: bool = False, **totals: Column) -> Measured:
+    """Compute a frame once, cut its lineage and measure it in the same pass.
+
+    If it is to stay `partitioned`, it is stored as by `checkpoint_partitioned`.
+    """
     observed, observation = _observe(frame, totals)
-    return _measured(_store(observed), observation.get)
+    stored = checkpoint_partitioned(observed) if partitioned else _store(observed)
+    return _measured(stored, observation.get)
 
 
 def checkpoint_partitioned(frame: DataFrame) -> DataFrame:
@@ -81,6 +85,12 @@ def checkpoint_partitioned(frame: DataFrame) -> DataFrame:
     return _store(frame)
 
 
+def total_bytes(schema: T.StructType) -> Column:
+    """A total to ask for: the size in memory of only the columns in `schema`."""
+    row_bytes = " + ".join(_bytes_sql(_quoted(f.name), f.dataType) for f in schema)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
 def measure(frame: DataFrame, **totals: Column) -> Measured:
     """Measure a frame that is cheap to compute again, without storing it."""
     return _measured(frame, frame.agg(*_measures(frame, totals)).first().asDict())
@@ -156,10 +166,9 @@ def _observe(frame: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Ob
 
 
 def _measures(frame: DataFrame, totals: dict[str, Column]) -> list[Column]:
-    row_bytes = " + ".join(_bytes_sql(_quoted(f.name), f.dataType) for f in frame.schema)
     return [
         F.expr("count(1) AS _rows"),
-        F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"),
+        total_bytes(frame.schema).alias("_bytes"),
         *(total.alias(name) for name, total in totals.items()),
     ]
 

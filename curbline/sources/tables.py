@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbline import tuning
 from curbline.functions.clock import utc_day
 from curbline.operators.checks import require_unique
 from curbline.operators.joins import fits_broadcast, join_in_order, lookup
 from curbline.parallel import together
-from curbline.scratch import Measured, checkpoint
+from curbline.scratch import Measured, checkpoint, total_bytes
 from curbline.session import TIMESTAMPS_WITH_STATISTICS, session_settings
 from curbline.sources.files import Location, escape_glob
 
@@ -29,6 +30,7 @@ Grain = Literal["month", "day"]
 
 _PERIOD = "period"
 _WHOLE_TABLE = "all"
+_STRUCT_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -156,13 +158,27 @@ class Table:
             return [_WHOLE_TABLE]
         return [period for (period,) in rows.select(self._period()).distinct().collect()]
 
-    def locate(self, rows: DataFrame) -> tuple[Measured, list[str]]:
-        """Checkpoint rows, and find their `periods_of` in the same pass."""
+    def locate(self, rows: DataFrame, **totals: Column) -> tuple[Measured, list[str]]:
+        """Checkpoint rows, and find their `periods_of` and any `totals` in the same pass."""
         if not self.layout.date:
-            return checkpoint(rows), [_WHOLE_TABLE]
-        measured = checkpoint(rows, periods=F.collect_set(self._period()))
+            return checkpoint(rows, **totals), [_WHOLE_TABLE]
+        measured = checkpoint(rows, periods=F.collect_set(self._period()), **totals)
         return measured, list(measured.totals["periods"])
 
+    def is_clustered(self, rows: DataFrame) -> bool:
+        """Whether a dated table can take `rows` without a shuffle, judged by a scan of their dates.
+
+        It can if they keep half the cores busy, and make at most twice the files of sorted rows.
+        """
+        pieces = rows.select(F.spark_partition_id().alias("task"), self._period().alias(_PERIOD))
+        by_task = pieces.groupBy("task").agg(
+            F.count("*").alias("rows"), F.collect_set(_PERIOD).alias("periods")
+        )
+        periods = F.size(F.array_distinct(F.flatten(F.collect_set("periods"))))
+        few_files = F.sum(F.size("periods")) <= 2 * (F.count("*") + periods)
+        even = F.max("rows") * self.spark.sparkContext.defaultParallelism <= 2 * F.sum("rows")
+        return bool(by_task.agg(few_files & even).first()[0])
+
     def unchanged(self) -> Pending:
         """A change to no rows, which can still commit notes."""
         return Pending(self, self._version)
@@ -181,7 +197,12 @@ class Table:
         return self._stage(rows, replace(base, maxima={}) if periods is None else base, clustered)
 
     def stage_update(
-        self, changes: DataFrame, key: str, columns: Sequence[str], within: Sequence[str] = ()
+        self,
+        changes: DataFrame,
+        key: str,
+        columns: Sequence[str],
+        within: Sequence[str] = (),
+        derived: Mapping[str, Column] | None = None,
     ) -> Pending:
         """Overwrite `columns` in the rows that have a `key` of `changes`, inserting nothing.
 
@@ -189,22 +210,28 @@ class Table:
         change are read and rewritten. Few changes are applied without shuffling those. If many
         fall `within` few groups, name the required columns that form the groups and carry their
         stored values too. The rows of all other groups are then not shuffled either.
+
+        The columns `derived` are overwritten in the same rows, but need not travel with the
+        changes. They are computed from a row's stored values and the `new_value` of its `columns`.
         """
-        measured, periods = self.locate(changes)
+        carried = total_bytes(changes.select(key, *columns).schema) + _STRUCT_BYTES * F.count("*")
+        measured, periods = self.locate(changes, carried=carried)
         if not measured.rows:
             return self.unchanged()
+        values = {**{name: new_value(name) for name in columns}, **(derived or {})}
 
         def updated() -> DataFrame:
             stored = self.read(periods, audit=True)
-            if fits_broadcast(measured):
-                return _joined(stored, F.broadcast(measured.frame), key, columns)
+            if fits_broadcast(replace(measured, bytes=measured.totals["carried"])):
+                return _joined(stored, F.broadcast(measured.frame), key, columns, values)
             groups = checkpoint(measured.frame.select(*within).distinct()) if within else None
             if not groups or not fits_broadcast(groups):
-                return self._shuffled_update(stored, measured.frame, key, columns)
+                return self._shuffled_update(stored, measured.frame, key, columns, values)
             touched, others = (
                 lookup(stored, groups, within, how) for how in ("left_semi", "left_anti")
             )
-            return others.unionByName(self._shuffled_update(touched, measured.frame, key, columns))
+            changed = self._shuffled_update(touched, measured.frame, key, columns, values)
+            return others.unionByName(changed)
 
         _, pending = together(
             self.spark,
@@ -250,14 +277,19 @@ class Table:
             self.number, self._version = self.number + 1, version
 
     def _shuffled_update(
-        self, stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]
+        self,
+        stored: DataFrame,
+        changes: DataFrame,
+        key: str,
+        columns: Sequence[str],
+        values: Mapping[str, Column],
     ) -> DataFrame:
         """Apply changes of any number, and leave the rows clustered as they are stored."""
         order = self.layout.sort_by
         if key in order and set(order) <= set(changes.columns) - set(columns):
             keyed = changes.where(F.col(key).isNotNull()).select(*order, *columns)
-            return _with_new_values(join_in_order(stored, keyed, order, "_new"), columns)
-        updated = _joined(stored, changes, key, columns)
+            return _with_new_values(join_in_order(stored, keyed, order, "_new"), values)
+        updated = _joined(stored, changes, key, columns, values)
         if order:
             return updated.repartitionByRange(*order)
         if self.layout.date:
@@ -282,7 +314,8 @@ class Table:
         if layout.sort_by:
             arranged = arranged.sortWithinPartitions(*partitioning, *layout.sort_by)
         batch = f"data/{uuid.uuid4().hex}"
-        with session_settings(rows.sparkSession, TIMESTAMPS_WITH_STATISTICS):
+        splits = tuning.sortable_splits(rows.sparkSession) if layout.sort_by and clustered else {}
+        with session_settings(rows.sparkSession, TIMESTAMPS_WITH_STATISTICS | splits):
             arranged.write.partitionBy(*partitioning).parquet(f"{self._root.uri}/{batch}")
         totals = observation.get
         version = self._with_batch(replace(base, schema=schema.jsonValue()), batch, totals)
@@ -341,14 +374,26 @@ class Table:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
 
-def _joined(stored: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def new_value(column: str) -> Column:
+    """What an update puts into `column`, for computing its `derived` columns."""
+    return F.col("_new")[column]
+
+
+def _joined(
+    stored: DataFrame,
+    changes: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    values: Mapping[str, Column],
+) -> DataFrame:
     packed = changes.select(key, F.struct(*columns).alias("_new"))
-    return _with_new_values(stored.join(packed, key, "left"), columns)
+    return _with_new_values(stored.join(packed, key, "left"), values)
 
 
-def _with_new_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = {c: F.expr(f"if(_new IS NULL, `{c}`, _new.`{c}`)") for c in columns}
-    return rows.withColumns(values).drop("_new")
+def _with_new_values(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    unchanged = F.col("_new").isNull()
+    chosen = {c: F.when(unchanged, F.col(f"`{c}`")).otherwise(new) for c, new in values.items()}
+    return rows.withColumns(chosen).drop("_new")
 
 
 def _folders_reaching(version: Version, days: Iterable[int] | None) -> list[tuple[str, str]]:

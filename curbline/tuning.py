@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.curbline.taskRows"
 BROADCAST_BYTES = "spark.curbline.broadcastBytes"
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# In a sort, reads take about ten times the room that they take in Parquet.
+_SORTABLE_SPLIT_BYTES = 32 * 1024 * 1024
+
 
 def task_rows(spark: SparkSession) -> int:
     """Rows that one task takes on before a group, trace or graph is split."""
@@ -34,3 +38,9 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """Tasks that keep every core busy with at most `task_rows` each, up to `most_splits`."""
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows(spark)))
     return min(wanted, most_splits(spark))
+
+
+def sortable_splits(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a task gets no more Parquet than it can sort without spilling."""
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {_SPLIT_BYTES: str(min(to_bytes(spark.conf.get(_SPLIT_BYTES)), _SORTABLE_SPLIT_BYTES))}

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from curbline import tuning
 from curbline.analytics import patrols
 from curbline.operators.checks import IntegrityError
 from curbline.operators.road_match import RoadIndex
@@ -13,6 +14,8 @@ from curbline.operators.roads import road_layout
 from curbline.plans import copies, corrections, ingest
 from curbline.plans.corrections import SideSwap
 from curbline.plans.matching import Period, build_matched_reads
+from curbline.queries.corrections import detected_swap_correction
+from curbline.session import session_settings
 from curbline.sources import database
 from tests.support import NOON, exchanged, frame, place, read, record, road, rows
 
@@ -277,3 +280,40 @@ def test_filling_in_every_segment_shuffles_the_stored_reads_once(
     assert sum("plaque" in columns for columns in exchanged(writes)) == 1
     assert rows(sides) == [(key, 1 if key >= 30 else -1) for key in range(60)]
     assert rows(warehouse.reads().read(), "no_troncon_derive") == [("1",)] * 60
+
+
+def test_finding_and_mirroring_faults_share_one_road_index(
+    spark, warehouse, street, two_patrols, tmp_path, monkeypatch
+):
+    warehouse.reads().read().write.parquet(f"{tmp_path}/plate_reads.parquet")
+    street.write.parquet(f"{tmp_path}/road_segments.parquet")
+    monkeypatch.setattr(RoadIndex, "build", build := Mock(wraps=RoadIndex.build))
+    mirrored = detected_swap_correction(spark, str(tmp_path))
+    assert rows(mirrored, "sk_f_lect", "latitude < 45.5") == [(key, True) for key in range(30)]
+    assert build.call_count == 1
+
+
+def test_reads_get_their_hands_in_the_shuffle_that_forms_their_laps(
+    warehouse, street, two_patrols, spark, checkpoints
+):
+    settings = {tuning.BROADCAST_BYTES: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        hands = patrols.read_hands(warehouse.reads().read(), road_layout(street)).checkpoint()
+    assert sum("side" in columns for columns in exchanged(plan for plan, _ in checkpoints)) == 1
+    assert rows(hands, "sk_f_lect", "hand") == [(key, 1 if key >= 30 else -1) for key in range(60)]
+
+
+def test_only_the_new_coordinates_of_mirrored_reads_need_to_fit_a_broadcast(
+    spark, warehouse, street, two_patrols, vehicles_shuffled
+):
+    before = rows(warehouse.reads().read(), "sk_f_lect", "longitude", "latitude")
+    swap = SideSwap("car", period(0, 100))
+    with session_settings(spark, {tuning.BROADCAST_BYTES: "1500"}):
+        assert corrections.correct_side_of_street(warehouse, street, swap) == 30
+    assert vehicles_shuffled == set()
+    assert metres_north(warehouse) == [-4] * 30 + [-5] * 30
+    marks = ("sk_f_lect", "recorded_longitude", "recorded_latitude", "mirrored_by")
+    assert rows(warehouse.reads().read(audit=True), *marks) == [
+        *((*position, swap.label) for position in before[:30]),
+        *((key, None, None, None) for key in range(30, 60)),
+    ]

@@ -4,14 +4,16 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from curbline import tuning
 from curbline.functions.projection import PLANE, located_on_plane, with_plane_position
 from curbline.operators import road_match
-from curbline.operators.laps import laps
+from curbline.operators.laps import laps, with_directions
 from curbline.operators.road_match import RoadIndex, locate_on_own_road, match_reads, reads_on_roads
 from curbline.operators.roads import interpolate, road_layout
+from curbline.session import session_settings
 from curbline.sources.dataset import load
 from tests.brute_force import distance_to_piece
-from tests.support import frame, place, plan_of, read, road, rows
+from tests.support import exchanged, frame, place, plan_of, read, road, rows
 
 BEND = road(1, (0, 0), (100, 0), (100, 100))
 
@@ -127,3 +129,35 @@ def test_locating_shuffles_only_the_points_of_very_long_roads(spark, edges, shuf
     located = locate_on_own_road(assigned, network(spark, street), ["sk_f_lect"])
     assert plan_of(located).count("hashpartitioning") == shuffles
     assert rows(located, "round(distance_sur_segment)", "round(offset_m)") == [(5, 80), (195, 80)]
+
+
+def test_reads_come_to_a_large_index_which_is_not_shuffled_again(spark, small_broadcasts):
+    roads = network(spark, *(road(n, (0, 30 * n), (100, 30 * n)) for n in range(25)))
+    reads = frame(spark, "plate_reads", [read(n, at=(50, 30 * n + 4)) for n in range(25)])
+    with session_settings(spark, {tuning.TASK_ROWS: "40"}):
+        matched = reads_on_roads(reads, roads)
+    assert ["_near" in columns for columns in exchanged([plan_of(matched)])] == [False]
+    assert rows(matched, "sk_f_lect", "segment") == [(n, n) for n in range(25)]
+
+
+def test_an_index_for_another_radius_is_refused(spark):
+    index = RoadIndex.build(network(spark, BEND), 50)
+    with pytest.raises(ValueError, match="indexed for 50 m, not for 10 m"):
+        reads_on_roads(frame(spark, "plate_reads", [read(1)]), index)
+
+
+def test_every_read_gets_its_own_laps_direction_even_if_stored_twice(spark, any_task_size):
+    drives = [([5, 90, 20], 1), ([70], 0), ([60, 0, 40], -1), ([9, 50, 9.0005], 0)] * 3
+    drives.insert(5, (range(100, 0, -1), -1))
+    passes = [
+        ("car", 1, 1000 * lap + step, float(metres), direction)
+        for lap, (positions, direction) in enumerate([*drives, ([1, 2], 1)])
+        for step, metres in enumerate(positions)
+    ]
+    schema = """sk_d_vehicule string, segment long, sk_f_lect long,
+        distance_sur_segment double, wanted int"""
+    matched = frame(spark, schema, passes * 2).withColumn(
+        "horodatage_lecture", F.timestamp_seconds("sk_f_lect")
+    )
+    found = rows(with_directions(matched), "sk_f_lect", "direction")
+    assert found == rows(matched, "sk_f_lect", "wanted")

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from curbline import scratch
+from curbline import scratch, tuning
 from curbline.operators.checks import IntegrityError
+from curbline.queries.workspace import Workspace
 from curbline.session import session_settings
 from curbline.warehouse import Warehouse, last_key
-from tests.support import NOON, frame, read, rows
+from tests.support import NOON, exchanged, frame, read, rows
 
 pytestmark = pytest.mark.usefixtures("plain_session")
 
@@ -123,3 +124,29 @@ def test_a_large_update_reaches_every_copy_and_inserts_nothing(spark, warehouse,
     changes = frame(spark, "plate_reads", [read(2, ind_infraction=None, plaque="other"), read(9)])
     table.stage_update(changes, "sk_f_lect", ["ind_infraction"]).commit()
     assert rows(table.read(), "plaque", "ind_infraction") == [("P1", 0), ("P2", None), ("P2", None)]
+
+
+@pytest.mark.parametrize(("months_per_file", "shuffles"), [(1, 0), (12, 1)])
+def test_a_copy_of_reads_is_shuffled_only_if_its_files_mix_many_months(
+    spark, tmp_path, writes, months_per_file, shuffles
+):
+    files, folder = max(4, spark.sparkContext.defaultParallelism), tmp_path / "plate_reads.parquet"
+    reads = [read(k, 31 * DAY * ((k // 12 + k % months_per_file) % 12)) for k in range(12 * files)]
+    given = frame(spark, "plate_reads", reads)
+    folder.mkdir()
+    whole = given.toArrow()
+    for n in range(files):
+        pq.write_table(whole.slice(12 * n, 12), folder / f"{n}.parquet")
+
+    space = Workspace(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert space.copy_reads() == len(reads) - 1
+    assert len(exchanged(writes)) == shuffles
+    assert rows(space.warehouse.reads().read()) == rows(given)
+
+
+@pytest.mark.parametrize(("setting", "mebibytes"), [("1g", 32), ("2m", 2)])
+def test_splits_that_are_sorted_whole_are_made_smaller_but_never_larger(spark, setting, mebibytes):
+    name = "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {name: setting}):
+        assert tuning.sortable_splits(spark) == {name: str(mebibytes << 20)}
