stream_ingest: stop searching what earlier batches appended

Symptom: Each batch cost more than the one before, so part of a long stream's work grew with the square of its files.
Evidence: To avoid storing a line twice, every batch scanned the stored reads of its days and shuffled the whole quarantine, although a file goes to one batch only. On the large input, four batches, the run read 5,223,126 rows and shuffled 21.5 MB in 130 stages.
Fix: A commit notes which batch wrote its folder, and later batches of that stream and drop folder pass over it. Folders from scheduled runs, rewrites and a failed attempt at the same batch are still searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1924 -> 1895 s, shuffle 1.14 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.19 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10678 -> 7957 s, shuffle 8.25 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 37.28 -> 19.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2154 -> 1858 s, shuffle 1.14 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -20,7 +20,7 @@ from curbline.sources import drop_folder, feeds
 from curbline.sources.drop_folder import CsvFiles
 from curbline.sources.feeds import DEFAULT_MARK, PATROL, SCAN, Vendor
 from curbline.sources.journal import FileJournal
-from curbline.sources.tables import Pending, Table
+from curbline.sources.tables import Load, Pending, Table
 from curbline.warehouse import Warehouse, last_key
 
 # What makes two reads the same read. Position is left out, since it may have been corrected.
@@ -79,15 +79,16 @@ def file_skip_report(parsed: DataFrame, mark: datetime) -> DataFrame:
     return files.withColumn("skipped", _is_before(F.col("first_time"), mark))
 
 
-def quarantine(warehouse: Warehouse, faults: DataFrame) -> int:
+def quarantine(warehouse: Warehouse, faults: DataFrame, load: Load | None = None) -> int:
     """Record `feeds.faults`, except those that an earlier run has recorded."""
     table = warehouse.quarantine()
-    if not table.is_empty:
+    searched = table.apart_from(load)
+    if not searched.is_empty:
         identity = ["feed", *FILE_ORDER, "raw_fields"]
         # A stream would otherwise broadcast the growing table once for every batch.
-        recorded = table.read().hint("merge")
+        recorded = searched.read().hint("merge")
         faults = faults.join(recorded, identity, "left_anti").select(*faults.columns)
-    return table.append(faults.hint("rebalance"))
+    return table.append(faults.hint("rebalance"), load)
 
 
 def stage_patrol_load(warehouse: Warehouse, records: DataFrame) -> Pending:
@@ -101,11 +102,16 @@ def stage_patrol_load(warehouse: Warehouse, records: DataFrame) -> Pending:
     return _stage_newer_than(warehouse, reads, parsed, high_water_mark(reads, PATROL))
 
 
-def stage_patrol_files(warehouse: Warehouse, files: CsvFiles, mark: datetime) -> Pending:
-    """Write the files' reads that are after a fixed mark, except the lines already stored."""
+def stage_patrol_files(
+    warehouse: Warehouse, files: CsvFiles, mark: datetime, load: Load | None = None
+) -> Pending:
+    """Write the files' reads that are after a fixed mark, except the lines already stored.
+
+    If the files are a `load`, their lines are not looked for among those of its earlier loads.
+    """
     reads, parsed = warehouse.reads(), files.records(_parse_patrol).frame
-    fresh = _new_lines(feeds.accepted(parsed).where(feeds.is_after(mark)), reads)
-    return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, PATROL))
+    fresh = _new_lines(feeds.accepted(parsed).where(feeds.is_after(mark)), reads.apart_from(load))
+    return _stage_batch(warehouse, reads, fresh, feeds.faults(parsed, PATROL), load)
 
 
 def ingest_drop_folder(
@@ -226,16 +232,20 @@ def merge_late_reads(warehouse: Warehouse, records: DataFrame) -> int:
 
 
 def _stage_batch(
-    warehouse: Warehouse, reads: Table, fresh: DataFrame | Measured, faults: DataFrame
+    warehouse: Warehouse,
+    reads: Table,
+    fresh: DataFrame | Measured,
+    faults: DataFrame,
+    load: Load | None = None,
 ) -> Pending:
     """Write one load's `fresh` reads for appending, and quarantine its `faults` meanwhile."""
     # In file order, reads are already clustered by date and key.
     pending, _ = together(
         warehouse.spark,
         lambda: reads.stage_append(as_batch(fresh, last_key(reads)), clustered=True),
-        lambda: quarantine(warehouse, faults),
+        lambda: quarantine(warehouse, faults, load),
     )
-    return pending
+    return pending.made_by(load)
 
 
 def _stage_newer_than(

@@ -5,6 +5,7 @@ numbered file under `commits/` lists that folder, so a job that stops earlier le
 it was. Files are never altered or removed, and a reader keeps the version it started with.
 """
 
+import copy
 import json
 import uuid
 from bisect import bisect_left, bisect_right
@@ -70,6 +71,14 @@ class Version:
     revision: int = 0
 
 
+@dataclass(frozen=True)
+class Load:
+    """One of the numbered loads of a `source` that never offers the same record in two of them."""
+
+    source: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Pending:
     """A change that is written but not yet visible."""
@@ -82,6 +91,19 @@ class Pending:
         """The table as it will be, for checks before the commit."""
         return self.table.read(version=self.version)
 
+    def noting(self, **notes: Any) -> "Pending":
+        """The same change, to be published together with `notes`."""
+        return replace(self, version=replace(self.version, notes={**self.version.notes, **notes}))
+
+    def made_by(self, load: Load | None) -> "Pending":
+        """The same append, noting for `Table.apart_from` which load wrote its data folder."""
+        if load is None or not self.rows:
+            return self
+        stored, noted = _batches(self.version), self.version.notes.get(load.source, {})
+        earlier = {batch: number for batch, number in noted.items() if batch in stored}
+        added = dict.fromkeys(stored - _batches(self.table._version), load.number)
+        return self.noting(**{load.source: earlier | added})
+
     def commit(self, **notes: Any) -> int:
         """Publish the change together with `notes`, and return its row count."""
         self.table.publish(replace(self.version, notes={**self.version.notes, **notes}))
@@ -148,6 +170,25 @@ class Table:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def apart_from(self, load: Load | None) -> "Table":
+        """A view, only for reading, of the folders that may already hold records of `load`.
+
+        It leaves out what earlier loads of the same source appended. Folders that anything else
+        wrote or rewrote stay, as do those of an earlier attempt at this very load.
+        """
+        if load is None:
+            return self
+        earlier = {b for b, n in self.notes.get(load.source, {}).items() if n < load.number}
+        folders = {
+            period: others
+            for period, paths in self._version.folders.items()
+            if (others := [path for path in paths if _batch_of(path) not in earlier])
+        }
+        view = copy.copy(self)
+        # The first commit number is always taken, so the view cannot be published as the table.
+        view.number, view._version = 0, replace(self._version, folders=folders)
+        return view
+
     def periods_reaching(self, days: Iterable[int]) -> set[str]:
         """The stored partitions whose `times` span any of these `utc_day` numbers."""
         return {period for period, _ in _folders_reaching(self._version, days)}
@@ -240,8 +281,8 @@ class Table:
         )
         return replace(pending, rows=measured.rows)
 
-    def append(self, rows: DataFrame) -> int:
-        return self.stage_append(rows).commit()
+    def append(self, rows: DataFrame, load: Load | None = None) -> int:
+        return self.stage_append(rows).made_by(load).commit()
 
     def overwrite(self, rows: DataFrame) -> int:
         return self.stage_overwrite(rows).commit()
@@ -396,6 +437,15 @@ def _with_new_values(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame
     return rows.withColumns(chosen).drop("_new")
 
 
+def _batch_of(folder: str) -> str:
+    """The name under `data/` of the write that made a folder."""
+    return folder.split("/")[1]
+
+
+def _batches(version: Version) -> set[str]:
+    return {_batch_of(folder) for folders in version.folders.values() for folder in folders}
+
+
 def _folders_reaching(version: Version, days: Iterable[int] | None) -> list[tuple[str, str]]:
     """Each partition and folder, less the folders known to hold none of the `days`."""
     wanted = sorted(days or ())

@@ -15,7 +15,7 @@ from curbline.scratch import checkpoint
 from curbline.session import session_with
 from curbline.sources import drop_folder, feeds
 from curbline.sources.files import Location
-from curbline.sources.tables import Layout, Pending
+from curbline.sources.tables import Layout, Load, Pending
 from curbline.streaming.runner import MicroBatch, start
 from curbline.warehouse import Warehouse, last_key
 
@@ -34,6 +34,8 @@ def ingest_drop_folder(
     The stream remembers files and not times, so late files lose nothing. The mark only separates
     it from what was loaded before: it is taken at the first start and never moves. Lines that a
     scheduled run has stored since then are left out, so the two can take turns.
+
+    Spark gives each file to one batch only, so no batch searches what earlier ones have appended.
     """
     table = warehouse.reads()
     if "stream_mark" not in table.notes:
@@ -41,9 +43,9 @@ def ingest_drop_folder(
     mark = datetime.fromisoformat(table.notes["stream_mark"])
     spark, location = warehouse.spark, Location(warehouse.spark, folder)
 
-    def stage(lines: DataFrame) -> Pending:
+    def stage(lines: DataFrame, load: Load | None = None) -> Pending:
         files = drop_folder.CsvFiles.of(lines, drop_folder.PATROL_HEADERS, time_format)
-        return stage_patrol_files(warehouse, files, mark)
+        return stage_patrol_files(warehouse, files, mark, load)
 
     def append_oddly_named(names: list[str]) -> None:
         journal = warehouse.table("oddly_named_files", Layout("file_path string"))
@@ -56,7 +58,7 @@ def ingest_drop_folder(
     def append(batch: MicroBatch) -> None:
         lines = batch.rows.dropna()
         if not batch.is_in(warehouse.reads()) and not lines.isEmpty():
-            batch.commit(stage(lines))
+            batch.commit(stage(lines, Load(f"{batch.stream} {location.uri}", batch.number)))
         if names := drop_folder.oddly_named(location):
             append_oddly_named(names)
 

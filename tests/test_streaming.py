@@ -13,7 +13,7 @@ from curbline.plans.ingest import ingest_drop_folder as scheduled_run
 from curbline.session import session_settings
 from curbline.sources.dataset import TABLES
 from curbline.sources.files import Location
-from curbline.sources.tables import Pending
+from curbline.sources.tables import Pending, Table
 from curbline.streaming import ingest, monitors
 from tests.support import frame, read, record, request, road, rows
 from tests.test_ingest import csv_file, scan_record
@@ -222,3 +222,51 @@ def test_small_files_share_tasks_and_their_reads_are_not_broadcast(
     assert "plaque" not in sent
     assert max(stored.rdd.getNumPartitions() for _, stored in checkpoints) <= 2 * cores
     assert warehouse.reads().read().count() == 5 * cores + 1
+
+
+def test_a_batch_does_not_search_what_earlier_batches_appended(warehouse, tmp_path, monkeypatch):
+    drop, names = tmp_path / "drop", ("a.csv", "b.csv", "c.csv")
+    drop.mkdir()
+    # Made up for the test: one file sent three times, with a repeated and a cut record.
+    for name in names:
+        (drop / name).write_text(csv_file(13, 13) + "\ncut")
+    (drop / "empty.csv").write_text("")
+    opened, read_table = [], Table.read
+
+    def recording_read(*arguments, **options):
+        opened.extend((stored := read_table(*arguments, **options)).inputFiles())
+        return stored
+
+    monkeypatch.setattr(Table, "read", recording_read)
+    ingest.ingest_drop_folder(warehouse, str(drop), files_per_batch=1).awaitTermination()
+
+    assert opened == []
+    assert rows(warehouse.reads().read(audit=True), "file_path", "line_no", "province_plaque") == [
+        (name, line, None) for name in names for line in (1, 2)
+    ]
+    assert rows(warehouse.quarantine().read(), "file_path", "line_no") == [(n, 3) for n in names]
+
+
+def test_a_batch_that_stopped_after_quarantining_does_not_quarantine_again(
+    warehouse, tmp_path, crash_then_resume
+):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    # The cut records are made up for the test.
+    (drop / "a.csv").write_text(csv_file(13) + "\ncut")
+    ingest.ingest_drop_folder(warehouse, str(drop)).awaitTermination()
+    (drop / "b.csv").write_text(csv_file(14) + "\ncut")
+
+    crash_then_resume(lambda: ingest.ingest_drop_folder(warehouse, str(drop)))
+
+    assert rows(warehouse.reads().read(), "plaque") == [("AT13",), ("AT14",)]
+    assert rows(warehouse.quarantine().read(), "file_path") == [("a.csv",), ("b.csv",)]
+
+
+def test_a_stream_that_is_pointed_at_a_copy_of_its_folder_stores_nothing_twice(warehouse, tmp_path):
+    for drop in (tmp_path / "drop", tmp_path / "copy"):
+        drop.mkdir()
+        # The cut record is made up for the test.
+        (drop / "a.csv").write_text(csv_file(13) + "\ncut")
+        ingest.ingest_drop_folder(warehouse, str(drop)).awaitTermination()
+    assert warehouse.reads().read().count() == warehouse.quarantine().read().count() == 1

@@ -10,6 +10,7 @@ from curbline import scratch, tuning
 from curbline.operators.checks import IntegrityError
 from curbline.queries.workspace import Workspace
 from curbline.session import session_settings
+from curbline.sources.tables import Load
 from curbline.warehouse import Warehouse, last_key
 from tests.support import NOON, exchanged, frame, read, rows
 
@@ -150,3 +151,17 @@ def test_splits_that_are_sorted_whole_are_made_smaller_but_never_larger(spark, s
     name = "spark.sql.files.maxPartitionBytes"
     with session_settings(spark, {name: setting}):
         assert tuning.sortable_splits(spark) == {name: str(mebibytes << 20)}
+
+
+def test_a_load_passes_over_only_the_folders_that_its_source_appended_before(spark, warehouse):
+    table, third = warehouse.reads(), Load("stream", 2)
+    for key, load in enumerate([Load("stream", 0), None, third, Load("other", 0)]):
+        table.append(frame(spark, "plate_reads", [read(key)]), load)
+
+    searched = warehouse.reads().apart_from(third)
+    assert rows(searched.read(), "sk_f_lect") == [(1,), (2,), (3,)]
+    with pytest.raises(FileExistsError):
+        searched.unchanged().commit(touched=True)
+
+    table.compact()
+    assert warehouse.reads().apart_from(third).read().count() == 4
