@@ -1,8 +1,9 @@
 """Jobs that change stored reads by key. Each applies all of its updates or none."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import utc_days
@@ -14,12 +15,19 @@ from curbline.operators.road_match import RoadIndex, reads_on_roads
 from curbline.operators.roads import road_layout
 from curbline.operators.spaces import assign_spaces, learn_spaces
 from curbline.parallel import together
-from curbline.plans.matching import MATCHED_COLUMNS, MatchRules, Period, build_matched_reads
+from curbline.plans.matching import (
+    MATCHED_COLUMNS,
+    MatchRules,
+    Period,
+    build_matched_reads,
+    reads_digest,
+    roads_digest,
+)
 from curbline.plans.roads import replace_roads
 from curbline.schemas import COORDINATE
-from curbline.scratch import checkpoint
+from curbline.scratch import checkpoint, measure, measure_during
 from curbline.sources.tables import Pending, Table, new_value
-from curbline.warehouse import Warehouse
+from curbline.warehouse import FINISHED_CORRECTIONS, Warehouse
 
 _POSITION = ("longitude", "latitude", "geom_point")
 
@@ -36,6 +44,11 @@ class SideSwap:
         """What `mirrored_by` holds for the reads that this correction moved."""
         return f"{self.period.start.isoformat()}/{self.period.end.isoformat()}"
 
+    def affects(self, time: str) -> Column:
+        """Whether a read, whose time is in the column `time`, has its sides swapped."""
+        in_period = self.period.holds(F.col(time), include_end=False)
+        return (F.col("sk_d_vehicule") == self.vehicle) & in_period
+
 
 def mirror_across_road(matched: DataFrame) -> DataFrame:
     """Move each position to the opposite side of its closest road point (`foot_x`, `foot_y`)."""
@@ -45,7 +58,11 @@ def mirror_across_road(matched: DataFrame) -> DataFrame:
 
 
 def stage_side_correction(
-    warehouse: Warehouse, roads: DataFrame, swap: SideSwap, rules: MatchRules = MatchRules()
+    warehouse: Warehouse,
+    roads: DataFrame,
+    swap: SideSwap,
+    rules: MatchRules = MatchRules(),
+    index: RoadIndex | None = None,
 ) -> Pending:
     """Replace the roads and matched-reads tables, and write the mirrored reads for committing.
 
@@ -53,40 +70,54 @@ def stage_side_correction(
     starts from recorded positions and marked reads are left alone, so no rerun or overlapping
     period can mirror a read twice. Reads without a road nearby stay where they are.
 
-    Only the folders that can hold the period are opened, and they are scanned once.
+    Only the folders that can hold the period are opened. The commit notes what was matched and how
+    many of the vehicle's reads stay unmarked. A rerun that finds all that unchanged has nothing to
+    mirror, and ends after one scan. Corrections on the same roads can share their `index`.
     """
     table, period = warehouse.reads(), swap.period
-    recorded = ["mirrored_by", "recorded_longitude", "recorded_latitude"]
-    stored = checkpoint(
+    as_recorded = (
         table.read(audit=True, days=utc_days(period.start, period.end))
         .where(period.holds(F.col("horodatage_lecture"), include_end=True))
-        .select(*MATCHED_COLUMNS, "date_lecture", *recorded)
-    ).frame
-    as_recorded = stored.withColumns(
-        {c: F.coalesce(f"recorded_{c}", c) for c in ("longitude", "latitude")}
+        .withColumns({c: F.coalesce(f"recorded_{c}", c) for c in ("longitude", "latitude")})
+        .select(*MATCHED_COLUMNS, "date_lecture", "mirrored_by")
     )
-    together(
+    unmarked = swap.affects("horodatage_lecture") & F.col("mirrored_by").isNull()
+    finished, name = table.notes.get(FINISHED_CORRECTIONS, {}), f"{swap.vehicle} {swap.label}"
+    # A finished correction seldom needs its reads a second time, so they are not worth storing.
+    scan = measure if name in finished else checkpoint
+    replacing = partial(replace_roads, warehouse)
+    reads, network = together(
         warehouse.spark,
-        lambda: replace_roads(warehouse, roads),
-        lambda: build_matched_reads(warehouse, as_recorded, road_layout(roads), period, rules),
+        lambda: scan(as_recorded, digest=reads_digest(), unmarked=F.count_if(unmarked)),
+        lambda: measure_during(replacing, road_layout(roads), digest=roads_digest()),
     )
+    build_matched_reads(warehouse, reads, network, period, rules, index)
 
-    def affected(reads: DataFrame, time: str) -> DataFrame:
-        in_period = period.holds(F.col(time), include_end=False)
-        return reads.where((F.col("sk_d_vehicule") == swap.vehicle) & in_period)
-
-    matched = affected(warehouse.matched_reads().read(audit=True), "horodatage")
-    due = affected(stored, "horodatage_lecture").join(
-        matched.select("sk_f_lect", "foot_x", "foot_y"), "sk_f_lect"
-    )
-    return _stage_mirroring(table, due, swap.label)
+    found = {
+        "reads": [reads.rows, reads.totals["digest"]],
+        "roads": [network.rows, network.totals["digest"]],
+        "distance_m": rules.distance_m,
+        "unmarked": reads.totals["unmarked"],
+    }
+    if finished.get(name) == found:
+        return table.unchanged()
+    matched = warehouse.matched_reads().read(audit=True).where(swap.affects("horodatage"))
+    feet = matched.select("sk_f_lect", "foot_x", "foot_y")
+    due = reads.frame.where(unmarked).join(feet, "sk_f_lect")
+    pending = _stage_mirroring(table, due, swap.label)
+    left = {**found, "unmarked": found["unmarked"] - pending.rows}
+    return pending.noting(**{FINISHED_CORRECTIONS: {**finished, name: left}})
 
 
 def correct_side_of_street(
-    warehouse: Warehouse, roads: DataFrame, swap: SideSwap, rules: MatchRules = MatchRules()
+    warehouse: Warehouse,
+    roads: DataFrame,
+    swap: SideSwap,
+    rules: MatchRules = MatchRules(),
+    index: RoadIndex | None = None,
 ) -> int:
     """Mirror a vehicle's reads across their roads' centrelines, and return how many moved."""
-    return stage_side_correction(warehouse, roads, swap, rules).commit()
+    return stage_side_correction(warehouse, roads, swap, rules, index).commit()
 
 
 def correct_detected_swaps(

@@ -21,7 +21,7 @@ from curbline.sources.drop_folder import CsvFiles
 from curbline.sources.feeds import DEFAULT_MARK, PATROL, SCAN, Vendor
 from curbline.sources.journal import FileJournal
 from curbline.sources.tables import Load, Pending, Table
-from curbline.warehouse import Warehouse, last_key
+from curbline.warehouse import FINISHED_CORRECTIONS, Warehouse, last_key
 
 # What makes two reads the same read. Position is left out, since it may have been corrected.
 READ_IDENTITY = ["sk_d_vehicule", "horodatage_lecture", "plaque"]
@@ -192,7 +192,7 @@ def reload(
     )
     warehouse.matched_reads().truncate()
     warehouse.files_read(SCAN).truncate()
-    return pending.commit()
+    return pending.commit(**{FINISHED_CORRECTIONS: {}})
 
 
 def load_whole_files(warehouse: Warehouse, records: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from curbline.operators.joins import join_in_order
 from curbline.operators.road_match import ON_ROAD_M, RoadIndex
 from curbline.parallel import together
 from curbline.schemas import MATCHED_READS_AUDIT, READ_ORDER
-from curbline.scratch import checkpoint
+from curbline.scratch import Measured, checkpoint, measure
 from curbline.sources.tables import Pending
 from curbline.warehouse import Warehouse
 
@@ -85,46 +85,65 @@ def enrich(reads: DataFrame, roads: RoadIndex, lap_gap_seconds: int) -> DataFram
     )
 
 
+def reads_digest() -> Column:
+    """Aggregate: a hash of all that matching keeps of some reads."""
+    return F.bit_xor(F.xxhash64(*MATCHED_COLUMNS))
+
+
+def roads_digest() -> Column:
+    """Aggregate: a hash of all that matching uses of some roads."""
+    return F.bit_xor(F.xxhash64("segment", "vertices"))
+
+
 def build_matched_reads(
     warehouse: Warehouse,
-    reads: DataFrame,
-    roads: DataFrame,
+    reads: DataFrame | Measured,
+    roads: DataFrame | Measured,
     period: Period,
     rules: MatchRules = MatchRules(),
+    index: RoadIndex | None = None,
 ) -> bool:
     """Replace the matched-reads table with the period's; return whether a saved result served.
 
     Results are saved under a fingerprint of the period, the rules and the content of the reads
     and roads. One made from anything else, or never committed, cannot be mistaken for this one.
     The hull of the period's reads is added to the table `study_boundaries`.
+
+    Inputs that come measured, with their `reads_digest` or `roads_digest` as the total `digest`,
+    are not read for the fingerprint. Measured reads must be just the period's. Give the roads'
+    `index` to share it among periods.
     """
+    if index and index.radius_m != rules.distance_m:
+        raise ValueError(f"the roads are indexed for {index.radius_m} m, not {rules.distance_m} m")
+    if not isinstance(reads, Measured):
+        in_period = reads.where(period.holds(F.col("horodatage_lecture"), include_end=True))
+        reads = measure(in_period.select(*MATCHED_COLUMNS), digest=reads_digest())
+    if not isinstance(roads, Measured):
+        roads = measure(roads.select("segment", "vertices"), digest=roads_digest())
     table = warehouse.matched_reads()
-    in_period = reads.where(period.holds(F.col("horodatage_lecture"), include_end=True))
-    fingerprint = _fingerprint(in_period.select(*MATCHED_COLUMNS), roads, period, rules)
+    fingerprint = _fingerprint(reads, roads, period, rules)
     saved = table.notes.get(_SAVED, {})
     if fingerprint in saved:
         table.restore(saved[fingerprint])
         return True
 
     def stage() -> Pending:
-        index = RoadIndex.build(roads, rules.distance_m)
-        enriched = enrich(in_period, index, rules.lap_gap_seconds)
+        indexed = index or RoadIndex.build(roads.frame, rules.distance_m)
+        enriched = enrich(reads.frame, indexed, rules.lap_gap_seconds)
         return table.stage_overwrite(enriched, clustered=True)
 
     pending, _ = together(
-        warehouse.spark, stage, lambda: _save_boundary(warehouse, in_period, period, fingerprint)
+        warehouse.spark, stage, lambda: _save_boundary(warehouse, reads.frame, period, fingerprint)
     )
     _check(pending.preview())
     pending.commit(**{_SAVED: {**saved, fingerprint: table.number + 1}})
     return False
 
 
-def _fingerprint(reads: DataFrame, roads: DataFrame, period: Period, rules: MatchRules) -> str:
-    hashes = reads.selectExpr("'reads' AS input", "xxhash64(*) AS hash").union(
-        roads.selectExpr("'roads'", "xxhash64(segment, vertices)")
-    )
-    digests = hashes.groupBy("input").agg(F.count("*"), F.bit_xor("hash")).collect()
-    return hashlib.sha256(repr((period, rules, sorted(map(tuple, digests)))).encode()).hexdigest()
+def _fingerprint(reads: Measured, roads: Measured, period: Period, rules: MatchRules) -> str:
+    inputs = {"reads": reads, "roads": roads}.items()
+    digests = [(name, given.rows, given.totals["digest"]) for name, given in inputs if given.rows]
+    return hashlib.sha256(repr((period, rules, digests)).encode()).hexdigest()
 
 
 def _check(enriched: DataFrame) -> None:

@@ -48,14 +48,16 @@ def correction_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every read after the correction has run in two periods, with the period that moved it.
 
     The second period stops before its commit and is started again. The first is then requested
-    once more, which must move nothing.
+    once more, which must move nothing. The runs before the stop share a road index; those after it
+    have only what is on disk.
     """
     space = Workspace(spark, data_dir)
     space.copy_reads()
     first = SideSwap(SWAPPED_VEHICLE, Period.local(FAULT_BEGAN, FIRST_CORRECTION_ENDED))
     second = SideSwap(SWAPPED_VEHICLE, Period.local(FIRST_CORRECTION_ENDED, FAULT_ENDED))
-    corrections.correct_side_of_street(space.warehouse, space.roads, first)
-    corrections.stage_side_correction(space.warehouse, space.roads, second)
+    index = RoadIndex.build(space.roads, ON_ROAD_M)
+    corrections.correct_side_of_street(space.warehouse, space.roads, first, index=index)
+    corrections.stage_side_correction(space.warehouse, space.roads, second, index=index)
     corrections.correct_side_of_street(space.warehouse, space.roads, second)
     corrections.correct_side_of_street(space.warehouse, space.roads, first)
     period = f"CASE mirrored_by WHEN '{first.label}' THEN 1 WHEN '{second.label}' THEN 2 END"

@@ -5,7 +5,7 @@ Everything goes to the shared folder named by `spark.checkpoint.dir`.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -96,6 +96,15 @@ def measure(frame: DataFrame, **totals: Column) -> Measured:
     return _measured(frame, frame.agg(*_measures(frame, totals)).first().asDict())
 
 
+def measure_during(
+    action: Callable[[DataFrame], Any], frame: DataFrame, **totals: Column
+) -> Measured:
+    """Measure a frame in the one pass that `action`, such as a write, makes over all of it."""
+    observed, observation = _observe(frame, totals)
+    action(observed)
+    return _measured(frame, observation.get)
+
+
 @contextmanager
 def releasing_checkpoints() -> Iterator[None]:
     """Delete the checkpoints that a block makes when it ends, whatever the session cleans up."""

@@ -10,6 +10,9 @@ from curbline.sources.feeds import PATROL, SCAN, Vendor
 from curbline.sources.journal import JOURNAL
 from curbline.sources.tables import Grain, Layout, Table
 
+# The fact table's note of the side corrections that its reads have had.
+FINISHED_CORRECTIONS = "finished_corrections"
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -13,8 +13,12 @@ from curbline.operators.road_match import RoadIndex
 from curbline.operators.roads import road_layout
 from curbline.plans import copies, corrections, ingest
 from curbline.plans.corrections import SideSwap
-from curbline.plans.matching import Period, build_matched_reads
-from curbline.queries.corrections import detected_swap_correction
+from curbline.plans.matching import MatchRules, Period, build_matched_reads
+from curbline.queries.corrections import (
+    SWAPPED_VEHICLE,
+    correction_resume,
+    detected_swap_correction,
+)
 from curbline.session import session_settings
 from curbline.sources import database
 from tests.support import NOON, exchanged, frame, place, read, record, road, rows
@@ -317,3 +321,58 @@ def test_only_the_new_coordinates_of_mirrored_reads_need_to_fit_a_broadcast(
         *((*position, swap.label) for position in before[:30]),
         *((key, None, None, None) for key in range(30, 60)),
     ]
+
+
+def test_both_periods_of_a_resumed_correction_share_one_road_index(
+    spark, street, tmp_path, monkeypatch
+):
+    reads = [
+        read(key, days * DAY, (50, 4), sk_d_vehicule=SWAPPED_VEHICLE)
+        for key, days in enumerate((0, 138, 150))
+    ]
+    frame(spark, "plate_reads", reads).write.parquet(f"{tmp_path}/plate_reads.parquet")
+    street.write.parquet(f"{tmp_path}/road_segments.parquet")
+    monkeypatch.setattr(RoadIndex, "build", build := Mock(wraps=RoadIndex.build))
+    after = correction_resume(spark, str(tmp_path))
+    assert rows(after, "sk_f_lect", "corrected_in", "latitude < 45.5") == [
+        (0, 1, True), (1, 2, True), (2, None, False)
+    ]
+    assert build.call_count == 1
+
+
+def test_repeating_a_finished_correction_stores_nothing_but_restores_its_matches(
+    spark, warehouse, street, checkpoints, partitions_read
+):
+    reads = [read(1, 10, (50, 4)), read(2, 10, (50, 11)), read(3, 10, None), read(3, 10, None)]
+    warehouse.reads().append(frame(spark, "plate_reads", reads))
+    swap, empty = SideSwap("car", period(0, 100)), SideSwap("car", period(9 * DAY, 10 * DAY))
+    moved = [corrections.correct_side_of_street(warehouse, street, each) for each in (swap, empty)]
+    assert moved == [1, 0] and warehouse.matched_reads().is_empty
+    stored, scans = len(checkpoints), len(partitions_read("reads"))
+
+    for each in (empty, swap):
+        assert corrections.correct_side_of_street(warehouse, street, each) == 0
+
+    assert (len(checkpoints), len(partitions_read("reads"))) == (stored, scans + 1)
+    assert rows(warehouse.matched_reads().read(), "sk_f_lect") == [(1,)]
+
+
+def test_a_finished_correction_goes_on_once_reads_roads_or_rules_have_changed(
+    spark, warehouse, street
+):
+    def correct(roads, rules=MatchRules()):
+        swap = SideSwap("car", period(0, 100))
+        return corrections.correct_side_of_street(warehouse, roads, swap, rules)
+
+    reads = [read(1, 10, (50, 4)), read(2, 10, (50, 11)), read(3, 10, (300, 4))]
+    warehouse.reads().append(frame(spark, "plate_reads", reads))
+    uncorrected = warehouse.reads().number
+    assert correct(street) == 1
+    warehouse.reads().restore(uncorrected)
+    assert correct(street) == 1
+    warehouse.reads().append(frame(spark, "plate_reads", [read(4, 20, (60, 5))]))
+    assert correct(street) == 1
+    longer = frame(spark, "road_segments", [road(1, (0, 0), (400, 0))])
+    assert correct(longer) == 1
+    assert correct(longer, MatchRules(distance_m=12)) == 1
+    assert metres_north(warehouse) == [-4, -11, -4, -5]
