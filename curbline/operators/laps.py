@@ -63,9 +63,14 @@ def with_lap_ids(summaries: DataFrame) -> DataFrame:
     return number_rows(checkpoint(summaries), "id_tour", ["horodatage_tour", *PASS])
 
 
-def with_lap_columns(numbered: DataFrame, summaries: DataFrame, *columns: str) -> DataFrame:
+def with_lap_columns(
+    numbered: DataFrame, summaries: DataFrame | Measured, *columns: str
+) -> DataFrame:
     """Copy `columns` of each lap's summary onto its reads."""
-    return lookup(numbered, summaries.select(*LAP, *columns), LAP, spread_by=["sk_f_lect"])
+    wanted = [*LAP, *columns]
+    stored = summaries if isinstance(summaries, Measured) else checkpoint(summaries.select(wanted))
+    table = stored.narrow(stored.frame.select(wanted))
+    return lookup(numbered, table, LAP, spread_by=["sk_f_lect"])
 
 
 def _direction(advance: Column) -> Column:

@@ -4,7 +4,7 @@ import hashlib
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import local_moment
@@ -60,8 +60,8 @@ class MatchRules:
     lap_gap_seconds: int = laps.LAP_GAP_SECONDS
 
 
-def enrich(reads: DataFrame, roads: RoadIndex, lap_gap_seconds: int) -> DataFrame:
-    """Reads in the matched-reads layout, clustered by key.
+def enrich(reads: DataFrame, roads: RoadIndex, lap_gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Reads in the matched-reads layout, clustered by key, and one row for each of their laps.
 
     Reads far from a road are dropped before laps are formed, so that lap ids have no gaps. Laps
     are formed from the few columns they need, and meet the others in the shuffle by key.
@@ -75,14 +75,17 @@ def enrich(reads: DataFrame, roads: RoadIndex, lap_gap_seconds: int) -> DataFram
     passes = matched.narrow(matched.frame.select(*laps.PASS, *READ_ORDER, "distance_sur_segment"))
     numbered = checkpoint(laps.number_laps(passes, gap_seconds=lap_gap_seconds)).frame
     summaries = laps.with_lap_ids(laps.summarize_laps(numbered, count_plates=False))
-    in_laps = laps.with_lap_columns(numbered, summaries, *_LAP_COLUMNS).select(
+    lap_table = checkpoint(summaries.select(*laps.LAP, *_LAP_COLUMNS))
+    in_laps = laps.with_lap_columns(numbered, lap_table, *_LAP_COLUMNS).select(
         "sk_f_lect", "tour", *_LAP_COLUMNS
     )
-    return (
+    enriched = (
         join_in_order(matched, in_laps, ["sk_f_lect"], "lap")
         .select(*MATCHED_COLUMNS, *_ROAD_COLUMNS, "lap.*", *foot)
         .withColumnRenamed("horodatage_lecture", "horodatage")
     )
+    # A lap with a null in its key joins no read.
+    return enriched, lap_table.frame.dropna(subset=laps.LAP)
 
 
 def reads_digest() -> Column:
@@ -129,13 +132,15 @@ def build_matched_reads(
 
     def stage() -> Pending:
         indexed = index or RoadIndex.build(roads.frame, rules.distance_m)
-        enriched = enrich(reads.frame, indexed, rules.lap_gap_seconds)
-        return table.stage_overwrite(enriched, clustered=True)
+        enriched, lap_table = enrich(reads.frame, indexed, rules.lap_gap_seconds)
+        written = Observation()
+        staged = table.stage_overwrite(_counting_keys(enriched, written), clustered=True)
+        _check(staged, written.get["keys"], lap_table)
+        return staged
 
     pending, _ = together(
         warehouse.spark, stage, lambda: _save_boundary(warehouse, reads.frame, period, fingerprint)
     )
-    _check(pending.preview())
     pending.commit(**{_SAVED: {**saved, fingerprint: table.number + 1}})
     return False
 
@@ -146,15 +151,20 @@ def _fingerprint(reads: Measured, roads: Measured, period: Period, rules: MatchR
     return hashlib.sha256(repr((period, rules, digests)).encode()).hexdigest()
 
 
-def _check(enriched: DataFrame) -> None:
-    rows, keys, lap_ids, last_id = enriched.agg(
-        F.count("*"),
-        F.count_distinct("sk_f_lect"),
-        F.count_distinct("id_tour"),
-        F.zeroifnull(F.max("id_tour")),
-    ).first()
-    if keys != rows:
-        raise IntegrityError(f"{rows} matched reads have only {keys} different keys")
+def _counting_keys(enriched: DataFrame, observation: Observation) -> DataFrame:
+    """Count the different `keys` as the rows pass. Being clustered by key, they need no shuffle."""
+    so_far = Window.partitionBy("sk_f_lect").rowsBetween(Window.unboundedPreceding, 0)
+    marked = enriched.withColumn("_new_key", F.count("sk_f_lect").over(so_far) == 1)
+    return marked.observe(observation, F.count_if("_new_key").alias("keys")).drop("_new_key")
+
+
+def _check(staged: Pending, keys: int, lap_table: DataFrame) -> None:
+    if keys != staged.rows:
+        raise IntegrityError(f"{staged.rows} matched reads have only {keys} different keys")
+    (lap_ids,) = lap_table.agg(F.count_distinct("id_tour")).first()
+    # The last id is at least their number, so Parquet statistics skip nearly all stored reads.
+    last_laps = staged.preview().where(F.col("id_tour") >= lap_ids)
+    (last_id,) = last_laps.agg(F.zeroifnull(F.max("id_tour"))).first()
     if lap_ids != last_id:
         raise IntegrityError(f"{lap_ids} laps are numbered up to {last_id}")
 

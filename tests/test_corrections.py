@@ -21,7 +21,7 @@ from curbline.queries.corrections import (
 )
 from curbline.session import session_settings
 from curbline.sources import database
-from tests.support import NOON, exchanged, frame, place, read, record, road, rows
+from tests.support import NOON, exchanged, frame, place, plan_of, read, record, road, rows
 
 pytestmark = pytest.mark.usefixtures("plain_session")
 
@@ -376,3 +376,34 @@ def test_a_finished_correction_goes_on_once_reads_roads_or_rules_have_changed(
     assert correct(longer) == 1
     assert correct(longer, MatchRules(distance_m=12)) == 1
     assert metres_north(warehouse) == [-4, -11, -4, -5]
+
+
+def test_checking_matched_reads_needs_no_full_read_back_and_no_further_sort(
+    spark, warehouse, street, writes, monkeypatch
+):
+    reads = frame(spark, "plate_reads", [read(1, 10, (50, 4)), read(2, 150, (60, 4))])
+    plans, first = [], DataFrame.first
+    monkeypatch.setattr(DataFrame, "first", lambda sums: plans.append(plan_of(sums)) or first(sums))
+    build_matched_reads(warehouse, reads, road_layout(street), period(0, 200))
+    (read_back,) = (plan for plan in plans if "Scan parquet" in plan)
+    assert "GreaterThanOrEqual(id_tour,2)" in read_back and "sk_f_lect" not in read_back
+    for operator in ("Exchange", "Sort"):
+        assert sum("foot_x" in columns for columns in exchanged(writes, operator)) == 1
+    assert rows(warehouse.matched_reads().read(), "sk_f_lect", "id_tour") == [(1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("odd", "problem"),
+    [
+        ({"sk_f_lect": 2}, "2 matched reads have only 1 different keys"),
+        ({"sk_f_lect": None}, "2 matched reads have only 1 different keys"),
+        ({"sk_d_vehicule": None}, "1 laps are numbered up to 2"),
+    ],
+)
+def test_matched_reads_with_a_repeated_or_null_key_or_a_missing_lap_are_refused(
+    spark, warehouse, street, odd, problem
+):
+    reads = frame(spark, "plate_reads", [read(1, 10, (50, 4), **odd), read(2, 150, (60, 4))])
+    with pytest.raises(IntegrityError, match=problem):
+        build_matched_reads(warehouse, reads, road_layout(street), period(0, 200))
+    assert warehouse.matched_reads().is_empty
